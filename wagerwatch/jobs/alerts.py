@@ -41,32 +41,35 @@ def threshold_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.with_threshold(events, _history(t)).select("seq", "reward_bet")
 
 
-def alerts_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alerts_lifetime(spark: SparkSession, tables_dir: str, detailed: bool = False) -> DataFrame:
     """Alerts over lifetime running totals."""
     t = RiskTables(spark, tables_dir)
-    return A.scope_alerts(t.bet_events(), _history(t), SCOPE_LIFETIME)
+    return A.scope_alerts(t.bet_events(), _history(t), SCOPE_LIFETIME, detailed=detailed)
 
 
-def alerts_monthly(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+def alerts_monthly(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None,
+                   detailed: bool = False) -> DataFrame:
     """Alerts over the as-of month's running totals."""
     t = RiskTables(spark, tables_dir)
     scoped = t.bet_events().where(periods.month_filter(resolve_as_of(spark, as_of)))
-    return A.scope_alerts(scoped, _history(t), SCOPE_MONTHLY)
+    return A.scope_alerts(scoped, _history(t), SCOPE_MONTHLY, detailed=detailed)
 
 
-def alerts_daily(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+def alerts_daily(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None,
+                 detailed: bool = False) -> DataFrame:
     """Alerts over the as-of local day's running totals."""
     t = RiskTables(spark, tables_dir)
     scoped = t.bet_events().where(periods.day_filter(resolve_as_of(spark, as_of)))
-    return A.scope_alerts(scoped, _history(t), SCOPE_DAILY)
+    return A.scope_alerts(scoped, _history(t), SCOPE_DAILY, detailed=detailed)
 
 
-def risk_alerts(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+def risk_alerts(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None,
+                detailed: bool = False) -> DataFrame:
     """Alerts of the lifetime, monthly and daily scopes in one table."""
     as_of = resolve_as_of(spark, as_of)
-    return (alerts_lifetime(spark, tables_dir)
-            .unionByName(alerts_monthly(spark, tables_dir, as_of))
-            .unionByName(alerts_daily(spark, tables_dir, as_of)))
+    return (alerts_lifetime(spark, tables_dir, detailed)
+            .unionByName(alerts_monthly(spark, tables_dir, as_of, detailed))
+            .unionByName(alerts_daily(spark, tables_dir, as_of, detailed)))
 
 
 def members_over_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:

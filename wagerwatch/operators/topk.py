@@ -1,0 +1,29 @@
+"""Exact top-k rows per group without sending a whole group to one task.
+
+A window ranking over ``partitionBy(group)`` sorts every row of a group in a single
+task; a month holding most members would be ranked by one core.  Here rows are
+first ranked inside (group, hash bucket of a spreading column); only the best k of
+each bucket survive, and the final ranking per group sees at most k * buckets rows.
+The result is exact because every row of the global top k is in its bucket's top k.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 64
+
+
+def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
+                    spread_col: str, rank_col: str = "rank", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Rows ranked 1..k within each group by `order` (must be a total order), with `rank_col`."""
+    bucket = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(buckets))
+    local = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
+    candidates = (df.withColumn("_bucket", bucket)
+                  .withColumn("_local_rank", F.row_number().over(local))
+                  .where(F.col("_local_rank") <= k)
+                  .drop("_bucket", "_local_rank"))
+    final = Window.partitionBy(*group_cols).orderBy(*order)
+    return (candidates.withColumn(rank_col, F.row_number().over(final))
+            .where(F.col(rank_col) <= k))

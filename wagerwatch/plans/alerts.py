@@ -51,6 +51,9 @@ def lowest_threshold(history: DataFrame) -> int | None:
 
 
 def scope_alerts(bets_in_scope: DataFrame, history: DataFrame, scope: str,
-                 chunking: Chunking | None = None) -> DataFrame:
+                 chunking: Chunking | None = None, detailed: bool = False) -> DataFrame:
+    """Alerts of one scope; `detailed` keeps record_ts and the version's seq (version_seq)."""
     running = scope_running(bets_in_scope, chunking)
-    return alerts_from_running(running, history, scope, lowest_threshold(history)).select(*ALERT_COLUMNS)
+    fired = alerts_from_running(running, history, scope, lowest_threshold(history),
+                                "version_seq" if detailed else None)
+    return fired if detailed else fired.select(*ALERT_COLUMNS)
