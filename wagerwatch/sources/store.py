@@ -88,7 +88,7 @@ def upsert_snapshot(batch: DataFrame, root: str, version: int, key: str | list[s
     keys = [key] if isinstance(key, str) else list(key)
     previous = read_snapshot(spark, root)
     merged = batch if previous is None else (
-        previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch))
+        previous.join(batch.select(*keys), keys, "left_anti").select(*batch.columns).unionByName(batch))
     return write_snapshot(merged, root, version, keys[-1])
 
 
@@ -97,7 +97,7 @@ def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
     spark = rows.sparkSession
     if exists(spark, path):
         stored = spark.read.parquet(path).select(*keys)
-        rows = rows.join(stored, keys, "left_anti")
+        rows = rows.join(stored, keys, "left_anti").select(*rows.columns)
     rows.write.mode("append").parquet(path)
 
 
