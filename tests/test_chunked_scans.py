@@ -16,7 +16,8 @@ from wagerwatch.plans import thresholds as T
 from wagerwatch.plans import withdrawals as W
 from wagerwatch.sources.tables import RiskTables
 
-ONE_CHUNK = Chunking(0, 1 << 62)
+ONE_CHUNK = Chunking(0, 1 << 62, single=True)
+ONE_CHUNK_CARRIED = Chunking(0, 1 << 62, single=False)
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,9 @@ def test_prefix_scan_matches_window(spark, tables, narrow):
              Scan("m", F.col("d_payout"), "max", False)]
     wide = prefix_scan(deltas, ["username"], "seq", scans, ONE_CHUNK).select("seq", "s", "p", "m")
     split = prefix_scan(deltas, ["username"], "seq", scans, narrow).select("seq", "s", "p", "m")
+    carried = prefix_scan(deltas, ["username"], "seq", scans, ONE_CHUNK_CARRIED).select("seq", "s", "p", "m")
     assert_same_rows(spark_rows(split), spark_rows(wide))
+    assert_same_rows(spark_rows(carried), spark_rows(wide))
 
 
 def test_running_totals_chunked(tables, narrow):
@@ -57,6 +60,8 @@ def test_since_withdrawal_chunked(tables, narrow):
     for drop in (False, True):
         assert_same_rows(spark_rows(W.since_withdrawal_totals(bets, wds, drop, narrow)),
                          spark_rows(W.since_withdrawal_totals(bets, wds, drop, ONE_CHUNK)))
+        assert_same_rows(spark_rows(W.since_withdrawal_totals(bets, wds, drop, ONE_CHUNK_CARRIED)),
+                         spark_rows(W.since_withdrawal_totals(bets, wds, drop, ONE_CHUNK)))
     assert_same_rows(spark_rows(W.running_since_withdrawal(bets, wds, narrow)),
                      spark_rows(W.running_since_withdrawal(bets, wds, ONE_CHUNK)))
     assert_same_rows(spark_rows(W.totals_per_withdrawal_cycle(bets, wds, narrow)),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wagerwatch.config import SCOPE_DAILY, SCOPE_LIFETIME, SCOPE_MONTHLY
 from wagerwatch.functions import deltas as D
 from wagerwatch.functions.ratio import breaches
+from wagerwatch.operators.prefix import plan_chunking
 from wagerwatch.plans import alerts as A
 from wagerwatch.plans import periods
 from wagerwatch.plans.ledger import lifetime_totals
@@ -65,11 +66,19 @@ def alerts_daily(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | N
 
 def risk_alerts(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None,
                 detailed: bool = False) -> DataFrame:
-    """Alerts of the lifetime, monthly and daily scopes in one table."""
+    """Alerts of the lifetime, monthly and daily scopes in one table.
+
+    The three scopes share one threshold history and one arrival chunking.
+    """
     as_of = resolve_as_of(spark, as_of)
-    return (alerts_lifetime(spark, tables_dir, detailed)
-            .unionByName(alerts_monthly(spark, tables_dir, as_of, detailed))
-            .unionByName(alerts_daily(spark, tables_dir, as_of, detailed)))
+    t = RiskTables(spark, tables_dir)
+    bets, history = t.bet_events(), _history(t)
+    chunking = plan_chunking(bets.select("seq"), "seq")
+    return (A.scope_alerts(bets, history, SCOPE_LIFETIME, chunking, detailed)
+            .unionByName(A.scope_alerts(bets.where(periods.month_filter(as_of)), history, SCOPE_MONTHLY,
+                                        chunking, detailed))
+            .unionByName(A.scope_alerts(bets.where(periods.day_filter(as_of)), history, SCOPE_DAILY,
+                                        chunking, detailed)))
 
 
 def members_over_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,12 +46,19 @@ class Scan:
 
 @dataclass(frozen=True)
 class Chunking:
-    """Maps an order value to its chunk: (order - low) div width."""
+    """Maps an order value to its chunk: (order - low) div width.
+
+    `single` marks an input that fits one chunk: then no key can exceed the chunk
+    bound and a plain window per key is already bounded.
+    """
 
     low: int
     width: int
+    single: bool = False
 
     def column(self, order_col: str) -> Column:
+        if self.single:
+            return F.lit(0).cast("long")
         return F.expr(f"(`{order_col}` - {self.low}L) div {self.width}L")
 
 
@@ -63,10 +70,10 @@ def plan_chunking(df: DataFrame, order_col: str, target_rows: int = CHUNK_TARGET
     """
     low, high, rows = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
     if not rows or low is None:
-        return Chunking(0, 1)
+        return Chunking(0, 1, single=True)
     chunks = max(1, math.ceil(rows / target_rows))
     width = max(1, math.ceil((high - low + 1) / chunks))
-    return Chunking(int(low), int(width))
+    return Chunking(int(low), int(width), single=chunks == 1)
 
 
 def _agg(how: str, col: Column) -> Column:
@@ -77,6 +84,20 @@ def _agg(how: str, col: Column) -> Column:
     raise ValueError(f"unsupported running aggregate {how!r}")
 
 
+def _plain_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan]) -> DataFrame:
+    """The same scans as one window per key, for inputs that fit a single chunk."""
+    window = Window.partitionBy(*keys).orderBy(order_col)
+    outputs = []
+    for s in scans:
+        value = _agg(s.how, s.expr).over(window.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1))
+        if s.how == "sum":
+            value = F.coalesce(value, F.lit(0))
+        if s.cast:
+            value = value.cast(s.cast)
+        outputs.append(value.alias(s.name))
+    return df.select(*df.columns, *outputs)
+
+
 def prefix_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan],
                 chunking: Chunking | None = None) -> DataFrame:
     """Adds one column per Scan: the running aggregate per `keys` in `order_col` order.
@@ -85,6 +106,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan
     """
     if chunking is None:
         chunking = plan_chunking(df, order_col)
+    if chunking.single:
+        return _plain_scan(df, keys, order_col, scans)
     values = [f"_v{i}" for i in range(len(scans))]
     base = df.select("*", chunking.column(order_col).alias(CHUNK),
                      *[s.expr.alias(v) for s, v in zip(scans, values)])

@@ -104,6 +104,21 @@ def since_withdrawal_totals(bets: DataFrame, withdrawals: DataFrame, drop_ties:
     if chunking is None:
         chunking = plan_chunking(all_deltas, "seq")
     resets = last_resets(withdrawals).withColumn("reset_chunk", chunking.column("reset_seq"))
+    # Members present through their bets come out of the sums below; only members
+    # known from withdrawals alone (or whose bets were all dropped as ties) need adding.
+    members = withdrawals.where(F.col("username").isNotNull()).select("username")
+    if drop_ties:
+        members = members.unionByName(all_deltas.select("username"))
+    none = F.lit(None).cast("decimal(38,4)")
+    presence = members.select("username", none.alias("s"), none.alias("p"))
+    if chunking.single:
+        after = deltas.join(resets.select("username", "reset_seq"), "username", "left").where(
+            F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq")))
+        sums = (after.select("username", F.col("d_stake").cast("decimal(38,4)").alias("s"),
+                             F.col("d_payout").cast("decimal(38,4)").alias("p"))
+                .unionByName(presence)
+                .groupBy("username").agg(F.sum("s").alias("s"), F.sum("p").alias("p")))
+        return _since_result(sums, resets)
 
     chunked = deltas.withColumn(CHUNK, chunking.column("seq"))
     chunk_sums = chunked.groupBy("username", CHUNK).agg(
@@ -115,12 +130,12 @@ def since_withdrawal_totals(bets: DataFrame, withdrawals: DataFrame, drop_ties:
                              ["username", CHUNK])
                 .where(F.col("seq") > F.col("reset_seq"))
                 .groupBy("username").agg(F.sum("d_stake").alias("s"), F.sum("d_payout").alias("p")))
-    members = all_deltas.select("username").unionByName(
-        withdrawals.where(F.col("username").isNotNull()).select("username"))
-    presence = members.groupBy("username").agg(F.lit(None).cast("decimal(38,4)").alias("s"),
-                                                F.lit(None).cast("decimal(38,4)").alias("p"))
     sums = (whole_chunks.unionByName(boundary).unionByName(presence)
             .groupBy("username").agg(F.sum("s").alias("s"), F.sum("p").alias("p")))
+    return _since_result(sums, resets)
+
+
+def _since_result(sums: DataFrame, resets: DataFrame) -> DataFrame:
     zero = F.lit(0).cast(TOTAL)
     return (sums.join(resets.select("username", "last_withdraw"), "username", "left")
             .select("username",
