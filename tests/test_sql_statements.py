@@ -30,12 +30,14 @@ CASES = [
     (withdrawals.since_withdrawal_drop_ties, withdrawals.SINCE_WITHDRAWAL_DROP_TIES_SQL),
     (withdrawals.running_since_withdrawal, withdrawals.RUNNING_SINCE_WITHDRAWAL_SQL),
     (withdrawals.totals_per_withdrawal_cycle, withdrawals.TOTALS_PER_WITHDRAWAL_CYCLE_SQL),
+    (withdrawals.turnover_before_withdrawal, withdrawals.TURNOVER_BEFORE_WITHDRAWAL_SQL),
     (alerts.latest_threshold, alerts.LATEST_THRESHOLD_SQL),
     (alerts.threshold_history, alerts.THRESHOLD_HISTORY_SQL),
     (alerts.threshold_as_of, alerts.THRESHOLD_AS_OF_SQL),
     (alerts.alerts_lifetime, alerts.ALERTS_LIFETIME_SQL),
     (alerts.alerts_monthly, alerts.ALERTS_MONTHLY_SQL),
     (alerts.alerts_daily, alerts.ALERTS_DAILY_SQL),
+    (alerts.alerts_yesterday, alerts.ALERTS_YESTERDAY_SQL),
     (alerts.risk_alerts, alerts.RISK_ALERTS_SQL),
     (alerts.members_over_threshold, alerts.MEMBERS_OVER_THRESHOLD_SQL),
     (reports.member_risk_profile, reports.MEMBER_RISK_PROFILE_SQL),

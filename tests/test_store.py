@@ -33,6 +33,7 @@ def test_readers_ignore_incomplete_versions(spark):
     root = tempfile.mkdtemp(prefix="snap-", dir="/tmp") + "/t"
     store.write_snapshot(spark.createDataFrame([("a", Decimal(1))], SCHEMA), root, 3)
     os.makedirs(store.version_path(root, 7))
+    # a made-up, deliberately truncated file standing for a version still being written
     with open(store.version_path(root, 7) + "/part-0.parquet", "wb") as f:
         f.write(b"partial")
     assert store.latest_version(spark, root) == 3

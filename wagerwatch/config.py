@@ -24,6 +24,7 @@ RATIO_SCALE = 5
 SCOPE_LIFETIME = "lifetime"
 SCOPE_MONTHLY = "monthly"
 SCOPE_DAILY = "daily"
+SCOPE_YESTERDAY = "yesterday"
 SCOPE_SINCE_WITHDRAWAL = "since_withdrawal"
 
 # Session setting that overrides the as-of local date of period reports.

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerwatch.config import SCOPE_DAILY, SCOPE_LIFETIME, SCOPE_MONTHLY
+from wagerwatch.config import SCOPE_DAILY, SCOPE_LIFETIME, SCOPE_MONTHLY, SCOPE_YESTERDAY
 from wagerwatch.functions import deltas as D
 from wagerwatch.functions.ratio import breaches
 from wagerwatch.operators.prefix import plan_chunking
@@ -64,6 +64,13 @@ def alerts_daily(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | N
     return A.scope_alerts(scoped, _history(t), SCOPE_DAILY, detailed=detailed)
 
 
+def alerts_yesterday(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+    """Alerts over the running totals of the local day before the as-of date."""
+    t = RiskTables(spark, tables_dir)
+    scoped = t.bet_events().where(periods.day_filter(resolve_as_of(spark, as_of), day_offset=-1))
+    return A.scope_alerts(scoped, _history(t), SCOPE_YESTERDAY)
+
+
 def risk_alerts(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None,
                 detailed: bool = False) -> DataFrame:
     """Alerts of the lifetime, monthly and daily scopes in one table.
@@ -151,6 +158,8 @@ ALERTS_MONTHLY_SQL = _scope_alerts_sql(
     "monthly", "settle_time > TIMESTAMP '2026-08-01 00:00:00' AND settle_time < TIMESTAMP '2026-09-01 00:00:00'")
 ALERTS_DAILY_SQL = _scope_alerts_sql(
     "daily", "settle_time > TIMESTAMP '2026-08-20 00:00:00' AND settle_time < TIMESTAMP '2026-08-21 00:00:00'")
+ALERTS_YESTERDAY_SQL = _scope_alerts_sql(
+    "yesterday", "settle_time > TIMESTAMP '2026-08-19 00:00:00' AND settle_time < TIMESTAMP '2026-08-20 00:00:00'")
 RISK_ALERTS_SQL = (f"SELECT * FROM ({ALERTS_LIFETIME_SQL}) UNION ALL SELECT * FROM ({ALERTS_MONTHLY_SQL}) "
                    f"UNION ALL SELECT * FROM ({ALERTS_DAILY_SQL})")
 

@@ -60,6 +60,12 @@ def totals_per_withdrawal_cycle(spark: SparkSession, tables_dir: str) -> DataFra
     return W.totals_per_withdrawal_cycle(t.bet_events(), t.withdrawals())
 
 
+def turnover_before_withdrawal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stake and payout of the cycle each resetting withdrawal closes, with its amount."""
+    t = RiskTables(spark, tables_dir)
+    return W.turnover_before_withdrawal(t.bet_events(), t.withdrawals())
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the
 # queries above return; the tests compare each query with its statement.
 
@@ -141,9 +147,10 @@ GROUP BY m.username, r.last_withdraw
 
 _EPOCHS_SQL = """
 , tl AS (
-  SELECT seq, username, 'bet' AS kind, d_stake, d_payout, CAST(NULL AS TIMESTAMP) AS ft FROM kept
+  SELECT seq, username, 'bet' AS kind, d_stake, d_payout, CAST(NULL AS TIMESTAMP) AS ft,
+         CAST(NULL AS DECIMAL(18,4)) AS amount FROM kept
   UNION ALL
-  SELECT seq, username, 'withdrawal', 0, 0, finished_time FROM withdrawals WHERE username IS NOT NULL
+  SELECT seq, username, 'withdrawal', 0, 0, finished_time, amount FROM withdrawals WHERE username IS NOT NULL
 )
 , f AS (
   SELECT *,
@@ -181,3 +188,17 @@ FROM h
 GROUP BY username, epoch
 HAVING count(CASE WHEN kind = 'bet' THEN 1 END) > 0 OR max(CASE WHEN is_reset = 1 THEN ft END) IS NOT NULL
 """
+
+TURNOVER_BEFORE_WITHDRAWAL_SQL = KEPT_DELTAS_SQL + _EPOCHS_SQL + """
+, cycles AS (
+  SELECT username, epoch,
+    CAST(coalesce(sum(CASE WHEN kind = 'bet' THEN d_stake END), 0) AS DECIMAL(28,4)) AS valid_bet_amount,
+    CAST(coalesce(sum(CASE WHEN kind = 'bet' THEN d_payout END), 0) AS DECIMAL(28,4)) AS settle,
+    count(CASE WHEN kind = 'bet' THEN 1 END) AS bets
+  FROM h GROUP BY username, epoch
+)
+SELECT r.seq, r.username, r.ft AS finished_time, r.amount, CAST(r.epoch - 1 AS INTEGER) AS closed_cycle,
+  coalesce(c.valid_bet_amount, 0) AS valid_bet_amount, coalesce(c.settle, 0) AS settle, coalesce(c.bets, 0) AS bets
+FROM h r LEFT JOIN cycles c ON c.username = r.username AND c.epoch = r.epoch - 1
+WHERE r.is_reset = 1
+"""

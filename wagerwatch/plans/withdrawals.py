@@ -33,14 +33,15 @@ def member_timeline(bets: DataFrame, withdrawals: DataFrame, with_amounts: bool
     """
     bet_rows = D.kept_deltas(bets).select(
         "seq", "username", F.lit("bet").alias("kind"), "event_type",
-        F.lit(None).cast("timestamp_ntz").alias("last_withdraw"), "d_stake", "d_payout")
+        F.lit(None).cast("timestamp_ntz").alias("last_withdraw"), "d_stake", "d_payout",
+        F.lit(None).cast(MONEY).alias("amount"))
     zero = F.lit(0).cast(MONEY)
-    marker_rows = withdrawal_markers(withdrawals).select(
+    marker_rows = withdrawals.where(F.col("username").isNotNull()).select(
         "seq", "username", F.lit("withdrawal").alias("kind"), F.lit(None).cast("string").alias("event_type"),
-        "last_withdraw", zero.alias("d_stake"), zero.alias("d_payout"))
+        F.col("finished_time").alias("last_withdraw"), zero.alias("d_stake"), zero.alias("d_payout"), "amount")
     timeline = bet_rows.unionByName(marker_rows)
     if not with_amounts:
-        timeline = timeline.drop("d_stake", "d_payout")
+        timeline = timeline.drop("d_stake", "d_payout", "amount")
     return timeline
 
 
@@ -169,27 +170,56 @@ def running_since_withdrawal(bets: DataFrame, withdrawals: DataFrame,
         F.col("_max_so_far").alias("last_withdraw"))
 
 
-def totals_per_withdrawal_cycle(bets: DataFrame, withdrawals: DataFrame,
-                                chunking: Chunking | None = None) -> DataFrame:
-    """Stake, payout and bet count of each member between consecutive resets."""
+def _cycled_timeline(bets: DataFrame, withdrawals: DataFrame, chunking: Chunking | None) -> DataFrame:
+    """Timeline rows with is_reset and cycle: the number of resets up to and including the row."""
     timeline = member_timeline(bets, withdrawals, with_amounts=True)
     if chunking is None:
         chunking = plan_chunking(timeline, "seq")
     flagged = _with_reset_flag(timeline, chunking)
-    cycled = prefix_scan(flagged, ["username"], "seq", [
+    return prefix_scan(flagged, ["username"], "seq", [
         Scan("cycle", F.col("is_reset").cast("int"), "sum", True, "int")], chunking)
+
+
+def _cycle_sums(cycled: DataFrame) -> DataFrame:
     is_bet = F.col("kind") == "bet"
-    grouped = cycled.groupBy("username", "cycle").agg(
+    zero = F.lit(0).cast(TOTAL)
+    return (cycled.groupBy("username", "cycle").agg(
         F.max(F.when(F.col("is_reset"), F.col("last_withdraw"))).alias("started_at"),
         F.sum(F.when(is_bet, F.col("d_stake"))).alias("s"),
         F.sum(F.when(is_bet, F.col("d_payout"))).alias("p"),
         F.count(F.when(is_bet, F.lit(1))).alias("bets"))
+        .select("username", "cycle", "started_at",
+                F.coalesce(F.col("s"), zero).cast(TOTAL).alias("valid_bet_amount"),
+                F.coalesce(F.col("p"), zero).cast(TOTAL).alias("settle"),
+                F.col("bets").cast("long").alias("bets")))
+
+
+def totals_per_withdrawal_cycle(bets: DataFrame, withdrawals: DataFrame,
+                                chunking: Chunking | None = None) -> DataFrame:
+    """Stake, payout and bet count of each member between consecutive resets."""
+    sums = _cycle_sums(_cycled_timeline(bets, withdrawals, chunking))
+    return sums.where((F.col("bets") > 0) | F.col("started_at").isNotNull())
+
+
+def turnover_before_withdrawal(bets: DataFrame, withdrawals: DataFrame,
+                               chunking: Chunking | None = None) -> DataFrame:
+    """For each resetting withdrawal, the stake and payout of the cycle it closes.
+
+    Turnover checks compare what a member staked since the previous payout with the
+    amount now being paid out; the closed cycle is the one just before the reset.
+    """
+    cycled = _cycled_timeline(bets, withdrawals, chunking)
+    closed = _cycle_sums(cycled).select(
+        "username", F.col("cycle").alias("closed_cycle"), "valid_bet_amount", "settle", "bets")
+    resets = cycled.where(F.col("is_reset")).select(
+        "username", "seq", F.col("last_withdraw").alias("finished_time"), "amount",
+        (F.col("cycle") - 1).alias("closed_cycle"))
     zero = F.lit(0).cast(TOTAL)
-    return (grouped.where((F.col("bets") > 0) | F.col("started_at").isNotNull())
-            .select("username", "cycle", "started_at",
-                    F.coalesce(F.col("s"), zero).cast(TOTAL).alias("valid_bet_amount"),
-                    F.coalesce(F.col("p"), zero).cast(TOTAL).alias("settle"),
-                    F.col("bets").cast("long").alias("bets")))
+    return (resets.join(closed, ["username", "closed_cycle"], "left")
+            .select("seq", "username", "finished_time", "amount", F.col("closed_cycle").cast("int"),
+                    F.coalesce("valid_bet_amount", zero).alias("valid_bet_amount"),
+                    F.coalesce("settle", zero).alias("settle"),
+                    F.coalesce("bets", F.lit(0).cast("long")).alias("bets")))
 
 
 def bet_withdrawal_pairs(bets: DataFrame, withdrawals: DataFrame) -> DataFrame:
