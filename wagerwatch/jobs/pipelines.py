@@ -100,7 +100,7 @@ def risk_alerts_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or new_run_dir(spark, "risk_alerts_job")
     as_of = resolve_as_of(spark, as_of)
     t = RiskTables(spark, tables_dir)
-    bets, history = t.bet_events(), _history(t)
+    bets, history = t.bet_events(), T.MeasuredHistory(_history(t))
     chunking = plan_chunking(bets.select("seq"), "seq")
     alerts = (A.scope_alerts(bets, history, SCOPE_LIFETIME, chunking)
               .unionByName(A.scope_alerts(bets.where(periods.month_filter(as_of)), history, SCOPE_MONTHLY, chunking))
@@ -148,7 +148,7 @@ def risk_service_entry(spark: SparkSession, tables_dir: str, out_dir: str | None
                 .unionByName(daily.select("*", no_time)).unionByName(since))
     store.overwrite(combined.select(*COMBINED_COLUMNS), f"{out}/totals")
 
-    history = _history(t)
+    history = T.MeasuredHistory(_history(t))
     chunking = plan_chunking(once.select("seq"), "seq")
     alerts = (A.scope_alerts(once, history, SCOPE_LIFETIME, chunking)
               .unionByName(A.scope_alerts(once.where(periods.month_filter(as_of)), history, SCOPE_MONTHLY, chunking))

@@ -14,6 +14,8 @@ MAX_BROADCAST_VERSIONS; a larger one is joined with a shuffle on the bucket.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +28,39 @@ def _day(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(float(MICROS_PER_DAY))).cast("long")
 
 
+@dataclass(frozen=True)
+class VersionStats:
+    """Row count and first/last UTC day touched by a version table's bounds."""
+
+    count: int
+    first_day: int
+    last_day: int
+
+
+def measure_versions(versions: DataFrame, valid_from: str = "valid_from", valid_to: str = "valid_to",
+                     *extra: Column) -> tuple[VersionStats, list]:
+    """One small aggregate over the versions: their stats plus the `extra` aggregates."""
+    vf, vt = _day(F.col(valid_from)), _day(F.col(valid_to))
+    row = versions.agg(F.count(F.lit(1)), F.min(vf), F.max(vf), F.min(vt), F.max(vt), *extra).first()
+    count = row[0] or 0
+    days = [d for d in row[1:5] if d is not None]
+    first_day = int(min(days)) if days else 0
+    last_day = int(max(days)) if days else first_day
+    extras = list(row[5:])
+    return VersionStats(count, first_day, last_day), extras
+
+
 def asof_join(events: DataFrame, ts_col: str, versions: DataFrame,
               valid_from: str = "valid_from", valid_to: str = "valid_to",
-              max_broadcast: int = MAX_BROADCAST_VERSIONS) -> DataFrame:
+              max_broadcast: int = MAX_BROADCAST_VERSIONS, stats: VersionStats | None = None) -> DataFrame:
     """events left-joined to the version whose [valid_from, valid_to) contains ts_col.
 
     Columns of `versions` other than the bounds are appended to each event.
     """
-    bounds = (versions.select(F.col(valid_from).alias("b"), F.lit(1).alias("one"))
-              .unionByName(versions.select(F.col(valid_to).alias("b"), F.lit(0).alias("one"))))
-    count, first_day, last_day = bounds.agg(
-        F.sum("one"), F.min(_day(F.col("b"))), F.max(_day(F.col("b")))).first()
-    count = count or 0
-    first_day = 0 if first_day is None else int(first_day)
-    last_day = first_day if last_day is None else int(last_day)
-
-    lo = F.lit(first_day).cast("long")
-    hi = F.lit(last_day).cast("long")
+    if stats is None:
+        stats, _ = measure_versions(versions, valid_from, valid_to)
+    lo = F.lit(stats.first_day).cast("long")
+    hi = F.lit(stats.last_day).cast("long")
     start = F.greatest(F.coalesce(_day(F.col(valid_from)), lo), lo)
     # valid_to is exclusive: a range ending exactly at midnight does not reach that day
     last = F.floor((F.unix_micros(F.col(valid_to)) - 1) / F.lit(float(MICROS_PER_DAY))).cast("long")
@@ -50,7 +68,7 @@ def asof_join(events: DataFrame, ts_col: str, versions: DataFrame,
     spread = (versions
               .withColumn(_BUCKET, F.explode(F.sequence(start, end)))
               .withColumnRenamed(valid_from, "_vf").withColumnRenamed(valid_to, "_vt"))
-    if count <= max_broadcast:
+    if stats.count <= max_broadcast:
         spread = F.broadcast(spread)
 
     keyed = events.withColumn(_BUCKET, F.least(F.greatest(_day(F.col(ts_col)), lo), hi))

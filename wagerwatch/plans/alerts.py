@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wagerwatch.functions import deltas as D
 from wagerwatch.functions.ratio import breaches
 from wagerwatch.operators.prefix import Chunking, Scan, prefix_scan
-from wagerwatch.plans.thresholds import with_threshold
+from wagerwatch.plans.thresholds import MeasuredHistory, with_threshold
 
 ALERT_COLUMNS = ["scope", "username", "seq", "valid_bet_amount", "settle", "reward_bet"]
 
@@ -29,31 +29,26 @@ def scope_running(bets_in_scope: DataFrame, chunking: Chunking | None = None) ->
     ], chunking).select("seq", "username", "record_ts", "valid_bet_amount", "settle")
 
 
-def alerts_from_running(running: DataFrame, history: DataFrame, scope: str,
-                        lowest_threshold: int | None = None, version_col: str | None = None) -> DataFrame:
+def alerts_from_running(running: DataFrame, history: DataFrame | MeasuredHistory, scope: str,
+                        version_col: str | None = None) -> DataFrame:
     """Tests running totals against the threshold in force.
 
     Breaching is monotone in the threshold, so events that cannot breach even the
     lowest threshold of any version are dropped before the as-of join.
     """
-    if lowest_threshold is not None:
-        running = running.where(breaches(F.col("settle"), F.col("valid_bet_amount"),
-                                         F.lit(lowest_threshold)))
-    tested = with_threshold(running, history, "record_ts", version_col)
+    measured = history if isinstance(history, MeasuredHistory) else MeasuredHistory(history)
+    if measured.lowest is not None:
+        running = running.where(breaches(F.col("settle"), F.col("valid_bet_amount"), F.lit(measured.lowest)))
+    tested = with_threshold(running, measured, "record_ts", version_col)
     fired = tested.where(breaches(F.col("settle"), F.col("valid_bet_amount"), F.col("reward_bet")))
     extra = [version_col] if version_col else []
     return fired.select(F.lit(scope).alias("scope"), "username", "seq", "valid_bet_amount",
                         "settle", "reward_bet", "record_ts", *extra)
 
 
-def lowest_threshold(history: DataFrame) -> int | None:
-    return history.agg(F.min("reward_bet")).first()[0]
-
-
-def scope_alerts(bets_in_scope: DataFrame, history: DataFrame, scope: str,
+def scope_alerts(bets_in_scope: DataFrame, history: DataFrame | MeasuredHistory, scope: str,
                  chunking: Chunking | None = None, detailed: bool = False) -> DataFrame:
     """Alerts of one scope; `detailed` keeps record_ts and the version's seq (version_seq)."""
     running = scope_running(bets_in_scope, chunking)
-    fired = alerts_from_running(running, history, scope, lowest_threshold(history),
-                                "version_seq" if detailed else None)
+    fired = alerts_from_running(running, history, scope, "version_seq" if detailed else None)
     return fired if detailed else fired.select(*ALERT_COLUMNS)

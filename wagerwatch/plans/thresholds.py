@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerwatch.config import DEFAULT_CONFIG_TYPE
-from wagerwatch.operators.asof import asof_join
+from wagerwatch.operators.asof import asof_join, measure_versions
 
 
 def default_threshold(defaults: DataFrame) -> int | None:
@@ -49,11 +49,20 @@ def threshold_history(config: DataFrame, default: int | None) -> DataFrame:
     return first.unionByName(versions)
 
 
-def with_threshold(events: DataFrame, history: DataFrame, ts_col: str = "record_ts",
+class MeasuredHistory:
+    """Threshold versions with their size, day span and lowest threshold, measured once."""
+
+    def __init__(self, history: DataFrame):
+        self.history = history
+        self.stats, (self.lowest,) = measure_versions(history, "valid_from", "valid_to", F.min("reward_bet"))
+
+
+def with_threshold(events: DataFrame, history: DataFrame | MeasuredHistory, ts_col: str = "record_ts",
                    version_col: str | None = None) -> DataFrame:
     """Adds reward_bet in force at each event's ts_col (and the version's seq if asked)."""
+    measured = history if isinstance(history, MeasuredHistory) else MeasuredHistory(history)
     cols = ["valid_from", "valid_to", "reward_bet"] + (["seq"] if version_col else [])
-    versions = history.select(*cols)
+    versions = measured.history.select(*cols)
     if version_col:
         versions = versions.withColumnRenamed("seq", version_col)
-    return asof_join(events, ts_col, versions)
+    return asof_join(events, ts_col, versions, stats=measured.stats)
