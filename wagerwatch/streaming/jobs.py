@@ -45,6 +45,15 @@ def _write(frame: DataFrame, checkpoint: str, sink, output_mode: str = "update",
     return writer.start()
 
 
+def _to_units(col: str):
+    """A decimal(*,4) amount as an exact long number of 1/10000 units."""
+    return (F.col(col) * F.lit(10000)).cast("long")
+
+
+def _from_units(col: str):
+    return (F.col(col).cast("decimal(38,0)") / F.lit(10000)).cast("decimal(28,4)")
+
+
 # -- start functions (any source folder, any trigger) ------------------------------------
 
 def start_lifetime_totals(bets: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
@@ -71,11 +80,12 @@ def start_period_totals(bets: DataFrame, out: str, trigger: dict | None = None)
 def timeline_stream(bets: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """Kept bets and withdrawal markers (re-keyed by the member they name) in one stream."""
     none_ts = F.lit(None).cast("timestamp_ntz")
-    zero = F.lit(0).cast("decimal(18,4)")
-    bet_rows = D.kept_deltas(bets).select("seq", "username", "d_stake", "d_payout",
+    zero = F.lit(0).cast("long")
+    bet_rows = D.kept_deltas(bets).select("seq", "username", _to_units("d_stake").alias("stake_units"),
+                                          _to_units("d_payout").alias("payout_units"),
                                           none_ts.alias("finished_time"))
     marker_rows = withdrawals.where(F.col("username").isNotNull()).select(
-        "seq", "username", zero.alias("d_stake"), zero.alias("d_payout"), "finished_time")
+        "seq", "username", zero.alias("stake_units"), zero.alias("payout_units"), "finished_time")
     return bet_rows.unionByName(marker_rows)
 
 
@@ -84,9 +94,13 @@ def start_since_withdrawal(bets: DataFrame, withdrawals: DataFrame, out: str,
     """Since-withdrawal totals kept in per-member state, upserted into `out`/since_withdrawal_totals."""
     folded = timeline_stream(bets, withdrawals).groupBy("username").applyInPandasWithState(
         S.since_withdrawal_fold, S.SINCE_OUTPUT, S.SINCE_STATE, "update", GroupStateTimeout.NoTimeout)
-    return _write(folded, f"{out}/_checkpoints/since_withdrawal",
-                  lambda df, batch_id: store.upsert_snapshot(df, f"{out}/since_withdrawal_totals", batch_id),
-                  trigger=trigger)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.select("username", _from_units("stake_units").alias("valid_bet_amount"),
+                              _from_units("payout_units").alias("settle"),
+                              F.lit(0).cast("decimal(28,4)").alias("win_loss"), "last_withdraw")
+        store.upsert_snapshot(totals, f"{out}/since_withdrawal_totals", batch_id)
+
+    return _write(folded, f"{out}/_checkpoints/since_withdrawal", sink, trigger=trigger)
 
 
 def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
@@ -97,7 +111,9 @@ def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
     micro-batch re-reads the threshold changes (a changing table), joins the version
     in force at every event, and appends breaching events keyed by (scope, seq).
     """
-    deltas = D.kept_deltas(bets, "record_ts", "settle_time")
+    deltas = D.kept_deltas(bets, "record_ts", "settle_time").select(
+        "seq", "username", "record_ts", "settle_time",
+        _to_units("d_stake").alias("stake_units"), _to_units("d_payout").alias("payout_units"))
     running = deltas.groupBy("username").applyInPandasWithState(
         S.running_scopes_fold(as_of), S.RUNNING_OUTPUT, S.RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
 
@@ -105,7 +121,10 @@ def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
         spark = batch.sparkSession
         t = RiskTables(spark, tables_dir)
         history = T.threshold_history(t.risk_config(), T.default_threshold(t.risk_defaults()))
-        tested = T.with_threshold(batch, history, "record_ts")
+        totals = batch.select("scope", "username", "seq", "record_ts",
+                              _from_units("stake_units").alias("valid_bet_amount"),
+                              _from_units("payout_units").alias("settle"))
+        tested = T.with_threshold(totals, history, "record_ts")
         fired = tested.where(breaches(F.col("settle"), F.col("valid_bet_amount"), F.col("reward_bet")))
         store.append_new(fired.select("scope", "username", "seq", "valid_bet_amount", "settle", "reward_bet"),
                          f"{out}/alerts", ["scope", "seq"])

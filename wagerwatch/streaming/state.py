@@ -2,14 +2,13 @@
 
 A member's rows of one micro-batch arrive in several unordered chunks; they are
 gathered and sorted by seq (micro-batches themselves arrive in seq order per
-member).  Amounts stay Python Decimals end to end, never floats.  Work per member
-and batch is vectorised where order does not matter and a single pass otherwise.
+member).  Amounts arrive as exact integers of 1/10000 units (converted JVM-side),
+never floats, and every step is a vectorised numpy operation.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from decimal import Decimal
 from typing import Iterator
 
 import numpy as np
@@ -17,71 +16,50 @@ import pandas as pd
 
 from wagerwatch.functions import periods as P
 
-ZERO = Decimal(0)
+SINCE_STATE = "stake_units long, payout_units long, last_withdraw timestamp_ntz"
+SINCE_OUTPUT = "username string, stake_units long, payout_units long, last_withdraw timestamp_ntz"
 
-SINCE_STATE = "stake decimal(38,4), payout decimal(38,4), last_withdraw timestamp_ntz"
-SINCE_OUTPUT = ("username string, valid_bet_amount decimal(28,4), settle decimal(28,4), "
-                "win_loss decimal(28,4), last_withdraw timestamp_ntz")
+RUNNING_STATE = ("life_stake long, life_payout long, month_stake long, month_payout long, "
+                 "day_stake long, day_payout long")
+RUNNING_OUTPUT = "scope string, username string, seq long, record_ts timestamp, stake_units long, payout_units long"
 
 
 def _gather(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     frames = [c for c in chunks if len(c)]
     rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    return rows.sort_values("seq", kind="stable")
-
-
-def _dec(value) -> Decimal:
-    return ZERO if value is None or (not isinstance(value, Decimal) and pd.isna(value)) else Decimal(value)
-
-
-def _units(value) -> int:
-    """An amount with at most 4 decimals as an exact integer of 1/10000 units."""
-    return int(_dec(value).scaleb(4))
-
-
-def _money(units: int) -> Decimal:
-    return Decimal(int(units)).scaleb(-4)
+    return rows.sort_values("seq", kind="stable").reset_index(drop=True)
 
 
 def since_withdrawal_fold(key, chunks, state):
     """Stake and payout since the last reset, from timeline rows (bets and markers).
 
     A marker resets when its finished_time is non-null and later than every earlier
-    one (carried in state as last_withdraw); only the batch's last reset matters.
+    one (the carried last_withdraw included); only the batch's last reset matters, so
+    the batch reduces to sums after it, or to plain sums when nothing resets.
     """
     if state.exists:
         stake, payout, last = state.get
-        stake, payout = _dec(stake), _dec(payout)
         last = None if last is None or pd.isna(last) else pd.Timestamp(last)
     else:
-        stake, payout, last = ZERO, ZERO, None
+        stake, payout, last = 0, 0, None
     rows = _gather(chunks)
     ft = pd.to_datetime(rows["finished_time"])
     prev = ft.cummax().ffill().shift(1)
     if last is not None:
         prev = prev.where(prev.notna() & (prev > last), last)
-    is_reset = ft.notna() & (prev.isna() | (ft > prev))
+    is_reset = (ft.notna() & (prev.isna() | (ft > prev))).to_numpy()
+    stakes = rows["stake_units"].to_numpy(dtype=np.int64)
+    payouts = rows["payout_units"].to_numpy(dtype=np.int64)
     if is_reset.any():
-        cut = is_reset[is_reset].index[-1]
-        position = rows.index.get_loc(cut)
-        after = rows.iloc[position + 1:]
-        stake = sum((_dec(v) for v in after["d_stake"]), ZERO)
-        payout = sum((_dec(v) for v in after["d_payout"]), ZERO)
-        last = pd.Timestamp(rows.loc[cut, "finished_time"])
+        cut = int(np.flatnonzero(is_reset)[-1])
+        stake, payout = int(stakes[cut + 1:].sum()), int(payouts[cut + 1:].sum())
+        last = pd.Timestamp(ft.iloc[cut])
     else:
-        stake += sum((_dec(v) for v in rows["d_stake"]), ZERO)
-        payout += sum((_dec(v) for v in rows["d_payout"]), ZERO)
+        stake, payout = int(stake) + int(stakes.sum()), int(payout) + int(payouts.sum())
     last_py = None if last is None else last.to_pydatetime()
     state.update((stake, payout, last_py))
-    yield pd.DataFrame({"username": [key[0]], "valid_bet_amount": [stake], "settle": [payout],
-                        "win_loss": [ZERO], "last_withdraw": [last_py]})
-
-
-RUNNING_STATE = ("life_stake decimal(38,4), life_payout decimal(38,4), "
-                 "month_stake decimal(38,4), month_payout decimal(38,4), "
-                 "day_stake decimal(38,4), day_payout decimal(38,4)")
-RUNNING_OUTPUT = ("scope string, username string, seq long, record_ts timestamp, "
-                  "valid_bet_amount decimal(28,4), settle decimal(28,4)")
+    yield pd.DataFrame({"username": [key[0]], "stake_units": [stake], "payout_units": [payout],
+                        "last_withdraw": [last_py]})
 
 
 def running_scopes_fold(as_of: _dt.date):
@@ -93,28 +71,27 @@ def running_scopes_fold(as_of: _dt.date):
     day_lo, day_hi = (pd.Timestamp(d) for d in P.day_bounds(as_of))
 
     def fold(key, chunks, state):
-        units = [_units(v) for v in state.get] if state.exists else [0] * 6
+        base = np.array(state.get if state.exists else (0,) * 6, dtype=np.int64)
         rows = _gather(chunks)
         settle_time = pd.to_datetime(rows["settle_time"])
         masks = (np.ones(len(rows), dtype=bool),
                  ((settle_time > month_lo) & (settle_time < month_hi)).to_numpy(),
                  ((settle_time > day_lo) & (settle_time < day_hi)).to_numpy())
-        stake = np.array([_units(v) for v in rows["d_stake"]], dtype=object)
-        payout = np.array([_units(v) for v in rows["d_payout"]], dtype=object)
+        stake = rows["stake_units"].to_numpy(dtype=np.int64)
+        payout = rows["payout_units"].to_numpy(dtype=np.int64)
         seq = rows["seq"].to_numpy()
         record_ts = rows["record_ts"].to_numpy()
         frames = []
         for slot, (scope, mask) in enumerate(zip(("lifetime", "monthly", "daily"), masks)):
             if not mask.any():
                 continue
-            run_stake = np.cumsum(stake[mask]) + units[2 * slot]
-            run_payout = np.cumsum(payout[mask]) + units[2 * slot + 1]
-            units[2 * slot], units[2 * slot + 1] = run_stake[-1], run_payout[-1]
-            frames.append(pd.DataFrame({
-                "scope": scope, "username": key[0], "seq": seq[mask], "record_ts": record_ts[mask],
-                "valid_bet_amount": [_money(u) for u in run_stake],
-                "settle": [_money(u) for u in run_payout]}))
-        state.update(tuple(_money(u) for u in units))
+            run_stake = np.cumsum(stake[mask]) + base[2 * slot]
+            run_payout = np.cumsum(payout[mask]) + base[2 * slot + 1]
+            base[2 * slot], base[2 * slot + 1] = run_stake[-1], run_payout[-1]
+            frames.append(pd.DataFrame({"scope": scope, "username": key[0], "seq": seq[mask],
+                                        "record_ts": record_ts[mask], "stake_units": run_stake,
+                                        "payout_units": run_payout}))
+        state.update(tuple(int(v) for v in base))
         if frames:
             yield pd.concat(frames, ignore_index=True)
 
