@@ -109,3 +109,36 @@ def test_lookup_answers_equal_service(spark):
     tables = sf_dir(SOURCE)
     assert_same_rows(spark_rows(streams.stream_lookup_answers(spark, tables)),
                      spark_rows(totals_lookup_service(spark, tables)))
+
+
+def test_decode_stream_counts_redelivered_messages_once(spark):
+    """The raw topic arrives in two files; the second redelivers part of the first."""
+    from wagerwatch.jobs.ingest import message_status
+    tables = sf_dir("sf0.01")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    messages = RiskTables(spark, tables).topic_messages()
+    first = messages.where(F.col("offset") % 2 == 0)
+    redelivered = messages.where((F.col("offset") % 2 == 1) | (F.col("offset") % 6 == 0))
+    first.coalesce(1).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
+    redelivered.coalesce(1).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
+    streams._run(streams.start_decode(table_stream(spark, folder, "topic_messages", max_files_per_trigger=1), out))
+    assert_same_rows(spark_rows(spark.read.parquet(f"{out}/message_status")),
+                     spark_rows(message_status(spark, tables)))
+
+
+def test_threshold_stream_in_several_batches(spark):
+    from wagerwatch.jobs.alerts import latest_threshold
+    from wagerwatch.plans import thresholds as T
+    tables = sf_dir("sf0.01")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    config = RiskTables(spark, tables).risk_config()
+    for lo, hi in ((0, 10), (10, 20), (20, 1 << 40)):
+        config.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.mode("append") \
+            .parquet(f"{folder}/risk_config.parquet")
+    streams._run(streams.start_threshold_updates(table_stream(spark, folder, "risk_config", 1), out))
+    stored = spark.read.parquet(f"{out}/config_versions")
+    default = T.default_threshold(RiskTables(spark, tables).risk_defaults())
+    assert_same_rows(spark_rows(T.latest_threshold(stored, default)), spark_rows(latest_threshold(spark, tables)))
+    assert stored.count() == config.count()
