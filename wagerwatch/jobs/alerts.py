@@ -97,7 +97,7 @@ def members_over_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("username", "valid_bet_amount", "settle", F.lit(current).cast("int").alias("reward_bet")))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# SQL statements (DuckDB dialect, tables as views under their names) of what the
 # queries above return; the tests compare each query with its statement.
 
 LATEST_THRESHOLD_SQL = """

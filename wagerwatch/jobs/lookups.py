@@ -45,7 +45,7 @@ def totals_lookup_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.answer_requests(t.lookup_requests(), stores)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# SQL statements (DuckDB dialect, tables as views under their names) of what the
 # queries above return; the tests compare each query with its statement.
 
 _LOCAL_DATE = "CAST(timezone('UTC', q.requested_at) + INTERVAL 7 HOUR AS DATE)"

@@ -177,7 +177,7 @@ def topic_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return decoded.select("topic", "partition", "offset", "status")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# SQL statements (DuckDB dialect, tables as views under their names) of what the
 # combined job returns; the tests compare it with the job's output.
 
 RISK_SERVICE_ENTRY_SQL = f"""

@@ -72,7 +72,7 @@ def daily_active_members_approx(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.daily_active_members_approx(RiskTables(spark, tables_dir).bet_events())
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# SQL statements (DuckDB dialect, tables as views under their names) of what the
 # queries above return; the tests compare each query with its statement.  The
 # approximate daily count has none: its test compares it with the exact count.
 

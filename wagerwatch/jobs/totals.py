@@ -90,7 +90,7 @@ def period_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.period_bounds(RiskTables(spark, tables_dir).lookup_requests())
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# SQL statements (DuckDB dialect, tables as views under their names) of what the
 # queries above return; the tests compare each query with its statement.
 
 KEPT_DELTAS_SQL = """

@@ -66,7 +66,7 @@ def turnover_before_withdrawal(spark: SparkSession, tables_dir: str) -> DataFram
     return W.turnover_before_withdrawal(t.bet_events(), t.withdrawals())
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# SQL statements (DuckDB dialect, tables as views under their names) of what the
 # queries above return; the tests compare each query with its statement.
 
 WITHDRAWAL_MARKERS_SQL = """

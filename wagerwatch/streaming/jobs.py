@@ -252,7 +252,7 @@ def stream_lookup_answers(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/lookup_answers")
 
 
-# Reference SQL (DuckDB dialect) for the combined period table.
+# SQL statement (DuckDB dialect) of the combined period table.
 STREAM_PERIOD_TOTALS_SQL = f"""
 SELECT 'month' AS period, period_start, username, valid_bet_amount, settle, win_loss FROM ({TOTALS_BY_MONTH_SQL})
 UNION ALL
