@@ -1,7 +1,7 @@
-"""The skew-safe operators split a member across many arrival chunks; results must not change.
+"""The skew-safe operators split hot members across many arrival chunks; results must not change.
 
-The test tables are small enough to fit one chunk, so these tests force narrow
-chunks and compare with the single-chunk (plain window) answer.
+No member of the test tables is large enough to be split, so these tests lower the
+per-task bound to a few dozen rows and compare with the plain-window answer.
 """
 
 import pytest
@@ -16,8 +16,7 @@ from wagerwatch.plans import thresholds as T
 from wagerwatch.plans import withdrawals as W
 from wagerwatch.sources.tables import RiskTables
 
-ONE_CHUNK = Chunking(0, 1 << 62, single=True)
-ONE_CHUNK_CARRIED = Chunking(0, 1 << 62, single=False)
+ONE_CHUNK = Chunking(("username",))
 
 
 @pytest.fixture(scope="module")
@@ -30,21 +29,30 @@ def narrow(tables):
     return plan_chunking(tables.bet_events(), "seq", target_rows=37)
 
 
-def test_plan_chunking_spreads_rows(tables, narrow):
-    chunks = (tables.bet_events().select(narrow.column("seq").alias("c"))
-              .groupBy("c").count().collect())
-    assert len(chunks) > 20
-    assert max(r["count"] for r in chunks) < 200
+@pytest.fixture(scope="module")
+def everyone_hot(spark, tables):
+    """Every member treated as hot but kept in one chunk: the carry-in path with no split."""
+    hot = (tables.bet_events().where("username is not null").groupBy("username")
+           .agg(F.min("seq").alias("_chunk_low")).withColumn("_chunk_width", F.lit(1 << 62)))
+    return Chunking(("username",), hot)
+
+
+def test_plan_chunking_bounds_chunks(tables, narrow):
+    counts = (narrow.with_chunk(tables.bet_events().where("username is not null"), "seq")
+              .groupBy("username", "_chunk").count().collect())
+    assert narrow.hot.count() > 5
+    assert max(r["count"] for r in counts) <= 37 * 2
+    assert len({r["username"] for r in counts if r["_chunk"] > 0}) == narrow.hot.count()
 
 
-def test_prefix_scan_matches_window(spark, tables, narrow):
+def test_prefix_scan_matches_window(spark, tables, narrow, everyone_hot):
     deltas = D.kept_deltas(tables.bet_events())
     scans = [Scan("s", F.col("d_stake"), "sum", True, "decimal(28,4)"),
              Scan("p", F.col("d_payout"), "sum", False, "decimal(28,4)"),
              Scan("m", F.col("d_payout"), "max", False)]
     wide = prefix_scan(deltas, ["username"], "seq", scans, ONE_CHUNK).select("seq", "s", "p", "m")
     split = prefix_scan(deltas, ["username"], "seq", scans, narrow).select("seq", "s", "p", "m")
-    carried = prefix_scan(deltas, ["username"], "seq", scans, ONE_CHUNK_CARRIED).select("seq", "s", "p", "m")
+    carried = prefix_scan(deltas, ["username"], "seq", scans, everyone_hot).select("seq", "s", "p", "m")
     assert_same_rows(spark_rows(split), spark_rows(wide))
     assert_same_rows(spark_rows(carried), spark_rows(wide))
 
@@ -55,18 +63,18 @@ def test_running_totals_chunked(tables, narrow):
                      spark_rows(ledger.running_totals(deltas, ONE_CHUNK)))
 
 
-def test_since_withdrawal_chunked(tables, narrow):
+def test_since_withdrawal_chunked(tables, narrow, everyone_hot):
     bets, wds = tables.bet_events(), tables.withdrawals()
     for drop in (False, True):
         assert_same_rows(spark_rows(W.since_withdrawal_totals(bets, wds, drop, narrow)),
                          spark_rows(W.since_withdrawal_totals(bets, wds, drop, ONE_CHUNK)))
-        assert_same_rows(spark_rows(W.since_withdrawal_totals(bets, wds, drop, ONE_CHUNK_CARRIED)),
+        assert_same_rows(spark_rows(W.since_withdrawal_totals(bets, wds, drop, everyone_hot)),
                          spark_rows(W.since_withdrawal_totals(bets, wds, drop, ONE_CHUNK)))
     assert_same_rows(spark_rows(W.running_since_withdrawal(bets, wds, narrow)),
                      spark_rows(W.running_since_withdrawal(bets, wds, ONE_CHUNK)))
     assert_same_rows(spark_rows(W.totals_per_withdrawal_cycle(bets, wds, narrow)),
                      spark_rows(W.totals_per_withdrawal_cycle(bets, wds, ONE_CHUNK)))
-    assert_same_rows(spark_rows(W.effective_resets(wds, plan_chunking(wds, "seq", 5))),
+    assert_same_rows(spark_rows(W.effective_resets(wds, plan_chunking(wds, "seq", target_rows=5))),
                      spark_rows(W.effective_resets(wds, ONE_CHUNK)))
 
 

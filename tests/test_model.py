@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.builders import bets_df, config_df, defaults_df, withdrawals_df
 from tests.helpers import assert_same_rows, spark_rows
-from wagerwatch.operators.prefix import Chunking
+from wagerwatch.operators.prefix import plan_chunking
 from wagerwatch.plans import alerts as A
 from wagerwatch.plans import ledger
 from wagerwatch.plans import thresholds as T
@@ -16,7 +16,6 @@ from wagerwatch.plans import withdrawals as W
 
 TYPES = ["BET_SETTLED", "BET_UPDATE_SETTLE", "BET_CANCELED", "OTHER", None, "bet_settled"]
 USERS = ["ann", "Ann", "bob", "bob ", "cát"]
-NARROW = Chunking(0, 3)
 
 
 def deltas(et, v, s, w, d):
@@ -90,13 +89,15 @@ def test_folds_match_model(spark, rows, threshold):
     wds = withdrawals_df(spark, wd_rows or [(0, None, None)])
 
     assert_same_rows(spark_rows(ledger.lifetime_totals(bets)), [(u, *t) for u, t in life.items()])
-    for chunking in (None, NARROW):
+    members = bets.select("seq", "username").unionByName(wds.select("seq", "username"))
+    narrow = plan_chunking(members.where("username is not null"), "seq", target_rows=2)
+    for chunking in (None, narrow):
         assert_same_rows(spark_rows(W.since_withdrawal_totals(bets, wds, chunking=chunking)),
                          [(u, v, s, 0, last) for u, (v, s, last) in since.items()])
         assert_same_rows(spark_rows(W.running_since_withdrawal(bets, wds, chunking)),
                          [(seq, u, v, s, last) for seq, (u, v, s, last) in running.items()])
     history = T.threshold_history(config_df(spark, []), T.default_threshold(defaults_df(spark, [(0, threshold)])))
-    for chunking in (None, NARROW):
+    for chunking in (None, narrow):
         assert_same_rows(spark_rows(A.scope_alerts(bets, history, "lifetime", chunking)), alerts)
 
 

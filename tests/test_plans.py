@@ -47,8 +47,8 @@ def test_threshold_versions_are_broadcast(spark):
 
 
 def test_chunked_scan_shuffles_the_events_once(spark):
-    """With many chunks the events are exchanged once, on (username, chunk), and the
-    carry-in join reuses that partitioning instead of shuffling them again."""
+    """Hot members' events are shuffled once, on (username, chunk), after a broadcast
+    join with the bounded hot-member table; the carry-in join reuses that partitioning."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         deltas = D.kept_deltas(RiskTables(spark, sf_dir("sf0.01")).bet_events())
@@ -61,8 +61,9 @@ def test_chunked_scan_shuffles_the_events_once(spark):
             if len(line) <= indent + 3 or line[indent + 3] != ":":
                 break
             event_side.append(line)
-        exchanges = [line for line in event_side if "Exchange" in line]
-        assert len(exchanges) == 1 and "hashpartitioning(username" in exchanges[0] and "_chunk" in exchanges[0]
+        shuffles = [line for line in event_side if "Exchange hashpartitioning" in line]
+        assert len(shuffles) == 1 and "username" in shuffles[0] and "_chunk" in shuffles[0]
+        assert any("BroadcastExchange" in line for line in event_side)
         assert any("FileScan parquet" in line for line in event_side)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

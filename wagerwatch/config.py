@@ -34,8 +34,9 @@ AS_OF_CONF = "spark.wagerwatch.asOf"
 # The reports never read the clock, so re-running them gives the same answer.
 DEFAULT_AS_OF = _dt.date(2026, 8, 20)
 
-# Target rows per arrival-order chunk in the skew-safe prefix scan.
-CHUNK_TARGET_ROWS = 2_000_000
+# Most rows of one member a single task scans; members above it are split into
+# arrival-order chunks of about this many rows (see operators/prefix.py).
+CHUNK_TARGET_ROWS = 10_000_000
 
 # Largest threshold-version table that is broadcast; beyond it a shuffle join is used.
 MAX_BROADCAST_VERSIONS = 200_000

@@ -2,31 +2,37 @@
 
 A plain ``sum(x).over(Window.partitionBy(key).orderBy(seq))`` sends every row of a
 key to one task; a member holding a third of all events would then be sorted and
-scanned by a single core.  Here each key's rows are cut into arrival-order chunks
-(`seq` ranges sized so a chunk holds about CHUNK_TARGET_ROWS rows of *all* keys)
-and the scan runs in three bounded steps:
-
-1. per (key, chunk) totals: a hash aggregate with map-side partial aggregation;
-2. carry-in per (key, chunk): a running aggregate over the chunk totals of a key,
-   at most one row per chunk, so even the hottest key is small here;
-3. the scan inside each (key, chunk), joined to its carry-in on (key, chunk).
-
-Step 3 is partitioned by (key, chunk), which no key can skew, and the join reuses
-that partitioning, so the big side is shuffled once.  Sums combine by addition,
-maxima by ``greatest``; both are associative, which is what makes the split exact.
+scanned by a single core.  Keys are therefore split in two groups first:
+
+* ordinary keys (at most CHUNK_TARGET_ROWS rows each) keep the plain window, which
+  is already bounded per task;
+* hot keys (more rows than that) are cut into arrival-order chunks, seq ranges of
+  their own sized to about CHUNK_TARGET_ROWS of their rows, and scanned in three
+  bounded steps:
+    1. per (key, chunk) totals: a hash aggregate with map-side partial aggregation;
+    2. carry-in per (key, chunk): a running aggregate over the chunk totals of a key
+       (one row per chunk, so even the hottest key is small here);
+    3. the scan inside each (key, chunk), joined to its carry-in on (key, chunk);
+       the join reuses the scan's partitioning, so hot rows are shuffled once.
+
+The hot-key table holds at most rows / CHUNK_TARGET_ROWS entries, so it is
+broadcast with a proven size bound; it is checkpointed to the shared folder rather
+than collected.  Sums combine by addition and maxima by ``greatest``, both
+associative, which makes the split exact.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerwatch.config import CHUNK_TARGET_ROWS
+from wagerwatch.session import work_root
 
 CHUNK = "_chunk"
+_LOW, _WIDTH = "_chunk_low", "_chunk_width"
 
 
 @dataclass(frozen=True)
@@ -46,34 +52,57 @@ class Scan:
 
 @dataclass(frozen=True)
 class Chunking:
-    """Maps an order value to its chunk: (order - low) div width.
+    """Hot keys with their chunk origin and width: chunk = (order - low) div width.
 
-    `single` marks an input that fits one chunk: then no key can exceed the chunk
-    bound and a plain window per key is already bounded.
+    `hot` is None when no key exceeds the per-task bound; then every scan is a
+    plain window per key.
     """
 
-    low: int
-    width: int
-    single: bool = False
+    keys: tuple[str, ...]
+    hot: DataFrame | None = None
 
-    def column(self, order_col: str) -> Column:
-        if self.single:
-            return F.lit(0).cast("long")
-        return F.expr(f"(`{order_col}` - {self.low}L) div {self.width}L")
+    @property
+    def single(self) -> bool:
+        return self.hot is None
 
+    def tag(self, df: DataFrame) -> DataFrame:
+        """Adds the chunk origin and width of hot keys (null for ordinary keys)."""
+        if self.hot is None:
+            return df.withColumn(_LOW, F.lit(None).cast("long")).withColumn(_WIDTH, F.lit(None).cast("long"))
+        return df.join(F.broadcast(self.hot), list(self.keys), "left")
 
-def plan_chunking(df: DataFrame, order_col: str, target_rows: int = CHUNK_TARGET_ROWS) -> Chunking:
-    """Chooses chunk width from the range and row count of `order_col` (one small aggregate).
+    @staticmethod
+    def chunk_of(order_col: str) -> Column:
+        """Chunk number of a tagged row (exact integer division); 0 for ordinary keys."""
+        return F.when(F.col(_WIDTH).isNull(), F.lit(0).cast("long")).otherwise(
+            F.expr(f"(`{order_col}` - {_LOW}) div {_WIDTH}"))
 
-    Width = range * target_rows / rows, so a chunk spans about target_rows arrivals
-    of all keys together, and any single key has at most that many rows in it.
+    def with_chunk(self, df: DataFrame, order_col: str, name: str = CHUNK) -> DataFrame:
+        """Adds the chunk number of every row as `name`."""
+        return self.tag(df).withColumn(name, self.chunk_of(order_col)).drop(_LOW, _WIDTH)
+
+
+def plan_chunking(df: DataFrame, order_col: str, keys: list[str] | tuple[str, ...] = ("username",),
+                  target_rows: int = CHUNK_TARGET_ROWS) -> Chunking:
+    """Finds the keys with more than `target_rows` rows and sizes their chunks.
+
+    One aggregate per key (partial aggregation, so skew-safe); the few hot keys are
+    checkpointed to the shared folder.  Each hot key's seq range is cut into
+    ceil(rows / target_rows) equal ranges.
     """
-    low, high, rows = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    if not rows or low is None:
-        return Chunking(0, 1, single=True)
-    chunks = max(1, math.ceil(rows / target_rows))
-    width = max(1, math.ceil((high - low + 1) / chunks))
-    return Chunking(int(low), int(width), single=chunks == 1)
+    keys = tuple(keys)
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"),
+                                    F.max(order_col).alias("_hi"))
+    hot = per_key.where(F.col("_n") > target_rows).select(
+        *keys, F.col("_lo").alias(_LOW),
+        F.greatest(F.lit(1).cast("long"),
+                   F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(target_rows)))
+                   .cast("long")).alias(_WIDTH))
+    work_root(df.sparkSession)
+    hot = hot.checkpoint(eager=True)
+    if hot.isEmpty():
+        return Chunking(keys)
+    return Chunking(keys, hot)
 
 
 def _agg(how: str, col: Column) -> Column:
@@ -84,44 +113,36 @@ def _agg(how: str, col: Column) -> Column:
     raise ValueError(f"unsupported running aggregate {how!r}")
 
 
+def _finish(value: Column, scan: Scan) -> Column:
+    if scan.cast:
+        value = value.cast(scan.cast)
+    return value.alias(scan.name)
+
+
 def _plain_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan]) -> DataFrame:
-    """The same scans as one window per key, for inputs that fit a single chunk."""
+    """The scans as one window per key, for keys whose rows fit a task."""
     window = Window.partitionBy(*keys).orderBy(order_col)
     outputs = []
     for s in scans:
         value = _agg(s.how, s.expr).over(window.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1))
         if s.how == "sum":
             value = F.coalesce(value, F.lit(0))
-        if s.cast:
-            value = value.cast(s.cast)
-        outputs.append(value.alias(s.name))
+        outputs.append(_finish(value, s))
     return df.select(*df.columns, *outputs)
 
 
-def prefix_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan],
-                chunking: Chunking | None = None) -> DataFrame:
-    """Adds one column per Scan: the running aggregate per `keys` in `order_col` order.
-
-    `keys` must be non-null and `order_col` unique within a key.
-    """
-    if chunking is None:
-        chunking = plan_chunking(df, order_col)
-    if chunking.single:
-        return _plain_scan(df, keys, order_col, scans)
+def _chunked_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan]) -> DataFrame:
+    """The scans over rows carrying a CHUNK column, via per-chunk carry-in."""
+    columns = [c for c in df.columns if c != CHUNK]
     values = [f"_v{i}" for i in range(len(scans))]
-    base = df.select("*", chunking.column(order_col).alias(CHUNK),
-                     *[s.expr.alias(v) for s, v in zip(scans, values)])
+    base = df.select("*", *[s.expr.alias(v) for s, v in zip(scans, values)])
 
-    # 1. totals per (key, chunk)
     totals = base.groupBy(*keys, CHUNK).agg(
         *[_agg(s.how, F.col(v)).alias(f"_t{i}") for i, (s, v) in enumerate(zip(scans, values))])
-
-    # 2. carry-in: aggregate of all earlier chunks of the key
     earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, CHUNK, *[
         _agg(s.how, F.col(f"_t{i}")).over(earlier).alias(f"_c{i}") for i, s in enumerate(scans)])
 
-    # 3. scan inside the chunk, then add the carry-in
     inside = Window.partitionBy(*keys, CHUNK).orderBy(order_col)
     local = base.select("*", *[
         _agg(s.how, F.col(v)).over(
@@ -136,7 +157,23 @@ def prefix_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan
             value = F.coalesce(carry_in, F.lit(0)) + F.coalesce(own, F.lit(0))
         else:
             value = F.greatest(carry_in, own)
-        if s.cast:
-            value = value.cast(s.cast)
-        outputs.append(value.alias(s.name))
-    return joined.select(*df.columns, *outputs)
+        outputs.append(_finish(value, s))
+    return joined.select(*columns, *outputs)
+
+
+def prefix_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan],
+                chunking: Chunking | None = None) -> DataFrame:
+    """Adds one column per Scan: the running aggregate per `keys` in `order_col` order.
+
+    `keys` must be non-null and `order_col` unique within a key.
+    """
+    if chunking is None:
+        chunking = plan_chunking(df, order_col, keys)
+    if chunking.single:
+        return _plain_scan(df, keys, order_col, scans)
+    tagged = chunking.tag(df)
+    ordinary = tagged.where(F.col(_WIDTH).isNull()).drop(_LOW, _WIDTH)
+    hot = (tagged.where(F.col(_WIDTH).isNotNull())
+           .withColumn(CHUNK, chunking.chunk_of(order_col)).drop(_LOW, _WIDTH))
+    return _plain_scan(ordinary, keys, order_col, scans).unionByName(
+        _chunked_scan(hot, keys, order_col, scans))

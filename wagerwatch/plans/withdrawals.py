@@ -97,14 +97,15 @@ def since_withdrawal_totals(bets: DataFrame, withdrawals: DataFrame, drop_ties:
     """Stake and payout of kept bets arriving after each member's last reset.
 
     Skew-safe without an ordered scan: bets are pre-summed per (member, arrival
-    chunk); whole chunks after the reset's chunk contribute their sums, and only the
-    rows of the reset's own chunk are compared with the reset seq row by row.
+    chunk), where only members too large for one task have more than one chunk;
+    whole chunks after the reset's chunk contribute their sums, and only the rows of
+    the reset's own chunk are compared with the reset seq row by row.
     """
     all_deltas = D.kept_deltas(bets, "record_ts").select("seq", "username", "record_ts", "d_stake", "d_payout")
     deltas = drop_tied_bets(all_deltas, withdrawals) if drop_ties else all_deltas
     if chunking is None:
         chunking = plan_chunking(all_deltas, "seq")
-    resets = last_resets(withdrawals).withColumn("reset_chunk", chunking.column("reset_seq"))
+    resets = last_resets(withdrawals)
     # Members present through their bets come out of the sums below; only members
     # known from withdrawals alone (or whose bets were all dropped as ties) need adding.
     members = withdrawals.where(F.col("username").isNotNull()).select("username")
@@ -121,7 +122,8 @@ def since_withdrawal_totals(bets: DataFrame, withdrawals: DataFrame, drop_ties:
                 .groupBy("username").agg(F.sum("s").alias("s"), F.sum("p").alias("p")))
         return _since_result(sums, resets)
 
-    chunked = deltas.withColumn(CHUNK, chunking.column("seq"))
+    chunked = chunking.with_chunk(deltas, "seq")
+    resets = chunking.with_chunk(resets, "reset_seq", "reset_chunk")
     chunk_sums = chunked.groupBy("username", CHUNK).agg(
         F.sum("d_stake").alias("s"), F.sum("d_payout").alias("p"))
     after = F.col("reset_seq").isNull() | (F.col(CHUNK) > F.col("reset_chunk"))
