@@ -86,8 +86,9 @@ def plan_chunking(df: DataFrame, order_col: str, keys: list[str] | tuple[str, ..
                   target_rows: int = CHUNK_TARGET_ROWS) -> Chunking:
     """Finds the keys with more than `target_rows` rows and sizes their chunks.
 
-    One aggregate per key (partial aggregation, so skew-safe); the few hot keys are
-    checkpointed to the shared folder.  Each hot key's seq range is cut into
+    One aggregate per key (partial aggregation, so skew-safe) finds the largest key;
+    only when it exceeds the bound are the few hot keys checkpointed to the shared
+    folder.  Each hot key's seq range is cut into
     ceil(rows / target_rows) equal ranges.
     """
     keys = tuple(keys)
@@ -98,11 +99,11 @@ def plan_chunking(df: DataFrame, order_col: str, keys: list[str] | tuple[str, ..
         F.greatest(F.lit(1).cast("long"),
                    F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(target_rows)))
                    .cast("long")).alias(_WIDTH))
-    work_root(df.sparkSession)
-    hot = hot.checkpoint(eager=True)
-    if hot.isEmpty():
+    largest = per_key.agg(F.max("_n")).first()[0]
+    if largest is None or largest <= target_rows:
         return Chunking(keys)
-    return Chunking(keys, hot)
+    work_root(df.sparkSession)
+    return Chunking(keys, hot.checkpoint(eager=True))
 
 
 def _agg(how: str, col: Column) -> Column:
