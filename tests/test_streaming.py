@@ -78,7 +78,7 @@ def test_alerts(spark, staged):
     out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
     as_of = _dt.date(2026, 8, 20)
     streams._run(streams.start_alerts(_bets(spark, staged), sf_dir(SOURCE), out, as_of))
-    assert_same_rows(spark_rows(spark.read.parquet(f"{out}/alerts")),
+    assert_same_rows(spark_rows(store.read_batches(spark, f"{out}/alerts")),
                      spark_rows(alert_jobs.risk_alerts(spark, sf_dir(SOURCE), as_of)))
 
 
@@ -112,18 +112,20 @@ def test_lookup_answers_equal_service(spark):
 
 
 def test_decode_stream_counts_redelivered_messages_once(spark):
-    """The raw topic arrives in two files; the second redelivers part of the first."""
+    """The raw topic arrives in two files in offset order; the second also redelivers
+    part of the first."""
     from wagerwatch.jobs.ingest import message_status
     tables = sf_dir("sf0.01")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
     messages = RiskTables(spark, tables).topic_messages()
-    first = messages.where(F.col("offset") % 2 == 0)
-    redelivered = messages.where((F.col("offset") % 2 == 1) | (F.col("offset") % 6 == 0))
+    middle = messages.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    first = messages.where(F.col("offset") < middle)
+    redelivered = messages.where((F.col("offset") >= middle) | (F.col("offset") % 7 == 0))
     first.coalesce(1).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
     redelivered.coalesce(1).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
     streams._run(streams.start_decode(table_stream(spark, folder, "topic_messages", max_files_per_trigger=1), out))
-    assert_same_rows(spark_rows(spark.read.parquet(f"{out}/message_status")),
+    assert_same_rows(spark_rows(store.read_batches(spark, f"{out}/message_status")),
                      spark_rows(message_status(spark, tables)))
 
 
@@ -138,7 +140,7 @@ def test_threshold_stream_in_several_batches(spark):
         config.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.mode("append") \
             .parquet(f"{folder}/risk_config.parquet")
     streams._run(streams.start_threshold_updates(table_stream(spark, folder, "risk_config", 1), out))
-    stored = spark.read.parquet(f"{out}/config_versions")
+    stored = store.read_batches(spark, f"{out}/config_versions")
     default = T.default_threshold(RiskTables(spark, tables).risk_defaults())
     assert_same_rows(spark_rows(T.latest_threshold(stored, default)), spark_rows(latest_threshold(spark, tables)))
     assert stored.count() == config.count()

@@ -104,3 +104,35 @@ def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
 def overwrite(df: DataFrame, path: str, sort_key: str | None = None) -> None:
     (df.sortWithinPartitions(sort_key) if sort_key else df).write.mode("overwrite").parquet(path)
 
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch_id={batch_id}"
+
+
+def append_batch(rows: DataFrame, root: str, batch_id: int) -> bool:
+    """Writes one micro-batch's rows under ``root/batch_id=<id>``; a committed batch is skipped.
+
+    Cost is that of the batch alone, however long the table already is.
+    """
+    path = batch_path(root, batch_id)
+    if is_complete(rows.sparkSession, path):
+        return False
+    rows.write.mode("overwrite").parquet(path)
+    return True
+
+
+def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """All committed micro-batches of an append-only table (without the batch_id column)."""
+    if not exists(spark, root):
+        return None
+    fs, hpath = _fs(spark, root)
+    paths = [str(status.getPath()) for status in fs.listStatus(hpath)
+             if status.isDirectory() and status.getPath().getName().startswith("batch_id=")
+             and is_complete(spark, str(status.getPath()))]
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).drop("batch_id")

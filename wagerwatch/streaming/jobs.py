@@ -126,8 +126,8 @@ def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
                               _from_units("payout_units").alias("settle"))
         tested = T.with_threshold(totals, history, "record_ts")
         fired = tested.where(breaches(F.col("settle"), F.col("valid_bet_amount"), F.col("reward_bet")))
-        store.append_new(fired.select("scope", "username", "seq", "valid_bet_amount", "settle", "reward_bet"),
-                         f"{out}/alerts", ["scope", "seq"])
+        store.append_batch(fired.select("scope", "username", "seq", "valid_bet_amount", "settle", "reward_bet"),
+                           f"{out}/alerts", batch_id)
 
     return _write(running, f"{out}/_checkpoints/alerts", sink, output_mode="append", trigger=trigger)
 
@@ -135,33 +135,44 @@ def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
 def start_threshold_updates(config: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Appends every received threshold change to the versioned table `out`/config_versions."""
     return _write(config, f"{out}/_checkpoints/config",
-                  lambda df, batch_id: store.append_new(df, f"{out}/config_versions", ["seq"]),
+                  lambda df, batch_id: store.append_batch(df, f"{out}/config_versions", batch_id),
                   output_mode="append", trigger=trigger)
 
 
 def start_decode(messages: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Decodes raw messages per micro-batch into typed tables, rejects and statuses.
 
-    Every table is keyed by (topic, partition, offset) and appended only with unseen
-    keys, so a message redelivered in a later batch is counted once and keeps the
-    status it got first.
+    Each partition of a topic streams in offset order, so a message is new exactly
+    when its offset is above the highest offset already stored for its (topic,
+    partition); that high-water mark is the only state (one row per partition), and
+    a redelivered message is counted once and keeps the status it got first.
+    Outputs are written per batch id, so a replayed batch changes nothing.
     """
-    keys = ["topic", "partition", "offset"]
+    keys = ["topic", "partition"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded_path = f"{out}/_decoded/batch={batch_id}"
-        if not store.is_complete(spark, decoded_path):
-            topics.parse_messages(batch).write.mode("overwrite").parquet(decoded_path)
-        decoded = spark.read.parquet(decoded_path)
-        store.append_new(decoded.select(*keys, "status"), f"{out}/message_status", keys)
-        store.append_new(topics.decoded_bets(decoded).withColumn("topic", F.lit(topics.BET_TOPIC)),
-                         f"{out}/bets", keys)
-        store.append_new(topics.decoded_withdrawals(decoded).withColumn("topic", F.lit(topics.WITHDRAW_TOPIC)),
-                         f"{out}/withdrawals", keys)
-        store.append_new(topics.decoded_config(decoded).withColumn("topic", F.lit(topics.CONFIG_TOPIC)),
-                         f"{out}/config_versions", keys)
-        store.append_new(topics.rejected(decoded), f"{out}/rejects", keys)
+        marks_root = f"{out}/_offsets"
+        if store.is_complete(spark, store.version_path(marks_root, batch_id)):
+            return
+        marks = store.read_snapshot(spark, marks_root)
+        decoded = topics.parse_messages(batch)
+        if marks is not None:
+            decoded = (decoded.join(F.broadcast(marks), keys, "left")
+                       .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
+                       .drop("max_offset"))
+        decoded_path = store.batch_path(f"{out}/_decoded", batch_id)
+        decoded.write.mode("overwrite").parquet(decoded_path)
+        fresh = spark.read.parquet(decoded_path)
+        store.append_batch(fresh.select("topic", "partition", "offset", "status"), f"{out}/message_status", batch_id)
+        store.append_batch(topics.decoded_bets(fresh), f"{out}/bets", batch_id)
+        store.append_batch(topics.decoded_withdrawals(fresh), f"{out}/withdrawals", batch_id)
+        store.append_batch(topics.decoded_config(fresh), f"{out}/config_versions", batch_id)
+        store.append_batch(topics.rejected(fresh), f"{out}/rejects", batch_id)
+        seen = fresh.groupBy(*keys).agg(F.max("offset").alias("max_offset"))
+        if marks is not None:
+            seen = seen.unionByName(marks).groupBy(*keys).agg(F.max("max_offset").alias("max_offset"))
+        store.write_snapshot(seen, marks_root, batch_id)
 
     return _write(messages, f"{out}/_checkpoints/decode", sink, output_mode="append", trigger=trigger)
 
@@ -177,7 +188,7 @@ def start_lookup_answers(requests: DataFrame, out: str, trigger: dict | None = N
         by_month = periods.where(F.col("period") == "month").drop("period")
         by_day = periods.where(F.col("period") == "day").drop("period")
         answers = lookups.answer_requests(batch, lookups.store_table(lifetime, since, by_month, by_day))
-        store.append_new(answers, f"{out}/lookup_answers", ["request_id"])
+        store.append_batch(answers, f"{out}/lookup_answers", batch_id)
 
     return _write(requests, f"{out}/_checkpoints/lookups", sink, output_mode="append", trigger=trigger)
 
@@ -216,7 +227,7 @@ def stream_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Alerts after every streamed bet event, for lifetime, month and day scopes."""
     out = _out(spark, "stream_alerts", out_dir)
     _run(start_alerts(table_stream(spark, tables_dir, "bet_events"), tables_dir, out, resolve_as_of(spark, as_of)))
-    return spark.read.parquet(f"{out}/alerts")
+    return store.read_batches(spark, f"{out}/alerts")
 
 
 def stream_threshold_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -224,7 +235,10 @@ def stream_threshold_updates(spark: SparkSession, tables_dir: str, out_dir: str
     out = _out(spark, "stream_threshold_updates", out_dir)
     _run(start_threshold_updates(table_stream(spark, tables_dir, "risk_config"), out))
     t = RiskTables(spark, tables_dir)
-    return T.latest_threshold(spark.read.parquet(f"{out}/config_versions"), T.default_threshold(t.risk_defaults()))
+    versions = store.read_batches(spark, f"{out}/config_versions")
+    if versions is None:
+        versions = t.risk_config().limit(0)
+    return T.latest_threshold(versions, T.default_threshold(t.risk_defaults()))
 
 
 def stream_snapshot_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -238,7 +252,7 @@ def stream_decode_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     """Status of every distinct raw message decoded from the topic stream."""
     out = _out(spark, "stream_decode_messages", out_dir)
     _run(start_decode(table_stream(spark, tables_dir, "topic_messages"), out))
-    return spark.read.parquet(f"{out}/message_status")
+    return store.read_batches(spark, f"{out}/message_status")
 
 
 def stream_lookup_answers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -249,7 +263,7 @@ def stream_lookup_answers(spark: SparkSession, tables_dir: str, out_dir: str | N
     _run(start_since_withdrawal(table_stream(spark, tables_dir, "bet_events"),
                                 table_stream(spark, tables_dir, "withdrawals"), out))
     _run(start_lookup_answers(table_stream(spark, tables_dir, "lookup_requests"), out))
-    return spark.read.parquet(f"{out}/lookup_answers")
+    return store.read_batches(spark, f"{out}/lookup_answers")
 
 
 # SQL statement (DuckDB dialect) of the combined period table.
