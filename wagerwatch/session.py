@@ -24,6 +24,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for a large cluster (about 1000 executors, ~100 TB of events).
+# Many initial shuffle partitions keep map outputs small; AQE coalesces them to
+# ~256 MB after measuring, splits skewed join partitions, and broadcasts sides it
+# has measured under 64 MB.  Scans read ~256 MB splits.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "40000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "wagerwatch",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with RECOMMENDED_CONF plus `extra`."""
