@@ -112,7 +112,7 @@ def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
     in force at every event, and appends breaching events keyed by (scope, seq).
     """
     deltas = D.kept_deltas(bets, "record_ts", "settle_time").select(
-        "seq", "username", "record_ts", "settle_time",
+        "seq", "username", F.unix_micros("record_ts").alias("record_us"), "settle_time",
         _to_units("d_stake").alias("stake_units"), _to_units("d_payout").alias("payout_units"))
     running = deltas.groupBy("username").applyInPandasWithState(
         S.running_scopes_fold(as_of), S.RUNNING_OUTPUT, S.RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -121,7 +121,7 @@ def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
         spark = batch.sparkSession
         t = RiskTables(spark, tables_dir)
         history = T.threshold_history(t.risk_config(), T.default_threshold(t.risk_defaults()))
-        totals = batch.select("scope", "username", "seq", "record_ts",
+        totals = batch.select("scope", "username", "seq", F.timestamp_micros("record_us").alias("record_ts"),
                               _from_units("stake_units").alias("valid_bet_amount"),
                               _from_units("payout_units").alias("settle"))
         tested = T.with_threshold(totals, history, "record_ts")

@@ -21,7 +21,7 @@ SINCE_OUTPUT = "username string, stake_units long, payout_units long, last_withd
 
 RUNNING_STATE = ("life_stake long, life_payout long, month_stake long, month_payout long, "
                  "day_stake long, day_payout long")
-RUNNING_OUTPUT = "scope string, username string, seq long, record_ts timestamp, stake_units long, payout_units long"
+RUNNING_OUTPUT = "scope string, username string, seq long, record_us long, stake_units long, payout_units long"
 
 
 def _gather(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -66,6 +66,7 @@ def running_scopes_fold(as_of: _dt.date):
     """State function emitting running lifetime, month and day totals after every event.
 
     Month and day scopes are those of `as_of` (open intervals on settle_time).
+    record_us (epoch microseconds) passes through untouched, so no time zone is involved.
     """
     month_lo, month_hi = (pd.Timestamp(d) for d in P.month_bounds(as_of))
     day_lo, day_hi = (pd.Timestamp(d) for d in P.day_bounds(as_of))
@@ -80,7 +81,7 @@ def running_scopes_fold(as_of: _dt.date):
         stake = rows["stake_units"].to_numpy(dtype=np.int64)
         payout = rows["payout_units"].to_numpy(dtype=np.int64)
         seq = rows["seq"].to_numpy()
-        record_ts = rows["record_ts"].to_numpy()
+        record_us = rows["record_us"].to_numpy(dtype=np.int64)
         frames = []
         for slot, (scope, mask) in enumerate(zip(("lifetime", "monthly", "daily"), masks)):
             if not mask.any():
@@ -89,7 +90,7 @@ def running_scopes_fold(as_of: _dt.date):
             run_payout = np.cumsum(payout[mask]) + base[2 * slot + 1]
             base[2 * slot], base[2 * slot + 1] = run_stake[-1], run_payout[-1]
             frames.append(pd.DataFrame({"scope": scope, "username": key[0], "seq": seq[mask],
-                                        "record_ts": record_ts[mask], "stake_units": run_stake,
+                                        "record_us": record_us[mask], "stake_units": run_stake,
                                         "payout_units": run_payout}))
         state.update(tuple(int(v) for v in base))
         if frames:
