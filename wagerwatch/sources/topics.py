@@ -108,7 +108,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
                    .withColumn("status", F.when(F.col("reason").isNotNull(), F.lit(STATUS_REJECTED))
                                .when(no_member & ~config_reset, F.lit(STATUS_SKIPPED))
                                .otherwise(F.lit(STATUS_OK))))
-    return with_status.dropDuplicates(["topic", "partition", "offset"])
+    # Raw bytes are kept only where the rejects table needs them, so the
+    # deduplicating shuffle does not carry every message body.
+    slim = with_status.select(
+        *[c for c in with_status.columns if c not in ("timestamp", "key", "value")],
+        F.when(F.col("status") == STATUS_REJECTED, F.col("value")).alias("value"))
+    return slim.dropDuplicates(["topic", "partition", "offset"])
 
 
 def _get(field: str, type_: str) -> Column:
