@@ -80,7 +80,7 @@ def risk_alerts(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | No
     as_of = resolve_as_of(spark, as_of)
     t = RiskTables(spark, tables_dir)
     bets, history = t.bet_events(), T.MeasuredHistory(_history(t))
-    chunking = plan_chunking(bets.select("seq", "username"), "seq")
+    chunking = plan_chunking(bets.select("seq", "username").where(F.col("username").isNotNull()), "seq")
     return (A.scope_alerts(bets, history, SCOPE_LIFETIME, chunking, detailed)
             .unionByName(A.scope_alerts(bets.where(periods.month_filter(as_of)), history, SCOPE_MONTHLY,
                                         chunking, detailed))

@@ -101,7 +101,7 @@ def risk_alerts_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     as_of = resolve_as_of(spark, as_of)
     t = RiskTables(spark, tables_dir)
     bets, history = t.bet_events(), T.MeasuredHistory(_history(t))
-    chunking = plan_chunking(bets.select("seq", "username"), "seq")
+    chunking = plan_chunking(bets.select("seq", "username").where(F.col("username").isNotNull()), "seq")
     alerts = (A.scope_alerts(bets, history, SCOPE_LIFETIME, chunking)
               .unionByName(A.scope_alerts(bets.where(periods.month_filter(as_of)), history, SCOPE_MONTHLY, chunking))
               .unionByName(A.scope_alerts(bets.where(periods.day_filter(as_of)), history, SCOPE_DAILY, chunking)))
@@ -140,7 +140,8 @@ def risk_service_entry(spark: SparkSession, tables_dir: str, out_dir: str | None
                                           F.col("day_stake").alias("valid_bet_amount"),
                                           F.col("day_payout").alias("settle"),
                                           F.col("day_win_loss").alias("win_loss"))
-    since = W.since_withdrawal_totals(once, t.withdrawals()).select(
+    chunking = plan_chunking(once.select("seq", "username").where(F.col("username").isNotNull()), "seq")
+    since = W.since_withdrawal_totals(once, t.withdrawals(), chunking=chunking).select(
         F.lit(SCOPE_SINCE_WITHDRAWAL).alias("scope"), "username", "valid_bet_amount", "settle", "win_loss",
         "last_withdraw")
     no_time = F.lit(None).cast("timestamp_ntz").alias("last_withdraw")
@@ -149,7 +150,6 @@ def risk_service_entry(spark: SparkSession, tables_dir: str, out_dir: str | None
     store.overwrite(combined.select(*COMBINED_COLUMNS), f"{out}/totals")
 
     history = T.MeasuredHistory(_history(t))
-    chunking = plan_chunking(once.select("seq", "username"), "seq")
     alerts = (A.scope_alerts(once, history, SCOPE_LIFETIME, chunking)
               .unionByName(A.scope_alerts(once.where(periods.month_filter(as_of)), history, SCOPE_MONTHLY, chunking))
               .unionByName(A.scope_alerts(once.where(periods.day_filter(as_of)), history, SCOPE_DAILY, chunking)))

@@ -5,13 +5,18 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagerwatch.jobs import alerts as alert_jobs
 from wagerwatch.jobs.alerts import _HISTORY_SQL, ALERTS_LIFETIME_SQL, RISK_ALERTS_SQL
 from wagerwatch.jobs.totals import (DAILY_TOTALS_SQL, LIFETIME_TOTALS_SQL, MONTHLY_TOTALS_SQL,
                                     TOTALS_BY_MONTH_SQL)
 from wagerwatch.jobs.withdrawals import SINCE_WITHDRAWAL_TOTALS_SQL
+from wagerwatch.config import SCOPE_LIFETIME
+from wagerwatch.operators.prefix import plan_chunking
+from wagerwatch.plans import alerts as A
 from wagerwatch.plans import periods, reports
+from wagerwatch.plans import thresholds as T
 from wagerwatch.plans import withdrawals as W
 from wagerwatch.session import resolve_as_of
 from wagerwatch.sources.tables import RiskTables
@@ -20,9 +25,13 @@ from wagerwatch.sources.tables import RiskTables
 def member_risk_profile(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
     """Lifetime, month, day and since-withdrawal figures and lifetime alert count per member."""
     t = RiskTables(spark, tables_dir)
-    scopes = reports.scope_totals_one_pass(t.bet_events(), resolve_as_of(spark, as_of))
-    since = W.since_withdrawal_totals(t.bet_events(), t.withdrawals())
-    return reports.member_risk_profile(scopes, since, alert_jobs.alerts_lifetime(spark, tables_dir))
+    bets = t.bet_events()
+    chunking = plan_chunking(bets.select("seq", "username").where(F.col("username").isNotNull()), "seq")
+    scopes = reports.scope_totals_one_pass(bets, resolve_as_of(spark, as_of))
+    since = W.since_withdrawal_totals(bets, t.withdrawals(), chunking=chunking)
+    history = T.MeasuredHistory(T.threshold_history(t.risk_config(), T.default_threshold(t.risk_defaults())))
+    alerts = A.scope_alerts(bets, history, SCOPE_LIFETIME, chunking)
+    return reports.member_risk_profile(scopes, since, alerts)
 
 
 def first_breach_per_member(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
