@@ -32,12 +32,16 @@ def test_upsert_replaces_by_member_and_skips_replays(spark):
 def test_readers_ignore_incomplete_versions(spark):
     root = tempfile.mkdtemp(prefix="snap-", dir="/tmp") + "/t"
     store.write_snapshot(spark.createDataFrame([("a", Decimal(1))], SCHEMA), root, 3)
-    os.makedirs(store.version_path(root, 7))
+    attempt = store.version_path(root, 7) + "/attempt=unfinished"
+    os.makedirs(attempt)
     # a made-up, deliberately truncated file standing for a version still being written
-    with open(store.version_path(root, 7) + "/part-0.parquet", "wb") as f:
+    with open(attempt + "/part-0.parquet", "wb") as f:
         f.write(b"partial")
     assert store.latest_version(spark, root) == 3
     assert _rows(store.read_snapshot(spark, root)) == [("a", 1)]
+    assert store.write_snapshot(spark.createDataFrame([("b", Decimal(2))], SCHEMA), root, 7)
+    assert os.path.exists(attempt + "/part-0.parquet")
+    assert _rows(store.read_snapshot(spark, root)) == [("b", 2)]
 
 
 def test_append_new_adds_each_key_once(spark):

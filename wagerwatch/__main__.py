@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="wagerwatch", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--as-of", help="as-of local date (YYYY-MM-DD) for period reports")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.tables_dir, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     return 0

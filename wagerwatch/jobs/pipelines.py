@@ -7,9 +7,10 @@ session's shared work folder) and returns what it wrote, read back from storage:
     <out>/<scope>_totals/      totals keyed by member (or member and period)
     <out>/alerts/              append-only alerts keyed by (scope, seq)
 
-Totals are overwritten from the whole input and alerts are appended only when
-their (scope, seq) is not stored yet, so a job stopped midway is resumed by running
-it again: nothing is lost and nothing is counted twice.
+Totals are written as a new complete version from the whole input (older versions
+stay; readers take the newest complete one) and alerts are appended only when their
+(scope, seq) is not stored yet, so a job stopped midway is resumed by running it
+again: nothing is lost, nothing is counted twice, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -51,9 +52,10 @@ def _scope_job(spark: SparkSession, tables_dir: str, scope: str, scope_filter, o
     bets = t.bet_events()
     _quarantine(bets, out)
     scoped = bets if scope_filter is None else bets.where(scope_filter)
-    store.overwrite(ledger.sum_deltas(D.kept_deltas(scoped), ["username"]), f"{out}/{scope}_totals", "username")
+    totals = store.write_new_version(ledger.sum_deltas(D.kept_deltas(scoped), ["username"]),
+                                     f"{out}/{scope}_totals", "username")
     store.append_new(A.scope_alerts(scoped, _history(t), scope), f"{out}/alerts", ALERT_KEYS)
-    return spark.read.parquet(f"{out}/{scope}_totals")
+    return totals
 
 
 def lifetime_risk_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,9 +80,8 @@ def since_withdrawal_risk_job(spark: SparkSession, tables_dir: str, out_dir: str
     out = out_dir or new_run_dir(spark, "since_withdrawal_risk_job")
     t = RiskTables(spark, tables_dir)
     _quarantine(t.bet_events(), out)
-    store.overwrite(W.since_withdrawal_totals(t.bet_events(), t.withdrawals()),
-                    f"{out}/since_withdrawal_totals", "username")
-    return spark.read.parquet(f"{out}/since_withdrawal_totals")
+    return store.write_new_version(W.since_withdrawal_totals(t.bet_events(), t.withdrawals()),
+                                   f"{out}/since_withdrawal_totals", "username")
 
 
 def threshold_listener_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,8 +124,7 @@ def risk_service_entry(spark: SparkSession, tables_dir: str, out_dir: str | None
     bets = t.bet_events()
     raw = bets.select("seq", "username", "record_ts", "event_type", "valid_bet_amount", "settle",
                       "win_loss", "settle_diff", "settle_time")
-    raw.write.mode("overwrite").parquet(f"{out}/bets_read")
-    once = spark.read.parquet(f"{out}/bets_read")
+    once = store.write_new_version(raw, f"{out}/bets_read")
     _quarantine(once, out)
 
     scopes = reports.scope_totals_one_pass(once, as_of)
@@ -147,14 +147,13 @@ def risk_service_entry(spark: SparkSession, tables_dir: str, out_dir: str | None
     no_time = F.lit(None).cast("timestamp_ntz").alias("last_withdraw")
     combined = (lifetime.select("*", no_time).unionByName(monthly.select("*", no_time))
                 .unionByName(daily.select("*", no_time)).unionByName(since))
-    store.overwrite(combined.select(*COMBINED_COLUMNS), f"{out}/totals")
+    totals = store.write_new_version(combined.select(*COMBINED_COLUMNS), f"{out}/totals")
 
     history = T.MeasuredHistory(_history(t))
     alerts = (A.scope_alerts(once, history, SCOPE_LIFETIME, chunking)
               .unionByName(A.scope_alerts(once.where(periods.month_filter(as_of)), history, SCOPE_MONTHLY, chunking))
               .unionByName(A.scope_alerts(once.where(periods.day_filter(as_of)), history, SCOPE_DAILY, chunking)))
     store.append_new(alerts, f"{out}/alerts", ALERT_KEYS)
-    totals = spark.read.parquet(f"{out}/totals")
     return totals.select("scope", "username", *[F.col(c).cast(TOTAL) for c in ("valid_bet_amount", "settle", "win_loss")],
                          "last_withdraw")
 
@@ -167,8 +166,7 @@ def topic_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = out_dir or new_run_dir(spark, "topic_ingest_job")
     parsed = topics.parse_messages(RiskTables(spark, tables_dir).topic_messages())
-    parsed.write.mode("overwrite").parquet(f"{out}/decoded")
-    decoded = spark.read.parquet(f"{out}/decoded")
+    decoded = store.write_new_version(parsed, f"{out}/decoded")
     keys = ["partition", "offset"]
     store.append_new(topics.decoded_bets(decoded), f"{out}/bets", keys)
     store.append_new(topics.decoded_withdrawals(decoded), f"{out}/withdrawals", keys)

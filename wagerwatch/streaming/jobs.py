@@ -162,8 +162,8 @@ def start_decode(messages: DataFrame, out: str, trigger: dict | None = None) ->
                        .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
                        .drop("max_offset"))
         decoded_path = store.batch_path(f"{out}/_decoded", batch_id)
-        decoded.write.mode("overwrite").parquet(decoded_path)
-        fresh = spark.read.parquet(decoded_path)
+        store.write_once(decoded, decoded_path)
+        fresh = store.read_once(spark, decoded_path)
         store.append_batch(fresh.select("topic", "partition", "offset", "status"), f"{out}/message_status", batch_id)
         store.append_batch(topics.decoded_bets(fresh), f"{out}/bets", batch_id)
         store.append_batch(topics.decoded_withdrawals(fresh), f"{out}/withdrawals", batch_id)
