@@ -91,10 +91,11 @@ def risk_alerts(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | No
 def members_over_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members whose lifetime ratio is at or above the threshold now in force."""
     t = RiskTables(spark, tables_dir)
-    current = T.latest_threshold(t.risk_config(), T.default_threshold(t.risk_defaults())).first()["reward_bet"]
+    current = (T.latest_threshold(t.risk_config(), T.default_threshold(t.risk_defaults()))
+               .select("reward_bet").scalar())
     totals = lifetime_totals(t.bet_events())
-    return (totals.where(breaches(F.col("settle"), F.col("valid_bet_amount"), F.lit(current)))
-            .select("username", "valid_bet_amount", "settle", F.lit(current).cast("int").alias("reward_bet")))
+    return (totals.where(breaches(F.col("settle"), F.col("valid_bet_amount"), current))
+            .select("username", "valid_bet_amount", "settle", current.cast("int").alias("reward_bet")))
 
 
 # SQL statements (DuckDB dialect, tables as views under their names) of what the

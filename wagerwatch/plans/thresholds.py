@@ -9,33 +9,39 @@ before broadcasting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerwatch.config import DEFAULT_CONFIG_TYPE
 from wagerwatch.operators.asof import asof_join, measure_versions
 
 
-def default_threshold(defaults: DataFrame) -> int | None:
-    """The type-0 default threshold (risk_defaults has one row per type)."""
-    row = defaults.where(F.col("type") == DEFAULT_CONFIG_TYPE).agg(F.max("reward_bet")).first()
-    return row[0]
+def default_threshold(defaults: DataFrame) -> Column:
+    """The type-0 default threshold as a scalar subquery (risk_defaults has one row per type).
+
+    Kept in the plan rather than collected, so using it costs no extra job.
+    """
+    return defaults.where(F.col("type") == DEFAULT_CONFIG_TYPE).select(F.max("reward_bet")).scalar()
+
+
+def _value(default: Column | int | None) -> Column:
+    return (default if isinstance(default, Column) else F.lit(default)).cast("int")
 
 
-def latest_threshold(config: DataFrame, default: int | None) -> DataFrame:
+def latest_threshold(config: DataFrame, default: Column | int | None) -> DataFrame:
     """One row: the threshold after every change was received, and that change's seq."""
     return config.agg(
-        F.coalesce(F.max_by("reward_bet", "seq"), F.lit(default).cast("int")).alias("reward_bet"),
+        F.coalesce(F.max_by("reward_bet", "seq"), _value(default)).alias("reward_bet"),
         F.max("seq").alias("seq"))
 
 
-def threshold_history(config: DataFrame, default: int | None) -> DataFrame:
+def threshold_history(config: DataFrame, default: Column | int | None) -> DataFrame:
     """Validity ranges [valid_from, valid_to) of every version in force, default first.
 
     Per record_ts only the highest seq is ever in force; valid_to is the next
     greater record_ts.  The default runs until the first change (null for ever).
     """
-    dflt = F.lit(default).cast("int")
+    dflt = _value(default)
     per_instant = (config.groupBy("record_ts")
                    .agg(F.max_by(F.struct("seq", "reward_bet"), "seq").alias("v"))
                    .select(F.col("v.seq").alias("seq"), F.col("record_ts").alias("valid_from"),
