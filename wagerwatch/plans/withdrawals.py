@@ -29,7 +29,8 @@ def withdrawal_markers(withdrawals: DataFrame) -> DataFrame:
 def member_timeline(bets: DataFrame, withdrawals: DataFrame, with_amounts: bool = False) -> DataFrame:
     """Kept bets and withdrawal markers in one table; seq orders both.
 
-    with_amounts adds d_stake and d_payout (0 for withdrawals) for the scans below.
+    with_amounts adds d_stake and d_payout (0 for withdrawals) and the withdrawal
+    amount (null for bets) for the scans below.
     """
     bet_rows = D.kept_deltas(bets).select(
         "seq", "username", F.lit("bet").alias("kind"), "event_type",
@@ -46,7 +47,7 @@ def member_timeline(bets: DataFrame, withdrawals: DataFrame, with_amounts: bool
 
 
 def _with_reset_flag(timeline: DataFrame, chunking: Chunking | None) -> DataFrame:
-    """Adds is_reset and last_withdraw_so_far (greatest finished_time up to the row)."""
+    """Adds is_reset and _max_so_far (greatest finished_time up to and including the row)."""
     ft = F.when(F.col("kind") == "withdrawal", F.col("last_withdraw"))
     scanned = prefix_scan(timeline, ["username"], "seq", [
         Scan("_prev_max", ft, "max", inclusive=False),
