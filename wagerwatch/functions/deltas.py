@@ -88,12 +88,6 @@ def d_win_loss(event_type: Column | str = "event_type",
             .otherwise(_zero()).cast(MONEY))
 
 
-def with_deltas(bets: DataFrame) -> DataFrame:
-    """Adds d_stake, d_payout and d_win_loss to bet events."""
-    return bets.select("*", d_stake().alias("d_stake"), d_payout().alias("d_payout"),
-                       d_win_loss().alias("d_win_loss"))
-
-
 def kept_deltas(bets: DataFrame, *extra: str) -> DataFrame:
     """Kept bet events projected to seq, username, event_type, the deltas and `extra` columns."""
     return (bets.where(is_kept())
