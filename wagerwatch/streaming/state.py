@@ -9,13 +9,19 @@ never floats, and every step is a vectorised numpy operation.
 from __future__ import annotations
 
 import datetime as _dt
+import sys
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 
 from wagerwatch.functions import periods as P
 
+# These functions are the only Python that runs on executors.  Shipping them by
+# value means executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SINCE_STATE = "stake_units long, payout_units long, last_withdraw timestamp_ntz"
 SINCE_OUTPUT = "username string, stake_units long, payout_units long, last_withdraw timestamp_ntz"
 
