@@ -144,3 +144,36 @@ def test_threshold_stream_in_several_batches(spark):
     default = T.default_threshold(RiskTables(spark, tables).risk_defaults())
     assert_same_rows(spark_rows(T.latest_threshold(stored, default)), spark_rows(latest_threshold(spark, tables)))
     assert stored.count() == config.count()
+
+
+def test_replayed_micro_batch_changes_nothing(spark):
+    """Dropping the last commit of a checkpoint makes Spark run that batch again with
+    the same batch id; the sinks must skip it."""
+    tables = sf_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    t = RiskTables(spark, tables)
+    messages, config = t.topic_messages(), t.risk_config()
+    middle = messages.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    for part in (messages.where(F.col("offset") < middle), messages.where(F.col("offset") >= middle)):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
+    for part in (config.where("seq < 20"), config.where("seq >= 20")):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/risk_config.parquet")
+
+    def run():
+        streams._run(streams.start_decode(table_stream(spark, folder, "topic_messages", 1), out))
+        streams._run(streams.start_threshold_updates(table_stream(spark, folder, "risk_config", 1), out))
+
+    run()
+    status_before = spark_rows(store.read_batches(spark, f"{out}/message_status"))
+    config_before = spark_rows(store.read_batches(spark, f"{out}/config_versions"))
+    for name in ("decode", "config"):
+        commits = f"{out}/_checkpoints/{name}/commits"
+        last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+        for leftover in (f"{commits}/{last}", f"{commits}/.{last}.crc"):
+            if os.path.exists(leftover):
+                os.remove(leftover)
+    run()
+    assert_same_rows(spark_rows(store.read_batches(spark, f"{out}/message_status")), status_before)
+    assert_same_rows(spark_rows(store.read_batches(spark, f"{out}/config_versions")), config_before)
+    assert len(config_before) == config.count()

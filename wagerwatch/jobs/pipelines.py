@@ -4,8 +4,9 @@ Each job writes under an output folder (default: a fresh run folder under the
 session's shared work folder) and returns what it wrote, read back from storage:
 
     <out>/rejects/             rejected bet events with a reason (append, keyed by seq)
-    <out>/<scope>_totals/      totals keyed by member (or member and period)
+    <out>/<scope>_totals/      totals keyed by member, one complete version per run
     <out>/alerts/              append-only alerts keyed by (scope, seq)
+    <out>/topic_*/             typed tables and rejects of the raw-topic ingestion
 
 Totals are written as a new complete version from the whole input (older versions
 stay; readers take the newest complete one) and alerts are appended only when their
@@ -168,10 +169,10 @@ def topic_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     parsed = topics.parse_messages(RiskTables(spark, tables_dir).topic_messages())
     decoded = store.write_new_version(parsed, f"{out}/decoded")
     keys = ["partition", "offset"]
-    store.append_new(topics.decoded_bets(decoded), f"{out}/bets", keys)
-    store.append_new(topics.decoded_withdrawals(decoded), f"{out}/withdrawals", keys)
-    store.append_new(topics.decoded_config(decoded), f"{out}/config_versions", keys)
-    store.append_new(topics.rejected(decoded), f"{out}/rejects", ["topic", *keys])
+    store.append_new(topics.decoded_bets(decoded), f"{out}/topic_bets", keys)
+    store.append_new(topics.decoded_withdrawals(decoded), f"{out}/topic_withdrawals", keys)
+    store.append_new(topics.decoded_config(decoded), f"{out}/topic_config", keys)
+    store.append_new(topics.rejected(decoded), f"{out}/topic_rejects", ["topic", *keys])
     return decoded.select("topic", "partition", "offset", "status")
 
 

@@ -165,10 +165,10 @@ def start_decode(messages: DataFrame, out: str, trigger: dict | None = None) ->
         store.write_once(decoded, decoded_path)
         fresh = store.read_once(spark, decoded_path)
         store.append_batch(fresh.select("topic", "partition", "offset", "status"), f"{out}/message_status", batch_id)
-        store.append_batch(topics.decoded_bets(fresh), f"{out}/bets", batch_id)
-        store.append_batch(topics.decoded_withdrawals(fresh), f"{out}/withdrawals", batch_id)
-        store.append_batch(topics.decoded_config(fresh), f"{out}/config_versions", batch_id)
-        store.append_batch(topics.rejected(fresh), f"{out}/rejects", batch_id)
+        store.append_batch(topics.decoded_bets(fresh), f"{out}/topic_bets", batch_id)
+        store.append_batch(topics.decoded_withdrawals(fresh), f"{out}/topic_withdrawals", batch_id)
+        store.append_batch(topics.decoded_config(fresh), f"{out}/topic_config", batch_id)
+        store.append_batch(topics.rejected(fresh), f"{out}/topic_rejects", batch_id)
         seen = fresh.groupBy(*keys).agg(F.max("offset").alias("max_offset"))
         if marks is not None:
             seen = seen.unionByName(marks).groupBy(*keys).agg(F.max("max_offset").alias("max_offset"))
