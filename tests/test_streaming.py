@@ -177,3 +177,34 @@ def test_replayed_micro_batch_changes_nothing(spark):
     assert_same_rows(spark_rows(store.read_batches(spark, f"{out}/message_status")), status_before)
     assert_same_rows(spark_rows(store.read_batches(spark, f"{out}/config_versions")), config_before)
     assert len(config_before) == config.count()
+
+
+def test_lookup_service_in_one_batch_equals_batch_service(spark):
+    from wagerwatch.jobs.lookups import totals_lookup_service
+    tables = sf_dir("sf0.01")
+    assert_same_rows(spark_rows(streams.stream_lookup_answers(spark, tables)),
+                     spark_rows(totals_lookup_service(spark, tables)))
+
+
+def test_lookup_service_over_many_batches(spark, staged):
+    """Events arrive in several micro-batches; the stored totals must end equal to the
+    batch results and every request gets exactly one answer."""
+    from wagerwatch.streaming import service
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    t = RiskTables(spark, sf_dir(SOURCE))
+    t.lookup_requests().coalesce(1).write.mode("append").parquet(f"{staged}/lookup_requests.parquet")
+    events = service.envelope(_bets(spark, staged), _withdrawals(spark, staged),
+                              table_stream(spark, staged, "lookup_requests", 1))
+    streams._run(service.start_service(events, out))
+    assert_same_rows(spark_rows(store.read_snapshot(spark, f"{out}/lifetime_totals")),
+                     spark_rows(ledger.lifetime_totals(t.bet_events())))
+    assert_same_rows(spark_rows(store.read_snapshot(spark, f"{out}/since_withdrawal_totals")),
+                     spark_rows(W.since_withdrawal_totals(t.bet_events(), t.withdrawals())))
+    bets = t.bet_events()
+    expected = (periods.totals_by_month(bets).select(F.lit("month").alias("period"), "*")
+                .unionByName(periods.totals_by_day(bets).select(F.lit("day").alias("period"), "*")))
+    got = store.read_snapshot(spark, f"{out}/period_totals")
+    assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
+    answers = store.read_batches(spark, f"{out}/lookup_answers")
+    assert answers.count() == t.lookup_requests().count()
+    assert answers.select("request_id").distinct().count() == answers.count()

@@ -25,6 +25,7 @@ from wagerwatch.plans.ledger import sum_deltas
 from wagerwatch.session import new_run_dir, resolve_as_of
 from wagerwatch.sources import store, topics
 from wagerwatch.sources.tables import RiskTables
+from wagerwatch.streaming import service
 from wagerwatch.streaming import state as S
 from wagerwatch.streaming.sources import table_stream
 
@@ -256,13 +257,16 @@ def stream_decode_messages(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def stream_lookup_answers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lookup requests streamed after the totals streams, answered from their snapshots."""
+    """Lookup requests answered in the same stream that keeps the totals up to date.
+
+    Bets, withdrawals and requests stream together; each micro-batch updates the
+    totals with its events and then answers its requests from them.
+    """
     out = _out(spark, "stream_lookup_answers", out_dir)
-    _run(start_lifetime_totals(table_stream(spark, tables_dir, "bet_events"), out))
-    _run(start_period_totals(table_stream(spark, tables_dir, "bet_events"), out))
-    _run(start_since_withdrawal(table_stream(spark, tables_dir, "bet_events"),
-                                table_stream(spark, tables_dir, "withdrawals"), out))
-    _run(start_lookup_answers(table_stream(spark, tables_dir, "lookup_requests"), out))
+    events = service.envelope(table_stream(spark, tables_dir, "bet_events"),
+                              table_stream(spark, tables_dir, "withdrawals"),
+                              table_stream(spark, tables_dir, "lookup_requests"))
+    _run(service.start_service(events, out))
     return store.read_batches(spark, f"{out}/lookup_answers")
 
 
