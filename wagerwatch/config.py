@@ -38,5 +38,8 @@ DEFAULT_AS_OF = _dt.date(2026, 8, 20)
 # arrival-order chunks of about this many rows (see operators/prefix.py).
 CHUNK_TARGET_ROWS = 10_000_000
 
+# Session setting that overrides CHUNK_TARGET_ROWS (to match executor memory).
+CHUNK_ROWS_CONF = "spark.wagerwatch.chunkTargetRows"
+
 # Largest threshold-version table that is broadcast; beyond it a shuffle join is used.
 MAX_BROADCAST_VERSIONS = 200_000

@@ -115,9 +115,9 @@ def risk_service_entry(spark: SparkSession, tables_dir: str, out_dir: str | None
                        as_of: _dt.date | str | None = None) -> DataFrame:
     """Runs the four jobs over one read of the inputs; returns the four scopes in one table.
 
-    Bets are read once: the kept deltas (with the few columns every scope needs) are
-    written to the run folder, and lifetime, month and day totals come out of one
-    aggregation over them; since-withdrawal totals and alerts reuse the same copy.
+    Bets are read once: the bet columns every scope needs are written to the run
+    folder, and lifetime, month and day totals come out of one aggregation over that
+    copy; since-withdrawal totals, rejects and alerts reuse the same copy.
     """
     out = out_dir or new_run_dir(spark, "risk_service_entry")
     as_of = resolve_as_of(spark, as_of)
