@@ -65,7 +65,7 @@ def since_withdrawal_fold(key, chunks, state):
     last_py = None if last is None else last.to_pydatetime()
     state.update((stake, payout, last_py))
     yield pd.DataFrame({"username": [key[0]], "stake_units": [stake], "payout_units": [payout],
-                        "last_withdraw": [last_py]})
+                        "last_withdraw": pd.Series([last_py], dtype="datetime64[us]")})
 
 
 def running_scopes_fold(as_of: _dt.date):
