@@ -75,17 +75,14 @@ def risk_alerts(spark: SparkSession, tables_dir: str, as_of: _dt.date | str | No
                 detailed: bool = False) -> DataFrame:
     """Alerts of the lifetime, monthly and daily scopes in one table.
 
-    The three scopes share one threshold history and one arrival chunking.
+    The three scopes come out of one ordered scan and share one threshold history.
     """
     as_of = resolve_as_of(spark, as_of)
     t = RiskTables(spark, tables_dir)
     bets, history = t.bet_events(), T.MeasuredHistory(_history(t))
     chunking = plan_chunking(bets.select("seq", "username").where(F.col("username").isNotNull()), "seq")
-    return (A.scope_alerts(bets, history, SCOPE_LIFETIME, chunking, detailed)
-            .unionByName(A.scope_alerts(bets.where(periods.month_filter(as_of)), history, SCOPE_MONTHLY,
-                                        chunking, detailed))
-            .unionByName(A.scope_alerts(bets.where(periods.day_filter(as_of)), history, SCOPE_DAILY,
-                                        chunking, detailed)))
+    return A.all_scope_alerts(bets, history, periods.month_filter(as_of), periods.day_filter(as_of),
+                              chunking, detailed)
 
 
 def members_over_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:

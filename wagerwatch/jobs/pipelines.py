@@ -104,9 +104,7 @@ def risk_alerts_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     t = RiskTables(spark, tables_dir)
     bets, history = t.bet_events(), T.MeasuredHistory(_history(t))
     chunking = plan_chunking(bets.select("seq", "username").where(F.col("username").isNotNull()), "seq")
-    alerts = (A.scope_alerts(bets, history, SCOPE_LIFETIME, chunking)
-              .unionByName(A.scope_alerts(bets.where(periods.month_filter(as_of)), history, SCOPE_MONTHLY, chunking))
-              .unionByName(A.scope_alerts(bets.where(periods.day_filter(as_of)), history, SCOPE_DAILY, chunking)))
+    alerts = A.all_scope_alerts(bets, history, periods.month_filter(as_of), periods.day_filter(as_of), chunking)
     store.append_new(alerts, f"{out}/alerts", ALERT_KEYS)
     return spark.read.parquet(f"{out}/alerts")
 
@@ -151,9 +149,7 @@ def risk_service_entry(spark: SparkSession, tables_dir: str, out_dir: str | None
     totals = store.write_new_version(combined.select(*COMBINED_COLUMNS), f"{out}/totals")
 
     history = T.MeasuredHistory(_history(t))
-    alerts = (A.scope_alerts(once, history, SCOPE_LIFETIME, chunking)
-              .unionByName(A.scope_alerts(once.where(periods.month_filter(as_of)), history, SCOPE_MONTHLY, chunking))
-              .unionByName(A.scope_alerts(once.where(periods.day_filter(as_of)), history, SCOPE_DAILY, chunking)))
+    alerts = A.all_scope_alerts(once, history, periods.month_filter(as_of), periods.day_filter(as_of), chunking)
     store.append_new(alerts, f"{out}/alerts", ALERT_KEYS)
     return totals.select("scope", "username", *[F.col(c).cast(TOTAL) for c in ("valid_bet_amount", "settle", "win_loss")],
                          "last_withdraw")

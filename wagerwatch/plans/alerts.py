@@ -29,7 +29,7 @@ def scope_running(bets_in_scope: DataFrame, chunking: Chunking | None = None) ->
     ], chunking).select("seq", "username", "record_ts", "valid_bet_amount", "settle")
 
 
-def alerts_from_running(running: DataFrame, history: DataFrame | MeasuredHistory, scope: str,
+def alerts_from_running(running: DataFrame, history: DataFrame | MeasuredHistory, scope: str | None,
                         version_col: str | None = None) -> DataFrame:
     """Tests running totals against the threshold in force.
 
@@ -42,7 +42,8 @@ def alerts_from_running(running: DataFrame, history: DataFrame | MeasuredHistory
     tested = with_threshold(running, measured, "record_ts", version_col)
     fired = tested.where(breaches(F.col("settle"), F.col("valid_bet_amount"), F.col("reward_bet")))
     extra = [version_col] if version_col else []
-    return fired.select(F.lit(scope).alias("scope"), "username", "seq", "valid_bet_amount",
+    label = F.col("scope") if scope is None else F.lit(scope)
+    return fired.select(label.alias("scope"), "username", "seq", "valid_bet_amount",
                         "settle", "reward_bet", "record_ts", *extra)
 
 
@@ -52,3 +53,31 @@ def scope_alerts(bets_in_scope: DataFrame, history: DataFrame | MeasuredHistory,
     running = scope_running(bets_in_scope, chunking)
     fired = alerts_from_running(running, history, scope, "version_seq" if detailed else None)
     return fired if detailed else fired.select(*ALERT_COLUMNS)
+
+
+def all_scope_alerts(bets: DataFrame, history: DataFrame | MeasuredHistory, month_scope, day_scope,
+                     chunking: Chunking | None = None, detailed: bool = False) -> DataFrame:
+    """Lifetime, monthly and daily alerts from one ordered scan over the events.
+
+    A scope's running totals at one of its events equal the running sums, over all
+    of the member's events, of the deltas masked to that scope; so a single scan
+    carries the three scopes, and each event is then tested once per scope it
+    belongs to.
+    """
+    deltas = (D.kept_deltas(bets, "record_ts", "settle_time")
+              .withColumn("_in_month", F.coalesce(month_scope, F.lit(False)))
+              .withColumn("_in_day", F.coalesce(day_scope, F.lit(False))))
+    masked = [("life", F.lit(True)), ("month", F.col("_in_month")), ("day", F.col("_in_day"))]
+    scans = []
+    for name, inside in masked:
+        scans.append(Scan(f"{name}_v", F.when(inside, F.col("d_stake")), "sum", True, "decimal(28,4)"))
+        scans.append(Scan(f"{name}_s", F.when(inside, F.col("d_payout")), "sum", True, "decimal(28,4)"))
+    run = prefix_scan(deltas, ["username"], "seq", scans, chunking)
+    per_scope = F.array(*[
+        F.struct(F.lit(label).alias("scope"), F.col(f"{name}_v").alias("valid_bet_amount"),
+                 F.col(f"{name}_s").alias("settle"), inside.alias("_inside"))
+        for label, (name, inside) in zip(("lifetime", "monthly", "daily"), masked)])
+    running = (run.select("seq", "username", "record_ts", F.inline(per_scope))
+               .where(F.col("_inside")).drop("_inside"))
+    fired = alerts_from_running(running, history, None, "version_seq" if detailed else None)
+    return fired if detailed else fired.select(*ALERT_COLUMNS)
