@@ -17,9 +17,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wagerwatch.functions import deltas as D
 from wagerwatch.functions import periods as P
-from wagerwatch.functions.ratio import breaches
 from wagerwatch.jobs.totals import TOTALS_BY_DAY_SQL, TOTALS_BY_MONTH_SQL
 from wagerwatch.plans import lookups
+from wagerwatch.plans.alerts import ALERT_COLUMNS, alerts_from_running
 from wagerwatch.plans import thresholds as T
 from wagerwatch.plans.ledger import sum_deltas
 from wagerwatch.session import new_run_dir, resolve_as_of
@@ -125,10 +125,8 @@ def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
         totals = batch.select("scope", "username", "seq", F.timestamp_micros("record_us").alias("record_ts"),
                               _from_units("stake_units").alias("valid_bet_amount"),
                               _from_units("payout_units").alias("settle"))
-        tested = T.with_threshold(totals, history, "record_ts")
-        fired = tested.where(breaches(F.col("settle"), F.col("valid_bet_amount"), F.col("reward_bet")))
-        store.append_batch(fired.select("scope", "username", "seq", "valid_bet_amount", "settle", "reward_bet"),
-                           f"{out}/alerts", batch_id)
+        fired = alerts_from_running(totals, history, None)
+        store.append_batch(fired.select(*ALERT_COLUMNS), f"{out}/alerts", batch_id)
 
     return _write(running, f"{out}/_checkpoints/alerts", sink, output_mode="append", trigger=trigger)
 
