@@ -92,3 +92,12 @@ def test_last_running_row_equals_total(tables):
                                             .alias("t"))
             .select("username", "t.*"))
     assert_same_rows(spark_rows(last), spark_rows(ledger.lifetime_totals(tables.bet_events())))
+
+
+def test_grouping_sets_equal_separate_totals(tables):
+    from wagerwatch.plans import periods
+    bets = tables.bet_events()
+    lifetime, by_month, by_day = periods.lifetime_month_day_totals(bets)
+    assert_same_rows(spark_rows(lifetime), spark_rows(ledger.lifetime_totals(bets)))
+    assert_same_rows(spark_rows(by_month), spark_rows(periods.totals_by_month(bets)))
+    assert_same_rows(spark_rows(by_day), spark_rows(periods.totals_by_day(bets)))

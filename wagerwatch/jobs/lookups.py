@@ -40,8 +40,8 @@ def totals_lookup_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every lookup request answered from the store it names."""
     t = RiskTables(spark, tables_dir)
     bets = t.bet_events()
-    stores = lookups.store_table(ledger.lifetime_totals(bets), W.since_withdrawal_totals(bets, t.withdrawals()),
-                                 periods.totals_by_month(bets), periods.totals_by_day(bets))
+    lifetime, by_month, by_day = periods.lifetime_month_day_totals(bets)
+    stores = lookups.store_table(lifetime, W.since_withdrawal_totals(bets, t.withdrawals()), by_month, by_day)
     return lookups.answer_requests(t.lookup_requests(), stores)
 
 

@@ -70,3 +70,28 @@ def period_bounds(requests: DataFrame) -> DataFrame:
                     F.add_months(F.trunc("local_date", "month"), 1).cast("timestamp_ntz").alias("month_end"),
                     F.col("local_date").cast("timestamp_ntz").alias("day_start"),
                     F.date_add("local_date", 1).cast("timestamp_ntz").alias("day_end")))
+
+
+def lifetime_month_day_totals(bets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Lifetime, per-month and per-day totals from one scan with grouping sets.
+
+    One Expand feeds one aggregate (and one shuffle) for the three groupings, instead
+    of three scans and three shuffles.  Period groups whose period is null (null or
+    exactly-midnight settle times) are dropped; the lifetime grouping keeps every event.
+    """
+    keyed = D.kept_deltas(bets, "settle_time").select(
+        "username", "d_stake", "d_payout", "d_win_loss",
+        P.settle_month(F.col("settle_time")).alias("month"), P.settle_day(F.col("settle_time")).alias("day"))
+    sums = [F.sum("d_stake").cast("decimal(28,4)").alias("valid_bet_amount"),
+            F.sum("d_payout").cast("decimal(28,4)").alias("settle"),
+            F.sum("d_win_loss").cast("decimal(28,4)").alias("win_loss")]
+    grouped = (keyed.groupingSets([["username"], ["username", "month"], ["username", "day"]],
+                                  "username", "month", "day")
+               .agg(*sums, F.grouping_id().alias("_set")))
+    # grouping_id bits: username, month, day (1 = rolled up)
+    lifetime = grouped.where(F.col("_set") == 3).select("username", "valid_bet_amount", "settle", "win_loss")
+    by_month = (grouped.where((F.col("_set") == 1) & F.col("month").isNotNull())
+                .select("username", F.col("month").alias("period_start"), "valid_bet_amount", "settle", "win_loss"))
+    by_day = (grouped.where((F.col("_set") == 2) & F.col("day").isNotNull())
+              .select("username", F.col("day").alias("period_start"), "valid_bet_amount", "settle", "win_loss"))
+    return lifetime, by_month, by_day
