@@ -19,8 +19,8 @@ from wagerwatch.functions import deltas as D
 from wagerwatch.functions import periods as P
 from wagerwatch.jobs.totals import TOTALS_BY_DAY_SQL, TOTALS_BY_MONTH_SQL
 from wagerwatch.plans import lookups
-from wagerwatch.plans.alerts import ALERT_COLUMNS, alerts_from_running
 from wagerwatch.plans import thresholds as T
+from wagerwatch.plans.alerts import ALERT_COLUMNS, alerts_from_running
 from wagerwatch.plans.ledger import sum_deltas
 from wagerwatch.session import new_run_dir, resolve_as_of
 from wagerwatch.sources import store, topics
@@ -52,6 +52,7 @@ def _to_units(col: str):
 
 
 def _from_units(col: str):
+    """Exact long 1/10000 units back to decimal(28,4)."""
     return (F.col(col).cast("decimal(38,0)") / F.lit(10000)).cast("decimal(28,4)")
 
 
