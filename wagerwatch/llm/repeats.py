@@ -34,7 +34,8 @@ from wagerwatch.llm.common import (RangeHasher, checkpointed, chunks, read_table
 LENGTH = 200
 ANCHOR_BYTES = 32
 INDEX_BYTES = 1 << 21
-HOT_ANCHOR_RUNS = 2000
+#: An anchor with more distinct runs of windows than fit one index.
+HOT_ANCHOR_RUNS = 7000
 
 ANCHORS = "anchor bigint, digest bigint, doc_id bigint, version int, start int, windows int"
 STRETCHES = ("bucket int, doc_id bigint, version int, start int, windows int, stretch binary")
@@ -80,27 +81,32 @@ class RunLengthIndex:
         self.size = size = len(codes)
         self.left = left = np.repeat(ends, lengths) - np.arange(size)  # bytes up to the end mark
 
-        def rest(rank: np.ndarray, step: int) -> np.ndarray:
-            """Rank of what stands `step` further in the same text; zero beyond its end."""
-            out = np.zeros(size, np.int64)
-            out[:size - step] = rank[step:]
-            out[left < step] = 0
-            return out
-
         key = codes
         for step in range(1, 7):
-            key = key * 257 + rest(codes, step)
-        levels, step = [], 7
-        while True:
-            order = np.argsort(key, kind="stable")
-            sorted_key = key[order]
-            rank = np.empty(size, np.int64)
-            rank[order] = np.cumsum(np.concatenate(([1], sorted_key[1:] != sorted_key[:-1])))
+            ahead = np.append(codes[step:], np.zeros(step, np.int64))
+            key = key * 257 + np.where(left >= step, ahead, 0)  # nothing beyond a text's end mark
+        order = np.argsort(key)
+        # A rank is the first place of the suffixes that look alike so far.
+        first = np.append(True, key[order[1:]] != key[order[:-1]])
+        rank = np.empty(size, np.int64)
+        rank[order] = np.maximum.accumulate(np.where(first, np.arange(size), 0))
+        levels, step = [(7, rank.astype(np.int32))], 7
+        while step <= lengths.max():
+            tied = np.flatnonzero(~(first & np.append(first[1:], True)))
+            some = order[tied]
+            key = rank[some] * (size + 1) + np.where(left[some] >= step, rank[np.minimum(some + step, size - 1)] + 1, 0)
+            step *= 2
+            moved = np.argsort(key)
+            order[tied], key = some[moved], key[moved]
+            new = np.append(True, key[1:] != key[:-1])[:len(key)]
+            first[tied] = new
+            rank[order[tied]] = np.maximum.accumulate(np.where(new, tied, 0))
             levels.append((step, rank.astype(np.int32)))
-            if step > lengths.max():
-                break
-            key, step = rank * (size + 1) + rest(rank, step), step * 2
-        # `order` is the suffix array; equal suffixes stand in the order of their end marks.
+        # Suffixes alike up to their end marks stand in the order of those marks.
+        tied = np.flatnonzero(~(first & np.append(first[1:], True)))
+        some = order[tied]
+        order[tied] = some[np.lexsort((some, rank[some]))]
+        # `order` is now the suffix array.
         before = codes[order - 1]
         head = np.concatenate(([True], (before[1:] != before[:-1]) | (before[1:] == 0)))
         heads = np.flatnonzero(head)
@@ -208,21 +214,21 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     found = rows.mapInArrow(anchors, ANCHORS)
     repeated = (found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"),
                                             F.max("digest").alias("high"))
-                .where("n > 1").select("anchor", F.expr("low = high").alias("alike"),
-                                       (F.col("n") > HOT_ANCHOR_RUNS).alias("hot")))
+                .where("n > 1").select("anchor", F.expr("low = high").alias("alike")))
     found = checkpointed(found.join(repeated, "anchor"))
     whole = found.where("alike")
 
     # One entry for each distinct run of windows under an anchor whose runs differ.
     place = F.struct("doc_id", "version", "start", "windows")
-    runs = checkpointed(found.where("not alike").groupBy("anchor", "digest", "hot")
+    runs = checkpointed(found.where("not alike").groupBy("anchor", "digest")
                         .agg(F.count("*").alias("n"), F.min(place).alias("at")))
+    hot = runs.groupBy("anchor").agg((F.count("*") > HOT_ANCHOR_RUNS).alias("hot")).where("hot")
     copies = found.where("not alike").join(runs.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
 
-    volume = runs.where("not hot").agg(F.coalesce(F.sum(F.col("at.windows") + length), F.lit(0))).first()[0]
+    volume = runs.agg(F.coalesce(F.sum(F.col("at.windows") + length), F.lit(0))).first()[0]
     buckets = int(volume // INDEX_BYTES) + 1
     bucket = F.when(F.col("hot"), -1).otherwise(F.pmod(F.hash("anchor"), F.lit(buckets)))
-    wanted = (runs.select("at.*", bucket.alias("bucket")).groupBy("doc_id", "version")
+    wanted = (runs.join(hot, "anchor", "left").select("at.*", bucket.alias("bucket")).groupBy("doc_id", "version")
               .agg(F.collect_list(F.struct("bucket", "start", "windows")).alias("runs")))
     stretches = checkpointed(rows.join(wanted, same_row(rows, wanted))
                              .select(rows["doc_id"], rows["version"], "text", "runs").mapInArrow(cut, STRETCHES))
