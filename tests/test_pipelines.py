@@ -24,9 +24,9 @@ def test_lifetime_job_writes_versions_rejects_and_alerts(spark):
         result = pipelines.lifetime_risk_job(spark, tables, out_dir=out)
         assert_same_rows(spark_rows(result), duck(tables).execute(totals.LIFETIME_TOTALS_SQL).fetchall())
     assert store.complete_versions(spark, f"{out}/lifetime_totals") == [0, 1]
-    rejects = spark.read.parquet(f"{out}/rejects")
+    rejects = store.read_appended(spark, f"{out}/rejects")
     expected = duck(tables).execute(totals.INVALID_BET_EVENTS_SQL).fetchall()
     assert rejects.count() == len(expected)
     assert rejects.where("reason is null").count() == 0
-    assert_same_rows(spark_rows(spark.read.parquet(f"{out}/alerts")),
+    assert_same_rows(spark_rows(store.read_appended(spark, f"{out}/alerts")),
                      duck(tables).execute(alerts.ALERTS_LIFETIME_SQL).fetchall())

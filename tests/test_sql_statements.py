@@ -52,6 +52,7 @@ CASES = [
     (lookups.lookup_lifetime, lookups.LOOKUP_LIFETIME_SQL),
     (lookups.lookup_since_withdrawal, lookups.LOOKUP_SINCE_WITHDRAWAL_SQL),
     (lookups.lookup_monthly, lookups.LOOKUP_MONTHLY_SQL),
+    (lookups.lookup_daily, lookups.LOOKUP_DAILY_SQL),
     (lookups.daily_report, lookups.DAILY_REPORT_SQL),
     (lookups.totals_lookup_service, lookups.TOTALS_LOOKUP_SERVICE_SQL),
     (pipelines.lifetime_risk_job, totals.LIFETIME_TOTALS_SQL),

@@ -51,5 +51,5 @@ def test_append_new_adds_each_key_once(spark):
     store.append_new(rows, path, ["scope", "seq"])
     more = spark.createDataFrame([("lifetime", 2), ("daily", 5)], "scope string, seq long")
     store.append_new(more, path, ["scope", "seq"])
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [
+    assert sorted(tuple(r) for r in store.read_appended(spark, path).collect()) == [
         ("daily", 5), ("lifetime", 1), ("lifetime", 2), ("monthly", 1)]

@@ -19,6 +19,10 @@ from wagerwatch.config import BET_CANCELED, BET_SETTLED, BET_UPDATE_SETTLE
 from wagerwatch.sources.schemas import MONEY
 
 
+#: What the deltas of an event are made from.
+EVENT_COLUMNS = ("event_type", "valid_bet_amount", "settle", "win_loss", "settle_diff")
+
+
 def _zero() -> Column:
     return F.lit(0).cast(MONEY)
 

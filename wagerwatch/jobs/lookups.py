@@ -14,20 +14,34 @@ from wagerwatch.sources.tables import RiskTables
 def lookup_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lifetime totals for every lifetime request."""
     t = RiskTables(spark, tables_dir)
-    return lookups.lookup_lifetime(t.lookup_requests(), ledger.lifetime_totals(t.bet_events()))
+    requests = t.lookup_requests()
+    bets = lookups.asked_for(t.bet_events(), requests, "lifetime")
+    return lookups.lookup_lifetime(requests, ledger.lifetime_totals(bets))
 
 
 def lookup_since_withdrawal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Since-withdrawal totals for every since-withdrawal request."""
     t = RiskTables(spark, tables_dir)
-    return lookups.lookup_since_withdrawal(
-        t.lookup_requests(), W.since_withdrawal_totals(t.bet_events(), t.withdrawals()))
+    requests = t.lookup_requests()
+    bets, withdrawals = (lookups.asked_for(events, requests, "since_withdrawal")
+                         for events in (t.bet_events(), t.withdrawals()))
+    return lookups.lookup_since_withdrawal(requests, W.since_withdrawal_totals(bets, withdrawals))
 
 
 def lookup_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals of the request's local month for every monthly request."""
     t = RiskTables(spark, tables_dir)
-    return lookups.lookup_monthly(t.lookup_requests(), periods.totals_by_month(t.bet_events()))
+    requests = t.lookup_requests()
+    bets = lookups.asked_for(t.bet_events(), requests, "monthly")
+    return lookups.lookup_monthly(requests, periods.totals_by_month(bets))
+
+
+def lookup_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of the request's local date for every daily request."""
+    t = RiskTables(spark, tables_dir)
+    requests = t.lookup_requests()
+    bets = lookups.asked_for(t.bet_events(), requests, "daily")
+    return lookups.lookup_daily(requests, periods.totals_by_day(bets))
 
 
 def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,6 +84,13 @@ FROM lookup_requests q LEFT JOIN ({TOTALS_BY_MONTH_SQL}) t
 WHERE q.store = 'monthly'
 """
 
+LOOKUP_DAILY_SQL = f"""
+SELECT q.request_id, q.username, {_LOCAL_DATE} AS period_start, t.valid_bet_amount, t.settle, t.win_loss
+FROM lookup_requests q LEFT JOIN ({TOTALS_BY_DAY_SQL}) t
+  ON t.username = q.username AND q.username <> '' AND t.period_start = {_LOCAL_DATE}
+WHERE q.store = 'daily'
+"""
+
 DAILY_REPORT_SQL = f"""
 SELECT d.report_date, t.username, t.valid_bet_amount, t.settle, t.win_loss
 FROM (SELECT DISTINCT {_LOCAL_DATE} AS report_date FROM lookup_requests q WHERE q.store = 'daily') d

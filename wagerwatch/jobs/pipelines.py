@@ -21,7 +21,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerwatch.config import (SCOPE_DAILY, SCOPE_LIFETIME, SCOPE_MONTHLY, SCOPE_SINCE_WITHDRAWAL)
+from wagerwatch.config import (DEFAULT_CONFIG_TYPE, SCOPE_DAILY, SCOPE_LIFETIME, SCOPE_MONTHLY, SCOPE_SINCE_WITHDRAWAL)
 from wagerwatch.functions import deltas as D
 from wagerwatch.jobs.totals import DAILY_TOTALS_SQL, LIFETIME_TOTALS_SQL, MONTHLY_TOTALS_SQL
 from wagerwatch.jobs.withdrawals import SINCE_WITHDRAWAL_TOTALS_SQL
@@ -86,13 +86,18 @@ def since_withdrawal_risk_job(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def threshold_listener_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keeps every change as a versioned config table, default first; returns the latest."""
+    """Keeps every received change as a versioned config table, default first; returns the latest.
+
+    Changes are stored as received; which one is in force when follows from them on reading.
+    """
     out = out_dir or new_run_dir(spark, "threshold_listener_job")
     t = RiskTables(spark, tables_dir)
     default = T.default_threshold(t.risk_defaults())
-    seeded = T.threshold_history(t.risk_config(), default).withColumn(
-        "version", F.coalesce(F.col("seq"), F.lit(-1).cast("long")))
-    store.append_new(seeded, f"{out}/threshold_versions", ["version"])
+    changes = t.risk_config().select(F.col("seq").alias("version"), "seq", "record_ts", "type", "reward_bet")
+    first = (t.risk_defaults().where(F.col("type") == DEFAULT_CONFIG_TYPE)
+             .select(F.lit(-1).cast("long").alias("version"), F.lit(None).cast("long").alias("seq"),
+                     F.lit(None).cast("timestamp").alias("record_ts"), "type", "reward_bet"))
+    store.append_new(first.unionByName(changes), f"{out}/threshold_versions", ["version"])
     return T.latest_threshold(t.risk_config(), default)
 
 
@@ -106,7 +111,7 @@ def risk_alerts_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     chunking = plan_chunking(bets.select("seq", "username").where(F.col("username").isNotNull()), "seq")
     alerts = A.all_scope_alerts(bets, history, periods.month_filter(as_of), periods.day_filter(as_of), chunking)
     store.append_new(alerts, f"{out}/alerts", ALERT_KEYS)
-    return spark.read.parquet(f"{out}/alerts")
+    return store.read_appended(spark, f"{out}/alerts")
 
 
 def risk_service_entry(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -164,11 +169,12 @@ def topic_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or new_run_dir(spark, "topic_ingest_job")
     parsed = topics.parse_messages(RiskTables(spark, tables_dir).topic_messages())
     decoded = store.write_new_version(parsed, f"{out}/decoded")
-    keys = ["partition", "offset"]
-    store.append_new(topics.decoded_bets(decoded), f"{out}/topic_bets", keys)
-    store.append_new(topics.decoded_withdrawals(decoded), f"{out}/topic_withdrawals", keys)
-    store.append_new(topics.decoded_config(decoded), f"{out}/topic_config", keys)
-    store.append_new(topics.rejected(decoded), f"{out}/topic_rejects", ["topic", *keys])
+    keys = ["topic", "partition", "offset"]
+    for name, topic, rows in (("topic_bets", topics.BET_TOPIC, topics.decoded_bets(decoded)),
+                              ("topic_withdrawals", topics.WITHDRAW_TOPIC, topics.decoded_withdrawals(decoded)),
+                              ("topic_config", topics.CONFIG_TOPIC, topics.decoded_config(decoded))):
+        store.append_new(rows.select(F.lit(topic).alias("topic"), "*"), f"{out}/{name}", keys)
+    store.append_new(topics.rejected(decoded), f"{out}/topic_rejects", keys)
     return decoded.select("topic", "partition", "offset", "status")
 
 

@@ -56,13 +56,15 @@ def scope_alerts(bets_in_scope: DataFrame, history: DataFrame | MeasuredHistory,
 
 
 def all_scope_alerts(bets: DataFrame, history: DataFrame | MeasuredHistory, month_scope, day_scope,
-                     chunking: Chunking | None = None, detailed: bool = False) -> DataFrame:
+                     chunking: Chunking | None = None, detailed: bool = False,
+                     carried: DataFrame | None = None) -> DataFrame:
     """Lifetime, monthly and daily alerts from one ordered scan over the events.
 
     A scope's running totals at one of its events equal the running sums, over all
     of the member's events, of the deltas masked to that scope; so a single scan
     carries the three scopes, and each event is then tested once per scope it
-    belongs to.
+    belongs to.  `carried` holds what members had before these events: a row per username
+    with life_v, life_s, month_v, month_s, day_v and day_s.
     """
     deltas = (D.kept_deltas(bets, "record_ts", "settle_time")
               .withColumn("_in_month", F.coalesce(month_scope, F.lit(False)))
@@ -73,6 +75,10 @@ def all_scope_alerts(bets: DataFrame, history: DataFrame | MeasuredHistory, mont
         scans.append(Scan(f"{name}_v", F.when(inside, F.col("d_stake")), "sum", True, "decimal(28,4)"))
         scans.append(Scan(f"{name}_s", F.when(inside, F.col("d_payout")), "sum", True, "decimal(28,4)"))
     run = prefix_scan(deltas, ["username"], "seq", scans, chunking)
+    if carried is not None:
+        before = carried.select("username", *(F.col(s.name).alias(f"_{s.name}") for s in scans))
+        run = run.join(before, "username", "left").withColumns({s.name: (
+            F.coalesce(s.name, F.lit(0)) + F.coalesce(f"_{s.name}", F.lit(0))).cast("decimal(28,4)") for s in scans})
     per_scope = F.array(*[
         F.struct(F.lit(label).alias("scope"), F.col(f"{name}_v").alias("valid_bet_amount"),
                  F.col(f"{name}_s").alias("settle"), inside.alias("_inside"))

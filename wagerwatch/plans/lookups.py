@@ -36,6 +36,12 @@ def lookup(requests: DataFrame, totals: DataFrame, value_cols: list[str],
     return requests.join(right, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 
+def asked_for(events: DataFrame, requests: DataFrame, store: str) -> DataFrame:
+    """Only the events of members that requests of `store` name, so that only those are summed."""
+    names = _requests(requests, store).where(_answerable(F.col("username"))).select("username").distinct()
+    return events.join(names, "username", "left_semi")
+
+
 def lookup_lifetime(requests: DataFrame, lifetime: DataFrame) -> DataFrame:
     return (lookup(_requests(requests, "lifetime"), lifetime, ["valid_bet_amount", "settle", "win_loss"])
             .select("request_id", "username", "valid_bet_amount", "settle", "win_loss"))
@@ -54,6 +60,13 @@ def lookup_monthly(requests: DataFrame, by_month: DataFrame) -> DataFrame:
             .select("request_id", "username", "period_start", "valid_bet_amount", "settle", "win_loss"))
 
 
+def lookup_daily(requests: DataFrame, by_day: DataFrame) -> DataFrame:
+    """The member's totals on the local date of each daily request."""
+    keyed = _requests(requests, "daily").withColumn("period_start", P.local_date(F.col("requested_at")))
+    return (lookup(keyed, by_day, ["valid_bet_amount", "settle", "win_loss"], ["period_start"])
+            .select("request_id", "username", "period_start", "valid_bet_amount", "settle", "win_loss"))
+
+
 def daily_report(requests: DataFrame, by_day: DataFrame) -> DataFrame:
     """Daily totals of all members for each local date a daily report was requested."""
     dates = (_requests(requests, "daily").select(P.local_date(F.col("requested_at")).alias("report_date"))

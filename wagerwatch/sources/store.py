@@ -86,8 +86,10 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = complete_versions(spark, root)
-    return versions[-1] if versions else None
+    for name in reversed(_subdirs(spark, root, "v=")):
+        if is_complete(spark, f"{root.rstrip('/')}/{name}"):
+            return int(name[2:])
+    return None
 
 
 def next_version(spark: SparkSession, root: str) -> int:
@@ -125,9 +127,13 @@ def upsert_snapshot(batch: DataFrame, root: str, version: int, key: str | list[s
         return False
     keys = [key] if isinstance(key, str) else list(key)
     previous = read_snapshot(spark, root)
-    merged = batch if previous is None else (
-        previous.join(batch.select(*keys), keys, "left_anti").select(*batch.columns).unionByName(batch))
-    return write_snapshot(merged, root, version, keys[-1])
+    if previous is None:
+        return write_snapshot(batch, root, version, keys[-1])
+    batch = batch.persist()  # used twice below
+    merged = previous.join(batch.select(*keys), keys, "left_anti").select(*batch.columns).unionByName(batch)
+    written = write_snapshot(merged, root, version, keys[-1])
+    batch.unpersist()
+    return written
 
 
 # -- per-batch and append-only tables ------------------------------------------------------
@@ -152,9 +158,19 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
 
 
 def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
-    """Appends rows whose `keys` are not in the table at `path` yet (creates it if absent)."""
-    spark = rows.sparkSession
-    if exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys)
-        rows = rows.join(stored, keys, "left_anti").select(*rows.columns)
-    rows.write.mode("append").parquet(path)
+    """Appends rows whose `keys` are not in the table at `path` yet (creates it if absent).
+
+    Every append is an attempt of its own, so one that stopped midway counts for nothing
+    and the next run writes its rows again.
+    """
+    stored = read_appended(rows.sparkSession, path)
+    if stored is not None:
+        rows = rows.join(stored.select(*keys), keys, "left_anti").select(*rows.columns)
+    rows.write.parquet(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}")
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows that append_new() has finished writing to `path`, or None."""
+    attempts = [f"{path.rstrip('/')}/{name}" for name in _subdirs(spark, path, "attempt=")]
+    attempts = [attempt for attempt in attempts if exists(spark, attempt + "/_SUCCESS")]
+    return spark.read.parquet(*attempts) if attempts else None

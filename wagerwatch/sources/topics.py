@@ -32,13 +32,24 @@ _ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)
 _BOM = bytes.fromhex("efbbbf")
 
 
+def _strict_json(text: Column) -> Column:
+    """The parsed value, or null unless the text is exactly one JSON value.
+
+    The parser stops after the first value; text after it breaks one of the two wrappers.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(whole, F.try_parse_json(text))
+
+
 def _type_ok(doc: Column, field: str, kind: str) -> Column:
     t = F.schema_of_variant(F.try_variant_get(doc, f"$.{field}", "variant"))
     absent = t.isNull() | (t == "VOID")
     if kind == "string":
         ok = t == "STRING"
     elif kind == "number":
-        ok = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+        ok = ((t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"))
+              & F.try_variant_get(doc, f"$.{field}", "decimal(18,4)").isNotNull())
     elif kind == "integer":
         ok = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") & F.try_variant_get(doc, f"$.{field}", "int").isNotNull()
     elif kind == "time":
@@ -63,12 +74,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     barrier the optimizer cannot push the status filters of callers through, so the
     parse is never re-inlined into a filter.
     """
+    # A field that is given twice counts with its last value.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.col("_doc")
     staged = (messages
               .withColumn("_body", F.when(F.substring("value", 1, 3) == F.lit(_BOM), F.expr("substring(value, 4)"))
                           .otherwise(F.col("value")))
               .withColumn("_text", F.col("_body").cast("string"))
-              .withColumn("_json", F.when(F.is_valid_utf8(F.col("_text")), F.try_parse_json(F.col("_text"))))
+              .withColumn("_json", F.when(F.is_valid_utf8(F.col("_text")), _strict_json(F.col("_text"))))
               .withColumn("_doc", F.when(F.schema_of_variant(F.col("_json")).startswith("OBJECT"), F.col("_json")))
               .drop("_body", "_text", "_json"))
     accepted = F.lit(False)

@@ -13,20 +13,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wagerwatch.functions import deltas as D
 from wagerwatch.functions import periods as P
 from wagerwatch.jobs.totals import TOTALS_BY_DAY_SQL, TOTALS_BY_MONTH_SQL
 from wagerwatch.plans import lookups
 from wagerwatch.plans import thresholds as T
-from wagerwatch.plans.alerts import ALERT_COLUMNS, alerts_from_running
+from wagerwatch.plans import periods as period_plans
+from wagerwatch.plans.alerts import all_scope_alerts
 from wagerwatch.plans.ledger import sum_deltas
 from wagerwatch.session import new_run_dir, resolve_as_of
 from wagerwatch.sources import store, topics
+from wagerwatch.sources.schemas import WITHDRAWALS
 from wagerwatch.sources.tables import RiskTables
 from wagerwatch.streaming import service
-from wagerwatch.streaming import state as S
 from wagerwatch.streaming.sources import table_stream
 
 PERIOD_KEYS = ["period", "period_start", "username"]
@@ -46,16 +46,6 @@ def _write(frame: DataFrame, checkpoint: str, sink, output_mode: str = "update",
     return writer.start()
 
 
-def _to_units(col: str):
-    """A decimal(*,4) amount as an exact long number of 1/10000 units."""
-    return (F.col(col) * F.lit(10000)).cast("long")
-
-
-def _from_units(col: str):
-    """Exact long 1/10000 units back to decimal(28,4)."""
-    return (F.col(col).cast("decimal(38,0)") / F.lit(10000)).cast("decimal(28,4)")
-
-
 # -- start functions (any source folder, any trigger) ------------------------------------
 
 def start_lifetime_totals(bets: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
@@ -79,57 +69,71 @@ def start_period_totals(bets: DataFrame, out: str, trigger: dict | None = None)
                   trigger=trigger)
 
 
-def timeline_stream(bets: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    """Kept bets and withdrawal markers (re-keyed by the member they name) in one stream."""
-    none_ts = F.lit(None).cast("timestamp_ntz")
-    zero = F.lit(0).cast("long")
-    bet_rows = D.kept_deltas(bets).select("seq", "username", _to_units("d_stake").alias("stake_units"),
-                                          _to_units("d_payout").alias("payout_units"),
-                                          none_ts.alias("finished_time"))
-    marker_rows = withdrawals.where(F.col("username").isNotNull()).select(
-        "seq", "username", zero.alias("stake_units"), zero.alias("payout_units"), "finished_time")
-    return bet_rows.unionByName(marker_rows)
-
-
 def start_since_withdrawal(bets: DataFrame, withdrawals: DataFrame, out: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Since-withdrawal totals kept in per-member state, upserted into `out`/since_withdrawal_totals."""
-    folded = timeline_stream(bets, withdrawals).groupBy("username").applyInPandasWithState(
-        S.since_withdrawal_fold, S.SINCE_OUTPUT, S.SINCE_STATE, "update", GroupStateTimeout.NoTimeout)
+    """Since-withdrawal totals, folded per micro-batch into `out`/since_withdrawal_totals."""
+    tagged = bets.select(F.struct("seq", "username", *D.EVENT_COLUMNS).alias("bet"),
+                         F.lit(None).cast(WITHDRAWALS).alias("withdrawal")).unionByName(
+        withdrawals.select(F.lit(None).alias("bet"), F.struct(*WITHDRAWALS.fieldNames()).alias("withdrawal")))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.select("username", _from_units("stake_units").alias("valid_bet_amount"),
-                              _from_units("payout_units").alias("settle"),
-                              F.lit(0).cast("decimal(28,4)").alias("win_loss"), "last_withdraw")
-        store.upsert_snapshot(totals, f"{out}/since_withdrawal_totals", batch_id)
+        root = f"{out}/since_withdrawal_totals"
+        if store.is_complete(batch.sparkSession, store.version_path(root, batch_id)):
+            return
+        events = _written(batch, f"{out}/_since_events", batch_id)
+        totals = service.fold_since(store.read_snapshot(batch.sparkSession, root),
+                                    events.where("bet is not null").select("bet.*"),
+                                    events.where("withdrawal is not null").select("withdrawal.*"))
+        store.upsert_snapshot(totals, root, batch_id)
+
+    return _write(tagged, f"{out}/_checkpoints/since_withdrawal", sink, output_mode="append", trigger=trigger)
 
-    return _write(folded, f"{out}/_checkpoints/since_withdrawal", sink, trigger=trigger)
+
+def _written(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The micro-batch written once and read back, so that its source is read once."""
+    path = store.batch_path(root, batch_id)
+    store.write_once(batch, path)
+    return store.read_once(batch.sparkSession, path, batch.schema)
 
 
 def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
                  trigger: dict | None = None) -> StreamingQuery:
     """Tests running lifetime/month/day totals after every event against the live threshold.
 
-    The per-member state function emits running totals for each event; each
-    micro-batch re-reads the threshold changes (a changing table), joins the version
-    in force at every event, and appends breaching events keyed by (scope, seq).
+    Totals of all months and days are stored, so a restart with another `as_of` goes on from
+    that period's own.  Each micro-batch adds its running sums to them, re-reads the threshold
+    changes (a changing table) and appends the events that breach.
     """
-    deltas = D.kept_deltas(bets, "record_ts", "settle_time").select(
-        "seq", "username", F.unix_micros("record_ts").alias("record_us"), "settle_time",
-        _to_units("d_stake").alias("stake_units"), _to_units("d_payout").alias("payout_units"))
-    running = deltas.groupBy("username").applyInPandasWithState(
-        S.running_scopes_fold(as_of), S.RUNNING_OUTPUT, S.RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+    root = f"{out}/_alert_totals"
+    ever = F.to_date(F.lit("1970-01-01"))
+
+    def carried(totals: DataFrame) -> DataFrame:
+        now = {"life": ("lifetime", ever), "month": ("month", F.lit(as_of.replace(day=1))), "day": ("day", F.lit(as_of))}
+        return totals.groupBy("username").agg(*(
+            F.max(F.when((F.col("period") == period) & (F.col("period_start") == start), F.col(amount)))
+            .alias(f"{name}_{short}") for name, (period, start) in now.items()
+            for short, amount in (("v", "valid_bet_amount"), ("s", "settle"))))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if store.is_complete(spark, store.version_path(root, batch_id)):
+            return
+        events = _written(batch, f"{out}/_alert_events", batch_id)
+        previous = store.read_snapshot(spark, root)
         t = RiskTables(spark, tables_dir)
-        history = T.threshold_history(t.risk_config(), T.default_threshold(t.risk_defaults()))
-        totals = batch.select("scope", "username", "seq", F.timestamp_micros("record_us").alias("record_ts"),
-                              _from_units("stake_units").alias("valid_bet_amount"),
-                              _from_units("payout_units").alias("settle"))
-        fired = alerts_from_running(totals, history, None)
-        store.append_batch(fired.select(*ALERT_COLUMNS), f"{out}/alerts", batch_id)
-
-    return _write(running, f"{out}/_checkpoints/alerts", sink, output_mode="append", trigger=trigger)
+        history = T.MeasuredHistory(T.threshold_history(t.risk_config(), T.default_threshold(t.risk_defaults())))
+        fired = all_scope_alerts(events, history, period_plans.month_filter(as_of), period_plans.day_filter(as_of),
+                                 carried=None if previous is None else carried(previous))
+        store.append_batch(fired, f"{out}/alerts", batch_id)
+        starts = F.array(*(F.struct(F.lit(period).alias("period"), start.alias("period_start")) for period, start in (
+            ("lifetime", ever), ("month", P.settle_month(F.col("settle_time"))),
+            ("day", P.settle_day(F.col("settle_time"))))))
+        keyed = D.kept_deltas(events, "settle_time").select("*", F.inline(starts)).where("period_start is not null")
+        store.upsert_snapshot(service.add_totals(previous, sum_deltas(keyed, PERIOD_KEYS), PERIOD_KEYS), root,
+                              batch_id, PERIOD_KEYS)
+
+    return _write(bets.select("seq", "username", "record_ts", "settle_time", *D.EVENT_COLUMNS),
+                  f"{out}/_checkpoints/alerts", sink, output_mode="append", trigger=trigger)
 
 
 def start_threshold_updates(config: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:

@@ -47,7 +47,7 @@ def envelope(bets: DataFrame, withdrawals: DataFrame, requests: DataFrame) -> Da
                                          none["withdrawal"].alias("withdrawal"), rq_fields.alias("request"))))
 
 
-def _add(previous: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
+def add_totals(previous: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of `delta` with the previous totals of the same keys added."""
     if previous is None:
         return delta
@@ -105,7 +105,7 @@ def start_service(events: DataFrame, out: str, trigger: dict | None = None) -> S
         requests = batch.where(F.col("kind") == "request").select("request.*")
 
         lifetime_root = f"{out}/lifetime_totals"
-        lifetime = _add(store.read_snapshot(spark, lifetime_root), sum_deltas(D.kept_deltas(bets), ["username"]),
+        lifetime = add_totals(store.read_snapshot(spark, lifetime_root), sum_deltas(D.kept_deltas(bets), ["username"]),
                         ["username"])
         store.upsert_snapshot(lifetime, lifetime_root, batch_id)
 
@@ -113,7 +113,7 @@ def start_service(events: DataFrame, out: str, trigger: dict | None = None) -> S
         keyed = D.kept_deltas(bets, "settle_time").select("*", F.inline(F.array(
             F.struct(F.lit("month").alias("period"), P.settle_month(F.col("settle_time")).alias("period_start")),
             F.struct(F.lit("day").alias("period"), P.settle_day(F.col("settle_time")).alias("period_start")))))
-        periods = _add(store.read_snapshot(spark, period_root),
+        periods = add_totals(store.read_snapshot(spark, period_root),
                        sum_deltas(keyed.where(F.col("period_start").isNotNull()), PERIOD_KEYS), PERIOD_KEYS)
         store.upsert_snapshot(periods, period_root, batch_id, PERIOD_KEYS)
 
