@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerwatch.session import work_root
+from wagerwatch.session import new_run_dir
 
 CHUNK_BYTES = 1 << 20
 
@@ -18,9 +18,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """`df` written to the cluster's shared checkpoint folder and read from there."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
+    """`df` written once to the cluster's shared work folder and read from there."""
+    path = new_run_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fold(doc_id: Column, folds: int) -> Column:
