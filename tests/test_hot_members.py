@@ -14,6 +14,7 @@ CASES = [
     (withdrawals.since_withdrawal_drop_ties, withdrawals.SINCE_WITHDRAWAL_DROP_TIES_SQL),
     (withdrawals.running_since_withdrawal, withdrawals.RUNNING_SINCE_WITHDRAWAL_SQL),
     (withdrawals.totals_per_withdrawal_cycle, withdrawals.TOTALS_PER_WITHDRAWAL_CYCLE_SQL),
+    (withdrawals.turnover_before_withdrawal, withdrawals.TURNOVER_BEFORE_WITHDRAWAL_SQL),
     (alerts.risk_alerts, alerts.RISK_ALERTS_SQL),
     (reports.member_risk_profile, reports.MEMBER_RISK_PROFILE_SQL),
 ]
@@ -30,3 +31,10 @@ def low_bound(spark):
 def test_hot_path_matches_sql(low_bound, query, sql):
     tables = sf_dir("sf0.01")
     assert_same_rows(spark_rows(query(low_bound, tables)), duck(tables).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("query", [withdrawals.running_since_withdrawal, withdrawals.totals_per_withdrawal_cycle,
+                                   withdrawals.turnover_before_withdrawal], ids=lambda q: q.__name__)
+def test_hot_members_do_not_multiply_reads(low_bound, query):
+    plan = query(low_bound, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "settle_diff" in line for line in plan.splitlines()) <= 4

@@ -3,7 +3,7 @@
 import tempfile
 
 from tests.helpers import assert_same_rows, duck, sf_dir, spark_rows
-from wagerwatch.jobs import alerts, pipelines, totals
+from wagerwatch.jobs import alerts, pipelines, totals, withdrawals
 from wagerwatch.sources import store
 
 
@@ -30,3 +30,18 @@ def test_lifetime_job_writes_versions_rejects_and_alerts(spark):
     assert rejects.where("reason is null").count() == 0
     assert_same_rows(spark_rows(store.read_appended(spark, f"{out}/alerts")),
                      duck(tables).execute(alerts.ALERTS_LIFETIME_SQL).fetchall())
+
+
+def test_combined_job_writes_the_table_of_each_scope(spark):
+    tables = sf_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="job-", dir="/tmp")
+    result = pipelines.risk_service_entry(spark, tables, out_dir=out)
+    con = duck(tables)
+    assert_same_rows(spark_rows(result), con.execute(pipelines.RISK_SERVICE_ENTRY_SQL).fetchall())
+    for scope, sql in (("lifetime", totals.LIFETIME_TOTALS_SQL), ("monthly", totals.MONTHLY_TOTALS_SQL),
+                       ("daily", totals.DAILY_TOTALS_SQL),
+                       ("since_withdrawal", withdrawals.SINCE_WITHDRAWAL_TOTALS_SQL)):
+        assert_same_rows(spark_rows(store.read_snapshot(spark, f"{out}/{scope}_totals")), con.execute(sql).fetchall())
+    assert_same_rows(spark_rows(store.read_appended(spark, f"{out}/alerts")),
+                     con.execute(alerts.RISK_ALERTS_SQL).fetchall())
+    assert store.read_appended(spark, f"{out}/rejects").count() == len(con.execute(totals.INVALID_BET_EVENTS_SQL).fetchall())

@@ -129,6 +129,20 @@ def test_decode_stream_counts_redelivered_messages_once(spark):
                      spark_rows(message_status(spark, tables)))
 
 
+def test_decode_stream_keeps_late_messages(spark):
+    """A file that arrives last holds offsets far below those already stored, some of them redelivered."""
+    from wagerwatch.jobs.ingest import message_status
+    tables = sf_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    messages = RiskTables(spark, tables).topic_messages()
+    for part in (messages.where("offset % 5 <> 3"), messages.where("offset % 5 IN (2, 3)")):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
+    streams._run(streams.start_decode(table_stream(spark, folder, "topic_messages", max_files_per_trigger=1), out))
+    assert_same_rows(spark_rows(store.read_batches(spark, f"{out}/message_status")),
+                     spark_rows(message_status(spark, tables)))
+
+
 def test_threshold_stream_in_several_batches(spark):
     from wagerwatch.jobs.alerts import latest_threshold
     from wagerwatch.plans import thresholds as T

@@ -17,6 +17,7 @@ again: nothing is lost, nothing is counted twice, and nothing is deleted.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,9 @@ from wagerwatch.plans import thresholds as T
 from wagerwatch.plans import withdrawals as W
 from wagerwatch.session import new_run_dir, resolve_as_of
 from wagerwatch.sources import store, topics
-from wagerwatch.sources.schemas import TOTAL
 from wagerwatch.sources.tables import RiskTables
 
 ALERT_KEYS = ["scope", "seq"]
-COMBINED_COLUMNS = ["scope", "username", "valid_bet_amount", "settle", "win_loss", "last_withdraw"]
 
 
 def _history(t: RiskTables) -> DataFrame:
@@ -118,46 +117,34 @@ def risk_service_entry(spark: SparkSession, tables_dir: str, out_dir: str | None
                        as_of: _dt.date | str | None = None) -> DataFrame:
     """Runs the four jobs over one read of the inputs; returns the four scopes in one table.
 
-    Bets are read once: the bet columns every scope needs are written to the run
-    folder, and lifetime, month and day totals come out of one aggregation over that
-    copy; since-withdrawal totals, rejects and alerts reuse the same copy.
+    The columns that the scopes need are copied to the run folder once.  Lifetime, month
+    and day totals come out of one aggregation over that copy, and each scope gets the
+    same totals table as from its own job.
     """
     out = out_dir or new_run_dir(spark, "risk_service_entry")
     as_of = resolve_as_of(spark, as_of)
     t = RiskTables(spark, tables_dir)
-    bets = t.bet_events()
-    raw = bets.select("seq", "username", "record_ts", "event_type", "valid_bet_amount", "settle",
-                      "win_loss", "settle_diff", "settle_time")
-    once = store.write_new_version(raw, f"{out}/bets_read")
-    _quarantine(once, out)
-
-    scopes = reports.scope_totals_one_pass(once, as_of)
-    lifetime = scopes.select(F.lit(SCOPE_LIFETIME).alias("scope"), "username",
-                             F.col("lifetime_stake").alias("valid_bet_amount"),
-                             F.col("lifetime_payout").alias("settle"),
-                             F.col("lifetime_win_loss").alias("win_loss"))
-    monthly = scopes.where("in_month").select(F.lit(SCOPE_MONTHLY).alias("scope"), "username",
-                                              F.col("month_stake").alias("valid_bet_amount"),
-                                              F.col("month_payout").alias("settle"),
-                                              F.col("month_win_loss").alias("win_loss"))
-    daily = scopes.where("in_day").select(F.lit(SCOPE_DAILY).alias("scope"), "username",
-                                          F.col("day_stake").alias("valid_bet_amount"),
-                                          F.col("day_payout").alias("settle"),
-                                          F.col("day_win_loss").alias("win_loss"))
-    chunking = plan_chunking(once.select("seq", "username").where(F.col("username").isNotNull()), "seq")
-    since = W.since_withdrawal_totals(once, t.withdrawals(), chunking=chunking).select(
-        F.lit(SCOPE_SINCE_WITHDRAWAL).alias("scope"), "username", "valid_bet_amount", "settle", "win_loss",
-        "last_withdraw")
-    no_time = F.lit(None).cast("timestamp_ntz").alias("last_withdraw")
-    combined = (lifetime.select("*", no_time).unionByName(monthly.select("*", no_time))
-                .unionByName(daily.select("*", no_time)).unionByName(since))
-    totals = store.write_new_version(combined.select(*COMBINED_COLUMNS), f"{out}/totals")
+    bets = store.write_new_version(
+        t.bet_events().select("seq", "username", "record_ts", "event_type", "valid_bet_amount", "settle",
+                              "win_loss", "settle_diff", "settle_time"), f"{out}/bets_read")
+    withdrawals = store.write_new_version(
+        t.withdrawals().select("seq", "username", "record_ts", "finished_time"), f"{out}/withdrawals_read")
+    _quarantine(bets, out)
+
+    by_scope = store.write_new_version(reports.totals_by_scope(bets, as_of), f"{out}/bet_scope_totals")
+    chunking = plan_chunking(bets.select("seq", "username").where(F.col("username").isNotNull()), "seq")
+    totals = {scope: by_scope.where(F.col("scope") == scope).drop("scope")
+              for scope in (SCOPE_LIFETIME, SCOPE_MONTHLY, SCOPE_DAILY)}
+    totals[SCOPE_SINCE_WITHDRAWAL] = W.since_withdrawal_totals(bets, withdrawals, chunking=chunking)
+    written = {scope: store.write_new_version(rows, f"{out}/{scope}_totals", "username")
+               for scope, rows in totals.items()}
 
     history = T.MeasuredHistory(_history(t))
-    alerts = A.all_scope_alerts(once, history, periods.month_filter(as_of), periods.day_filter(as_of), chunking)
+    alerts = A.all_scope_alerts(bets, history, periods.month_filter(as_of), periods.day_filter(as_of), chunking)
     store.append_new(alerts, f"{out}/alerts", ALERT_KEYS)
-    return totals.select("scope", "username", *[F.col(c).cast(TOTAL) for c in ("valid_bet_amount", "settle", "win_loss")],
-                         "last_withdraw")
+    labelled = [rows.select(F.lit(scope).alias("scope"), "*") for scope, rows in written.items()]
+    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+    return combined.select("scope", "username", "valid_bet_amount", "settle", "win_loss", "last_withdraw")
 
 
 def topic_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerwatch.config import CHUNK_ROWS_CONF, CHUNK_TARGET_ROWS
-from wagerwatch.session import work_root
+from wagerwatch.session import new_run_dir, work_root
 
 CHUNK = "_chunk"
 _LOW, _WIDTH = "_chunk_low", "_chunk_width"
@@ -71,6 +71,14 @@ class Chunking:
             return df.withColumn(_LOW, F.lit(None).cast("long")).withColumn(_WIDTH, F.lit(None).cast("long"))
         return df.join(F.broadcast(self.hot), list(self.keys), "left")
 
+    def stored(self, df: DataFrame) -> DataFrame:
+        """`df` written once and read back when keys are split, as each split scan reads its input three times."""
+        if self.single:
+            return df
+        path = new_run_dir(df.sparkSession, "scanned")
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     @staticmethod
     def chunk_of(order_col: str) -> Column:
         """Chunk number of a tagged row (exact integer division); 0 for ordinary keys."""

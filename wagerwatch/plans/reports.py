@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagerwatch.config import BET_SETTLED
+from wagerwatch.config import BET_SETTLED, SCOPE_DAILY, SCOPE_LIFETIME, SCOPE_MONTHLY
 from wagerwatch.functions import deltas as D
 from wagerwatch.functions import periods as P
-from wagerwatch.operators.topk import top_k_per_group
 from wagerwatch.plans.periods import day_filter, month_filter
 from wagerwatch.sources.schemas import TOTAL
 
@@ -40,6 +39,20 @@ def scope_totals_one_pass(bets: DataFrame, as_of: _dt.date) -> DataFrame:
         F.max(F.coalesce(in_day, F.lit(False))).alias("in_day"))
 
 
+def totals_by_scope(bets: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Lifetime, month and day totals as rows (scope, username, ...), from one aggregation."""
+    def row(scope: str, prefix: str, present: Column):
+        return F.when(present, F.struct(
+            F.lit(scope).alias("scope"), F.col(f"{prefix}_stake").alias("valid_bet_amount"),
+            F.col(f"{prefix}_payout").alias("settle"), F.col(f"{prefix}_win_loss").alias("win_loss")))
+
+    rows = F.array_compact(F.array(row(SCOPE_LIFETIME, "lifetime", F.lit(True)),
+                                   row(SCOPE_MONTHLY, "month", F.col("in_month")),
+                                   row(SCOPE_DAILY, "day", F.col("in_day"))))
+    return (scope_totals_one_pass(bets, as_of).select("username", F.inline(rows))
+            .select("scope", "username", "valid_bet_amount", "settle", "win_loss"))
+
+
 def member_risk_profile(scopes: DataFrame, since: DataFrame, lifetime_alerts: DataFrame) -> DataFrame:
     """One row per member with lifetime, month, day and since-withdrawal figures."""
     alert_counts = lifetime_alerts.groupBy("username").agg(F.count(F.lit(1)).alias("lifetime_alerts"))
@@ -81,9 +94,10 @@ def platform_totals_by_month(by_month: DataFrame) -> DataFrame:
 
 
 def top_winners_by_month(by_month: DataFrame, k: int = 10) -> DataFrame:
-    ranked = top_k_per_group(by_month, ["period_start"],
-                             [F.col("win_loss").desc(), F.col("username").asc()], k, "username")
-    return ranked.select("period_start", F.col("rank").cast("int").alias("rank"), "username", "win_loss")
+    """The k members who won most in each month; Spark cuts each partition to k rows before it shuffles."""
+    best_first = Window.partitionBy("period_start").orderBy(F.col("win_loss").desc(), "username")
+    return (by_month.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+            .select("period_start", "rank", "username", "win_loss"))
 
 
 def negative_since_withdrawal(since: DataFrame) -> DataFrame:

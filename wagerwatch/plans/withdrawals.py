@@ -12,7 +12,7 @@ aggregates, never a per-member ordered scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagerwatch.functions import deltas as D
@@ -26,43 +26,42 @@ def withdrawal_markers(withdrawals: DataFrame) -> DataFrame:
             .select("seq", "username", "record_ts", F.col("finished_time").alias("last_withdraw")))
 
 
-def member_timeline(bets: DataFrame, withdrawals: DataFrame, with_amounts: bool = False) -> DataFrame:
-    """Kept bets and withdrawal markers in one table; seq orders both.
+def member_timeline(bets: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Kept bets and withdrawal markers in one table; seq orders both."""
+    return _timeline(bets, withdrawals).select("seq", "username", "kind", "event_type", "last_withdraw")
 
-    with_amounts adds d_stake and d_payout (0 for withdrawals) and the withdrawal
-    amount (null for bets) for the scans below.
-    """
+
+def _timeline(bets: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """The member timeline with d_stake and d_payout (0 for withdrawals)."""
+    zero = F.lit(0).cast(MONEY)
     bet_rows = D.kept_deltas(bets).select(
         "seq", "username", F.lit("bet").alias("kind"), "event_type",
-        F.lit(None).cast("timestamp_ntz").alias("last_withdraw"), "d_stake", "d_payout",
-        F.lit(None).cast(MONEY).alias("amount"))
-    zero = F.lit(0).cast(MONEY)
+        F.lit(None).cast("timestamp_ntz").alias("last_withdraw"), "d_stake", "d_payout")
     marker_rows = withdrawals.where(F.col("username").isNotNull()).select(
         "seq", "username", F.lit("withdrawal").alias("kind"), F.lit(None).cast("string").alias("event_type"),
-        F.col("finished_time").alias("last_withdraw"), zero.alias("d_stake"), zero.alias("d_payout"), "amount")
-    timeline = bet_rows.unionByName(marker_rows)
-    if not with_amounts:
-        timeline = timeline.drop("d_stake", "d_payout", "amount")
-    return timeline
+        F.col("finished_time").alias("last_withdraw"), zero.alias("d_stake"), zero.alias("d_payout"))
+    return bet_rows.unionByName(marker_rows)
+
 
+def _with_reset_flag(withdrawals: DataFrame, chunking: Chunking | None) -> DataFrame:
+    """Withdrawals naming a member, with is_reset; no bet is needed to tell."""
+    named = withdrawals.where(F.col("username").isNotNull())
+    scanned = prefix_scan(named, ["username"], "seq",
+                          [Scan("_prev_max", F.col("finished_time"), "max", inclusive=False)], chunking)
+    is_reset = F.col("finished_time").isNotNull() & (
+        F.col("_prev_max").isNull() | (F.col("finished_time") > F.col("_prev_max")))
+    return scanned.withColumn("is_reset", is_reset).drop("_prev_max")
 
-def _with_reset_flag(timeline: DataFrame, chunking: Chunking | None) -> DataFrame:
-    """Adds is_reset and _max_so_far (greatest finished_time up to and including the row)."""
-    ft = F.when(F.col("kind") == "withdrawal", F.col("last_withdraw"))
-    scanned = prefix_scan(timeline, ["username"], "seq", [
-        Scan("_prev_max", ft, "max", inclusive=False),
-        Scan("_max_so_far", ft, "max", inclusive=True),
-    ], chunking)
-    is_reset = (F.col("kind") == "withdrawal") & F.col("last_withdraw").isNotNull() & (
-        F.col("_prev_max").isNull() | (F.col("last_withdraw") > F.col("_prev_max")))
-    return scanned.withColumn("is_reset", is_reset)
+
+def _reset_timeline(bets: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The timeline in which only resets keep their last_withdraw."""
+    finished = F.when(F.col("is_reset"), F.col("finished_time"))
+    return _timeline(bets, flagged.withColumn("finished_time", finished))
 
 
 def effective_resets(withdrawals: DataFrame, chunking: Chunking | None = None) -> DataFrame:
     """Every withdrawal naming a member, flagged with whether it resets the totals."""
-    markers = withdrawal_markers(withdrawals).withColumn("kind", F.lit("withdrawal"))
-    flagged = _with_reset_flag(markers, chunking)
-    return flagged.select("seq", "username", F.col("last_withdraw").alias("finished_time"), "is_reset")
+    return _with_reset_flag(withdrawals, chunking).select("seq", "username", "finished_time", "is_reset")
 
 
 def last_withdraw_per_member(withdrawals: DataFrame) -> DataFrame:
@@ -154,40 +153,37 @@ def running_since_withdrawal(bets: DataFrame, withdrawals: DataFrame,
 
     With running sums S over the timeline, the state after a row is S(row) minus S
     at the member's latest reset so far; that reset is found by a running max over
-    (seq, S) marked at reset rows.  Both passes use the skew-safe prefix scan.
+    (seq, S) marked at reset rows.  Both passes use the skew-safe prefix scan; when
+    members are split, the sums are written once between them.
     """
-    timeline = member_timeline(bets, withdrawals, with_amounts=True)
     if chunking is None:
-        chunking = plan_chunking(timeline, "seq")
-    flagged = _with_reset_flag(timeline, chunking)
-    summed = prefix_scan(flagged, ["username"], "seq", [
+        chunking = plan_chunking(_timeline(bets, withdrawals), "seq")
+    timeline = _reset_timeline(bets, _with_reset_flag(withdrawals, chunking))
+    summed = chunking.stored(prefix_scan(timeline, ["username"], "seq", [
         Scan("_s", F.col("d_stake"), "sum", True, "decimal(38,4)"),
-        Scan("_p", F.col("d_payout"), "sum", True, "decimal(38,4)")], chunking)
-    mark = F.when(F.col("is_reset"), F.struct(F.col("seq"), F.col("_s").alias("s"), F.col("_p").alias("p")))
+        Scan("_p", F.col("d_payout"), "sum", True, "decimal(38,4)")], chunking))
+    mark = F.when(F.col("last_withdraw").isNotNull(), F.struct(
+        F.col("seq"), F.col("_s").alias("s"), F.col("_p").alias("p"), F.col("last_withdraw").alias("at")))
     at_reset = prefix_scan(summed, ["username"], "seq", [Scan("_r", mark, "max", True)], chunking)
     zero = F.lit(0).cast("decimal(38,4)")
     return at_reset.select(
         "seq", "username",
         (F.col("_s") - F.coalesce(F.col("_r.s"), zero)).cast(TOTAL).alias("valid_bet_amount"),
         (F.col("_p") - F.coalesce(F.col("_r.p"), zero)).cast(TOTAL).alias("settle"),
-        F.col("_max_so_far").alias("last_withdraw"))
+        F.col("_r.at").alias("last_withdraw"))
 
 
-def _cycled_timeline(bets: DataFrame, withdrawals: DataFrame, chunking: Chunking | None) -> DataFrame:
-    """Timeline rows with is_reset and cycle: the number of resets up to and including the row."""
-    timeline = member_timeline(bets, withdrawals, with_amounts=True)
-    if chunking is None:
-        chunking = plan_chunking(timeline, "seq")
-    flagged = _with_reset_flag(timeline, chunking)
-    return prefix_scan(flagged, ["username"], "seq", [
-        Scan("cycle", F.col("is_reset").cast("int"), "sum", True, "int")], chunking)
+def _with_cycle(rows: DataFrame, is_reset: Column, chunking: Chunking) -> DataFrame:
+    """Adds cycle: the number of the member's resets up to and including the row."""
+    return prefix_scan(rows, ["username"], "seq", [Scan("cycle", is_reset.cast("int"), "sum", True, "int")], chunking)
 
 
-def _cycle_sums(cycled: DataFrame) -> DataFrame:
+def _cycle_sums(bets: DataFrame, flagged: DataFrame, chunking: Chunking) -> DataFrame:
+    cycled = _with_cycle(_reset_timeline(bets, flagged), F.col("last_withdraw").isNotNull(), chunking)
     is_bet = F.col("kind") == "bet"
     zero = F.lit(0).cast(TOTAL)
     return (cycled.groupBy("username", "cycle").agg(
-        F.max(F.when(F.col("is_reset"), F.col("last_withdraw"))).alias("started_at"),
+        F.max("last_withdraw").alias("started_at"),
         F.sum(F.when(is_bet, F.col("d_stake"))).alias("s"),
         F.sum(F.when(is_bet, F.col("d_payout"))).alias("p"),
         F.count(F.when(is_bet, F.lit(1))).alias("bets"))
@@ -200,7 +196,9 @@ def _cycle_sums(cycled: DataFrame) -> DataFrame:
 def totals_per_withdrawal_cycle(bets: DataFrame, withdrawals: DataFrame,
                                 chunking: Chunking | None = None) -> DataFrame:
     """Stake, payout and bet count of each member between consecutive resets."""
-    sums = _cycle_sums(_cycled_timeline(bets, withdrawals, chunking))
+    if chunking is None:
+        chunking = plan_chunking(_timeline(bets, withdrawals), "seq")
+    sums = _cycle_sums(bets, _with_reset_flag(withdrawals, chunking), chunking)
     return sums.where((F.col("bets") > 0) | F.col("started_at").isNotNull())
 
 
@@ -211,12 +209,13 @@ def turnover_before_withdrawal(bets: DataFrame, withdrawals: DataFrame,
     Turnover checks compare what a member staked since the previous payout with the
     amount now being paid out; the closed cycle is the one just before the reset.
     """
-    cycled = _cycled_timeline(bets, withdrawals, chunking)
-    closed = _cycle_sums(cycled).select(
+    if chunking is None:
+        chunking = plan_chunking(_timeline(bets, withdrawals), "seq")
+    flagged = _with_reset_flag(withdrawals, chunking)
+    closed = _cycle_sums(bets, flagged, chunking).select(
         "username", F.col("cycle").alias("closed_cycle"), "valid_bet_amount", "settle", "bets")
-    resets = cycled.where(F.col("is_reset")).select(
-        "username", "seq", F.col("last_withdraw").alias("finished_time"), "amount",
-        (F.col("cycle") - 1).alias("closed_cycle"))
+    resets = _with_cycle(flagged, F.col("is_reset"), chunking).where("is_reset").select(
+        "username", "seq", "finished_time", "amount", (F.col("cycle") - 1).alias("closed_cycle"))
     zero = F.lit(0).cast(TOTAL)
     return (resets.join(closed, ["username", "closed_cycle"], "left")
             .select("seq", "username", "finished_time", "amount", F.col("closed_cycle").cast("int"),

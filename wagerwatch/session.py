@@ -52,13 +52,15 @@ def build_session(master: str | None = None, app_name: str = "wagerwatch",
 def work_root(spark: SparkSession) -> str:
     """Shared folder for written tables, snapshots and streaming checkpoints.
 
-    The cluster names it in ``spark.checkpoint.dir``; when that is unset (a local
-    session) the folder is set to one under the session's warehouse directory, so
-    it is never a machine-local temporary folder on a cluster.
+    The cluster names it in ``spark.checkpoint.dir``; a local session without one
+    gets a folder under its warehouse directory.  On a cluster that folder could be
+    local to the driver, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/wagerwatch-work"
     if not sc.getCheckpointDir():

@@ -146,10 +146,10 @@ def start_threshold_updates(config: DataFrame, out: str, trigger: dict | None =
 def start_decode(messages: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Decodes raw messages per micro-batch into typed tables, rejects and statuses.
 
-    Each partition of a topic streams in offset order, so a message is new exactly
-    when its offset is above the highest offset already stored for its (topic,
-    partition); that high-water mark is the only state (one row per partition), and
-    a redelivered message is counted once and keeps the status it got first.
+    A message above the highest offset stored for its (topic, partition) is new; that
+    mark is one row per partition.  Only messages at or below it, redelivered or late,
+    are looked up among the stored statuses, so a redelivered message is counted once,
+    keeps the status it got first, and a late one is not lost.
     Outputs are written per batch id, so a replayed batch changes nothing.
     """
     keys = ["topic", "partition"]
@@ -162,9 +162,12 @@ def start_decode(messages: DataFrame, out: str, trigger: dict | None = None) ->
         marks = store.read_snapshot(spark, marks_root)
         decoded = topics.parse_messages(batch)
         if marks is not None:
-            decoded = (decoded.join(F.broadcast(marks), keys, "left")
-                       .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
-                       .drop("max_offset"))
+            marked = decoded.join(marks, keys, "left")
+            below = F.coalesce(F.col("offset") <= F.col("max_offset"), F.lit(False))
+            decoded, old = (marked.where(c).drop("max_offset") for c in (~below, below))
+            if not old.isEmpty():
+                known = store.read_batches(spark, f"{out}/message_status").select(*keys, "offset")
+                decoded = decoded.unionByName(old.join(known, [*keys, "offset"], "left_anti"))
         decoded_path = store.batch_path(f"{out}/_decoded", batch_id)
         store.write_once(decoded, decoded_path)
         fresh = store.read_once(spark, decoded_path)
