@@ -55,6 +55,12 @@ CASES = [
     (lookups.lookup_daily, lookups.LOOKUP_DAILY_SQL),
     (lookups.daily_report, lookups.DAILY_REPORT_SQL),
     (lookups.totals_lookup_service, lookups.TOTALS_LOOKUP_SERVICE_SQL),
+    (reports.daily_restatement_job, reports.DAILY_RESTATEMENT_SQL),
+    (reports.cancellation_audit_job, reports.CANCELLATION_AUDIT_SQL),
+    (reports.threshold_backtest_job, reports.THRESHOLD_BACKTEST_SQL),
+    (lookups.lookup_replay_job, lookups.LOOKUP_REPLAY_SQL),
+    (lookups.stored_totals_job, lookups.TOTALS_LOOKUP_SERVICE_SQL),
+    (pipelines.alert_history_job, alerts.ALERT_HISTORY_SQL),
     (pipelines.lifetime_risk_job, totals.LIFETIME_TOTALS_SQL),
     (pipelines.monthly_risk_job, totals.MONTHLY_TOTALS_SQL),
     (pipelines.daily_risk_job, totals.DAILY_TOTALS_SQL),

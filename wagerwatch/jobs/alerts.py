@@ -175,3 +175,27 @@ SELECT username, valid_bet_amount, settle, CAST(t.reward_bet AS INTEGER) AS rewa
 FROM tot, t
 WHERE valid_bet_amount <> 0 AND """ + _RATIO + """ >= CAST(t.reward_bet AS HUGEINT) * 100000
 """
+
+RUNNING_IN_PERIODS_SQL = KEPT_DELTAS_SQL + """
+, scoped AS (
+  SELECT 'lifetime' AS scope, CAST(NULL AS DATE) AS period_start, * FROM kept
+  UNION ALL
+  SELECT 'monthly', CAST(date_trunc('month', settle_time) AS DATE), * FROM kept
+  WHERE settle_time <> date_trunc('month', settle_time)
+  UNION ALL
+  SELECT 'daily', CAST(settle_time AS DATE), * FROM kept WHERE settle_time <> date_trunc('day', settle_time)
+)
+, run AS (
+  SELECT scope, period_start, username, seq, record_ts,
+    CAST(sum(d_stake) OVER w AS DECIMAL(28,4)) AS valid_bet_amount,
+    CAST(sum(d_payout) OVER w AS DECIMAL(28,4)) AS settle
+  FROM scoped WINDOW w AS (PARTITION BY scope, period_start, username ORDER BY seq ROWS UNBOUNDED PRECEDING)
+)
+"""
+
+ALERT_HISTORY_SQL = RUNNING_IN_PERIODS_SQL + _HISTORY_SQL + f"""
+SELECT scope, period_start, username, r.seq, valid_bet_amount, settle, h.reward_bet
+FROM run r JOIN history h
+  ON (h.valid_from IS NULL OR r.record_ts >= h.valid_from) AND (h.valid_to IS NULL OR r.record_ts < h.valid_to)
+WHERE valid_bet_amount <> 0 AND {_RATIO} >= CAST(h.reward_bet AS HUGEINT) * 100000
+"""

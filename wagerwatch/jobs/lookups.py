@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wagerwatch.jobs.totals import LIFETIME_TOTALS_SQL, TOTALS_BY_DAY_SQL, TOTALS_BY_MONTH_SQL
+from wagerwatch.jobs.totals import KEPT_DELTAS_SQL, LIFETIME_TOTALS_SQL, TOTALS_BY_DAY_SQL, TOTALS_BY_MONTH_SQL
 from wagerwatch.jobs.withdrawals import SINCE_WITHDRAWAL_TOTALS_SQL
-from wagerwatch.plans import ledger, lookups, periods
+from wagerwatch.plans import ledger, lookups, periods, replay, stored_totals
 from wagerwatch.plans import withdrawals as W
+from wagerwatch.session import new_run_dir
 from wagerwatch.sources.tables import RiskTables
 
+# First seq of the second load of stored_totals_job: arrivals from 2026-07-16 UTC on.
+SECOND_LOAD = 178416000000000000
+
 
 def lookup_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lifetime totals for every lifetime request."""
@@ -59,6 +64,25 @@ def totals_lookup_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.answer_requests(t.lookup_requests(), stores)
 
 
+def lookup_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each past lookup request was answered when it was made."""
+    t = RiskTables(spark, tables_dir)
+    return replay.replay_lookups(t.lookup_requests(), t.bet_events(), t.withdrawals())
+
+
+def stored_totals_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      second_load: int = SECOND_LOAD) -> DataFrame:
+    """Loads the events in two steps into the stored totals tables, then answers all requests from those.
+
+    The second load, of the events from seq `second_load` on, reads no event of the first.
+    """
+    out = out_dir or new_run_dir(spark, "stored_totals_job")
+    t = RiskTables(spark, tables_dir)
+    for load, part in enumerate((F.col("seq") < second_load, F.col("seq") >= second_load)):
+        stored_totals.load_events(t.bet_events().where(part), t.withdrawals().where(part), out, load)
+    return lookups.answer_requests(t.lookup_requests(), stored_totals.stored_tables(spark, out))
+
+
 # SQL statements (DuckDB dialect, tables as views under their names) of what the
 # queries above return; the tests compare each query with its statement.
 
@@ -112,3 +136,42 @@ LEFT JOIN ({TOTALS_BY_MONTH_SQL}) m ON q.store = 'monthly' AND m.username = q.us
 LEFT JOIN ({TOTALS_BY_DAY_SQL}) d ON q.store = 'daily' AND d.username = q.username AND q.username <> ''
   AND d.period_start = {_LOCAL_DATE}
 """
+
+LOOKUP_REPLAY_SQL = KEPT_DELTAS_SQL + f"""
+, arrivals AS (SELECT seq, record_ts FROM bet_events UNION ALL SELECT seq, record_ts FROM withdrawals)
+, asked AS (
+  SELECT q.request_id, q.store, q.username, {_LOCAL_DATE} AS day, a.cutoff
+  FROM lookup_requests q JOIN (
+    SELECT i.requested_at, min(a.seq) AS cutoff FROM (SELECT DISTINCT requested_at FROM lookup_requests) i
+    LEFT JOIN arrivals a ON a.record_ts > i.requested_at GROUP BY i.requested_at) a USING (requested_at)
+)
+, named AS (SELECT * FROM withdrawals WHERE username IS NOT NULL)
+, reset AS (
+  SELECT request_id, max(w.finished_time) AS last_withdraw, arg_min(w.seq, (-epoch_us(w.finished_time), w.seq)) AS seq
+  FROM asked q JOIN named w ON w.username = q.username AND (cutoff IS NULL OR w.seq < cutoff)
+  WHERE store = 'since_withdrawal' AND w.finished_time IS NOT NULL GROUP BY request_id
+)
+, known AS (
+  SELECT DISTINCT request_id FROM asked q JOIN named w ON w.username = q.username AND (cutoff IS NULL OR w.seq < cutoff)
+  WHERE store = 'since_withdrawal'
+)
+, sums AS (
+  SELECT q.request_id, count(*) AS events,
+    coalesce(sum(k.d_stake) FILTER (r.seq IS NULL OR k.seq > r.seq), 0) AS stake,
+    coalesce(sum(k.d_payout) FILTER (r.seq IS NULL OR k.seq > r.seq), 0) AS payout, sum(k.d_win_loss) AS win_loss
+  FROM asked q JOIN kept k ON k.username = q.username AND (cutoff IS NULL OR k.seq < cutoff)
+  LEFT JOIN reset r ON r.request_id = q.request_id
+  WHERE store IN ('lifetime', 'since_withdrawal')
+    OR (store = 'daily' AND CAST(k.settle_time AS DATE) = day AND k.settle_time <> date_trunc('day', k.settle_time))
+    OR (store = 'monthly' AND date_trunc('month', k.settle_time) = date_trunc('month', day)
+        AND k.settle_time <> date_trunc('month', k.settle_time))
+  GROUP BY q.request_id
+)
+SELECT q.request_id, q.store, q.username,
+  CASE WHEN known.request_id IS NOT NULL THEN coalesce(stake, 0) ELSE stake END,
+  CASE WHEN known.request_id IS NOT NULL THEN coalesce(payout, 0) ELSE payout END,
+  CASE WHEN store <> 'since_withdrawal' THEN win_loss
+       WHEN known.request_id IS NOT NULL OR events > 0 THEN 0 END,
+  r.last_withdraw
+FROM asked q LEFT JOIN sums USING (request_id) LEFT JOIN known USING (request_id) LEFT JOIN reset r USING (request_id)
+"""

@@ -113,6 +113,14 @@ def risk_alerts_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return store.read_appended(spark, f"{out}/alerts")
 
 
+def alert_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Appends the alerts of all time and of every month and day; re-runs add no duplicates."""
+    out = out_dir or new_run_dir(spark, "alert_history_job")
+    t = RiskTables(spark, tables_dir)
+    store.append_new(A.alerts_in_periods(t.bet_events(), _history(t)), f"{out}/alert_history", ALERT_KEYS)
+    return store.read_appended(spark, f"{out}/alert_history")
+
+
 def risk_service_entry(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        as_of: _dt.date | str | None = None) -> DataFrame:
     """Runs the four jobs over one read of the inputs; returns the four scopes in one table.

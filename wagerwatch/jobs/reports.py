@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerwatch.jobs import alerts as alert_jobs
-from wagerwatch.jobs.alerts import _HISTORY_SQL, ALERTS_LIFETIME_SQL, RISK_ALERTS_SQL
-from wagerwatch.jobs.totals import (DAILY_TOTALS_SQL, LIFETIME_TOTALS_SQL, MONTHLY_TOTALS_SQL,
+from wagerwatch.jobs.alerts import (_HISTORY_SQL, _RATIO, ALERTS_LIFETIME_SQL, RISK_ALERTS_SQL,
+                                    RUNNING_IN_PERIODS_SQL)
+from wagerwatch.jobs.totals import (DAILY_TOTALS_SQL, KEPT_DELTAS_SQL, LIFETIME_TOTALS_SQL, MONTHLY_TOTALS_SQL,
                                     TOTALS_BY_MONTH_SQL)
 from wagerwatch.jobs.withdrawals import SINCE_WITHDRAWAL_TOTALS_SQL
 from wagerwatch.config import SCOPE_LIFETIME
@@ -81,6 +82,23 @@ def daily_active_members_approx(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.daily_active_members_approx(RiskTables(spark, tables_dir).bet_events())
 
 
+def daily_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members' daily totals that changed after the day had ended, to correct reports already sent."""
+    return reports.daily_restatement(RiskTables(spark, tables_dir).bet_events())
+
+
+def cancellation_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled bets that still weigh on their member's totals."""
+    return reports.cancellation_audit(RiskTables(spark, tables_dir).bet_events())
+
+
+def threshold_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts and members that each threshold ever configured would have raised over the whole history."""
+    t = RiskTables(spark, tables_dir)
+    candidates = t.risk_config().select("reward_bet").unionByName(t.risk_defaults().select("reward_bet"))
+    return A.backtest_thresholds(t.bet_events(), candidates)
+
+
 # SQL statements (DuckDB dialect, tables as views under their names) of what the
 # queries above return; the tests compare each query with its statement.  The
 # approximate daily count has none: its test compares it with the exact count.
@@ -154,3 +172,38 @@ FROM bet_events
 WHERE username IS NOT NULL AND settle_time IS NOT NULL AND settle_time <> date_trunc('day', settle_time)
 GROUP BY 1
 """
+
+DAILY_RESTATEMENT_SQL = KEPT_DELTAS_SQL + """
+, late AS (
+  SELECT *, CAST(settle_time AS DATE) AS period_start,
+    timezone('UTC', record_ts) + INTERVAL 7 HOUR >= CAST(settle_time AS DATE) + INTERVAL 1 DAY AS is_late
+  FROM kept WHERE settle_time <> date_trunc('day', settle_time)
+)
+SELECT username, period_start, sum(d_stake), sum(d_payout), sum(d_win_loss),
+  coalesce(sum(d_stake) FILTER (is_late), 0) AS a, coalesce(sum(d_payout) FILTER (is_late), 0) AS b,
+  coalesce(sum(d_win_loss) FILTER (is_late), 0) AS c
+FROM late GROUP BY username, period_start HAVING a <> 0 OR b <> 0 OR c <> 0
+"""
+
+CANCELLATION_AUDIT_SQL = KEPT_DELTAS_SQL + """
+SELECT k.username, b.bet_no, count(*) FILTER (k.event_type = 'BET_SETTLED'),
+  count(*) FILTER (k.event_type = 'BET_CANCELED') AS cancellations,
+  sum(d_stake) AS stake, sum(d_payout) AS payout, sum(d_win_loss) AS win_loss
+FROM kept k JOIN bet_events b ON b.seq = k.seq WHERE b.bet_no IS NOT NULL
+GROUP BY k.username, b.bet_no
+HAVING cancellations > 0 AND (sum(d_stake) <> 0 OR sum(d_payout) <> 0 OR sum(d_win_loss) <> 0)
+"""
+
+THRESHOLD_BACKTEST_SQL = RUNNING_IN_PERIODS_SQL + f"""
+, candidates AS (
+  SELECT DISTINCT reward_bet FROM (
+    SELECT reward_bet FROM risk_config UNION ALL SELECT reward_bet FROM risk_defaults) WHERE reward_bet IS NOT NULL
+)
+, fired AS (
+  SELECT c.reward_bet, r.scope, r.username FROM run r JOIN candidates c
+    ON valid_bet_amount <> 0 AND {_RATIO} >= CAST(c.reward_bet AS HUGEINT) * 100000
+)
+SELECT c.reward_bet, s.scope, count(f.username), count(DISTINCT f.username)
+FROM candidates c CROSS JOIN (VALUES ('lifetime'), ('monthly'), ('daily')) s(scope)
+LEFT JOIN fired f ON f.reward_bet = c.reward_bet AND f.scope = s.scope GROUP BY ALL
+"""

@@ -9,11 +9,15 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerwatch.config import SCOPE_DAILY, SCOPE_LIFETIME, SCOPE_MONTHLY
 from wagerwatch.functions import deltas as D
-from wagerwatch.functions.ratio import breaches
+from wagerwatch.functions import periods as P
+from wagerwatch.functions.ratio import breaches, payout_ratio
 from wagerwatch.operators.prefix import Chunking, Scan, prefix_scan
 from wagerwatch.plans.thresholds import MeasuredHistory, with_threshold
 
@@ -30,8 +34,8 @@ def scope_running(bets_in_scope: DataFrame, chunking: Chunking | None = None) ->
 
 
 def alerts_from_running(running: DataFrame, history: DataFrame | MeasuredHistory, scope: str | None,
-                        version_col: str | None = None) -> DataFrame:
-    """Tests running totals against the threshold in force.
+                        version_col: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tests running totals against the threshold in force; `keep` names further columns to return.
 
     Breaching is monotone in the threshold, so events that cannot breach even the
     lowest threshold of any version are dropped before the as-of join.
@@ -41,7 +45,7 @@ def alerts_from_running(running: DataFrame, history: DataFrame | MeasuredHistory
         running = running.where(breaches(F.col("settle"), F.col("valid_bet_amount"), F.lit(measured.lowest)))
     tested = with_threshold(running, measured, "record_ts", version_col)
     fired = tested.where(breaches(F.col("settle"), F.col("valid_bet_amount"), F.col("reward_bet")))
-    extra = [version_col] if version_col else []
+    extra = [version_col, *keep] if version_col else [*keep]
     label = F.col("scope") if scope is None else F.lit(scope)
     return fired.select(label.alias("scope"), "username", "seq", "valid_bet_amount",
                         "settle", "reward_bet", "record_ts", *extra)
@@ -87,3 +91,77 @@ def all_scope_alerts(bets: DataFrame, history: DataFrame | MeasuredHistory, mont
                .where(F.col("_inside")).drop("_inside"))
     fired = alerts_from_running(running, history, None, "version_seq" if detailed else None)
     return fired if detailed else fired.select(*ALERT_COLUMNS)
+
+
+# -- every month and day ---------------------------------------------------------------------
+
+PERIOD_KEYS = ["scope", "period_start", "username"]
+
+# Stands for the lifetime scope's missing period, as keys of scans and joins can't be null.
+EVER = _dt.date(1970, 1, 1)
+
+
+def in_every_scope(events: DataFrame) -> DataFrame:
+    """A row for each scope and period that counts an event, by its settle_time."""
+    scopes = F.array(
+        F.struct(F.lit(SCOPE_LIFETIME).alias("scope"), F.lit(EVER).alias("period_start")),
+        F.struct(F.lit(SCOPE_MONTHLY).alias("scope"), P.settle_month(F.col("settle_time")).alias("period_start")),
+        F.struct(F.lit(SCOPE_DAILY).alias("scope"), P.settle_day(F.col("settle_time")).alias("period_start")))
+    return events.select(*events.columns, F.inline(scopes)).where(F.col("period_start").isNotNull())
+
+
+def without_ever(rows: DataFrame) -> DataFrame:
+    """`rows` with a null period_start in the lifetime scope."""
+    return rows.withColumn("period_start", F.when(F.col("scope") != SCOPE_LIFETIME, F.col("period_start")))
+
+
+def running_in_periods(bets: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """Running stake and payout of each member, scope and period after each of its kept events.
+
+    `carried` holds the totals from before these events, by PERIOD_KEYS.
+    """
+    deltas = D.kept_deltas(bets, "record_ts", "settle_time").drop("event_type", "d_win_loss")
+    run = prefix_scan(in_every_scope(deltas).drop("settle_time"), PERIOD_KEYS, "seq", [
+        Scan("valid_bet_amount", F.col("d_stake"), "sum", True, "decimal(28,4)"),
+        Scan("settle", F.col("d_payout"), "sum", True, "decimal(28,4)")])
+    if carried is not None:
+        amounts = ["valid_bet_amount", "settle"]
+        before = carried.select(*PERIOD_KEYS, *(F.col(c).alias(f"_{c}") for c in amounts))
+        run = run.join(before, PERIOD_KEYS, "left").withColumns({
+            c: (F.col(c) + F.coalesce(f"_{c}", F.lit(0))).cast("decimal(28,4)") for c in amounts})
+    return run.select(*PERIOD_KEYS, "seq", "record_ts", "valid_bet_amount", "settle")
+
+
+def alerts_in_periods(bets: DataFrame, history: DataFrame | MeasuredHistory,
+                      carried: DataFrame | None = None) -> DataFrame:
+    """Lifetime alerts and those of every month and day, as a service running throughout raises them."""
+    fired = alerts_from_running(running_in_periods(bets, carried), history, None, keep=("period_start",))
+    return without_ever(fired).select("scope", "period_start", "username", "seq", "valid_bet_amount", "settle",
+                                      "reward_bet")
+
+
+def backtest_thresholds(bets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Alerts and alerting members per candidate threshold and scope, had it always been in force.
+
+    A ratio that reaches a candidate reaches every lower one too.  So each event is counted
+    once, at the number of candidates it reaches, and the counts are summed from the top.
+    The candidates are a column of distinct `reward_bet` values, a few per threshold change.
+    """
+    ladder = candidates.agg(F.array_sort(F.collect_set("reward_bet"))).scalar()
+    ratio = payout_ratio(F.col("settle"), F.col("valid_bet_amount"))
+    reached = F.size(F.filter(F.col("_ladder"), lambda candidate: candidate <= F.col("_ratio")))
+    per_member = (running_in_periods(bets).where(F.col("valid_bet_amount") != 0)
+                  .select("scope", "username", ratio.alias("_ratio"), ladder.alias("_ladder"))
+                  .select("scope", "username", reached.alias("step")).where(F.col("step") > 0)
+                  .groupBy("scope", "username", "step").agg(F.count(F.lit(1)).alias("alerts")))
+    highest = Window.partitionBy("scope", "username").orderBy(F.col("step").desc())
+    per_step = (per_member.withColumn("_first", (F.row_number().over(highest) == 1).cast("long"))
+                .groupBy("scope", "step").agg(F.sum("alerts").alias("alerts"), F.sum("_first").alias("members")))
+    scopes = F.array(*(F.lit(scope) for scope in (SCOPE_LIFETIME, SCOPE_MONTHLY, SCOPE_DAILY)))
+    steps = (candidates.agg(F.array_sort(F.collect_set("reward_bet")).alias("_ladder"))
+             .select(F.posexplode("_ladder").alias("_at", "reward_bet"))
+             .select("reward_bet", (F.col("_at") + 1).alias("step"), F.explode(scopes).alias("scope")))
+    from_top = Window.partitionBy("scope").orderBy(F.col("step").desc())
+    return steps.join(per_step, ["scope", "step"], "left").select(
+        F.col("reward_bet").cast("int"), "scope",
+        *(F.coalesce(F.sum(c).over(from_top), F.lit(0)).cast("long").alias(c) for c in ("alerts", "members")))

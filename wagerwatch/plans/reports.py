@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,3 +129,30 @@ def daily_active_members_approx(bets: DataFrame, relative_error: float = 0.01) -
             .select(day.alias("day"), "username").where(F.col("day").isNotNull())
             .groupBy("day")
             .agg(F.approx_count_distinct("username", relative_error).cast("double").alias("approx_members")))
+
+
+def daily_restatement(bets: DataFrame) -> DataFrame:
+    """Daily totals that events recorded after the day's end have changed, with those events' share."""
+    day = P.settle_day(F.col("settle_time"))
+    late = P.local_date(F.col("record_ts")) > F.col("period_start")
+    amounts = {"valid_bet_amount": "d_stake", "settle": "d_payout", "win_loss": "d_win_loss"}
+    changed = reduce(lambda a, b: a | b, (F.col(f"late_{name}") != 0 for name in amounts))
+    return (D.kept_deltas(bets, "record_ts", "settle_time").withColumn("period_start", day)
+            .where(F.col("period_start").isNotNull())
+            .groupBy("username", "period_start").agg(
+                *(F.sum(delta).cast(TOTAL).alias(name) for name, delta in amounts.items()),
+                *(F.sum(F.when(late, F.col(delta)).otherwise(0)).cast(TOTAL).alias(f"late_{name}")
+                  for name, delta in amounts.items()))
+            .where(changed))
+
+
+def cancellation_audit(bets: DataFrame) -> DataFrame:
+    """Cancelled tickets whose events do not cancel out, with what they still add to the totals."""
+    return (D.kept_deltas(bets, "bet_no").where(F.col("bet_no").isNotNull())
+            .groupBy("username", "bet_no").agg(
+                F.count_if(D.is_settled()).alias("settlements"), F.count_if(D.is_canceled()).alias("cancellations"),
+                F.sum("d_stake").cast(TOTAL).alias("valid_bet_amount"),
+                F.sum("d_payout").cast(TOTAL).alias("settle"),
+                F.sum("d_win_loss").cast(TOTAL).alias("win_loss"))
+            .where((F.col("cancellations") > 0) & (
+                (F.col("valid_bet_amount") != 0) | (F.col("settle") != 0) | (F.col("win_loss") != 0))))

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wagerwatch.config import SCOPE_SINCE_WITHDRAWAL
 from wagerwatch.functions import deltas as D
 from wagerwatch.functions import periods as P
 from wagerwatch.jobs.totals import TOTALS_BY_DAY_SQL, TOTALS_BY_MONTH_SQL
-from wagerwatch.plans import lookups
+from wagerwatch.plans import alerts as A
+from wagerwatch.plans import lookups, stored_totals
 from wagerwatch.plans import thresholds as T
 from wagerwatch.plans import periods as period_plans
 from wagerwatch.plans.alerts import all_scope_alerts
@@ -81,7 +83,7 @@ def start_since_withdrawal(bets: DataFrame, withdrawals: DataFrame, out: str,
         if store.is_complete(batch.sparkSession, store.version_path(root, batch_id)):
             return
         events = _written(batch, f"{out}/_since_events", batch_id)
-        totals = service.fold_since(store.read_snapshot(batch.sparkSession, root),
+        totals = stored_totals.fold_since(store.read_snapshot(batch.sparkSession, root),
                                     events.where("bet is not null").select("bet.*"),
                                     events.where("withdrawal is not null").select("withdrawal.*"))
         store.upsert_snapshot(totals, root, batch_id)
@@ -129,7 +131,7 @@ def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
             ("lifetime", ever), ("month", P.settle_month(F.col("settle_time"))),
             ("day", P.settle_day(F.col("settle_time"))))))
         keyed = D.kept_deltas(events, "settle_time").select("*", F.inline(starts)).where("period_start is not null")
-        store.upsert_snapshot(service.add_totals(previous, sum_deltas(keyed, PERIOD_KEYS), PERIOD_KEYS), root,
+        store.upsert_snapshot(stored_totals.add_totals(previous, sum_deltas(keyed, PERIOD_KEYS), PERIOD_KEYS), root,
                               batch_id, PERIOD_KEYS)
 
     return _write(bets.select("seq", "username", "record_ts", "settle_time", *D.EVENT_COLUMNS),
@@ -144,7 +146,13 @@ def start_threshold_updates(config: DataFrame, out: str, trigger: dict | None =
 
 
 def start_decode(messages: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """Decodes raw messages per micro-batch into typed tables, rejects and statuses.
+    """Decodes raw messages per micro-batch into typed tables, rejects and statuses."""
+    return _write(messages, f"{out}/_checkpoints/decode", lambda batch, batch_id: _decode(batch, out, batch_id),
+                  output_mode="append", trigger=trigger)
+
+
+def _decode(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Writes a micro-batch's typed tables, rejects and statuses; returns its new messages, decoded.
 
     A message above the highest offset stored for its (topic, partition) is new; that
     mark is one row per partition.  Only messages at or below it, redelivered or late,
@@ -152,36 +160,69 @@ def start_decode(messages: DataFrame, out: str, trigger: dict | None = None) ->
     keeps the status it got first, and a late one is not lost.
     Outputs are written per batch id, so a replayed batch changes nothing.
     """
+    spark = batch.sparkSession
     keys = ["topic", "partition"]
+    marks_root, decoded_path = f"{out}/_offsets", store.batch_path(f"{out}/_decoded", batch_id)
+    if store.is_complete(spark, store.version_path(marks_root, batch_id)):
+        return store.read_once(spark, decoded_path)
+    marks = store.read_snapshot(spark, marks_root)
+    decoded = topics.parse_messages(batch)
+    if marks is not None:
+        marked = decoded.join(marks, keys, "left")
+        below = F.coalesce(F.col("offset") <= F.col("max_offset"), F.lit(False))
+        decoded, old = (marked.where(c).drop("max_offset") for c in (~below, below))
+        if not old.isEmpty():
+            known = store.read_batches(spark, f"{out}/message_status").select(*keys, "offset")
+            decoded = decoded.unionByName(old.join(known, [*keys, "offset"], "left_anti"))
+    store.write_once(decoded, decoded_path)
+    fresh = store.read_once(spark, decoded_path)
+    store.append_batch(fresh.select("topic", "partition", "offset", "status"), f"{out}/message_status", batch_id)
+    store.append_batch(topics.decoded_bets(fresh), f"{out}/topic_bets", batch_id)
+    store.append_batch(topics.decoded_withdrawals(fresh), f"{out}/topic_withdrawals", batch_id)
+    store.append_batch(topics.decoded_config(fresh), f"{out}/topic_config", batch_id)
+    store.append_batch(topics.rejected(fresh), f"{out}/topic_rejects", batch_id)
+    seen = fresh.groupBy(*keys).agg(F.max("offset").alias("max_offset"))
+    if marks is not None:
+        seen = seen.unionByName(marks).groupBy(*keys).agg(F.max("max_offset").alias("max_offset"))
+    store.write_snapshot(seen, marks_root, batch_id)
+    return fresh
+
+
+def start_live_service(messages: DataFrame, defaults: DataFrame, out: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Decodes raw messages, keeps the totals of every scope and period, and raises alerts.
+
+    Messages must first arrive in time order.  Within a micro-batch they are numbered by time,
+    at one time bets before withdrawals, then by partition and offset.
+    """
+    totals_root, since_root = f"{out}/totals", f"{out}/since_withdrawal_totals"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marks_root = f"{out}/_offsets"
-        if store.is_complete(spark, store.version_path(marks_root, batch_id)):
+        if store.is_complete(spark, store.version_path(since_root, batch_id)):
             return
-        marks = store.read_snapshot(spark, marks_root)
-        decoded = topics.parse_messages(batch)
-        if marks is not None:
-            marked = decoded.join(marks, keys, "left")
-            below = F.coalesce(F.col("offset") <= F.col("max_offset"), F.lit(False))
-            decoded, old = (marked.where(c).drop("max_offset") for c in (~below, below))
-            if not old.isEmpty():
-                known = store.read_batches(spark, f"{out}/message_status").select(*keys, "offset")
-                decoded = decoded.unionByName(old.join(known, [*keys, "offset"], "left_anti"))
-        decoded_path = store.batch_path(f"{out}/_decoded", batch_id)
-        store.write_once(decoded, decoded_path)
-        fresh = store.read_once(spark, decoded_path)
-        store.append_batch(fresh.select("topic", "partition", "offset", "status"), f"{out}/message_status", batch_id)
-        store.append_batch(topics.decoded_bets(fresh), f"{out}/topic_bets", batch_id)
-        store.append_batch(topics.decoded_withdrawals(fresh), f"{out}/topic_withdrawals", batch_id)
-        store.append_batch(topics.decoded_config(fresh), f"{out}/topic_config", batch_id)
-        store.append_batch(topics.rejected(fresh), f"{out}/topic_rejects", batch_id)
-        seen = fresh.groupBy(*keys).agg(F.max("offset").alias("max_offset"))
-        if marks is not None:
-            seen = seen.unionByName(marks).groupBy(*keys).agg(F.max("max_offset").alias("max_offset"))
-        store.write_snapshot(seen, marks_root, batch_id)
-
-    return _write(messages, f"{out}/_checkpoints/decode", sink, output_mode="append", trigger=trigger)
+        ordered = (_decode(batch, out, batch_id)
+                   .where((F.col("status") == topics.STATUS_OK) & (F.col("topic") != topics.CONFIG_TOPIC))
+                   .orderBy("record_ts", F.col("topic") != topics.BET_TOPIC, "partition", "offset")
+                   .select("topic", F.monotonically_increasing_id().alias("seq"), "username", "record_ts",
+                           "settle_time", "finished_time", *D.EVENT_COLUMNS))
+        events = _written(ordered, f"{out}/_events", batch_id)
+        bets = events.where(F.col("topic") == topics.BET_TOPIC)
+
+        changes = store.read_batches(spark, f"{out}/topic_config").withColumn(
+            "seq", F.row_number().over(Window.orderBy("record_ts", "partition", "offset")).cast("long"))
+        previous = store.read_snapshot(spark, totals_root)
+        history = T.threshold_history(changes, T.default_threshold(defaults))
+        store.append_batch(A.alerts_in_periods(bets, history, previous), f"{out}/alerts", batch_id)
+
+        sums = sum_deltas(A.in_every_scope(D.kept_deltas(bets, "settle_time")), A.PERIOD_KEYS)
+        store.upsert_snapshot(stored_totals.add_totals(previous, sums, A.PERIOD_KEYS), totals_root, batch_id,
+                              A.PERIOD_KEYS)
+        since = stored_totals.fold_since(store.read_snapshot(spark, since_root), bets,
+                                         events.where(F.col("topic") == topics.WITHDRAW_TOPIC))
+        store.upsert_snapshot(since, since_root, batch_id)
+
+    return _write(messages, f"{out}/_checkpoints/live_service", sink, output_mode="append", trigger=trigger)
 
 
 def start_lookup_answers(requests: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
@@ -262,6 +303,18 @@ def stream_decode_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     return store.read_batches(spark, f"{out}/message_status")
 
 
+def live_risk_service(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Totals of every scope and period after the whole raw topic stream has been served."""
+    out = _out(spark, "live_risk_service", out_dir)
+    _run(start_live_service(table_stream(spark, tables_dir, "topic_messages"),
+                            RiskTables(spark, tables_dir).risk_defaults(), out))
+    totals = A.without_ever(store.read_snapshot(spark, f"{out}/totals"))
+    since = store.read_snapshot(spark, f"{out}/since_withdrawal_totals").withColumn(
+        "scope", F.lit(SCOPE_SINCE_WITHDRAWAL))
+    return totals.unionByName(since, allowMissingColumns=True).select(
+        "scope", "period_start", "username", "valid_bet_amount", "settle", "win_loss", "last_withdraw")
+
+
 def stream_lookup_answers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lookup requests answered in the same stream that keeps the totals up to date.
 

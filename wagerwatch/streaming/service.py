@@ -6,10 +6,7 @@ requests from the updated tables, so every answer reflects the totals as they st
 when its micro-batch is processed.  The fold is expressed with batch plans
 (aggregates and joins) over the micro-batch and the previous snapshot:
 
-* lifetime and period totals: previous row + the batch's sums, per member (and period);
-* since-withdrawal totals: if the batch holds a withdrawal later than the stored
-  last_withdraw, the member restarts from the bets after the batch's last reset;
-  otherwise the batch's sums are added.
+lifetime, period and since-withdrawal totals as in plans/stored_totals.py.
 
 Events must reach the stream in seq order per member, micro-batch by micro-batch.
 """
@@ -24,12 +21,10 @@ from wagerwatch.functions import deltas as D
 from wagerwatch.functions import periods as P
 from wagerwatch.plans import lookups
 from wagerwatch.plans.ledger import sum_deltas
-from wagerwatch.plans.withdrawals import last_resets
+from wagerwatch.plans.stored_totals import add_totals, fold_since
 from wagerwatch.sources import schemas, store
-from wagerwatch.sources.schemas import TOTAL
 
 PERIOD_KEYS = ["period", "period_start", "username"]
-_AMOUNTS = ["valid_bet_amount", "settle", "win_loss"]
 
 
 def envelope(bets: DataFrame, withdrawals: DataFrame, requests: DataFrame) -> DataFrame:
@@ -47,51 +42,6 @@ def envelope(bets: DataFrame, withdrawals: DataFrame, requests: DataFrame) -> Da
                                          none["withdrawal"].alias("withdrawal"), rq_fields.alias("request"))))
 
 
-def add_totals(previous: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of `delta` with the previous totals of the same keys added."""
-    if previous is None:
-        return delta
-    prev = previous.select(*keys, *[F.col(c).alias(f"_p_{c}") for c in _AMOUNTS])
-    joined = delta.join(prev, keys, "left")
-    return joined.select(*keys, *[(F.coalesce(F.col(f"_p_{c}"), F.lit(0)) + F.col(c)).cast(TOTAL).alias(c)
-                                  for c in _AMOUNTS])
-
-
-def fold_since(previous: DataFrame | None, bets: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    """New since-withdrawal rows of the members touched by this batch."""
-    deltas = D.kept_deltas(bets).select("seq", "username", "d_stake", "d_payout")
-    resets = last_resets(withdrawals)
-    if previous is not None:
-        prev = previous.select("username", F.col("valid_bet_amount").alias("_pv"), F.col("settle").alias("_ps"),
-                               F.col("last_withdraw").alias("_pl"))
-    else:
-        prev = None
-    touched = deltas.select("username").unionByName(
-        withdrawals.where(F.col("username").isNotNull()).select("username")).distinct()
-    batch = (touched.join(resets, "username", "left")
-             .join(deltas.groupBy("username").agg(F.sum("d_stake").alias("_ts"), F.sum("d_payout").alias("_tp")),
-                   "username", "left"))
-    after = (deltas.join(resets.select("username", "reset_seq"), "username")
-             .where(F.col("seq") > F.col("reset_seq"))
-             .groupBy("username").agg(F.sum("d_stake").alias("_as"), F.sum("d_payout").alias("_ap")))
-    batch = batch.join(after, "username", "left")
-    if prev is not None:
-        batch = batch.join(prev, "username", "left")
-    else:
-        batch = (batch.withColumn("_pv", F.lit(None).cast(TOTAL)).withColumn("_ps", F.lit(None).cast(TOTAL))
-                 .withColumn("_pl", F.lit(None).cast("timestamp_ntz")))
-    resets_now = F.col("last_withdraw").isNotNull() & (F.col("_pl").isNull() | (F.col("last_withdraw") > F.col("_pl")))
-    zero = F.lit(0)
-    return batch.select(
-        "username",
-        F.when(resets_now, F.coalesce("_as", zero))
-         .otherwise(F.coalesce("_pv", zero) + F.coalesce("_ts", zero)).cast(TOTAL).alias("valid_bet_amount"),
-        F.when(resets_now, F.coalesce("_ap", zero))
-         .otherwise(F.coalesce("_ps", zero) + F.coalesce("_tp", zero)).cast(TOTAL).alias("settle"),
-        F.lit(0).cast(TOTAL).alias("win_loss"),
-        F.when(resets_now, F.col("last_withdraw")).otherwise(F.col("_pl")).alias("last_withdraw"))
-
-
 def start_service(events: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Runs the service over an `envelope` stream; answers go to `out`/lookup_answers."""
 
