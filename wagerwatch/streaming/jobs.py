@@ -19,7 +19,7 @@ from wagerwatch.functions import deltas as D
 from wagerwatch.functions import periods as P
 from wagerwatch.jobs.totals import TOTALS_BY_DAY_SQL, TOTALS_BY_MONTH_SQL
 from wagerwatch.plans import alerts as A
-from wagerwatch.plans import lookups, stored_totals
+from wagerwatch.plans import stored_totals
 from wagerwatch.plans import thresholds as T
 from wagerwatch.plans import periods as period_plans
 from wagerwatch.plans.alerts import all_scope_alerts
@@ -225,22 +225,6 @@ def start_live_service(messages: DataFrame, defaults: DataFrame, out: str,
     return _write(messages, f"{out}/_checkpoints/live_service", sink, output_mode="append", trigger=trigger)
 
 
-def start_lookup_answers(requests: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """Answers each micro-batch of requests from the newest complete store snapshots."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lifetime = store.read_snapshot(spark, f"{out}/lifetime_totals")
-        since = store.read_snapshot(spark, f"{out}/since_withdrawal_totals")
-        periods = store.read_snapshot(spark, f"{out}/period_totals")
-        by_month = periods.where(F.col("period") == "month").drop("period")
-        by_day = periods.where(F.col("period") == "day").drop("period")
-        answers = lookups.answer_requests(batch, lookups.store_table(lifetime, since, by_month, by_day))
-        store.append_batch(answers, f"{out}/lookup_answers", batch_id)
-
-    return _write(requests, f"{out}/_checkpoints/lookups", sink, output_mode="append", trigger=trigger)
-
-
 # -- runners over a tables folder ------------------------------------------------------------
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
