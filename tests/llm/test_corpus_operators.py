@@ -117,6 +117,35 @@ def test_log_probabilities(spark):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
+@pytest.mark.parametrize("frequent, common, segment", [(1 << 22, 1 << 14, 1 << 21), (60, 30, 500), (0.5, 0.5, 300)])
+def test_every_pair_counts_whatever_the_size(spark, monkeypatch, frequent, common, segment):
+    # Small shares stand for a large corpus: most words and pairs are then below them.
+    # The wide filter takes next to no pair for a more frequent one.
+    for name, value in (("FREQUENT_WORDS", frequent), ("COMMON", common), ("PAIRS_PER_SEGMENT", segment),
+                        ("BITS_PER_ENTRY", 80)):
+        monkeypatch.setattr(language_model, name, value)
+    training = [(t or "").encode().lower().split() + [None] for _, t in TEXTS[::2]]
+    words = collections.Counter(w for text in training for w in text)
+    pairs = collections.Counter(p for text in training for p in zip(text, text[1:]))
+    followers = collections.defaultdict(list)
+    steps = language_model.scale(max(words.values()))
+    step = {pair: int(steps[steps <= n].max()) - language_model.DISCOUNT for pair, n in pairs.items()}
+    for (history, _), held in step.items():
+        followers[history].append(held)
+
+    def score(text):
+        total = 0
+        for before, word in zip([0, *text], text):
+            own = (words[word] + 1) / (sum(words.values()) + len(words) + 1)
+            left = 1 - sum(followers[before]) / words[before] if before in followers else 1
+            total += math.log10(step.get((before, word), 0) / max(words[before], 1) + left * own)
+        return total
+
+    expected = sorted(score((t or "").encode().lower().split() + [None]) for _, t in TEXTS)
+    rows = language_model.text_log_probabilities(documents(spark), documents(spark, corpus()[::2])).collect()
+    assert sorted(r["score"] for r in rows) == pytest.approx(expected)
+
+
 def test_encoding_matches_the_tokenizer_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)

@@ -3,11 +3,13 @@
 The filter holds quantised counts: a pair seen c times is entered once for each step of a
 logarithmic scale up to c.  Asking for step after step until one is missing gives the count
 back, and no pair is stored.  Pairs in the filter get a discounted relative frequency; what
-they leave of each history's probability goes to the other words by their own frequency.
+the discounts leave of each history's probability goes to all words by their own frequency.
 
-Sizes are bounded whatever the corpus: a word or pair enters only if it makes up at least a
-fixed share of all tokens, and no more than 1/share can.  Counts of the rarer words stay in a
-table that Spark joins.
+Every pair of the training texts is in the filter, however rare.  The filter is a written
+table of segments with about equally many pairs each.  Documents are scored by sending their
+pairs to the segments, so no task and no broadcast holds more than a segment.  Only words and
+pairs that make up at least a fixed share of all tokens, of which no more than 1/share can
+exist, are known to every task: they would otherwise crowd single segments and joins.
 """
 
 from __future__ import annotations
@@ -16,18 +18,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerwatch.llm.common import RangeHasher, checkpointed, chunks, fold, mixed, read_table, word_ranges
 
-MAX_WORDS = 1 << 22
-MAX_PAIRS = 1 << 24
+#: Words, and histories and pairs, whose share of all tokens is at least one in so many are known to every task.
+FREQUENT_WORDS = 1 << 22
+COMMON = 1 << 14
 STEP = 1.5
 DISCOUNT = 0.75
 BITS_PER_ENTRY, PROBES = 10, 5
-PAIRS_PER_BUCKET = 1 << 21
+PAIRS_PER_SEGMENT = 1 << 21
 FLUSH = 1 << 21
+TOKENS_PER_PART = 1 << 20
+#: A pair is the upper bits of its history's hash and so many upper bits of its word's.
+WORD_BITS = np.uint64(30)
 END = np.uint64(0x656E64)
 HOLD_OUT = 7, 2  # folds, and the fold that is held out
 
@@ -75,45 +82,80 @@ class Tally:
         self.parts, self.size = [], 0
 
 
-def places(keys: np.ndarray, steps: np.ndarray, sizes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """Filter bits of a pair at a step of the scale, one array a probe."""
-    h = mixed(keys.astype(np.uint64) * np.uint64(RangeHasher.BASE) + steps.astype(np.uint64))
+def places(pairs: np.ndarray, step: int, size: int) -> Iterator[np.ndarray]:
+    """Filter bits of pairs at a step of the scale, one array a probe."""
+    h = mixed(pairs * np.uint64(RangeHasher.BASE) + np.uint64(step))
     low, high = h & np.uint64(0xFFFFFFFF), h >> np.uint64(32) | np.uint64(1)
     for probe in range(PROBES):
-        yield offsets + ((low + np.uint64(probe) * high) % sizes.astype(np.uint64)).astype(np.int64)
+        yield ((low + np.uint64(probe) * high) % np.uint64(size)).astype(np.int64)
 
 
-class Vocabulary:
-    """The frequent words: sorted hashes with their counts."""
+def find(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Place of each wanted value in the sorted known ones, -1 for others."""
+    if not len(known):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.where(known[at] == wanted, at, -1)
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray) -> None:
-        self.hashes, self.counts = hashes, counts
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each word, -1 for others."""
-        if not len(self.hashes):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, -1)
+def pairs_of(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each token with the one before it; a text's first token follows the complement of its own hash."""
+    before, first = np.roll(words, 1), np.cumsum(sizes) - sizes
+    before[first] = ~words[first]
+    return before >> WORD_BITS << WORD_BITS | words >> np.uint64(64) - WORD_BITS
 
 
-def neighbours(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions whose word and the one before it, in the same text, are both frequent."""
-    inner = np.ones(len(words), bool)
-    inner[np.cumsum(sizes)[:-1]] = False
-    inner[:1] = False
-    at = np.flatnonzero(inner)
-    return at[(words[at] >= 0) & (words[at - 1] >= 0)]
+def segment_of(pairs: np.ndarray, common: np.ndarray, segments: int) -> np.ndarray:
+    """Pairs of one history share a segment, but those of the common histories are spread over all."""
+    history = pairs >> WORD_BITS
+    return (mixed(np.where(find(history, common) >= 0, pairs, history)) % np.uint64(segments)).astype(np.int64)
 
 
-def scale(least: int, top: int) -> np.ndarray:
+def packed(numbers: np.ndarray) -> bytes:
+    """All lowest bytes first: small numbers are mostly zeros then, which pack well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).reshape(-1)
+
+
+def scale(top: int) -> np.ndarray:
     """Counts at which the steps of the logarithmic scale begin."""
-    steps = [least]
+    steps = [1]
     while steps[-1] <= top:
         steps.append(max(steps[-1] + 1, int(steps[-1] * STEP)))
     return np.array(steps)
 
 
+class Segment:
+    """Filter bits, and the histories whose pairs they hold: count, and what the discounts leave."""
+
+    def __init__(self, steps: np.ndarray, common: tuple, data: list[bytes] | None = None) -> None:
+        self.steps, self.bits = steps, np.frombuffer(data[0] if data else bytes(8), np.uint8)
+        own = [np.frombuffer(d, kind) for d, kind in zip(data[1:], (np.uint64, np.int64, float))] if data else []
+        columns = [np.concatenate(c) for c in zip(common, own)] if own else common
+        order = np.argsort(columns[0])
+        self.histories, self.counts, self.left = (c[order] for c in columns)
+
+    def shares(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each pair: its discounted relative frequency, and the share that its history leaves."""
+        whose = find(pairs >> WORD_BITS, self.histories)
+        seen, left = np.zeros(len(pairs)), np.ones(len(pairs))
+        at = np.flatnonzero(whose >= 0)
+        left[at] = self.left[whose[at]]
+        for s, least in enumerate(self.steps):
+            there = np.ones(len(at), bool)
+            for place in places(pairs[at], s, len(self.bits) * 8):
+                there &= (self.bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+            at = at[there]
+            if not len(at):
+                break
+            seen[at] = np.minimum((least - DISCOUNT) / self.counts[whose[at]], 1)
+        return seen, left
+
+
 def text_log_probabilities(documents: DataFrame, training: DataFrame, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score), one row per document.
@@ -147,111 +189,186 @@ def text_log_probabilities(documents: DataFrame, training: DataFrame, id_col: st
 
     counts = checkpointed(texts_of(training).mapInArrow(count, "word bigint, n bigint")
                           .groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = F.col("n") * MAX_WORDS >= total
-    words = counts.where(frequent).toArrow()  # at most MAX_WORDS rows
+    total, distinct, most = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.max("n")).first()
+    frequent = F.col("n") * FREQUENT_WORDS >= total
+    words = counts.where(frequent).toArrow()  # at most FREQUENT_WORDS rows
     hashes, found = words["word"].to_numpy().view(np.uint64), words["n"].to_numpy()
     order = np.argsort(hashes)
     known = session.sparkContext.broadcast((hashes[order], found[order]))
-    least = max(1, -(-total // MAX_PAIRS))
-    steps = scale(least, int(found.max(initial=1)))
-    buckets = total // PAIRS_PER_BUCKET + 1
-    log_total = float(np.log10(total + distinct + 1))
+    often = np.unique(hashes[found * COMMON >= total] >> WORD_BITS)
+    least_common = total / COMMON
+    steps = scale(most or 1)
+    segments = total // PAIRS_PER_SEGMENT + 1
+    everything = float(total + distinct + 1)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(found: Iterator) -> Iterator[pa.RecordBatch]:
             for keys, counts in found:
-                bucket = (keys >> 32) % buckets
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                segment = segment_of(keys, often, segments)
+                order = np.argsort(segment, kind="stable")
+                cuts = np.searchsorted(segment[order], np.arange(segments + 1))
                 for b, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
                     if hi > lo:
-                        # Differences of sorted keys, all lowest bytes first: mostly zeros, which pack well.
-                        data = np.stack((np.diff(keys[order[lo:hi]], prepend=0), counts[order[lo:hi]]))
-                        planes = data.view(np.uint8).reshape(-1, 8).T.tobytes()
-                        yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([planes])],
-                                                         ["bucket", "pairs"])
-        tally, vocabulary = Tally(), Vocabulary(*known.value)
+                        data = [packed(np.diff(keys[order[lo:hi]], prepend=np.uint64(0))), packed(counts[order[lo:hi]])]
+                        yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([data])],
+                                                         ["segment", "pairs"])
+        tally = Tally()
         for _, hashes, sizes in tokens(batches):
-            ids = vocabulary.find(hashes)
-            at = neighbours(ids, sizes)
-            yield from rows(tally.add(ids[at - 1] << 32 | ids[at]))
+            pairs = pairs_of(hashes, sizes)
+            yield from rows(tally.add(np.delete(pairs, np.cumsum(sizes) - sizes)))
         yield from rows(tally.rest())
 
-    def segment(key: tuple, table: pa.Table) -> pa.Table:
-        data = [np.frombuffer(p.as_py(), np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(2, -1)
-                for p in table["pairs"]]
-        keys, n = summed(np.concatenate([np.cumsum(d[0]) for d in data]), np.concatenate([d[1] for d in data]))
-        keys, n = keys[n >= least], n[n >= least]
-        counts = known.value[1]
+    def build(key: tuple, table: pa.Table) -> pa.Table:
+        data = table["pairs"].to_pylist()
+        keys, n = summed(np.concatenate([np.cumsum(unpacked(d[0], np.uint64), dtype=np.uint64) for d in data]),
+                         np.concatenate([unpacked(d[1], np.int64) for d in data]))
         step = np.searchsorted(steps, n, "right") - 1
-        history, word = keys >> 32, keys & 0xFFFFFFFF
-        names, whose = np.unique(history, return_inverse=True)
-        held = np.bincount(whose, (steps[step] - DISCOUNT) / counts[history], len(names))
-        usual = np.bincount(whose, (counts[word] + 1) / 10 ** log_total, len(names))
-        size = int((step + 1).sum()) * BITS_PER_ENTRY // 8 * 8 + 64
-        bits = np.zeros(size, bool)
+        bits = np.zeros(int((step + 1).sum()) * BITS_PER_ENTRY // 8 * 8 + 64, bool)
         for s in range(int(step.max(initial=-1)) + 1):
-            here = keys[step >= s]
-            for place in places(here, np.full(len(here), s), np.array(size), np.array(0)):
+            for place in places(keys[step >= s], s, len(bits)):
                 bits[place] = True
-        rest = np.log10((1 - held) / np.maximum(1 - usual, 1e-9))
-        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "bits": [np.packbits(bits).tobytes()],
-                         "history": [names.astype(np.int32).tobytes()], "rest": [rest.astype(np.float32).tobytes()]})
-
-    segments = (texts_of(training).mapInArrow(pairs, "bucket int, pairs binary").groupBy("bucket")
-                .applyInArrow(segment, "bucket int, bits binary, history binary, rest binary").collect())
-    sizes = np.zeros(buckets, np.int64)
-    rest = np.zeros(len(hashes), np.float32)
-    for s in segments:
-        sizes[s["bucket"]] = len(s["bits"]) * 8
-        rest[np.frombuffer(s["history"], np.int32)] = np.frombuffer(s["rest"], np.float32)
-    bits = np.frombuffer(b"".join(s["bits"] for s in sorted(segments, key=lambda s: s["bucket"])), np.uint8)
-    model = session.sparkContext.broadcast((bits, sizes, np.cumsum(sizes) - sizes, rest))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(*known.value)
-        bits, sizes, offsets, rest = model.value
-        own = np.append(np.log10(vocabulary.counts + 1.0), 0)  # last: words that are not frequent
-        for ids, hashes, lengths in tokens(batches):
-            word = vocabulary.find(hashes)
-            owner = np.repeat(np.arange(len(lengths)), lengths)
-            base = own[word]
-            better = base - log_total
-            after = np.flatnonzero(np.append(False, owner[1:] == owner[:-1]))
-            after = after[word[after - 1] >= 0]
-            better[after] += rest[word[after - 1]]
-            at = neighbours(word, lengths)
-            at = at[sizes[word[at - 1] % buckets] > 0]
-            for s in range(len(steps)):
-                key, bucket = word[at - 1] << 32 | word[at], word[at - 1] % buckets
-                there = np.ones(len(at), bool)
-                for place in places(key, np.full(len(at), s), sizes[bucket], offsets[bucket]):
-                    there &= (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
-                at = at[there]
-                if not len(at):
-                    break
-                share = (steps[s] - DISCOUNT) / vocabulary.counts[word[at - 1]]
-                better[at] = np.log10(np.minimum(share, 1.0))
-            rare = np.flatnonzero(word < 0)
-            cuts = np.append(0, np.cumsum(np.bincount(owner[rare], minlength=len(lengths))))
-            n = len(lengths)
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(lengths.astype(np.int64)), pa.array(np.bincount(owner, word >= 0, n).astype(np.int64)),
-                 pa.array(np.bincount(owner, base, n) - lengths * log_total), pa.array(np.bincount(owner, better, n)),
-                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashes[rare].view(np.int64)))],
-                ["doc_id", "n_tokens", "known", "base", "better", "rare"])
-
-    scored = checkpointed(texts_of(documents).mapInArrow(
-        score, "doc_id bigint, n_tokens bigint, known bigint, base double, better double, rare array<bigint>"))
-    scored = scored.withColumn("row", F.monotonically_increasing_id())  # stable: the rows are written
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.where(~frequent), "word")
-            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain")))
-    gain = F.coalesce("gain", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+        histories, whose = np.unique(keys >> WORD_BITS, return_inverse=True)
+        seen = np.bincount(whose, n, len(histories)).astype(np.int64)
+        held = np.bincount(whose, steps[step] - DISCOUNT, len(histories))
+        spread = find(histories, often) >= 0
+        own, top = ~spread, n >= least_common
+        return pa.table({
+            "segment": pa.array([key[0].as_py()], pa.int32()), "part": pa.array([-1], pa.int64()),
+            "data": [[np.packbits(bits).tobytes(), histories[own].tobytes(), seen[own].tobytes(),
+                      (1 - held[own] / seen[own]).tobytes()]],
+            "histories": [[{"history": h, "n": c, "held": x} for h, c, x in zip(
+                histories[spread].astype(np.int64).tolist(), seen[spread].tolist(), held[spread].tolist())]],
+            "pairs": [[{"pair": k, "least": c} for k, c in zip(
+                keys[top].view(np.int64).tolist(), steps[step[top]].tolist())]],
+        }, schema=pa.schema([
+            ("segment", pa.int32()), ("part", pa.int64()), ("data", pa.list_(pa.binary())),
+            ("histories", pa.list_(pa.struct([("history", pa.int64()), ("n", pa.int64()), ("held", pa.float64())]))),
+            ("pairs", pa.list_(pa.struct([("pair", pa.int64()), ("least", pa.int64())])))]))
+
+    model = checkpointed(texts_of(training).mapInArrow(count_pairs, "segment int, pairs array<binary>")
+                         .groupBy("segment").applyInArrow(build, (
+                             "segment int, part bigint, data array<binary>, "
+                             "histories array<struct<history: bigint, n: bigint, held: double>>, "
+                             "pairs array<struct<pair: bigint, least: bigint>>")))
+    # At most COMMON rows each.
+    spread = (model.select(F.inline("histories")).groupBy("history").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+              .orderBy("history").toArrow())
+    top = model.select(F.inline("pairs")).toArrow()
+    n = spread["n"].to_numpy()
+    histories = spread["history"].to_numpy().astype(np.uint64), n, 1 - spread["held"].to_numpy() / n
+    pairs, least = top["pair"].to_numpy().view(np.uint64), top["least"].to_numpy()
+    order = np.argsort(pairs)
+    common = session.sparkContext.broadcast((histories, pairs[order], least[order]))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tokens by segment, and a row with the texts themselves, for every part of the documents."""
+        vocabulary, counts = known.value
+        own = np.append(counts + 1.0, 1)  # last: words that are not frequent
+        (names, totals, left), top, least = common.value
+        part = TaskContext.get().partitionId() << 40
+
+        def row(segment: int, data: list[bytes]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([segment], pa.int32()), pa.array([part], pa.int64()), pa.array([data])],
+                ["segment", "part", "data"])
+
+        def rows(ids: list, hashes: list, lengths: list) -> Iterator[pa.RecordBatch]:
+            ids, hashes, lengths = pa.concat_arrays(ids), np.concatenate(hashes), np.concatenate(lengths)
+            n, word, pairs = len(lengths), find(hashes, vocabulary), pairs_of(hashes, lengths)
+            owner = np.repeat(np.arange(n, dtype=np.uint32), lengths)
+            which = find(pairs, top)
+            at = np.flatnonzero(which >= 0)
+            whose = find(pairs[at] >> WORD_BITS, names)
+            share = (least[which[at]] - DISCOUNT) / totals[whose] + left[whose] * own[word[at]] / everything
+            yield row(segments + part % segments, [
+                ids.fill_null(0).to_numpy().tobytes(), ids.is_valid().to_numpy(zero_copy_only=False).tobytes(),
+                lengths.astype(np.int64).tobytes(), np.bincount(owner, word >= 0, n).astype(np.int64).tobytes(),
+                np.bincount(owner, np.log10(own)[word], n).tobytes(),
+                np.bincount(owner[at], np.log10(share), n).tobytes()])
+            at = np.flatnonzero(which < 0)
+            segment, rare = segment_of(pairs[at], names, segments), word[at] < 0
+            # By segment, the frequent words first, then by history.
+            order = np.argsort((segment * 2 + rare).astype(np.uint64) << np.uint64(34) | pairs[at] >> WORD_BITS)
+            at, segment = at[order], segment[order]
+            cuts = np.searchsorted(segment, np.arange(segments + 1))
+            for b, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+                if hi > lo:
+                    here = at[lo:hi]
+                    words = word[here]
+                    yield row(b, [packed(np.diff(pairs[here] >> WORD_BITS, prepend=np.uint64(0))), packed(owner[here]),
+                                  packed(words[words >= 0].astype(np.uint32)), hashes[here[words < 0]].tobytes()])
+
+        waiting, size = [], 0
+        for found in tokens(batches):
+            waiting.append(found)
+            size += len(found[1])
+            if size >= TOKENS_PER_PART:
+                yield from rows(*zip(*waiting))
+                part += sum(len(w[2]) for w in waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from rows(*zip(*waiting))
+
+    rare_word = pa.struct([("row", pa.int64()), ("word", pa.int64()), ("seen", pa.float64()), ("left", pa.float64())])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums for the texts of each part; tokens whose word is not frequent still need its count."""
+        vocabulary, counts = known.value
+        loaded, segment = -1, None
+        for batch in batches:
+            for i in range(len(batch)):
+                number, part, data = (batch.column(c)[i].as_py() for c in range(3))
+                rare = pa.array([[]], pa.list_(rare_word))
+                if number < segments:
+                    if number != loaded:
+                        loaded, segment = number, Segment(steps, common.value[0], data if part < 0 else None)
+                    if part < 0:
+                        continue
+                    owner, word = unpacked(data[1], np.uint32), unpacked(data[2], np.uint32)
+                    others = np.frombuffer(data[3], np.uint64)
+                    history = np.cumsum(unpacked(data[0], np.uint64), dtype=np.uint64)
+                    hashes = np.concatenate((vocabulary[word], others))
+                    seen, left = segment.shares(history << WORD_BITS | hashes >> np.uint64(64) - WORD_BITS)
+                    n = len(word)
+                    gain = np.bincount(owner[:n], np.log10(seen[:n] + left[:n] * (counts[word] + 1) / everything))
+                    texts = np.flatnonzero(gain)
+                    data = [texts.astype(np.uint32).tobytes(), gain[texts].tobytes()]
+                    rows = pa.StructArray.from_arrays(
+                        [pa.array(part + owner[n:].astype(np.int64)), pa.array(others.view(np.int64)),
+                         pa.array(seen[n:]), pa.array(left[n:])], fields=list(rare_word))
+                    rare = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([data], pa.list_(pa.binary())),
+                                                  rare], ["part", "data", "rare"])
+
+    def add_up(key: tuple, table: pa.Table) -> pa.Table:
+        data = table["data"].to_pylist()
+        texts = next(d for d in data if len(d) == 6)
+        ids, valid, lengths, known, base, better = (
+            np.frombuffer(d, kind) for d, kind in zip(texts, (np.int64, bool, np.int64, np.int64, float, float)))
+        better = better.copy()
+        for d in data:
+            if len(d) == 2:
+                better[np.frombuffer(d[0], np.uint32)] += np.frombuffer(d[1])
+        return pa.table({"row": key[0].as_py() + np.arange(len(ids)), "doc_id": pa.array(ids, mask=~valid),
+                         "n_tokens": lengths, "known": known, "base": base - lengths * np.log10(everything),
+                         "better": better})
+
+    asked = texts_of(documents).mapInArrow(ask, "segment int, part bigint, data array<binary>")
+    answers = checkpointed(
+        model.select("segment", "part", "data").union(asked).repartition("segment")
+        .sortWithinPartitions("segment", "part").mapInArrow(answer, (
+            "part bigint, data array<binary>, rare array<struct<row: bigint, word: bigint, seen: double, left: double>>")))
+    scored = answers.select("part", "data").groupBy("part").applyInArrow(
+        add_up, "row bigint, doc_id bigint, n_tokens bigint, known bigint, base double, better double")
+    n = F.coalesce("n", F.lit(0)) + 1
+    rare = (answers.select(F.inline("rare")).join(counts.where(~frequent), "word", "left")
+            .groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(n)).alias("base_gain"),
+                                F.sum(F.log10(F.col("seen") + F.col("left") * n / everything)).alias("gain")))
+    return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), (F.col("base") + gain).alias("base_score"),
-        (F.col("better") + gain).alias("score"))
+        F.lit(total).cast("bigint").alias("train_tokens"),
+        (F.col("base") + F.coalesce("base_gain", F.lit(0.0))).alias("base_score"),
+        (F.col("better") + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def documents_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
