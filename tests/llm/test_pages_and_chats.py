@@ -21,6 +21,18 @@ def test_article_without_its_surroundings(spark):
         (4, "Some long text goes here"), (5, ""), (5, ""), (6, "cut <b")]
 
 
+def test_pages_of_other_layouts_keep_their_text(spark):
+    article = "<body><div class=intro>Our site</div><article><p>News of the day</article></body>"
+    post = "<body><div class=intro>Our site</div><div id=post-{0}><p>All about {0} and more</div></body>"
+    rows = [(1, "http://a.org/1", article), (2, "http://a.org/2", article), (3, "http://a.org/3", post.format("owls")),
+            (4, "http://b.org/4", post.format("cats")), (5, "http://b.org/5", post.format("dogs")),
+            (6, None, article), (7, None, post.format("bees")), (8, "http://b.org/8", "<body><nav>Menu</nav></body>")]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r["page_id"], r["text"]) for r in found) == [
+        (1, "News of the day"), (2, "News of the day"), (3, "All about owls and more"), (4, "All about cats and more"),
+        (5, "All about dogs and more"), (6, "News of the day"), (7, "All about bees and more"), (8, "")]
+
+
 def test_replies_follow_what_they_quote(spark):
     rows = [("c", 0, "user", "Hello there.\nHow are you?"), ("c", 1, "bot", "Another topic"),
             ("c", 2, "bot", "> how are you\nFine."), ("c", 3, "user", ">> Hello there.\n>> How are you?\n> Fine.\nGood!"),

@@ -7,7 +7,8 @@ turns what only one has into an optional group.  Every task merges the pages it
 the tasks' wrappers of a host are merged, so a host's size does not matter.
 
 The slots of the wrapper that lie in the host's article, and not in a menu, advert or the like
-inside it, are the ones whose text is extracted.
+inside it, are the ones whose text is extracted.  A page with none of them has another layout:
+there the slot that usually holds most text counts, and what stands in the same element.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -181,29 +183,41 @@ def slots(wrapper: tuple) -> Iterator[tuple[str, ...]]:
             yield tuple(item[1:].split(" ")) if len(item) > 1 else ()
 
 
-def article_slots(wrapper: tuple, sizes: dict[str, int]) -> list[str]:
-    """The slots that hold the article's text, given how much text each slot had on all pages."""
-    places = {place: i for i, place in enumerate(dict.fromkeys(slots(wrapper)))}
+def article_root(place: tuple[str, ...]) -> int:
+    """Number of elements down to the article, 0 outside of one."""
+    for i, element in enumerate(place):
+        name, *words = element.split(".")
+        if name in ARTICLE or not ARTICLE_WORDS.isdisjoint(words):
+            return i + 1
+    return 0
 
-    def article(place: tuple[str, ...]) -> int:
-        for i, element in enumerate(place):
-            name, *words = element.split(".")
-            if name in ARTICLE or not ARTICLE_WORDS.isdisjoint(words):
-                return i + 1
-        return 0
 
-    def clean(place: tuple[str, ...], root: int) -> bool:
-        return not any(outside(e, 0 < root <= i) for i, e in enumerate(place))
+def clean(place: tuple[str, ...], root: int = 0) -> bool:
+    return not any(outside(e, 0 < root <= i) for i, e in enumerate(place))
 
-    inside = [p for p in places if article(p) and clean(p, article(p))]
-    if inside:
-        return [" ".join(p) for p in inside]
-    rest = [p for p in places if clean(p, 0)]
+
+def article_slots(wrapper: tuple) -> list[str]:
+    """The slots inside an article element."""
+    places = dict.fromkeys(slots(wrapper))
+    return [" ".join(p) for p in places if article_root(p) and clean(p, article_root(p))]
+
+
+def usual_sizes(wrapper: tuple, sizes: dict[str, int], pages: dict[str, int]) -> dict[str, float]:
+    """Mean text length of the slots outside articles that several pages share."""
+    found = {" ".join(p) for p in slots(wrapper) if clean(p)}
+    return {slot: sizes[slot] / pages[slot] for slot in found if pages.get(slot, 0) > 1}
+
+
+def main_slots(own: dict[str, int], article: frozenset[str], usual: dict[str, float]) -> set[str]:
+    """The slots to read on a page, given the text length of each of its own."""
+    found = own.keys() & article
+    if found:
+        return found
+    rest = {slot: tuple(slot.split()) for slot in own if clean(tuple(slot.split()))}
     if not rest:
-        return []
-    # No article element: the slot with most text, and what stands in the same element.
-    top = max(rest, key=lambda p: (sizes.get(" ".join(p), 0), -places[p]))
-    return [" ".join(p) for p in rest if p[:len(top)] == top]
+        return set()
+    top = rest[max(rest, key=lambda slot: usual.get(slot, own[slot]))]
+    return {slot for slot, place in rest.items() if place[:len(top)] == top}
 
 
 def page_wrapper(page: str) -> tuple[tuple, Counter]:
@@ -221,12 +235,18 @@ def page_wrapper(page: str) -> tuple[tuple, Counter]:
     return fold(items), sizes
 
 
-def extract(page: str, wanted: frozenset[str]) -> str:
-    """Text of the wanted slots: references decoded, white space as single spaces."""
+def extract(page: str, article: frozenset[str], usual: dict[str, float]) -> str:
+    """Text of the page's main slots: references decoded, white space as single spaces."""
+    found = [(tag, text, " ".join(place) if tag == TEXT else "") for tag, text, place in parts(page)]
+    own: Counter = Counter()
+    for tag, text, slot in found:
+        if tag == TEXT and not text.isspace():
+            own[slot] += len(text)
+    wanted = main_slots(own, article, usual)
     out: list[str] = []
-    for tag, text, place in parts(page):
+    for tag, text, slot in found:
         if tag == TEXT:
-            if " ".join(place) in wanted:
+            if slot in wanted:
                 out.append(html.unescape(text))
         elif tag.split(".", 1)[0].lstrip("/") not in INLINE:
             out.append(" ")
@@ -238,7 +258,7 @@ def _tuples(value):
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(page_id, url, text), one row per page; text is empty if the page has no article.
+    """(page_id, url, text), one row per page; text is empty if all of it is menus, adverts and the like.
 
     Null html counts as empty, and pages without a url share a wrapper.  Null and repeated ids
     keep a row each; an empty table gives an empty result; further columns are ignored.
@@ -247,20 +267,25 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
 
-    def merged(found: Iterator[tuple[str, tuple, dict]]) -> dict[str, tuple[tuple, Counter]]:
+    def merged(found: Iterator[tuple[str, tuple, dict, dict]]) -> dict[str, tuple[tuple, Counter, Counter]]:
         wrappers: dict[str, tuple] = {}
         seen: set[tuple] = set()
-        sizes: dict[str, Counter] = {}
-        for name, wrapper, counts in found:
-            sizes.setdefault(name, Counter()).update(counts)
+        sizes: dict[str, tuple[Counter, Counter]] = {}
+        for name, wrapper, *counts in found:
+            for total, more in zip(sizes.setdefault(name, (Counter(), Counter())), counts):
+                total.update(more)
             if (name, wrapper) not in seen:
                 seen.add((name, wrapper))
                 wrappers[name] = align(wrappers[name], wrapper) if name in wrappers else wrapper
-        return {name: (wrapper, sizes[name]) for name, wrapper in wrappers.items()}
+        return {name: (wrapper, *sizes[name]) for name, wrapper in wrappers.items()}
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = merged((name, *page_wrapper(page)) for batch in batches
-                       for name, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        def pages() -> Iterator[tuple[str, tuple, dict, dict]]:
+            for batch in batches:
+                for name, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    wrapper, sizes = page_wrapper(page)
+                    yield name, wrapper, sizes, dict.fromkeys(sizes, 1)
+        found = merged(pages())
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(found), pa.string()), pa.array([json.dumps(w) for w in found.values()], pa.string())],
             ["host", "wrapper"])
@@ -268,18 +293,23 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     def choose(key: tuple, table: pa.Table) -> pa.Table:
         name = key[0].as_py()
         loaded = (json.loads(w) for w in table["wrapper"].to_pylist())
-        (wrapper, sizes), = merged((name, _tuples(w), s) for w, s in loaded).values()
-        return pa.table({"host": [name], "slots": pa.array([article_slots(wrapper, sizes)], pa.list_(pa.string()))})
+        (wrapper, *sizes), = merged((name, _tuples(w), *s) for w, *s in loaded).values()
+        return pa.table({"host": [name], "slots": [json.dumps([article_slots(wrapper), usual_sizes(wrapper, *sizes)])]})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(256)
+        def loaded(slots: str) -> tuple[frozenset[str], dict[str, float]]:
+            article, usual = json.loads(slots)
+            return frozenset(article), usual
+
         for batch in batches:
-            texts = [extract(page, frozenset(wanted or ())) for page, wanted in
+            texts = [extract(page, *loaded(slots)) for page, slots in
                      zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
     wrappers = (rows.select("host", "html").mapInArrow(infer, "host string, wrapper string").groupBy("host")
-                .applyInArrow(choose, "host string, slots array<string>"))
+                .applyInArrow(choose, "host string, slots string"))
     kind = dict(rows.dtypes)["page_id"]
     return (rows.join(wrappers, "host", "left").select("page_id", "url", "html", "slots")
             .mapInArrow(read, f"page_id {kind}, url string, text string"))
