@@ -73,6 +73,15 @@ def test_near_duplicates(spark):
     assert kept.count() == len(set(group))
 
 
+def test_one_row_stays_of_each_group_whatever_the_ids(spark):
+    long, other = (" ".join(f"{w}{i}" for i in range(400)) for w in "ab")
+    rows = [(1, long), (1, long + " more"), (1, long), (None, other), (None, other + " more"), (None, long + " end"),
+            (None, "short one"), (None, None), (None, "")]
+    kept = simhash.one_of_each_group(documents(spark, [(i, t, *[None] * 5) for i, t in rows])).collect()
+    assert sorted((str(r["doc_id"]), (r["text"] or "")[:2]) for r in kept) == [
+        ("1", "a0"), ("None", ""), ("None", "b0"), ("None", "sh")]
+
+
 def test_masks_cover_every_pair_within_the_radius():
     rng = np.random.default_rng(0)
     masks = simhash.covering_masks(3)

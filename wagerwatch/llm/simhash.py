@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerwatch.llm.common import checkpointed, read_table
+from wagerwatch.llm.common import checkpointed, read_table, same_row
 from wagerwatch.llm.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -102,12 +102,18 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     Rows with one fingerprint meet as one entry, so groups of exact copies cost nothing in
     the search, whatever their size.
     """
+    return _grouped(documents, id_col, text_col, shingle_words, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(documents: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int) -> DataFrame:
+    """(print, doc_id, version, root, component_id): version is a hash of the text, root tells components apart."""
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([fingerprint(t.as_py() or b"", shingle_words) for t in texts],
-                                           pa.int64())], ["doc_id", "print"])
+                                           pa.int64()), batch.column(2)], ["doc_id", "print", "version"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [(b.column(0).to_numpy(), b.column(1).to_numpy(), b.column(2).to_numpy()) for b in batches]
@@ -115,8 +121,9 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
             a, b = bucket_links(*(np.concatenate(c) for c in zip(*columns)), radius)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    rows = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    prints_of = checkpointed(rows.mapInArrow(prints, "doc_id bigint, print bigint"))
+    rows = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"),
+                            _version(text_col))
+    prints_of = checkpointed(rows.mapInArrow(prints, "doc_id bigint, print bigint, version bigint"))
     distinct = prints_of.groupBy("print").agg(F.min("doc_id").alias("first_id"))
 
     keys = F.array(*(F.struct(F.lit(i).alias("table"), F.col("print").bitwiseAND(F.lit(m)).alias("key"))
@@ -128,22 +135,23 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     member = (distinct.join(roots, distinct["print"] == roots["node"], "left")
               .select("print", "first_id", F.coalesce("root", "print").alias("root")))
     component = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = member.join(component, "root").select("print", "component_id")
-    return (prints_of.join(named, "print")
-            .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
+    named = member.join(component, "root").select("print", "root", "component_id")
+    return prints_of.join(named, "print")
+
+
+def _version(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("version")
 
 
 def one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """`documents` with one row of each near-duplicate group: the one whose id names the group.
-
-    Rows that repeat its id and text count once.
-    """
-    groups = near_duplicate_groups(documents, id_col, text_col, shingle_words, radius)
-    names = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("name"))
+    """`documents` with one row of each near-duplicate group: one with the id that names the group."""
+    groups = _grouped(documents, id_col, text_col, shingle_words, radius)
+    stays = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+             .groupBy("root", "doc_id").agg(F.min("version").alias("version")))
     rows = documents.select(F.struct("*").alias("row"), F.col(id_col).cast("bigint").alias("doc_id"),
-                            F.xxhash64(text_col).alias("version"))
-    kept = rows.join(names, F.col("doc_id").eqNullSafe(F.col("name")), "left_semi")
+                            _version(text_col))
+    kept = rows.join(stays, same_row(rows, stays), "left_semi")
     return kept.dropDuplicates(["doc_id", "version"]).select("row.*")
 
 
