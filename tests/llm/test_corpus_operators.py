@@ -8,10 +8,12 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.rows import corpus, documents
 from wagerwatch.llm import bpe, decontaminate, language_model, licenses, quality, repeats, simhash, toxicity
+from wagerwatch.llm.common import text_rows
 
 TEXTS = [(r[0], r[1] or "") for r in corpus()]
 
@@ -39,6 +41,11 @@ def test_repeated_passages(spark, monkeypatch, hot):
     assert found == collections.Counter((i, k) for (i, _), k in zip(TEXTS, kept))
 
 
+def test_many_texts_without_ids_stay_apart(spark):
+    texts = spark.range(300_000).select(F.lit(None).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    assert text_rows(texts, "doc_id", "text").select("version").distinct().count() == 300_000
+
+
 def test_run_length_index_gives_longest_matches():
     rng = np.random.default_rng(0)
     texts = [bytes(rng.choice(list(b"ab"), rng.integers(1, 60)).tolist()) for _ in range(30)] + [b"abab", b"abab", b"a"]

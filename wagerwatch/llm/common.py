@@ -30,14 +30,14 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def text_rows(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, version, text): the id as bigint, null text as empty, and a hash of the text.
+    """(doc_id, version, text): the id as bigint, null text as empty, and a 64-bit hash of the text.
 
     doc_id and version together name a row's content, so rows that repeat an id with
     another text stay apart, and rows that repeat both get the same result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     return documents.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                            F.hash(text).alias("version"), text.alias("text"))
+                            F.xxhash64(text).alias("version"), text.alias("text"))
 
 
 def same_row(left: DataFrame, right: DataFrame) -> Column:

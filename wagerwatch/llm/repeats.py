@@ -37,10 +37,10 @@ INDEX_BYTES = 1 << 21
 #: An anchor with more distinct runs of windows than fit one index.
 HOT_ANCHOR_RUNS = 7000
 
-ANCHORS = "anchor bigint, digest bigint, doc_id bigint, version int, start int, windows int"
-STRETCHES = ("bucket int, doc_id bigint, version int, start int, windows int, stretch binary")
-WINDOWS = "digest binary, doc_id bigint, version int, start int"
-SPANS = "doc_id bigint, version int, start int, stop int"
+ANCHORS = "anchor bigint, digest bigint, doc_id bigint, version bigint, start int, windows int"
+STRETCHES = ("bucket int, doc_id bigint, version bigint, start int, windows int, stretch binary")
+WINDOWS = "digest binary, doc_id bigint, version bigint, start int"
+SPANS = "doc_id bigint, version bigint, start int, stop int"
 RANGES = "array<struct<start:int,size:int>>"
 
 
@@ -275,9 +275,9 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     spans = (repeated_spans(text_rows(documents, id_col, text_col), length).groupBy("doc_id", "version")
              .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-             .mapInArrow(merge, f"doc_id bigint, version int, removed {RANGES}, rest {RANGES}"))
+             .mapInArrow(merge, f"doc_id bigint, version bigint, removed {RANGES}, rest {RANGES}"))
     rows = documents.select(F.struct("*").alias("row"), F.col(id_col).cast("bigint").alias("doc_id"),
-                            F.hash(F.coalesce(F.col(text_col), F.lit(""))).alias("version"))
+                            F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("version"))
     joined = rows.join(spans, same_row(rows, spans), "left").select("row", "removed", "rest")
     data = F.coalesce(F.col("row").getField(text_col), F.lit("")).cast("binary")
     kept = F.when(F.col("rest").isNull(), data).otherwise(F.aggregate(
