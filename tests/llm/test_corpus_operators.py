@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.rows import corpus, documents
 from wagerwatch.llm import bpe, decontaminate, language_model, licenses, quality, repeats, simhash, toxicity
 from wagerwatch.llm.common import text_rows
@@ -32,6 +33,15 @@ def without_repeats(texts, length):
         yield bytes(np.frombuffer(text, np.uint8)[~gone])
 
 
+def test_only_characters_cut_in_two_go_with_a_repeat(spark):
+    # Made up: the letters around the passage share a byte, and one text holds a replacement character.
+    passage = " ".join(map(str, range(100)))
+    rows = [(1, f"one \ufffd é{passage}é end"), (2, f"two ĩ{passage}è stop"), (3, "no repeat \ufffd"), (4, None)]
+    docs = documents(spark, [(i, t, None, None, 7, None, None) for i, t in rows])
+    found = sorted((r["doc_id"], r["text"], r["n_chars"]) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect())
+    assert found == [(1, "one \ufffd  end", 10), (2, "two  stop", 9), (3, "no repeat \ufffd", 7), (4, None, 7)]
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_repeated_passages(spark, monkeypatch, hot):
     if hot:  # every anchor with more than one run takes the way meant for very common borders
