@@ -44,3 +44,11 @@ def test_replies_follow_what_they_quote(spark):
         ("c", 1, "Another topic", None, 1, 0), ("c", 2, "Fine.", 0, 0, 1), ("c", 3, "Good!", 2, 0, 2),
         ("c", 4, "Hm", None, 4, 0), ("d", 0, "Other chat", None, 0, 0), ("d", None, "", None, None, 0),
         (None, 1, "x", None, 1, 0)], key=str)
+
+
+def test_quotes_of_repeated_messages_mean_the_latest(spark):
+    rows = [(0, "Shall we go?"), (1, "Yes"), (2, "Is it far?\nReally"), (3, "yes"), (4, "> yes\nGood"), (5, "Yes."),
+            (6, "Really"), (7, "> Is it far?\n> Really\nNo"), (8, "> Yes\nFine")]
+    found = reply_ordered(spark.createDataFrame([("c", turn, "user", text) for turn, text in rows],
+                                                "conv_id string, turn int, role string, text string")).collect()
+    assert {r["turn"]: r["parent_turn"] for r in found if r["parent_turn"] is not None} == {4: 3, 7: 2, 8: 5}

@@ -1,8 +1,8 @@
 """Conversations in reply order, linked by what their messages quote.
 
 Quoted lines begin with one > for each level.  Every quoted line and passage is hashed after
-normalising case, punctuation and white space, and joined to the first message of the same
-conversation that says it itself.  The nearest quote names the message that is answered.
+normalising case, punctuation and white space, and joined to the latest earlier message
+of the same conversation that says it itself.  The nearest quote names the message that is answered.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerwatch.llm.common import checkpointed
 
 MARKS = re.compile(r"\s*((?:>\s?)+)(.*)", re.DOTALL)
 NOISE = re.compile(r"[\W_]+")
-PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64())]))
+PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("passage", pa.int32()), ("hash", pa.int64()),
+                               ("size", pa.int32())]))
 
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
@@ -35,10 +36,10 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     return [(level, "\n".join(lines)) for level, lines in found]
 
 
-def passage_hashes(passage: str) -> set[int]:
-    """Hashes of a passage as a whole and of each line, so that quotes may be parts or wrapped anew."""
+def passage_hashes(passage: str) -> dict[int, int]:
+    """Hashes and lengths of a passage as a whole and of each line, so that quotes may be parts or wrapped anew."""
     texts = {NOISE.sub(" ", part.lower()).strip() for part in [passage, *passage.split("\n")]}
-    return {xxhash.xxh64_intdigest(t.encode()) - (1 << 63) for t in texts if t}
+    return {xxhash.xxh64_intdigest(t.encode()) - (1 << 63): len(t) for t in texts if t}
 
 
 def reply_ordered(messages: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
@@ -59,7 +60,8 @@ def reply_ordered(messages: DataFrame, conversation_col: str = "conv_id", turn_c
             for text in batch.column(3).to_pylist():
                 levels = quote_levels(text or "")
                 own.append("\n".join(p for level, p in levels if not level).strip())
-                passages.append([{"level": level, "hash": h} for level, p in levels for h in passage_hashes(p)])
+                passages.append([{"level": level, "passage": i, "hash": h, "size": size}
+                                 for i, (level, p) in enumerate(levels) for h, size in passage_hashes(p).items()])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(own, pa.string()), pa.array(passages, PASSAGES)],
                 ["conv_id", "turn", "role", "text", "passages"])
@@ -69,12 +71,18 @@ def reply_ordered(messages: DataFrame, conversation_col: str = "conv_id", turn_c
     kind = dict(rows.dtypes)
     parsed = checkpointed(rows.mapInArrow(
         parse, f"conv_id {kind['conv_id']}, turn bigint, role {kind['role']}, text string, "
-               "passages array<struct<level:int,hash:bigint>>"))
+               "passages array<struct<level:int,passage:int,hash:bigint,size:int>>"))
     passages = parsed.select("conv_id", "turn", F.explode("passages").alias("p")).select("conv_id", "turn", "p.*")
-    said = passages.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("parent"))
+    quoted = passages.where("level > 0")
+    said = passages.where("level = 0").join(quoted.select("conv_id", "hash").distinct(), ["conv_id", "hash"], "left_semi")
+    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    parent = F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)
+    # The longest part of a passage that was said tells whose it is: short lines are often said again.
     links = checkpointed(
-        passages.where("level > 0").join(said, ["conv_id", "hash"]).where("parent < turn")
-        .groupBy("conv_id", "turn").agg(F.min(F.struct("level", (-F.col("parent")).alias("later"))).alias("best"))
+        said.unionByName(quoted).withColumn("parent", parent).where("level > 0 and parent < turn")
+        .groupBy("conv_id", "turn", "level", "passage")
+        .agg(F.min(F.struct((-F.col("size")).alias("shorter"), (-F.col("parent")).alias("later"))).alias("part"))
+        .groupBy("conv_id", "turn").agg(F.min(F.struct("level", "part.later")).alias("best"))
         .select("conv_id", "turn", (-F.col("best.later")).alias("parent")))
 
     # Each round doubles how far a message sees up its thread.
