@@ -42,7 +42,7 @@ def texts():
     return [*made, ("en", None), (None, ""), ("fr", "la la la la la la. la la"), ("en", "the cat " * 3000), made[0], made[0]]
 
 
-@pytest.mark.parametrize("block, top, min_count, percent", [(1 << 25, 2000, 4, 100), (500, 20, 7, 100), (2000, 50, 4, 60)])
+@pytest.mark.parametrize("block, top, min_count, percent", [(1 << 24, 2000, 4, 100), (500, 20, 7, 100), (2000, 50, 4, 60)])
 def test_phrases_of_made_up_texts(spark, monkeypatch, block, top, min_count, percent):
     monkeypatch.setattr(collocations, "BLOCK_BYTES", block)
     rows = spark.createDataFrame([(lang, text, 1, "clash") for lang, text in texts()],

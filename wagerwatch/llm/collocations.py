@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagerwatch.llm.common import RangeHasher, checkpointed, read_table, word_ranges
+from wagerwatch.llm.common import RangeHasher, checkpointed, chunks, read_table, word_ranges
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -29,7 +29,7 @@ MAX_WORDS = 5
 COVERED_PERCENT = 100
 TOP = 2000
 
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 #: An item's number within its block takes so many bits, and the block's within its task the next.
 ITEM_BITS, BLOCK_BITS = 31, 12
 
@@ -62,16 +62,21 @@ def flags(data: bytes, size: int) -> np.ndarray:
 
 def block_of_words(texts: list[bytes], hasher: RangeHasher) -> tuple:
     """(words, counts, item of each occurrence, whether it directly follows the one before)."""
-    buffer = np.frombuffer(b"\n".join(texts).lower(), np.uint8)
-    ends_piece = PIECE_END[buffer]
-    starts, ends = word_ranges(~(ends_piece | SPACE[buffer]))
-    hasher.load(buffer)
-    _, first, items, counts = np.unique(hasher.ranges(starts, ends), return_index=True, return_inverse=True,
-                                        return_counts=True)
-    piece = np.cumsum(ends_piece)[starts] if len(starts) else starts
-    data = buffer.tobytes()
-    words = [data[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-    return words, counts, items, np.append(False, piece[1:] == piece[:-1])[:len(items)]
+    parts = []
+    for lo, hi in chunks(texts):
+        data = b"\n".join(texts[lo:hi]).lower()
+        buffer = np.frombuffer(data, np.uint8)
+        ends_piece = PIECE_END[buffer]
+        starts, ends = word_ranges(~(ends_piece | SPACE[buffer]))
+        hasher.load(buffer)
+        piece = np.cumsum(ends_piece, dtype=np.int32)[starts]
+        follows = np.append(False, piece[1:] == piece[:-1])[:len(starts)]
+        parts.append((hasher.ranges(starts, ends), follows, starts.astype(np.int32), ends.astype(np.int32), data))
+    hashes, adjacent, starts, ends = map(np.concatenate, list(zip(*parts))[:4])
+    _, first, items, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    whose = np.searchsorted(np.cumsum([len(p[0]) for p in parts]), first, "right").tolist()
+    words = [parts[k][4][a:b].decode() for k, a, b in zip(whose, starts[first].tolist(), ends[first].tolist())]
+    return words, counts, items, adjacent
 
 
 def grown(items: np.ndarray, adjacent: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
