@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagerwatch.llm.common import RangeHasher, checkpointed, chunks, read_table, word_ranges
+from wagerwatch.llm.common import RangeHasher, checkpointed, chunks, discard, read_table, word_ranges, written
+from wagerwatch.session import new_run_dir
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -30,6 +31,7 @@ COVERED_PERCENT = 100
 TOP = 2000
 
 BLOCK_BYTES = 1 << 24
+ROWS_AT_ONCE = 1 << 16
 #: An item's number within its block takes so many bits, and the block's within its task the next.
 ITEM_BITS, BLOCK_BITS = 31, 12
 
@@ -113,7 +115,7 @@ def word_relation(documents: DataFrame, text_col: str, lang_col: str) -> DataFra
                     yield from blocks()
         yield from blocks()
 
-    return checkpointed(documents.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
+    return (documents.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                                          F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(read, from_arrow_schema(WORDS)))
 
 
@@ -155,8 +157,8 @@ def semi_joined(relation: DataFrame, found: DataFrame, grow: bool) -> DataFrame:
                                                  schema=RELATION)
 
     size = F.size("ids" if grow else "words").alias("size")
-    return checkpointed(relation.select("block", "items", "adjacent", size).join(kept_items(found), "block")
-                        .select("block", "items", "adjacent", "kept", "size").mapInArrow(keep, from_arrow_schema(RELATION)))
+    return (relation.select("block", "items", "adjacent", size).join(kept_items(found), "block")
+            .select("block", "items", "adjacent", "kept", "size").mapInArrow(keep, from_arrow_schema(RELATION)))
 
 
 def grown_groups(relation: DataFrame) -> DataFrame:
@@ -169,9 +171,9 @@ def grown_groups(relation: DataFrame) -> DataFrame:
                 pairs, joined, _ = grown(items, flags(adjacent.as_py(), len(items)), len(ids))
                 if len(pairs):
                     place = (block.as_py() << ITEM_BITS) + np.arange(len(pairs))
-                    yield pa.RecordBatch.from_arrays(
-                        [*map(pa.array, (ids[pairs // len(ids)], ids[pairs % len(ids)], place, np.bincount(joined)))],
-                        schema=GROUPS)
+                    columns = ids[pairs // len(ids)], ids[pairs % len(ids)], place, np.bincount(joined)
+                    found = pa.RecordBatch.from_arrays([*map(pa.array, columns)], schema=GROUPS)
+                    yield from (found.slice(i, ROWS_AT_ONCE) for i in range(0, len(found), ROWS_AT_ONCE))
     return relation.mapInArrow(count, from_arrow_schema(GROUPS))
 
 
@@ -181,8 +183,9 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
 
     Returns (lang, words, f) for phrases of 1 to `max_words` words, and (lang, n).
     """
-    relation = word_relation(documents, text_col, lang_col)
-    totals = relation.groupBy("lang").agg(F.sum("n_tokens").alias("n"))
+    spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "occurrences")
+    relation = written(word_relation(documents, text_col, lang_col), f"{folder}/0")
+    totals = checkpointed(relation.groupBy("lang").agg(F.sum("n_tokens").alias("n")))
     place = F.shiftleft("block", ITEM_BITS) + F.col("item")
     groups = relation.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("item", "word")).select(
         "lang", "word.words", place.alias("place"), F.col("word.counts").alias("n"))
@@ -190,7 +193,8 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
     level = found.groupBy("id").agg(F.first("lang").alias("lang"), F.array(F.first("words")).alias("words"),
                                     F.first("f").alias("f"))
     levels = [level := checkpointed(level)]
-    relation = semi_joined(relation, found, grow=False)
+    relation = written(semi_joined(relation, found, grow=False), f"{folder}/1")
+    discard(spark, f"{folder}/0")
     for length in range(2, max_words + 1):
         found = frequent(grown_groups(relation), ["first", "rest"], min_count)
         head = level.select(F.col("id").alias("first"), "lang", "words")
@@ -200,7 +204,9 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
                              .select("id", "lang", F.array_append("words", F.col("last")).alias("words"), "f"))
         levels.append(level)
         if length < max_words:
-            relation = semi_joined(relation, found, grow=True)
+            relation = written(semi_joined(relation, found, grow=True), f"{folder}/{length}")
+            discard(spark, f"{folder}/{length - 1}")
+    discard(spark, folder)
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.unionByName(level)

@@ -19,11 +19,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """`df` written once to the cluster's shared work folder and read from there."""
-    path = new_run_dir(df.sparkSession, "intermediate")
+    return written(df, new_run_dir(df.sparkSession, "intermediate"))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """`df` written to `path` and read from there."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this run has written and no longer needs."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Stable fold of a document: crc32 of its id as text, modulo `folds` (null id: fold 0)."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0))
