@@ -11,7 +11,7 @@ from wagerwatch.sources import store, topics
 from wagerwatch.sources.tables import RiskTables
 from wagerwatch.streaming import jobs as streams
 
-ALERT_COLUMNS = ["scope", "period_start", "username", "valid_bet_amount", "settle", "reward_bet"]
+ALERT_COLUMNS = ["scope", "seq", "period_start", "username", "valid_bet_amount", "settle", "reward_bet"]
 
 
 def _batch_results(tables):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, sf_dir, spark_rows
 from wagerwatch.jobs import pipelines
-from wagerwatch.sources import store, topics
+from wagerwatch.sources import store, topics, totals
 from wagerwatch.streaming import jobs as streams
 
 
@@ -61,7 +61,7 @@ def test_stream_totals_beyond_64_bit_units(spark, tmp_path):
     read = spark.readStream.schema(schema).parquet(f"{tmp_path}/bets")
     other = spark.readStream.schema(withdrawals.schema).parquet(f"{tmp_path}/withdrawals")
     streams.start_since_withdrawal(read, other, f"{tmp_path}/out").awaitTermination()
-    (row,) = store.read_snapshot(spark, f"{tmp_path}/out/since_withdrawal_totals").collect()
+    (row,) = totals.read(spark, f"{tmp_path}/out/since_withdrawal_totals").collect()
     assert str(row["valid_bet_amount"]) == "1199999999999988.0000"
 
 

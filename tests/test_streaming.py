@@ -11,7 +11,7 @@ from tests.helpers import assert_same_rows, sf_dir, spark_rows
 from wagerwatch.jobs import alerts as alert_jobs
 from wagerwatch.plans import ledger, periods
 from wagerwatch.plans import withdrawals as W
-from wagerwatch.sources import store
+from wagerwatch.sources import store, totals
 from wagerwatch.sources.tables import RiskTables
 from wagerwatch.streaming import jobs as streams
 from wagerwatch.streaming.sources import table_stream
@@ -57,10 +57,10 @@ def test_lifetime_and_period_totals(spark, staged):
     streams._run(streams.start_lifetime_totals(_bets(spark, staged), out))
     assert len(store.complete_versions(spark, f"{out}/lifetime_totals")) >= PIECES
     bets = RiskTables(spark, sf_dir(SOURCE)).bet_events()
-    assert_same_rows(spark_rows(store.read_snapshot(spark, f"{out}/lifetime_totals")),
+    assert_same_rows(spark_rows(totals.read(spark, f"{out}/lifetime_totals")),
                      spark_rows(ledger.lifetime_totals(bets)))
     streams._run(streams.start_period_totals(_bets(spark, staged), out))
-    got = store.read_snapshot(spark, f"{out}/period_totals")
+    got = totals.read(spark, f"{out}/period_totals")
     expected = (periods.totals_by_month(bets).select(F.lit("month").alias("period"), "*")
                 .unionByName(periods.totals_by_day(bets).select(F.lit("day").alias("period"), "*")))
     assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
@@ -70,7 +70,7 @@ def test_since_withdrawal(spark, staged):
     out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
     streams._run(streams.start_since_withdrawal(_bets(spark, staged), _withdrawals(spark, staged), out))
     t = RiskTables(spark, sf_dir(SOURCE))
-    assert_same_rows(spark_rows(store.read_snapshot(spark, f"{out}/since_withdrawal_totals")),
+    assert_same_rows(spark_rows(totals.read(spark, f"{out}/since_withdrawal_totals")),
                      spark_rows(W.since_withdrawal_totals(t.bet_events(), t.withdrawals())))
 
 
@@ -98,9 +98,9 @@ def test_restart_from_checkpoint(spark):
     streams._run(streams.start_lifetime_totals(_bets(spark, folder), out))
     streams._run(streams.start_since_withdrawal(_bets(spark, folder), _withdrawals(spark, folder), out))
     assert store.latest_version(spark, f"{out}/lifetime_totals") > first
-    assert_same_rows(spark_rows(store.read_snapshot(spark, f"{out}/lifetime_totals")),
+    assert_same_rows(spark_rows(totals.read(spark, f"{out}/lifetime_totals")),
                      spark_rows(ledger.lifetime_totals(t.bet_events())))
-    assert_same_rows(spark_rows(store.read_snapshot(spark, f"{out}/since_withdrawal_totals")),
+    assert_same_rows(spark_rows(totals.read(spark, f"{out}/since_withdrawal_totals")),
                      spark_rows(W.since_withdrawal_totals(t.bet_events(), t.withdrawals())))
 
 
@@ -210,14 +210,14 @@ def test_lookup_service_over_many_batches(spark, staged):
     events = service.envelope(_bets(spark, staged), _withdrawals(spark, staged),
                               table_stream(spark, staged, "lookup_requests", 1))
     streams._run(service.start_service(events, out))
-    assert_same_rows(spark_rows(store.read_snapshot(spark, f"{out}/lifetime_totals")),
+    assert_same_rows(spark_rows(totals.read(spark, f"{out}/lifetime_totals")),
                      spark_rows(ledger.lifetime_totals(t.bet_events())))
-    assert_same_rows(spark_rows(store.read_snapshot(spark, f"{out}/since_withdrawal_totals")),
+    assert_same_rows(spark_rows(totals.read(spark, f"{out}/since_withdrawal_totals")),
                      spark_rows(W.since_withdrawal_totals(t.bet_events(), t.withdrawals())))
     bets = t.bet_events()
     expected = (periods.totals_by_month(bets).select(F.lit("month").alias("period"), "*")
                 .unionByName(periods.totals_by_day(bets).select(F.lit("day").alias("period"), "*")))
-    got = store.read_snapshot(spark, f"{out}/period_totals")
+    got = totals.read(spark, f"{out}/period_totals")
     assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
     answers = store.read_batches(spark, f"{out}/lookup_answers")
     assert answers.count() == t.lookup_requests().count()

@@ -17,6 +17,7 @@ from wagerwatch.functions import deltas as D
 from wagerwatch.plans import ledger, lookups, periods
 from wagerwatch.plans.withdrawals import last_resets
 from wagerwatch.sources import store
+from wagerwatch.sources import totals as stored
 from wagerwatch.sources.schemas import TOTAL
 
 _AMOUNTS = ["valid_bet_amount", "settle", "win_loss"]
@@ -72,14 +73,26 @@ def fold_since(previous: DataFrame | None, bets: DataFrame, withdrawals: DataFra
         F.when(resets_now, F.col("last_withdraw")).otherwise(F.col("_pl")).alias("last_withdraw"))
 
 
+def add_batch(sums: DataFrame, root: str, batch_id: int, keys: list[str]) -> None:
+    """Adds a batch's sums to the stored totals at `root`, once."""
+    if not store.is_complete(sums.sparkSession, store.version_path(root, batch_id)):
+        sums = sums.persist()  # the parts to read are found before it is added
+        stored.upsert(add_totals(stored.read(sums.sparkSession, root, sums), sums, keys), root, batch_id, keys)
+        sums.unpersist()
+
+
+def fold_since_batch(bets: DataFrame, withdrawals: DataFrame, root: str, batch_id: int) -> None:
+    """Brings the stored since-withdrawal totals at `root` up to date with a batch's events, once."""
+    if not store.is_complete(bets.sparkSession, store.version_path(root, batch_id)):
+        members = bets.select("username").unionByName(withdrawals.select("username"))
+        stored.upsert(fold_since(stored.read(bets.sparkSession, root, members), bets, withdrawals), root, batch_id)
+
+
 def load_events(bets: DataFrame, withdrawals: DataFrame, out: str, load: int) -> None:
     """Adds new events to the four totals tables under `out`; repeating load number `load` changes nothing."""
-    spark = bets.sparkSession
     for name, (sums, keys) in _SUMS.items():
-        root = f"{out}/{name}_totals"
-        store.upsert_snapshot(add_totals(store.read_snapshot(spark, root), sums(bets), keys), root, load, keys)
-    root = f"{out}/since_withdrawal_totals"
-    store.upsert_snapshot(fold_since(store.read_snapshot(spark, root), bets, withdrawals), root, load)
+        add_batch(sums(bets), f"{out}/{name}_totals", load, keys)
+    fold_since_batch(bets, withdrawals, f"{out}/since_withdrawal_totals", load)
 
 
 def stored_tables(spark: SparkSession, out: str) -> DataFrame:
@@ -89,6 +102,6 @@ def stored_tables(spark: SparkSession, out: str) -> DataFrame:
                "monthly": ", period_start date", "daily": ", period_start date"}
     found = []
     for name, more in columns.items():
-        table = store.read_snapshot(spark, f"{out}/{name}_totals")
+        table = stored.read(spark, f"{out}/{name}_totals")
         found.append(spark.createDataFrame([], f"username string, {amounts}{more}") if table is None else table)
     return lookups.store_table(*found)

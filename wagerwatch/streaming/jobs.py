@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,10 +22,11 @@ from wagerwatch.plans import alerts as A
 from wagerwatch.plans import stored_totals
 from wagerwatch.plans import thresholds as T
 from wagerwatch.plans import periods as period_plans
+from wagerwatch.plans import withdrawals as W
 from wagerwatch.plans.alerts import all_scope_alerts
 from wagerwatch.plans.ledger import sum_deltas
 from wagerwatch.session import new_run_dir, resolve_as_of
-from wagerwatch.sources import store, topics
+from wagerwatch.sources import store, topics, totals
 from wagerwatch.sources.schemas import WITHDRAWALS
 from wagerwatch.sources.tables import RiskTables
 from wagerwatch.streaming import service
@@ -50,11 +51,11 @@ def _write(frame: DataFrame, checkpoint: str, sink, output_mode: str = "update",
 
 # -- start functions (any source folder, any trigger) ------------------------------------
 
-def start_lifetime_totals(bets: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """Update-mode sums per member upserted into the versioned snapshot `out`/lifetime_totals."""
-    totals = sum_deltas(D.kept_deltas(bets), ["username"])
-    return _write(totals, f"{out}/_checkpoints/lifetime_totals",
-                  lambda df, batch_id: store.upsert_snapshot(df, f"{out}/lifetime_totals", batch_id), trigger=trigger)
+def start_lifetime_totals(bets: DataFrame, out: str, trigger: dict | None = None,
+                          upsert=totals.upsert) -> StreamingQuery:
+    """Update-mode sums per member upserted into the stored totals `out`/lifetime_totals."""
+    return _write(sum_deltas(D.kept_deltas(bets), ["username"]), f"{out}/_checkpoints/lifetime_totals",
+                  lambda df, batch_id: upsert(df, f"{out}/lifetime_totals", batch_id), trigger=trigger)
 
 
 def start_period_totals(bets: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
@@ -65,9 +66,8 @@ def start_period_totals(bets: DataFrame, out: str, trigger: dict | None = None)
         F.struct(F.lit("day").alias("period"), P.settle_day(F.col("settle_time")).alias("period_start")))
     keyed = (deltas.select("*", F.inline(periods))
              .where(F.col("period_start").isNotNull()))
-    totals = sum_deltas(keyed, PERIOD_KEYS)
-    return _write(totals, f"{out}/_checkpoints/period_totals",
-                  lambda df, batch_id: store.upsert_snapshot(df, f"{out}/period_totals", batch_id, PERIOD_KEYS),
+    return _write(sum_deltas(keyed, PERIOD_KEYS), f"{out}/_checkpoints/period_totals",
+                  lambda df, batch_id: totals.upsert(df, f"{out}/period_totals", batch_id, PERIOD_KEYS),
                   trigger=trigger)
 
 
@@ -83,14 +83,26 @@ def start_since_withdrawal(bets: DataFrame, withdrawals: DataFrame, out: str,
         if store.is_complete(batch.sparkSession, store.version_path(root, batch_id)):
             return
         events = _written(batch, f"{out}/_since_events", batch_id)
-        totals = stored_totals.fold_since(store.read_snapshot(batch.sparkSession, root),
-                                    events.where("bet is not null").select("bet.*"),
-                                    events.where("withdrawal is not null").select("withdrawal.*"))
-        store.upsert_snapshot(totals, root, batch_id)
+        stored_totals.fold_since_batch(events.where("bet is not null").select("bet.*"),
+                                       events.where("withdrawal is not null").select("withdrawal.*"), root, batch_id)
 
     return _write(tagged, f"{out}/_checkpoints/since_withdrawal", sink, output_mode="append", trigger=trigger)
 
 
+def start_bet_withdrawal_pairs(bets: DataFrame, withdrawals: DataFrame, out: str, trigger: dict | None = None,
+                               lateness: str | None = None) -> StreamingQuery:
+    """Pairs of a bet and a withdrawal of one member and millisecond, appended to `out`/pairs.
+
+    Either may come first.  Both streams are kept until a partner could no longer come: for ever,
+    or for `lateness` (such as "30 days") behind the latest record_ts, where later rows may be missed.
+    """
+    if lateness:
+        bets, withdrawals = (s.withWatermark("record_ts", lateness) for s in (bets, withdrawals))
+    return _write(W.bet_withdrawal_pairs(bets, withdrawals), f"{out}/_checkpoints/pairs",
+                  lambda df, batch_id: store.append_batch(df, f"{out}/pairs", batch_id),
+                  output_mode="append", trigger=trigger)
+
+
 def _written(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     """The micro-batch written once and read back, so that its source is read once."""
     path = store.batch_path(root, batch_id)
@@ -109,9 +121,9 @@ def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
     root = f"{out}/_alert_totals"
     ever = F.to_date(F.lit("1970-01-01"))
 
-    def carried(totals: DataFrame) -> DataFrame:
+    def carried(before: DataFrame) -> DataFrame:
         now = {"life": ("lifetime", ever), "month": ("month", F.lit(as_of.replace(day=1))), "day": ("day", F.lit(as_of))}
-        return totals.groupBy("username").agg(*(
+        return before.groupBy("username").agg(*(
             F.max(F.when((F.col("period") == period) & (F.col("period_start") == start), F.col(amount)))
             .alias(f"{name}_{short}") for name, (period, start) in now.items()
             for short, amount in (("v", "valid_bet_amount"), ("s", "settle"))))
@@ -121,7 +133,8 @@ def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
         if store.is_complete(spark, store.version_path(root, batch_id)):
             return
         events = _written(batch, f"{out}/_alert_events", batch_id)
-        previous = store.read_snapshot(spark, root)
+        starts = F.explode(F.array(ever, F.lit(as_of))).alias("period_start")
+        previous = totals.read(spark, root, events.select("username", starts))
         t = RiskTables(spark, tables_dir)
         history = T.MeasuredHistory(T.threshold_history(t.risk_config(), T.default_threshold(t.risk_defaults())))
         fired = all_scope_alerts(events, history, period_plans.month_filter(as_of), period_plans.day_filter(as_of),
@@ -131,8 +144,7 @@ def start_alerts(bets: DataFrame, tables_dir: str, out: str, as_of: _dt.date,
             ("lifetime", ever), ("month", P.settle_month(F.col("settle_time"))),
             ("day", P.settle_day(F.col("settle_time"))))))
         keyed = D.kept_deltas(events, "settle_time").select("*", F.inline(starts)).where("period_start is not null")
-        store.upsert_snapshot(stored_totals.add_totals(previous, sum_deltas(keyed, PERIOD_KEYS), PERIOD_KEYS), root,
-                              batch_id, PERIOD_KEYS)
+        stored_totals.add_batch(sum_deltas(keyed, PERIOD_KEYS), root, batch_id, PERIOD_KEYS)
 
     return _write(bets.select("seq", "username", "record_ts", "settle_time", *D.EVENT_COLUMNS),
                   f"{out}/_checkpoints/alerts", sink, output_mode="append", trigger=trigger)
@@ -188,12 +200,39 @@ def _decode(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     return fresh
 
 
+def _carried_on(spark: SparkSession, root: str, batch_id: int, make) -> DataFrame:
+    """A small table's version of this batch, made once from the version before it (None at first)."""
+    path = store.version_path(root, batch_id)
+    if not store.is_complete(spark, path):
+        store.write_snapshot(make(store.read_snapshot(spark, root)).coalesce(1), root, batch_id)
+    return store.read_once(spark, path)
+
+
+def _numbered(ordered: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """The rows of an ordered micro-batch, written once, with `seq` going on from the batches before."""
+    spark = ordered.sparkSession
+    events = _written(ordered.withColumn("_at", F.monotonically_increasing_id()), f"{out}/_events", batch_id)
+    task = F.shiftright("_at", 33)  # the id's upper bits name the task, the others count its rows
+
+    def starts(before: DataFrame | None) -> DataFrame:
+        last = 0 if before is None else before.agg(F.max("upto")).first()[0]
+        rows = [(-1, last, last)]
+        for r in events.groupBy(task.alias("task")).count().orderBy("task").collect():
+            rows.append((r["task"], last, last := last + r["count"]))
+        return spark.createDataFrame(rows, "_task long, start long, upto long")
+
+    begun = F.broadcast(_carried_on(spark, f"{out}/_numbering", batch_id, starts))  # a row for each task
+    return events.join(begun, task == F.col("_task")).withColumn(
+        "seq", F.col("start") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1).drop("_at", "_task", "start", "upto")
+
+
 def start_live_service(messages: DataFrame, defaults: DataFrame, out: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Decodes raw messages, keeps the totals of every scope and period, and raises alerts.
 
-    Messages must first arrive in time order.  Within a micro-batch they are numbered by time,
-    at one time bets before withdrawals, then by partition and offset.
+    Messages must first arrive in time order.  They are numbered by time, at one time threshold
+    changes before bets before withdrawals, then by partition and offset; alerts carry the number
+    of their bet.
     """
     totals_root, since_root = f"{out}/totals", f"{out}/since_withdrawal_totals"
 
@@ -201,26 +240,22 @@ def start_live_service(messages: DataFrame, defaults: DataFrame, out: str,
         spark = batch.sparkSession
         if store.is_complete(spark, store.version_path(since_root, batch_id)):
             return
-        ordered = (_decode(batch, out, batch_id)
-                   .where((F.col("status") == topics.STATUS_OK) & (F.col("topic") != topics.CONFIG_TOPIC))
-                   .orderBy("record_ts", F.col("topic") != topics.BET_TOPIC, "partition", "offset")
-                   .select("topic", F.monotonically_increasing_id().alias("seq"), "username", "record_ts",
-                           "settle_time", "finished_time", *D.EVENT_COLUMNS))
-        events = _written(ordered, f"{out}/_events", batch_id)
-        bets = events.where(F.col("topic") == topics.BET_TOPIC)
-
-        changes = store.read_batches(spark, f"{out}/topic_config").withColumn(
-            "seq", F.row_number().over(Window.orderBy("record_ts", "partition", "offset")).cast("long"))
-        previous = store.read_snapshot(spark, totals_root)
+        events = _numbered(_decode(batch, out, batch_id).where(F.col("status") == topics.STATUS_OK).orderBy(
+            "record_ts", F.col("topic") != topics.CONFIG_TOPIC, F.col("topic") != topics.BET_TOPIC, "partition", "offset")
+            .select("topic", "username", "record_ts", "settle_time", "finished_time", "reward_bet", *D.EVENT_COLUMNS),
+            out, batch_id)
+        bets, withdrawals, received = (events.where(F.col("topic") == topic) for topic in (
+            topics.BET_TOPIC, topics.WITHDRAW_TOPIC, topics.CONFIG_TOPIC))
+
+        received = received.select("seq", "record_ts", "reward_bet")
+        changes = _carried_on(spark, f"{out}/_threshold_changes", batch_id,
+                              lambda before: received if before is None else before.unionByName(received))
         history = T.threshold_history(changes, T.default_threshold(defaults))
-        store.append_batch(A.alerts_in_periods(bets, history, previous), f"{out}/alerts", batch_id)
-
         sums = sum_deltas(A.in_every_scope(D.kept_deltas(bets, "settle_time")), A.PERIOD_KEYS)
-        store.upsert_snapshot(stored_totals.add_totals(previous, sums, A.PERIOD_KEYS), totals_root, batch_id,
-                              A.PERIOD_KEYS)
-        since = stored_totals.fold_since(store.read_snapshot(spark, since_root), bets,
-                                         events.where(F.col("topic") == topics.WITHDRAW_TOPIC))
-        store.upsert_snapshot(since, since_root, batch_id)
+        before = totals.read(spark, totals_root, sums)
+        store.append_batch(A.alerts_in_periods(bets, history, before), f"{out}/alerts", batch_id)
+        stored_totals.add_batch(sums, totals_root, batch_id, A.PERIOD_KEYS)
+        stored_totals.fold_since_batch(bets, withdrawals, since_root, batch_id)
 
     return _write(messages, f"{out}/_checkpoints/live_service", sink, output_mode="append", trigger=trigger)
 
@@ -235,14 +270,14 @@ def stream_lifetime_totals(spark: SparkSession, tables_dir: str, out_dir: str |
     """Lifetime totals kept up to date from the bet stream."""
     out = _out(spark, "stream_lifetime_totals", out_dir)
     _run(start_lifetime_totals(table_stream(spark, tables_dir, "bet_events"), out))
-    return store.read_snapshot(spark, f"{out}/lifetime_totals")
+    return totals.read(spark, f"{out}/lifetime_totals")
 
 
 def stream_period_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly and daily totals of every period kept up to date from the bet stream."""
     out = _out(spark, "stream_period_totals", out_dir)
     _run(start_period_totals(table_stream(spark, tables_dir, "bet_events"), out))
-    return store.read_snapshot(spark, f"{out}/period_totals").select(
+    return totals.read(spark, f"{out}/period_totals").select(
         *PERIOD_KEYS, "valid_bet_amount", "settle", "win_loss")
 
 
@@ -251,7 +286,15 @@ def stream_since_withdrawal_totals(spark: SparkSession, tables_dir: str, out_dir
     out = _out(spark, "stream_since_withdrawal_totals", out_dir)
     _run(start_since_withdrawal(table_stream(spark, tables_dir, "bet_events"),
                                 table_stream(spark, tables_dir, "withdrawals"), out))
-    return store.read_snapshot(spark, f"{out}/since_withdrawal_totals")
+    return totals.read(spark, f"{out}/since_withdrawal_totals")
+
+
+def stream_bet_withdrawal_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bets and withdrawals of one member and millisecond, matched as both streams arrive."""
+    out = _out(spark, "stream_bet_withdrawal_pairs", out_dir)
+    _run(start_bet_withdrawal_pairs(table_stream(spark, tables_dir, "bet_events"),
+                                    table_stream(spark, tables_dir, "withdrawals"), out))
+    return store.read_batches(spark, f"{out}/pairs")
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -276,7 +319,8 @@ def stream_threshold_updates(spark: SparkSession, tables_dir: str, out_dir: str
 def stream_snapshot_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Newest complete lifetime snapshot written by the streaming snapshot sink."""
     out = _out(spark, "stream_snapshot_sink", out_dir)
-    _run(start_lifetime_totals(table_stream(spark, tables_dir, "bet_events", max_files_per_trigger=1), out))
+    _run(start_lifetime_totals(table_stream(spark, tables_dir, "bet_events", max_files_per_trigger=1), out,
+                               upsert=store.upsert_snapshot))
     return store.read_snapshot(spark, f"{out}/lifetime_totals")
 
 
@@ -292,10 +336,10 @@ def live_risk_service(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = _out(spark, "live_risk_service", out_dir)
     _run(start_live_service(table_stream(spark, tables_dir, "topic_messages"),
                             RiskTables(spark, tables_dir).risk_defaults(), out))
-    totals = A.without_ever(store.read_snapshot(spark, f"{out}/totals"))
-    since = store.read_snapshot(spark, f"{out}/since_withdrawal_totals").withColumn(
+    periods = A.without_ever(totals.read(spark, f"{out}/totals"))
+    since = totals.read(spark, f"{out}/since_withdrawal_totals").withColumn(
         "scope", F.lit(SCOPE_SINCE_WITHDRAWAL))
-    return totals.unionByName(since, allowMissingColumns=True).select(
+    return periods.unionByName(since, allowMissingColumns=True).select(
         "scope", "period_start", "username", "valid_bet_amount", "settle", "win_loss", "last_withdraw")
 
 

@@ -21,8 +21,8 @@ from wagerwatch.functions import deltas as D
 from wagerwatch.functions import periods as P
 from wagerwatch.plans import lookups
 from wagerwatch.plans.ledger import sum_deltas
-from wagerwatch.plans.stored_totals import add_totals, fold_since
-from wagerwatch.sources import schemas, store
+from wagerwatch.plans.stored_totals import add_batch, fold_since_batch
+from wagerwatch.sources import schemas, store, totals
 
 PERIOD_KEYS = ["period", "period_start", "username"]
 
@@ -54,25 +54,15 @@ def start_service(events: DataFrame, out: str, trigger: dict | None = None) -> S
         withdrawals = batch.where(F.col("kind") == "withdrawal").select("withdrawal.*")
         requests = batch.where(F.col("kind") == "request").select("request.*")
 
-        lifetime_root = f"{out}/lifetime_totals"
-        lifetime = add_totals(store.read_snapshot(spark, lifetime_root), sum_deltas(D.kept_deltas(bets), ["username"]),
-                        ["username"])
-        store.upsert_snapshot(lifetime, lifetime_root, batch_id)
-
-        period_root = f"{out}/period_totals"
+        roots = [f"{out}/{name}_totals" for name in ("lifetime", "period", "since_withdrawal")]
+        add_batch(sum_deltas(D.kept_deltas(bets), ["username"]), roots[0], batch_id, ["username"])
         keyed = D.kept_deltas(bets, "settle_time").select("*", F.inline(F.array(
             F.struct(F.lit("month").alias("period"), P.settle_month(F.col("settle_time")).alias("period_start")),
             F.struct(F.lit("day").alias("period"), P.settle_day(F.col("settle_time")).alias("period_start")))))
-        periods = add_totals(store.read_snapshot(spark, period_root),
-                       sum_deltas(keyed.where(F.col("period_start").isNotNull()), PERIOD_KEYS), PERIOD_KEYS)
-        store.upsert_snapshot(periods, period_root, batch_id, PERIOD_KEYS)
-
-        since_root = f"{out}/since_withdrawal_totals"
-        store.upsert_snapshot(fold_since(store.read_snapshot(spark, since_root), bets, withdrawals),
-                              since_root, batch_id)
+        add_batch(sum_deltas(keyed.where(F.col("period_start").isNotNull()), PERIOD_KEYS), roots[1], batch_id, PERIOD_KEYS)
+        fold_since_batch(bets, withdrawals, roots[2], batch_id)
 
-        lifetime, periods = store.read_snapshot(spark, lifetime_root), store.read_snapshot(spark, period_root)
-        since = store.read_snapshot(spark, since_root)
+        lifetime, periods, since = (totals.read(spark, root) for root in roots)
         stores = lookups.store_table(lifetime, since,
                                      periods.where(F.col("period") == "month").drop("period"),
                                      periods.where(F.col("period") == "day").drop("period"))
