@@ -45,12 +45,26 @@ def test_only_characters_cut_in_two_go_with_a_repeat(spark):
 @pytest.mark.parametrize("hot", [False, True])
 def test_repeated_passages(spark, monkeypatch, hot):
     if hot:  # every anchor with more than one run takes the way meant for very common borders
-        monkeypatch.setattr(repeats, "HOT_ANCHOR_RUNS", 1)
+        monkeypatch.setattr(repeats, "INDEX_STRETCHES", 1)
     found = by_content(repeats.without_repeats(documents(spark), length=60), "kept")
     kept = without_repeats([t.encode() for _, t in TEXTS], 60)
     assert found == collections.Counter((i, k) for (i, _), k in zip(TEXTS, kept))
 
 
+def test_more_borders_of_a_passage_than_an_index_holds(spark, monkeypatch):
+    # Made up: each text goes on differently after a passage they share; a few go on alike for a while.
+    passage = "".join(chr(97 + i * i % 23) for i in range(90))
+    texts = [passage + (f"{i % 3000:07b}" * 3 if i % 2 else f"#{i * 7919:o}" * 5)[:60] for i in range(9000)]
+    made = []
+    original = repeats.checkpointed
+    monkeypatch.setattr(repeats, "checkpointed", lambda df: made.append(original(df)) or made[-1])
+    found = by_content(repeats.without_repeats(documents(spark, [(i, t, *[None] * 5) for i, t in enumerate(texts)]),
+                                               length=60), "kept")
+    kept = without_repeats([t.encode() for t in texts], 60)
+    assert found == collections.Counter((i, k) for i, k in enumerate(kept))
+    assert max(df.count() for df in made) < 0.2 * sum(len(t) - 59 for t in texts)
+
+
 def test_many_texts_without_ids_stay_apart(spark):
     texts = spark.range(300_000).select(F.lit(None).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
     assert text_rows(texts, "doc_id", "text").select("version").distinct().count() == 300_000

@@ -15,12 +15,15 @@ work has three steps, each a Spark job over all documents:
    bytes are marked.
 
 An anchor may have more distinct stretches than one index should hold, such as the border of
-a passage that a third of all documents quote.  Their windows are counted by digest instead,
-which gives the same answer with counts that are summed before they move.
+a passage that a third of all documents quote.  Equal windows also share half of their other
+bytes, either before or after the anchor, so such stretches are cut there into two and grouped
+by those bytes too, and again by half of the rest, until a group fits one index.  Most groups
+are a single stretch after a round or two and drop out.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,12 +37,13 @@ from wagerwatch.llm.common import (RangeHasher, checkpointed, chunks, read_table
 LENGTH = 200
 ANCHOR_BYTES = 32
 INDEX_BYTES = 1 << 21
-#: An anchor with more distinct runs of windows than fit one index.
-HOT_ANCHOR_RUNS = 7000
+#: So many distinct stretches fit one index.
+INDEX_STRETCHES = 7000
 
 ANCHORS = "anchor bigint, digest bigint, doc_id bigint, version bigint, start int, windows int"
 STRETCHES = ("bucket int, doc_id bigint, version bigint, start int, windows int, stretch binary")
-WINDOWS = "digest binary, doc_id bigint, version bigint, start int"
+PARTS = ("key bigint, digest bigint, doc_id bigint, version bigint, start int, shared int, windows int, "
+         "stretch binary")
 SPANS = "doc_id bigint, version bigint, start int, stop int"
 RANGES = "array<struct<start:int,size:int>>"
 
@@ -157,6 +161,64 @@ def _table(schema: str, *columns) -> pa.RecordBatch:
          for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
 
 
+def split_groups(stretches: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches with too many others under their anchor, in groups that fit an index.
+
+    Returns the windows found to repeat on the way (doc_id, version, start, windows), and the
+    distinct stretches still to be indexed, with the key of their group.
+    """
+    digest = xxhash.xxh3_64_intdigest
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Finds each stretch's anchor again: the first of the least hashes."""
+        hasher = RangeHasher()
+        for batch in batches:
+            places = []
+            for text in batch["stretch"].to_pylist():
+                hasher.load(np.frombuffer(text, np.uint8))
+                places.append(int((hasher.windows(min(ANCHOR_BYTES, length)) >> np.uint64(32)).argmin()))
+            none = np.zeros(len(batch), np.int64)
+            yield _table(PARTS, none, none, batch["doc_id"], batch["version"], batch["start"], places,
+                         batch["windows"], batch["stretch"])
+
+    def halved(size: int):
+        """Cuts stretches whose windows share `size` bytes by where half of the others are."""
+        more = (length - size + 1) // 2
+
+        def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                out = []
+                for _, _, doc_id, version, start, shared, windows, text in zip(*(c.to_pylist() for c in batch.columns)):
+                    before = min(max(shared - more + 1, 0), windows)  # these windows have `more` bytes before
+                    for first, stop, left, right in ((0, before, shared - more, shared + size),
+                                                     (before, windows, shared, shared + size + more)):
+                        if first < stop:
+                            part, side = text[first:stop + length - 1], b"<" if first < before else b">"
+                            keys = (digest(side + text[left:right]), digest(part))
+                            out.append((*np.array(keys, np.uint64).view(np.int64).tolist(), doc_id, version,
+                                        start + first, left - first, stop - first, part))
+                if out:
+                    yield _table(PARTS, *map(list, zip(*out)))
+        return halve
+
+    covered, fitting, size = [], [], min(ANCHOR_BYTES, length)
+    rows = stretches.mapInArrow(placed, PARTS)
+    while size < length:
+        rows = checkpointed(rows.mapInArrow(halved(size), PARTS))
+        size += (length - size + 1) // 2
+        place = F.struct("doc_id", "version", "start", "shared", "windows", "stretch")
+        texts = checkpointed(rows.groupBy("key", "digest").agg(F.count("*").alias("n"), F.min(place).alias("at")))
+        covered.append(rows.join(texts.where("n > 1").select("key", "digest"), ["key", "digest"])
+                       .select("doc_id", "version", "start", "windows"))
+        groups = checkpointed(texts.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1"))
+        texts = texts.join(groups, "key").select("key", "digest", "at.*", "texts")
+        fitting.append(texts.where(F.col("texts") <= INDEX_STRETCHES).drop("texts", "digest", "shared"))
+        rows = texts.where(F.col("texts") > INDEX_STRETCHES).drop("texts")
+        if rows.isEmpty():
+            break
+    return functools.reduce(DataFrame.unionByName, covered), functools.reduce(DataFrame.unionByName, fitting)
+
+
 def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, version, start, stop): byte ranges covered by repeated `length`-byte strings.
 
@@ -203,18 +265,14 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
         ids, versions = (table.column(c).combine_chunks().take(pa.array(owner)) for c in ("doc_id", "version"))
         return pa.Table.from_batches([_table(SPANS, ids, versions, first + shift, stop + shift)])
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_128_digest
-        for batch in batches:
-            for _, doc_id, version, start, count, text in zip(*(c.to_pylist() for c in batch.columns)):
-                view = memoryview(text)
-                yield _table(WINDOWS, [digest(view[i:i + length]) for i in range(count)], [doc_id] * count,
-                             [version] * count, np.arange(start, start + count))
-
-    found = rows.mapInArrow(anchors, ANCHORS)
-    repeated = (found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"),
-                                            F.max("digest").alias("high"))
-                .where("n > 1").select("anchor", F.expr("low = high").alias("alike")))
+    def covered(df: DataFrame) -> DataFrame:
+        return df.select("doc_id", "version", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop"))
+
+    # Both sides of the join are written first, so that Spark can split a very common anchor.
+    found = checkpointed(rows.mapInArrow(anchors, ANCHORS))
+    repeated = checkpointed(found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"),
+                                                        F.max("digest").alias("high"))
+                            .where("n > 1").select("anchor", F.expr("low = high").alias("alike")))
     found = checkpointed(found.join(repeated, "anchor"))
     whole = found.where("alike")
 
@@ -222,7 +280,7 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     place = F.struct("doc_id", "version", "start", "windows")
     runs = checkpointed(found.where("not alike").groupBy("anchor", "digest")
                         .agg(F.count("*").alias("n"), F.min(place).alias("at")))
-    hot = runs.groupBy("anchor").agg((F.count("*") > HOT_ANCHOR_RUNS).alias("hot")).where("hot")
+    hot = checkpointed(runs.groupBy("anchor").agg((F.count("*") > INDEX_STRETCHES).alias("hot")).where("hot"))
     copies = found.where("not alike").join(runs.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
 
     volume = runs.agg(F.coalesce(F.sum(F.col("at.windows") + length), F.lit(0))).first()[0]
@@ -232,16 +290,13 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
               .agg(F.collect_list(F.struct("bucket", "start", "windows")).alias("runs")))
     stretches = checkpointed(rows.join(wanted, same_row(rows, wanted))
                              .select(rows["doc_id"], rows["version"], "text", "runs").mapInArrow(cut, STRETCHES))
-    indexed = stretches.where("bucket >= 0").groupBy("bucket").applyInArrow(index, SPANS)
-
-    single = stretches.where("bucket < 0").mapInArrow(windows, WINDOWS)
-    again = single.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    counted = single.join(again, "digest").select("doc_id", "version", "start", (F.col("start") + length).alias("stop"))
-
-    def covered(df: DataFrame) -> DataFrame:
-        return df.select("doc_id", "version", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop"))
-
-    return covered(whole).unionByName(covered(copies)).unionByName(indexed).unionByName(counted)
+    crowded, found_covered = stretches.where("bucket < 0"), covered(whole).unionByName(covered(copies))
+    if not crowded.isEmpty():
+        again, fitting = split_groups(crowded, length)
+        found_covered = found_covered.unionByName(covered(again))
+        bucket = F.pmod(F.hash("key"), F.lit(buckets)).alias("bucket")
+        stretches = stretches.unionByName(fitting.select(bucket, "doc_id", "version", "start", "windows", "stretch"))
+    return found_covered.unionByName(stretches.where("bucket >= 0").groupBy("bucket").applyInArrow(index, SPANS))
 
 
 def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
