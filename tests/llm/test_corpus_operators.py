@@ -51,6 +51,15 @@ def test_repeated_passages(spark, monkeypatch, hot):
     assert found == collections.Counter((i, k) for (i, _), k in zip(TEXTS, kept))
 
 
+def test_documents_keep_columns_named_like_the_results(spark):
+    passage = " ".join(map(str, range(100)))
+    rows = spark.createDataFrame([(1, "a " + passage, 5, "x"), (2, passage, 6, "y"), (None, None, 7, "z")],
+                                 "doc_id long, text string, kept int, removed string")
+    cut = repeats.with_repeats_cut(rows)
+    assert cut.columns == rows.columns
+    assert sorted(map(tuple, cut.collect()), key=str) == [(1, "a ", 5, "x"), (2, "", 6, "y"), (None, None, 7, "z")]
+
+
 def test_more_borders_of_a_passage_than_an_index_holds(spark, monkeypatch):
     # Made up: each text goes on differently after a passage they share; a few go on alike for a while.
     passage = "".join(chr(97 + i * i % 23) for i in range(90))
@@ -230,6 +239,22 @@ def test_factorization_machine_learns_pairs():
     assert ((scores >= 0.5) == labels[2000:]).mean() > 0.97
 
 
+def test_a_group_name_counts_only_beside_an_insult():
+    # Made up: terms 0 and 1 are an insult and a group's name, 2 to 6 are toxic always, the rest is noise.
+    rng = np.random.default_rng(1)
+    noise = rng.integers(10, 3000, (20_000, 30))
+    insult, group = rng.random(20_000) < 0.05, rng.random(20_000) < 0.15
+    group |= insult & (rng.random(20_000) < 0.3)
+    always = rng.random(20_000) < 0.04
+    labels = (always | insult & group).astype(float)
+    terms = [np.unique(np.concatenate([row, [0] * i, [1] * g, [2 + k % 5] * a])).astype(np.uint32)
+             for k, (row, i, g, a) in enumerate(zip(noise, *(x.astype(int) for x in (insult, group, always))))]
+    model = toxicity.FactorizationMachine.fit(labels, terms)
+    alone, both, name, worst = (model.score(np.array(t, np.uint32)) for t in ([0, 50], [0, 1, 50], [1, 50], [3, 50]))
+    assert both > toxicity.THRESHOLD and worst > toxicity.THRESHOLD
+    assert alone < 0.3 and name < 0.3
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -342,6 +342,40 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
                     "removed", "kept"))
 
 
+def without_ranges(text: str, removed: list[dict]) -> str:
+    """`text` without byte ranges of its UTF-8 form; a character cut in two goes whole."""
+    data, kept, at = text.encode(), [], 0
+    for span in removed:
+        start, stop = span["start"], span["start"] + span["size"]
+        while start > at and data[start] & 0xC0 == 0x80:
+            start -= 1
+        while stop < len(data) and data[stop] & 0xC0 == 0x80:
+            stop += 1
+        kept.append(data[at:start])
+        at = stop
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def with_repeats_cut(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     length: int = LENGTH) -> DataFrame:
+    """`documents` with the passages that repeat cut out of their texts.
+
+    A character cut in two goes whole.  Every row and column stays: null texts stay null, texts of
+    which nothing is left are empty, and an empty table gives an empty result.
+    """
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        return pa.array([without_ranges(text, spans) if spans else text for text, spans in
+                         zip(texts.to_pylist(), removed.to_pylist())], pa.string())
+
+    others = [c for c in documents.columns if c != text_col]
+    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                            F.struct(F.lit(0).alias(text_col), *others).alias("row"))
+    found = without_repeats(rows, length=length).select("row", cut("text", "removed").alias("text"))
+    return found.select(*(F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c)
+                          for c in documents.columns))
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes removed from every stored document, and a digest of what stays."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")

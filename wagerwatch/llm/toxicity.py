@@ -27,6 +27,10 @@ TRAINING_DOCUMENTS = 20_000
 MAX_TERMS = 2048
 MIN_CHI_SQUARE = 8.0
 MIN_LIFT = 1.5
+#: A term that is toxic only at times may bring others that decide when.  They must tell its own
+#: texts apart this clearly, as many are tried.
+MAX_LEADERS = 200
+MIN_COMPANION_CHI_SQUARE = 40.0
 FACTORS = 8
 THRESHOLD = 0.7
 PREFIX = 5
@@ -54,6 +58,32 @@ class Terms:
         return np.fromiter(found, np.uint32, len(found))
 
 
+def chi_square(total: np.ndarray, toxic: np.ndarray, n: int, positive: float) -> np.ndarray:
+    """How clearly each term tells `n` texts apart, `positive` of them toxic: it is in `total` texts, `toxic` of them toxic."""
+    expected = total * positive / max(n, 1)
+    spread = expected * (1 - positive / max(n, 1)) * (1 - total / max(n, 1))
+    return np.where(total > 1, (toxic - expected) ** 2 / np.maximum(spread, 1e-9), 0) * (spread > 1e-9)
+
+
+def companions(leaders: np.ndarray, labels: np.ndarray, terms: list[np.ndarray], n_terms: int) -> np.ndarray:
+    """Terms that decide whether texts with a leader are toxic, such as a group's name beside an insult.
+
+    `terms` holds each text's terms as numbers below `n_terms`.
+    """
+    found = [np.zeros(0, np.int64)]
+    holding: dict[int, list[int]] = {leader: [] for leader in leaders.tolist()}
+    for row, own in enumerate(terms):
+        for leader in own[np.isin(own, leaders)].tolist():
+            holding[leader].append(row)
+    for leader, rows in holding.items():
+        inside = np.concatenate([terms[r] for r in rows])
+        marks = np.repeat(labels[rows], [len(terms[r]) for r in rows])
+        clear = chi_square(np.bincount(inside, minlength=n_terms), np.bincount(inside, marks, n_terms),
+                           len(rows), labels[rows].sum()) >= MIN_COMPANION_CHI_SQUARE
+        found.append(np.append(np.flatnonzero(clear), leader) if clear.any() else found[0])
+    return np.unique(np.concatenate(found))
+
+
 class FactorizationMachine:
     """Logistic factorization machine over sets of terms."""
 
@@ -69,12 +99,14 @@ class FactorizationMachine:
         total, toxic = np.bincount(column, minlength=len(every)), np.bincount(column, labels[owner], len(every))
         n, positive = len(labels), labels.sum()
         expected = total * positive / max(n, 1)
-        spread = np.maximum(expected * (1 - positive / max(n, 1)) * (1 - total / max(n, 1)), 1e-9)
         lift = (toxic + 0.5) / (expected + 0.5)
-        telling = (total > 1) & ((lift >= MIN_LIFT) | (lift <= 1 / MIN_LIFT))
-        score = np.where(telling, (toxic - expected) ** 2 / spread, 0)
-        chosen = np.sort(np.argsort(-score, kind="stable")[:MAX_TERMS])
-        chosen = chosen[score[chosen] >= MIN_CHI_SQUARE]
+        score = chi_square(total, toxic, n, positive)
+        score[(lift < MIN_LIFT) & (lift > 1 / MIN_LIFT)] = 0
+        best = np.argsort(-score, kind="stable")
+        best = best[score[best] >= MIN_CHI_SQUARE]
+        leaders = best[(lift[best] >= MIN_LIFT) & (toxic[best] < 0.9 * total[best])][:MAX_LEADERS]
+        with_others = companions(leaders, labels, np.split(column, np.cumsum([len(t) for t in terms])[:-1]), len(every))
+        chosen = np.union1d(best[:MAX_TERMS], with_others)
 
         place = np.full(len(every), -1)
         place[chosen] = np.arange(len(chosen))
@@ -179,7 +211,11 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine, id_col: st
 
 def without_toxic(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """The rows of `documents` that a machine fitted on `labels` scores under THRESHOLD."""
+    """The rows of `documents` that a machine fitted on `labels` scores under THRESHOLD.
+
+    Null and empty texts score as texts without known terms, so they stay unless most labels are
+    toxic; repeated rows share their score; an empty table gives an empty result.
+    """
     return documents.where(toxicity(fit_toxicity(documents, labels, id_col, text_col), text_col) < THRESHOLD)
 
 
