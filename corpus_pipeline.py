@@ -2,14 +2,16 @@
 
 Toxic documents go, one document of each near-duplicate group stays, long passages that
 repeat are cut out, documents with benchmark items go, and the rest is encoded.
+
+Rows with null or empty texts pass every stage as documents without words, but count as near
+copies of each other.  Null ids are allowed, repeated rows count as copies, and an empty table
+passes as an empty table.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,38 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.one_of_each_group(docs)
 
 
-def without_ranges(text: str, removed: list[dict]) -> str:
-    """`text` without byte ranges of its UTF-8 form; a character cut in two goes whole."""
-    data, kept, at = text.encode(), [], 0
-    for span in removed:
-        start, stop = span["start"], span["start"] + span["size"]
-        while start > at and data[start] & 0xC0 == 0x80:
-            start -= 1
-        while stop < len(data) and data[stop] & 0xC0 == 0x80:
-            stop += 1
-        kept.append(data[at:start])
-        at = stop
-    return b"".join([*kept, data[at:]]).decode()
-
-
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that repeat; a character cut in two goes whole.
-
-    Texts of which nothing stays are empty and keep their row; n_chars follows the text.
-    Documents without repeats stay as they are.
-    """
-    def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [without_ranges(text, removed) if removed else text for text, removed in
-                     zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist())]
-            place = batch.schema.get_field_index("text")
-            yield batch.set_column(place, "text", pa.array(texts, pa.string()))
-
-    found = repeats.without_repeats(docs).drop("kept")
-    cut = found.mapInArrow(cut_texts, found.schema)
+    """Documents without the passages that repeat; every row stays, and n_chars follows the text."""
+    cut = repeats.with_repeats_cut(docs.withColumn("_before", F.length("text")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(F.size("removed") > 0, length).otherwise(F.col("n_chars")))
+        cut = cut.withColumn("n_chars", F.when(F.length("text") < F.col("_before"), length).otherwise(F.col("n_chars")))
     return cut.select(docs.columns)
 
 
