@@ -94,8 +94,10 @@ class FactorizationMachine:
     def fit(cls, labels: np.ndarray, terms: list[np.ndarray], steps: int = 300, rate: float = 0.1,
             decay: float = 1e-4) -> FactorizationMachine:
         """Fit by gradient descent with per-parameter step sizes over all rows at once."""
-        owner = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-        every, column = np.unique(np.concatenate([np.zeros(0, np.uint32), *terms]), return_inverse=True)
+        # Numbers of 32 bits and no sorting order kept: long texts have hundreds of terms each.
+        owner = np.repeat(np.arange(len(terms), dtype=np.int32), [len(t) for t in terms])
+        every = np.unique(np.concatenate([np.zeros(0, np.uint32), *terms]))
+        column = np.concatenate([np.zeros(0, np.int32), *(np.searchsorted(every, t).astype(np.int32) for t in terms)])
         total, toxic = np.bincount(column, minlength=len(every)), np.bincount(column, labels[owner], len(every))
         n, positive = len(labels), labels.sum()
         expected = total * positive / max(n, 1)
