@@ -207,6 +207,17 @@ def test_encoding_matches_the_tokenizer_library(spark):
     assert by_content(bpe.encode_documents(documents(spark, rows), path), "ids", "decoded") == expected
 
 
+def test_every_character_of_two_planes_encodes_as_in_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), bpe.PairIndexEncoder(path)
+    characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    texts = [f"a{c}b {c}1{c}{c}." for c in characters]
+    expected = (e.ids for e in library.encode_batch(texts, add_special_tokens=False))
+    differ = [hex(ord(c)) for c, (ids, _), wanted in zip(characters, encoder.encode(texts), expected)
+              if np.frombuffer(ids, "<u4").tolist() != wanted]
+    assert not differ
+
+
 def test_benchmark_items(spark):
     items = [(1, TEXTS[4][1][:150]), (2, "not in any text at all"), (3, None), (4, "one"), (5, TEXTS[9][1].upper())]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

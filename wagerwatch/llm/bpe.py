@@ -29,6 +29,21 @@ OTHER = re.compile(r"[^\x00-\x1b\x20-\x7e\xc0-\xff]")
 WESTERN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 WORD_END = "</w>"
 
+#: Code points that the vocabulary's word pattern takes for symbols, where this Python's `regex` sees letters or digits.
+SYMBOLS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6
+187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+#: Capitals that newer Unicode versions have added, with their lower-case letters.
+NEW_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+    0xA7DC: 0x19B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+SYMBOL = re.compile("[" + "".join("-".join(chr(int(c, 16)) for c in r.split("-")) for r in SYMBOLS.split()) + "]")
+RECENT = re.compile(SYMBOL.pattern[:-1] + "".join(map(chr, NEW_CAPITALS)) + "]")
+
 
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies.
@@ -76,7 +91,11 @@ class PairIndexEncoder:
             else:
                 # Capital sigma has one lower-case form here, whatever its place in a word.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                words += self.words.findall(part)
+                if RECENT.search(part):
+                    part = part.translate(NEW_CAPITALS)
+                    words += [part[slice(*found.span())] for found in self.words.finditer(SYMBOL.sub("§", part))]
+                else:
+                    words += self.words.findall(part)
         return words
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
