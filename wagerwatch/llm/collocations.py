@@ -6,7 +6,8 @@ piece and adjacent place, the groups that come out are counted over all texts, a
 keeps the occurrences of frequent groups only, which is the relation to grow next.
 
 Occurrences are kept in blocks, each with the texts that one task read in a go, so places that
-are adjacent always share a block and joining them moves nothing.  Only the counts of a block's
+are adjacent always share a block and joining them moves nothing.  The relations are stored in
+buckets of blocks, so the semi-join does not move them either.  Only the counts of a block's
 different phrases are shuffled, so a phrase that is everywhere costs a row for each block.
 """
 
@@ -21,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagerwatch.llm.common import RangeHasher, checkpointed, chunks, discard, read_table, word_ranges, written
-from wagerwatch.session import new_run_dir
+from wagerwatch.llm.common import Buckets, RangeHasher, checkpointed, chunks, read_table, word_ranges
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -156,7 +156,7 @@ def semi_joined(relation: DataFrame, found: DataFrame, grow: bool) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row, RELATION.types)],
                                                  schema=RELATION)
 
-    size = F.size("ids" if grow else "words").alias("size")
+    size = F.size("ids" if grow else "counts").alias("size")
     return (relation.select("block", "items", "adjacent", size).join(kept_items(found), "block")
             .select("block", "items", "adjacent", "kept", "size").mapInArrow(keep, from_arrow_schema(RELATION)))
 
@@ -183,30 +183,29 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
 
     Returns (lang, words, f) for phrases of 1 to `max_words` words, and (lang, n).
     """
-    spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "occurrences")
-    relation = written(word_relation(documents, text_col, lang_col), f"{folder}/0")
-    totals = checkpointed(relation.groupBy("lang").agg(F.sum("n_tokens").alias("n")))
+    words = Buckets(word_relation(documents, text_col, lang_col), "block")
+    totals = checkpointed(words.rows.groupBy("lang").agg(F.sum("n_tokens").alias("n")))
     place = F.shiftleft("block", ITEM_BITS) + F.col("item")
-    groups = relation.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("item", "word")).select(
+    groups = words.rows.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("item", "word")).select(
         "lang", "word.words", place.alias("place"), F.col("word.counts").alias("n"))
     found = frequent(groups, ["lang", "words"], min_count)
     level = found.groupBy("id").agg(F.first("lang").alias("lang"), F.array(F.first("words")).alias("words"),
                                     F.first("f").alias("f"))
     levels = [level := checkpointed(level)]
-    relation = written(semi_joined(relation, found, grow=False), f"{folder}/1")
-    discard(spark, f"{folder}/0")
+    relation = Buckets(semi_joined(words.rows, found, grow=False), "block")
+    words.drop()
     for length in range(2, max_words + 1):
-        found = frequent(grown_groups(relation), ["first", "rest"], min_count)
+        found = frequent(grown_groups(relation.rows), ["first", "rest"], min_count)
         head = level.select(F.col("id").alias("first"), "lang", "words")
         tail = level.select(F.col("id").alias("rest"), F.element_at("words", -1).alias("last"))
         level = checkpointed(found.groupBy("id").agg(*(F.first(c).alias(c) for c in ("first", "rest", "f")))
                              .join(head, "first").join(tail, "rest")
                              .select("id", "lang", F.array_append("words", F.col("last")).alias("words"), "f"))
         levels.append(level)
+        shorter = relation
         if length < max_words:
-            relation = written(semi_joined(relation, found, grow=True), f"{folder}/{length}")
-            discard(spark, f"{folder}/{length - 1}")
-    discard(spark, folder)
+            relation = Buckets(semi_joined(shorter.rows, found, grow=True), "block")
+        shorter.drop()
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.unionByName(level)

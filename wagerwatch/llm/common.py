@@ -28,10 +28,28 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def discard(spark: SparkSession, path: str) -> None:
-    """Deletes a folder that this run has written and no longer needs."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+class Buckets:
+    """A relation written once in buckets of `key`, so that joins by the key never shuffle it again.
+
+    The table lies in a fresh run folder of the cluster's shared work folder.
+    """
+
+    def __init__(self, df: DataFrame, key: str) -> None:
+        self.spark = df.sparkSession
+        self.path = new_run_dir(self.spark, "buckets")
+        self.name = "buckets_" + self.path.rsplit("-", 1)[1]
+        partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
+        # Spark keeps the buckets in a join only if they are as many as its shuffles begin with.
+        count = int(self.spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or partitions)
+        df.write.bucketBy(count, key).sortBy(key).option("path", self.path).saveAsTable(self.name, format="parquet")
+        self.rows = self.spark.table(self.name)
+
+    def drop(self) -> None:
+        """Removes the table and its files, which nothing may need any more."""
+        self.spark.sql(f"DROP TABLE {self.name}")
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def fold(doc_id: Column, folds: int) -> Column:
