@@ -30,7 +30,7 @@ MAX_WORDS = 5
 COVERED_PERCENT = 100
 TOP = 2000
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 ROWS_AT_ONCE = 1 << 16
 #: An item's number within its block takes so many bits, and the block's within its task the next.
 ITEM_BITS, BLOCK_BITS = 31, 12
