@@ -32,6 +32,9 @@ TOP = 2000
 
 BLOCK_BYTES = 1 << 23
 ROWS_AT_ONCE = 1 << 16
+#: Buckets for each shuffle partition: a task holds the blocks of one bucket at a time.
+BUCKETS_A_PARTITION = 4
+MOST_BUCKETS = 100_000  # what Spark allows; more blocks share a bucket then
 #: An item's number within its block takes so many bits, and the block's within its task the next.
 ITEM_BITS, BLOCK_BITS = 31, 12
 
@@ -129,13 +132,13 @@ def frequent(groups: DataFrame, key: list[str], min_count: int) -> DataFrame:
                         .where(F.col("f") >= min_count).drop("n"))
 
 
-def kept_items(found: DataFrame) -> DataFrame:
-    """(block, kept): the frequent items of each block with their ids."""
-    return (found.groupBy(F.shiftright("place", ITEM_BITS).alias("block"))
+def kept_items(found: DataFrame, buckets: int) -> DataFrame:
+    """(block, kept): the frequent items of each block with their ids, dealt like the relation's buckets."""
+    return (found.withColumn("block", F.shiftright("place", ITEM_BITS)).repartition(buckets, "block").groupBy("block")
             .agg(F.collect_list(F.struct(F.col("place").bitwiseAND((1 << ITEM_BITS) - 1).alias("item"), "id")).alias("kept")))
 
 
-def semi_joined(relation: DataFrame, found: DataFrame, grow: bool) -> DataFrame:
+def semi_joined(relation: DataFrame, found: DataFrame, buckets: int, grow: bool) -> DataFrame:
     """The occurrences in `relation` of what is frequent, after they have grown by a word if `grow`."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +160,7 @@ def semi_joined(relation: DataFrame, found: DataFrame, grow: bool) -> DataFrame:
                                                  schema=RELATION)
 
     size = F.size("ids" if grow else "counts").alias("size")
-    return (relation.select("block", "items", "adjacent", size).join(kept_items(found), "block")
+    return (relation.select("block", "items", "adjacent", size).join(kept_items(found, buckets), "block")
             .select("block", "items", "adjacent", "kept", "size").mapInArrow(keep, from_arrow_schema(RELATION)))
 
 
@@ -183,7 +186,9 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
 
     Returns (lang, words, f) for phrases of 1 to `max_words` words, and (lang, n).
     """
-    words = Buckets(word_relation(documents, text_col, lang_col), "block")
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(BUCKETS_A_PARTITION * partitions, MOST_BUCKETS)
+    words = Buckets(word_relation(documents, text_col, lang_col), "block", buckets)
     totals = checkpointed(words.rows.groupBy("lang").agg(F.sum("n_tokens").alias("n")))
     place = F.shiftleft("block", ITEM_BITS) + F.col("item")
     groups = words.rows.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("item", "word")).select(
@@ -192,7 +197,7 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
     level = found.groupBy("id").agg(F.first("lang").alias("lang"), F.array(F.first("words")).alias("words"),
                                     F.first("f").alias("f"))
     levels = [level := checkpointed(level)]
-    relation = Buckets(semi_joined(words.rows, found, grow=False), "block")
+    relation = Buckets(semi_joined(words.rows, found, buckets, grow=False), "block", buckets)
     words.drop()
     for length in range(2, max_words + 1):
         found = frequent(grown_groups(relation.rows), ["first", "rest"], min_count)
@@ -204,7 +209,7 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
         levels.append(level)
         shorter = relation
         if length < max_words:
-            relation = Buckets(semi_joined(shorter.rows, found, grow=True), "block")
+            relation = Buckets(semi_joined(shorter.rows, found, buckets, grow=True), "block", buckets)
         shorter.drop()
     phrases = levels[0]
     for level in levels[1:]:

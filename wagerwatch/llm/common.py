@@ -29,18 +29,16 @@ def written(df: DataFrame, path: str) -> DataFrame:
 
 
 class Buckets:
-    """A relation written once in buckets of `key`, so that joins by the key never shuffle it again.
+    """A relation written once in `count` buckets of `key`.
 
+    Joins with rows repartitioned by the key into as many parts never shuffle it again.
     The table lies in a fresh run folder of the cluster's shared work folder.
     """
 
-    def __init__(self, df: DataFrame, key: str) -> None:
+    def __init__(self, df: DataFrame, key: str, count: int) -> None:
         self.spark = df.sparkSession
         self.path = new_run_dir(self.spark, "buckets")
         self.name = "buckets_" + self.path.rsplit("-", 1)[1]
-        partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
-        # Spark keeps the buckets in a join only if they are as many as its shuffles begin with.
-        count = int(self.spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or partitions)
         df.write.bucketBy(count, key).sortBy(key).option("path", self.path).saveAsTable(self.name, format="parquet")
         self.rows = self.spark.table(self.name)
 
