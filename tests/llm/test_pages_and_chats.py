@@ -33,6 +33,18 @@ def test_pages_of_other_layouts_keep_their_text(spark):
         (5, "All about dogs and more"), (6, "News of the day"), (7, "All about bees and more"), (8, "")]
 
 
+def test_articles_beside_a_sidebar_keep_their_text(spark):
+    page = ("<body><div class='{}'><article><p>All the news</p><div class=share>Share</div></article>"
+            "<div class=sidebar>More</div><div id=comments><article>Me too</article></div></div></body>")
+    rows = [(1, "http://a.org/1", page.format("content-sidebar-wrap").replace("Me too", "Hi")),
+            (2, "http://b.org/2", page.format("plain")),
+            (3, "http://c.org/3", "<body><div id=main class=has-sidebar><article>Long read</article><aside>x</aside></div>"),
+            (4, "http://d.org/4", "<body><div class=post>A post of its own</div><div id=comments><article>Hm</article></div>")]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r["page_id"]: r["text"] for r in found}
+    assert texts == {1: "All the news", 2: "All the news", 3: "Long read", 4: "A post of its own"}
+
+
 def test_replies_follow_what_they_quote(spark):
     rows = [("c", 0, "user", "Hello there.\nHow are you?"), ("c", 1, "bot", "Another topic"),
             ("c", 2, "bot", "> how are you\nFine."), ("c", 3, "user", ">> Hello there.\n>> How are you?\n> Fine.\nGood!"),

@@ -8,7 +8,8 @@ the tasks' wrappers of a host are merged, so a host's size does not matter.
 
 The slots of the wrapper that lie in the host's article, and not in a menu, advert or the like
 inside it, are the ones whose text is extracted.  A page with none of them has another layout:
-there the slot that usually holds most text counts, and what stands in the same element.
+either its article lies in an element named for the sidebar beside it, or the slot that usually
+holds most text counts, and what stands in the same element.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ OUTSIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising banne
                           "comments consent cookie cookies disqus footer login masthead menu nav navbar navigation "
                           "newsletter notice popup promo promotion related search share sharing sidebar signup social "
                           "sponsor sponsored subscribe toolbar widget".split())
+#: Those of the words that also name layouts, in elements around the article ("has-sidebar").
+LAYOUT_WORDS = frozenset("banner menu nav navbar search sidebar toolbar widget".split())
 ARTICLE, ARTICLE_WORDS = ("article", "main"), frozenset("article main".split())
 LONGEST_BLOCK = 40
 TEXT = "#"
@@ -183,19 +186,30 @@ def slots(wrapper: tuple) -> Iterator[tuple[str, ...]]:
             yield tuple(item[1:].split(" ")) if len(item) > 1 else ()
 
 
+def is_article(element: str) -> bool:
+    name, *words = element.split(".")
+    return name in ARTICLE or not ARTICLE_WORDS.isdisjoint(words)
+
+
 def article_root(place: tuple[str, ...]) -> int:
     """Number of elements down to the article, 0 outside of one."""
-    for i, element in enumerate(place):
-        name, *words = element.split(".")
-        if name in ARTICLE or not ARTICLE_WORDS.isdisjoint(words):
-            return i + 1
-    return 0
+    return next((i + 1 for i, element in enumerate(place) if is_article(element)), 0)
 
 
 def clean(place: tuple[str, ...], root: int = 0) -> bool:
     return not any(outside(e, 0 < root <= i) for i, e in enumerate(place))
 
 
+def framed(place: tuple[str, ...]) -> bool:
+    """Whether a text stands in an article, be the elements around it named for the sidebar or menu beside it."""
+    root = max((i for i, element in enumerate(place) if is_article(element)), default=None)
+    if root is None:
+        return False
+    around = (".".join([name, *(w for w in words if w not in LAYOUT_WORDS)])
+              for name, *words in (element.split(".") for element in place[:root]))
+    return not any(outside(e, True) for e in (*around, *place[root:]))
+
+
 def article_slots(wrapper: tuple) -> list[str]:
     """The slots inside an article element."""
     places = dict.fromkeys(slots(wrapper))
@@ -213,7 +227,11 @@ def main_slots(own: dict[str, int], article: frozenset[str], usual: dict[str, fl
     found = own.keys() & article
     if found:
         return found
-    rest = {slot: tuple(slot.split()) for slot in own if clean(tuple(slot.split()))}
+    places = {slot: tuple(slot.split()) for slot in own}
+    rest = {slot: place for slot, place in places.items() if clean(place)}
+    inside = {slot for slot, place in places.items() if framed(place)}
+    if sum(own[slot] for slot in inside) > sum(own[slot] for slot in rest):
+        return inside
     if not rest:
         return set()
     top = rest[max(rest, key=lambda slot: usual.get(slot, own[slot]))]
