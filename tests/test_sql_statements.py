@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, duck, sf_dir, spark_rows
-from wagerwatch.jobs import alerts, lookups, pipelines, reports, totals, withdrawals
+from wagerwatch.jobs import alerts, lookups, pipelines, reports, reviews, totals, withdrawals
 from wagerwatch.streaming import jobs as streams
 
 CASES = [
@@ -59,6 +59,12 @@ CASES = [
     (reports.cancellation_audit_job, reports.CANCELLATION_AUDIT_SQL),
     (reports.threshold_backtest_job, reports.THRESHOLD_BACKTEST_SQL),
     (lookups.lookup_replay_job, lookups.LOOKUP_REPLAY_SQL),
+    (lookups.member_lookup, lookups.MEMBER_LOOKUP_SQL),
+    (reviews.alert_episodes_job, reviews.ALERT_EPISODES_SQL),
+    (reviews.alert_correction_job, reviews.ALERT_CORRECTION_SQL),
+    (reviews.threshold_change_review_job, reviews.THRESHOLD_CHANGE_REVIEW_SQL),
+    (reviews.withdrawal_repair_job, reviews.WITHDRAWAL_REPAIR_SQL),
+    (reviews.game_payout_report_job, reviews.GAME_PAYOUT_REPORT_SQL),
     (lookups.stored_totals_job, lookups.TOTALS_LOOKUP_SERVICE_SQL),
     (pipelines.alert_history_job, alerts.ALERT_HISTORY_SQL),
     (pipelines.lifetime_risk_job, totals.LIFETIME_TOTALS_SQL),

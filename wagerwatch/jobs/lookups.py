@@ -83,6 +83,18 @@ def stored_totals_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return lookups.answer_requests(t.lookup_requests(), stored_totals.stored_tables(spark, out))
 
 
+def member_lookup(spark: SparkSession, tables_dir: str, username: str = "lucky_dragon_888",
+                  out_dir: str | None = None) -> DataFrame:
+    """All stored totals of one member, leaving the parts that hold other members unread.
+
+    `out_dir` is the folder of the stored totals tables; events are loaded into it once.
+    """
+    out = out_dir or new_run_dir(spark, "member_lookup")
+    t = RiskTables(spark, tables_dir)
+    stored_totals.load_events(t.bet_events(), t.withdrawals(), out, 0)
+    return stored_totals.member_totals(spark, out, username)
+
+
 # SQL statements (DuckDB dialect, tables as views under their names) of what the
 # queries above return; the tests compare each query with its statement.
 
@@ -137,6 +149,20 @@ LEFT JOIN ({TOTALS_BY_DAY_SQL}) d ON q.store = 'daily' AND d.username = q.userna
   AND d.period_start = {_LOCAL_DATE}
 """
 
+MEMBER_LOOKUP_SQL = f"""
+SELECT * FROM (
+  SELECT 'lifetime', CAST(NULL AS DATE), username, valid_bet_amount, settle, win_loss, CAST(NULL AS TIMESTAMP)
+  FROM ({LIFETIME_TOTALS_SQL})
+  UNION ALL
+  SELECT 'monthly', period_start, username, valid_bet_amount, settle, win_loss, NULL FROM ({TOTALS_BY_MONTH_SQL})
+  UNION ALL
+  SELECT 'daily', period_start, username, valid_bet_amount, settle, win_loss, NULL FROM ({TOTALS_BY_DAY_SQL})
+  UNION ALL
+  SELECT 'since_withdrawal', NULL, username, valid_bet_amount, settle, win_loss, last_withdraw
+  FROM ({SINCE_WITHDRAWAL_TOTALS_SQL})
+) WHERE username = 'lucky_dragon_888'
+"""
+
 LOOKUP_REPLAY_SQL = KEPT_DELTAS_SQL + f"""
 , arrivals AS (SELECT seq, record_ts FROM bet_events UNION ALL SELECT seq, record_ts FROM withdrawals)
 , asked AS (

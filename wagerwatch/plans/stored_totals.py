@@ -21,6 +21,8 @@ from wagerwatch.sources import totals as stored
 from wagerwatch.sources.schemas import TOTAL
 
 _AMOUNTS = ["valid_bet_amount", "settle", "win_loss"]
+_MEMBER_COLUMNS = (f"scope string, period_start date, username string, "
+                   f"{', '.join(f'{c} {TOTAL.simpleString()}' for c in _AMOUNTS)}, last_withdraw timestamp_ntz")
 _SUMS = {
     "lifetime": (ledger.lifetime_totals, ["username"]),
     "monthly": (periods.totals_by_month, ["period_start", "username"]),
@@ -105,3 +107,13 @@ def stored_tables(spark: SparkSession, out: str) -> DataFrame:
         table = stored.read(spark, f"{out}/{name}_totals")
         found.append(spark.createDataFrame([], f"username string, {amounts}{more}") if table is None else table)
     return lookups.store_table(*found)
+
+
+def member_totals(spark: SparkSession, out: str, username: str) -> DataFrame:
+    """All stored totals of one member: a row for each table, month and day that has any."""
+    rows = spark.createDataFrame([], _MEMBER_COLUMNS)
+    for name in ("lifetime", "monthly", "daily", "since_withdrawal"):
+        own = stored.read_member(spark, f"{out}/{name}_totals", username)
+        if own is not None:
+            rows = rows.unionByName(own.withColumn("scope", F.lit(name)), allowMissingColumns=True)
+    return rows

@@ -65,6 +65,18 @@ def read(spark: SparkSession, root: str, of: DataFrame | None = None) -> DataFra
     return version.read(list(version.folders) if of is None or version.schema is None else version.touched(of))
 
 
+def read_member(spark: SparkSession, root: str, username: str) -> DataFrame | None:
+    """The stored rows of one member, or None while there are no totals.
+
+    Only the parts of the member's bucket are opened, and as they are sorted by member, only
+    the row groups whose names lie around this one.
+    """
+    version = _Version(spark, root)
+    bucket = spark.range(1).select(F.pmod(F.xxhash64(F.lit(username)), F.lit(version.buckets))).first()[0]
+    own = version.read([part for part in version.folders if part.rsplit("-", 1)[-1] == str(bucket)])
+    return None if own is None else own.where(F.col("username") == username)
+
+
 def upsert(rows: DataFrame, root: str, batch_id: int, keys: list[str] | None = None) -> bool:
     """Puts `rows` in the place of stored ones with the same `keys`; a batch that is stored is skipped."""
     spark, keys = rows.sparkSession, keys or ["username"]
