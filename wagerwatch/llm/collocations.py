@@ -32,8 +32,8 @@ TOP = 2000
 
 BLOCK_BYTES = 1 << 23
 ROWS_AT_ONCE = 1 << 16
-#: Buckets for each partition of the texts: a task holds the blocks of one bucket at a time.
-BUCKETS_A_PARTITION = 4
+#: A task holds the blocks of one bucket at a time, so buckets follow the texts' size.
+TEXT_BYTES_A_BUCKET = 1 << 22
 MOST_BUCKETS = 100_000  # what Spark allows; more blocks share a bucket then
 #: An item's number within its block takes so many bits, and the block's within its task the next.
 ITEM_BITS, BLOCK_BITS = 31, 12
@@ -186,7 +186,8 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
 
     Returns (lang, words, f) for phrases of 1 to `max_words` words, and (lang, n).
     """
-    buckets = min(BUCKETS_A_PARTITION * max(documents.rdd.getNumPartitions(), 1), MOST_BUCKETS)
+    size = documents.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
+    buckets = min(size // TEXT_BYTES_A_BUCKET + 1, MOST_BUCKETS)
     words = Buckets(word_relation(documents, text_col, lang_col), "block", buckets)
     totals = checkpointed(words.rows.groupBy("lang").agg(F.sum("n_tokens").alias("n")))
     place = F.shiftleft("block", ITEM_BITS) + F.col("item")
