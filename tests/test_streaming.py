@@ -222,3 +222,11 @@ def test_lookup_service_over_many_batches(spark, staged):
     answers = store.read_batches(spark, f"{out}/lookup_answers")
     assert answers.count() == t.lookup_requests().count()
     assert answers.select("request_id").distinct().count() == answers.count()
+
+
+def test_snapshots_do_not_grow_in_number_with_the_files(spark):
+    folder, out = (tempfile.mkdtemp(prefix=p, dir=os.environ.get("TMPDIR", "/tmp")) for p in ("run-", "out-"))
+    bets = RiskTables(spark, sf_dir(SOURCE)).bet_events()
+    bets.repartitionByRange(20, "seq").write.parquet(f"{folder}/bet_events.parquet")
+    assert_same_rows(spark_rows(streams.stream_snapshot_sink(spark, folder, out)), spark_rows(ledger.lifetime_totals(bets)))
+    assert 2 <= len(store.complete_versions(spark, f"{out}/lifetime_totals")) <= streams.BACKLOG_SNAPSHOTS

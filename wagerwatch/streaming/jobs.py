@@ -9,6 +9,7 @@ checkpoints go to a fresh run folder under the session's shared work folder unle
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ from wagerwatch.streaming.sources import table_stream
 
 PERIOD_KEYS = ["period", "period_start", "username"]
 
+# Micro-batches in which a waiting backlog is read when each writes a complete snapshot.
+BACKLOG_SNAPSHOTS = 8
+
 
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
@@ -317,10 +321,14 @@ def stream_threshold_updates(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def stream_snapshot_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Newest complete lifetime snapshot written by the streaming snapshot sink."""
+    """Newest complete lifetime snapshot written by the streaming snapshot sink.
+
+    Every micro-batch copies all members, so their number must not grow with the number of files.
+    """
     out = _out(spark, "stream_snapshot_sink", out_dir)
-    _run(start_lifetime_totals(table_stream(spark, tables_dir, "bet_events", max_files_per_trigger=1), out,
-                               upsert=store.upsert_snapshot))
+    files = len(RiskTables(spark, tables_dir).bet_events().inputFiles())
+    bets = table_stream(spark, tables_dir, "bet_events", max(1, math.ceil(files / BACKLOG_SNAPSHOTS)))
+    _run(start_lifetime_totals(bets, out, upsert=store.upsert_snapshot))
     return store.read_snapshot(spark, f"{out}/lifetime_totals")
 
 
