@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from tests.builders import bets_df, config_df, defaults_df, withdrawals_df
 from wagerwatch.config import CHUNK_ROWS_CONF
-from wagerwatch.plans import reviews, stored_totals
+from wagerwatch.plans import alerts, reviews, stored_totals
 from wagerwatch.plans import thresholds as T
 
 DAY = "2024-01-01 10:00:00"
@@ -43,6 +43,21 @@ def test_episodes_of_a_member_split_into_chunks(spark):
     assert sorted(map(str, whole)) == sorted(map(str, split)) and len(whole) > 2
 
 
+def test_periods_of_a_busy_member_are_split(spark, monkeypatch):
+    monkeypatch.setattr(alerts, "PERIOD_CHUNK_TARGET_ROWS", 10)
+    deltas = reviews.D.kept_deltas(bets_df(spark, [_settled(i, "busy" if i % 8 else "b", 1, 1) for i in range(64)]), "settle_time")
+    split = alerts.plan_period_chunking(deltas).with_chunk(alerts.in_every_scope(deltas), "seq")
+    sizes = split.groupBy(*alerts.SCAN_KEYS, "_chunk").count().collect()
+    assert max(r["count"] for r in sizes) <= 10 and sum(r["count"] for r in sizes) == 3 * 64
+    assert {r.scope for r in sizes if r["_chunk"] > 0} == {"lifetime", "monthly", "daily"}
+
+
+def test_only_alerts_and_what_ends_them_are_grouped_into_episodes(spark):
+    found = reviews.alert_episodes(bets_df(spark, [_settled(1, "a", 1, 1)]), _history(spark))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter (fired" in plan[plan.index("Aggregate"):plan.index("Window")]
+
+
 def _tickets(spark, rows):
     """(seq, type, ticket, stake, payout) of one member."""
     bets = bets_df(spark, [(seq, "a", kind, stake, payout, 0, None, DAY) for seq, kind, _, stake, payout in rows])

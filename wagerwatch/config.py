@@ -38,7 +38,11 @@ DEFAULT_AS_OF = _dt.date(2026, 8, 20)
 # arrival-order chunks of about this many rows (see operators/prefix.py).
 CHUNK_TARGET_ROWS = 10_000_000
 
-# Session setting that overrides CHUNK_TARGET_ROWS (to match executor memory).
+# The same for scans over the lifetime, months and days of a member at once, whose rows are
+# wider and are held by more than one step of a task.
+PERIOD_CHUNK_TARGET_ROWS = 1_000_000
+
+# Session setting that overrides both (to match executor memory).
 CHUNK_ROWS_CONF = "spark.wagerwatch.chunkTargetRows"
 
 # Largest threshold-version table that is broadcast; beyond it a shuffle join is used.

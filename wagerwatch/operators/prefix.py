@@ -2,18 +2,16 @@
 
 A plain ``sum(x).over(Window.partitionBy(key).orderBy(seq))`` sends every row of a
 key to one task; a member holding a third of all events would then be sorted and
-scanned by a single core.  Keys are therefore split in two groups first:
-
-* ordinary keys (at most CHUNK_TARGET_ROWS rows each) keep the plain window, which
-  is already bounded per task;
-* hot keys (more rows than that) are cut into arrival-order chunks, seq ranges of
-  their own sized to about CHUNK_TARGET_ROWS of their rows, and scanned in three
-  bounded steps:
-    1. per (key, chunk) totals: a hash aggregate with map-side partial aggregation;
-    2. carry-in per (key, chunk): a running aggregate over the chunk totals of a key
-       (one row per chunk, so even the hottest key is small here);
-    3. the scan inside each (key, chunk), joined to its carry-in on (key, chunk);
-       the join reuses the scan's partitioning, so hot rows are shuffled once.
+scanned by a single core.  If every key has at most CHUNK_TARGET_ROWS rows, that window
+is used as it is.  Otherwise the hot keys (more rows than that) are cut into
+arrival-order chunks, seq ranges of their own sized to about CHUNK_TARGET_ROWS of
+their rows, and all rows are scanned in bounded steps:
+
+1. per (hot key, chunk) totals: a hash aggregate with map-side partial aggregation;
+2. carry-in per (hot key, chunk): a running aggregate over the chunk totals of a key
+   (one row per chunk, so even the hottest key is small here);
+3. the scan inside each (key, chunk), where an ordinary key is one chunk, joined to its
+   carry-in on (key, chunk); the join reuses the scan's partitioning, so rows are shuffled once.
 
 The hot-key table holds at most rows / CHUNK_TARGET_ROWS entries, so it is
 broadcast with a proven size bound; it is checkpointed to the shared folder rather
@@ -72,7 +70,7 @@ class Chunking:
         return df.join(F.broadcast(self.hot), list(self.keys), "left")
 
     def stored(self, df: DataFrame) -> DataFrame:
-        """`df` written once and read back when keys are split, as each split scan reads its input three times."""
+        """`df` written once and read back when keys are split, as each split scan reads its input twice."""
         if self.single:
             return df
         path = new_run_dir(df.sparkSession, "scanned")
@@ -91,11 +89,10 @@ class Chunking:
 
 
 def plan_chunking(df: DataFrame, order_col: str, keys: list[str] | tuple[str, ...] = ("username",),
-                  target_rows: int | None = None) -> Chunking:
+                  target_rows: int | None = None, default_rows: int = CHUNK_TARGET_ROWS) -> Chunking:
     """Finds the keys with more than `target_rows` rows and sizes their chunks.
 
-    `target_rows` defaults to the session setting CHUNK_ROWS_CONF, else
-    CHUNK_TARGET_ROWS.
+    `target_rows` defaults to the session setting CHUNK_ROWS_CONF, else `default_rows`.
 
     One aggregate per key (partial aggregation, so skew-safe) finds the largest key;
     only when it exceeds the bound are the few hot keys checkpointed to the shared
@@ -103,7 +100,7 @@ def plan_chunking(df: DataFrame, order_col: str, keys: list[str] | tuple[str, ..
     ceil(rows / target_rows) equal ranges.
     """
     if target_rows is None:
-        target_rows = int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, None) or CHUNK_TARGET_ROWS)
+        target_rows = int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, None) or default_rows)
     keys = tuple(keys)
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"),
                                     F.max(order_col).alias("_hi"))
@@ -145,24 +142,24 @@ def _plain_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan
     return df.select(*df.columns, *outputs)
 
 
-def _chunked_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan]) -> DataFrame:
-    """The scans over rows carrying a CHUNK column, via per-chunk carry-in."""
-    columns = [c for c in df.columns if c != CHUNK]
+def _chunked_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan], chunking: Chunking) -> DataFrame:
+    """The scans per key and chunk, plus what the earlier chunks of a hot key carry in."""
     values = [f"_v{i}" for i in range(len(scans))]
-    base = df.select("*", *[s.expr.alias(v) for s, v in zip(scans, values)])
+    base = chunking.tag(df).select(*df.columns, _WIDTH, chunking.chunk_of(order_col).alias(CHUNK),
+                                   *[s.expr.alias(v) for s, v in zip(scans, values)])
 
-    totals = base.groupBy(*keys, CHUNK).agg(
+    totals = base.where(F.col(_WIDTH).isNotNull()).groupBy(*keys, CHUNK).agg(
         *[_agg(s.how, F.col(v)).alias(f"_t{i}") for i, (s, v) in enumerate(zip(scans, values))])
     earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, CHUNK, *[
         _agg(s.how, F.col(f"_t{i}")).over(earlier).alias(f"_c{i}") for i, s in enumerate(scans)])
 
     inside = Window.partitionBy(*keys, CHUNK).orderBy(order_col)
-    local = base.select("*", *[
+    local = base.select(*df.columns, CHUNK, *[
         _agg(s.how, F.col(v)).over(
             inside.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)).alias(f"_l{i}")
         for i, (s, v) in enumerate(zip(scans, values))])
-    joined = local.join(carry, on=[*keys, CHUNK], how="inner")
+    joined = local.join(carry, [*keys, CHUNK], "left")
 
     outputs = []
     for i, s in enumerate(scans):
@@ -172,7 +169,7 @@ def _chunked_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Sc
         else:
             value = F.greatest(carry_in, own)
         outputs.append(_finish(value, s))
-    return joined.select(*columns, *outputs)
+    return joined.select(*df.columns, *outputs)
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan],
@@ -185,9 +182,4 @@ def prefix_scan(df: DataFrame, keys: list[str], order_col: str, scans: list[Scan
         chunking = plan_chunking(df, order_col, keys)
     if chunking.single:
         return _plain_scan(df, keys, order_col, scans)
-    tagged = chunking.tag(df)
-    ordinary = tagged.where(F.col(_WIDTH).isNull()).drop(_LOW, _WIDTH)
-    hot = (tagged.where(F.col(_WIDTH).isNotNull())
-           .withColumn(CHUNK, chunking.chunk_of(order_col)).drop(_LOW, _WIDTH))
-    return _plain_scan(ordinary, keys, order_col, scans).unionByName(
-        _chunked_scan(hot, keys, order_col, scans))
+    return _chunked_scan(df, keys, order_col, scans, chunking)

@@ -14,11 +14,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagerwatch.config import SCOPE_DAILY, SCOPE_LIFETIME, SCOPE_MONTHLY
+from wagerwatch.config import PERIOD_CHUNK_TARGET_ROWS, SCOPE_DAILY, SCOPE_LIFETIME, SCOPE_MONTHLY
 from wagerwatch.functions import deltas as D
 from wagerwatch.functions import periods as P
 from wagerwatch.functions.ratio import breaches, payout_ratio
-from wagerwatch.operators.prefix import Chunking, Scan, prefix_scan
+from wagerwatch.operators.prefix import Chunking, Scan, plan_chunking, prefix_scan
 from wagerwatch.plans.thresholds import MeasuredHistory, with_threshold
 
 ALERT_COLUMNS = ["scope", "username", "seq", "valid_bet_amount", "settle", "reward_bet"]
@@ -97,6 +97,9 @@ def all_scope_alerts(bets: DataFrame, history: DataFrame | MeasuredHistory, mont
 
 PERIOD_KEYS = ["scope", "period_start", "username"]
 
+# The same keys for scans: rows are sorted faster by names, which differ most, than by scope.
+SCAN_KEYS = PERIOD_KEYS[::-1]
+
 # Stands for the lifetime scope's missing period, as keys of scans and joins can't be null.
 EVER = _dt.date(1970, 1, 1)
 
@@ -115,15 +118,27 @@ def without_ever(rows: DataFrame) -> DataFrame:
     return rows.withColumn("period_start", F.when(F.col("scope") != SCOPE_LIFETIME, F.col("period_start")))
 
 
+def plan_period_chunking(deltas: DataFrame) -> Chunking:
+    """The chunks of in_every_scope(`deltas`), for scans by SCAN_KEYS.
+
+    No period of a member has more events than the member, so only busy members' periods are counted.
+    """
+    busy = plan_chunking(deltas, "seq", default_rows=PERIOD_CHUNK_TARGET_ROWS)
+    if busy.single:
+        return Chunking(tuple(SCAN_KEYS))
+    own = deltas.join(F.broadcast(busy.hot.select("username")), "username", "left_semi")
+    return plan_chunking(in_every_scope(own), "seq", SCAN_KEYS, default_rows=PERIOD_CHUNK_TARGET_ROWS)
+
+
 def running_in_periods(bets: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Running stake and payout of each member, scope and period after each of its kept events.
 
     `carried` holds the totals from before these events, by PERIOD_KEYS.
     """
     deltas = D.kept_deltas(bets, "record_ts", "settle_time").drop("event_type", "d_win_loss")
-    run = prefix_scan(in_every_scope(deltas).drop("settle_time"), PERIOD_KEYS, "seq", [
+    run = prefix_scan(in_every_scope(deltas).drop("settle_time"), SCAN_KEYS, "seq", [
         Scan("valid_bet_amount", F.col("d_stake"), "sum", True, "decimal(28,4)"),
-        Scan("settle", F.col("d_payout"), "sum", True, "decimal(28,4)")])
+        Scan("settle", F.col("d_payout"), "sum", True, "decimal(28,4)")], plan_period_chunking(deltas))
     if carried is not None:
         amounts = ["valid_bet_amount", "settle"]
         before = carried.select(*PERIOD_KEYS, *(F.col(c).alias(f"_{c}") for c in amounts))

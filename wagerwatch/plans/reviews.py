@@ -9,8 +9,8 @@ from wagerwatch.functions import deltas as D
 from wagerwatch.functions import periods as P
 from wagerwatch.functions.ratio import breaches, payout_ratio
 from wagerwatch.operators.asof import asof_join
-from wagerwatch.operators.prefix import Scan, plan_chunking, prefix_scan
-from wagerwatch.plans.alerts import PERIOD_KEYS, in_every_scope, without_ever
+from wagerwatch.operators.prefix import Scan, prefix_scan
+from wagerwatch.plans.alerts import PERIOD_KEYS, SCAN_KEYS, in_every_scope, plan_period_chunking, without_ever
 from wagerwatch.plans.reports import orphan_withdrawals
 from wagerwatch.plans.thresholds import with_threshold
 from wagerwatch.plans.withdrawals import since_withdrawal_totals
@@ -24,26 +24,28 @@ def _fires(settle: str, stake: str) -> Column:
 def alert_episodes(bets: DataFrame, history: DataFrame) -> DataFrame:
     """Each unbroken run of alerts of a member, scope and period as one row.
 
-    The running count of events that fire nothing numbers the runs: the alerts between two
-    such events share it, and so does the event that ends them.
+    The last event before that fired nothing names the run: the alerts since then share it, and
+    so does the event that ends them.  Other events that fire nothing are left out before grouping.
     """
     deltas = D.kept_deltas(bets, "record_ts", "settle_time").select(
         "seq", "username", "record_ts", "settle_time", "d_stake", "d_payout")
     tested = in_every_scope(with_threshold(deltas, history)).drop("record_ts", "settle_time")
-    chunking = plan_chunking(tested, "seq", PERIOD_KEYS)
-    running = prefix_scan(tested, PERIOD_KEYS, "seq", [
+    chunking = plan_period_chunking(deltas)
+    running = prefix_scan(tested, SCAN_KEYS, "seq", [
         Scan("valid_bet_amount", F.col("d_stake"), "sum", True, "decimal(28,4)"),
         Scan("settle", F.col("d_payout"), "sum", True, "decimal(28,4)")], chunking)
-    marked = chunking.stored(running.withColumn("fired", _fires("settle", "valid_bet_amount")))
-    numbered = prefix_scan(marked, PERIOD_KEYS, "seq", [
-        Scan("episode", (~F.col("fired")).cast("long"), "sum", False, "long")], chunking)
-    alert_seq = F.when(F.col("fired"), F.col("seq"))
+    marked = chunking.stored(running.select(*PERIOD_KEYS, "seq", "valid_bet_amount", "settle",
+                                            _fires("settle", "valid_bet_amount").alias("fired")))
+    alert_seq, quiet_seq = F.when(F.col("fired"), F.col("seq")), F.when(~F.col("fired"), F.col("seq"))
+    placed = prefix_scan(marked, SCAN_KEYS, "seq", [
+        Scan("last_alert", alert_seq, "max", False), Scan("last_quiet", quiet_seq, "max", False)], chunking)
+    ends_run = F.col("last_alert").isNotNull() & (
+        F.col("last_quiet").isNull() | (F.col("last_alert") > F.col("last_quiet")))
     ratio = payout_ratio(F.col("settle"), F.col("valid_bet_amount"))
-    episodes = numbered.groupBy(*PERIOD_KEYS, "episode").agg(
-        F.min(alert_seq).alias("first_seq"), F.max(alert_seq).alias("last_seq"),
-        F.max(F.when(~F.col("fired"), F.col("seq"))).alias("cleared_seq"), F.count(alert_seq).alias("alerts"),
-        F.max(F.when(F.col("fired"), ratio)).alias("peak_ratio"))
-    return without_ever(episodes.where(F.col("alerts") > 0)).select(
+    episodes = placed.where(F.col("fired") | ends_run).groupBy(*PERIOD_KEYS, "last_quiet").agg(
+        F.min(alert_seq).alias("first_seq"), F.max(alert_seq).alias("last_seq"), F.max(quiet_seq).alias("cleared_seq"),
+        F.count(alert_seq).alias("alerts"), F.max(F.when(F.col("fired"), ratio)).alias("peak_ratio"))
+    return without_ever(episodes).select(
         *PERIOD_KEYS, "first_seq", "last_seq", "cleared_seq", "alerts", "peak_ratio")
 
 
@@ -72,8 +74,8 @@ def alert_corrections(bets: DataFrame, history: DataFrame) -> DataFrame:
     flagged = with_threshold(with_repeat_flag(deltas).withColumns(once).drop("bet_no", "event_type", "repeat"), history)
     sums = {"valid_bet_amount": "d_stake", "settle": "d_payout",
             "corrected_valid_bet_amount": "once_d_stake", "corrected_settle": "once_d_payout"}
-    running = prefix_scan(in_every_scope(flagged).drop("record_ts", "settle_time"), PERIOD_KEYS, "seq", [
-        Scan(name, F.col(delta), "sum", True, "decimal(28,4)") for name, delta in sums.items()])
+    running = prefix_scan(in_every_scope(flagged).drop("record_ts", "settle_time"), SCAN_KEYS, "seq", [
+        Scan(name, F.col(delta), "sum", True, "decimal(28,4)") for name, delta in sums.items()], plan_period_chunking(deltas))
     tested = running.withColumns({"fired": _fires("settle", "valid_bet_amount"),
                                   "_corrected": _fires("corrected_settle", "corrected_valid_bet_amount")})
     return without_ever(tested.where(F.col("fired") != F.col("_corrected"))).select(
