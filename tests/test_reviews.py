@@ -58,6 +58,20 @@ def test_only_alerts_and_what_ends_them_are_grouped_into_episodes(spark):
     assert "Filter (fired" in plan[plan.index("Aggregate"):plan.index("Window")]
 
 
+def test_game_payouts_count_members_once_per_level(spark):
+    codes = [("P", "G"), ("P", "H"), ("P", None), (None, "G"), (None, None), ("P", "G")]
+    bets = bets_df(spark, [_settled(i, "b" if i == 5 else "a", 10, 5) for i in range(6)])
+    named = spark.createDataFrame([(i, *pair) for i, pair in enumerate(codes)], "seq long, platform_code string, game_code string")
+    report = reviews.game_payouts(bets.drop("platform_code", "game_code").join(named, "seq"))
+    found = {(r.level, r.platform_code, r.game_code): (r.members, int(r.valid_bet_amount)) for r in report.collect()}
+    assert found == {("game", "P", "G"): (2, 20), ("game", "P", "H"): (1, 10), ("game", "P", None): (1, 10),
+                     ("game", None, "G"): (1, 10), ("game", None, None): (1, 10), ("platform", "P", None): (2, 40),
+                     ("platform", None, None): (1, 20), ("all", None, None): (2, 60)}
+    # Rows are repeated for the levels only after they were summed by game.
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Expand" in line and "username" in line for line in plan.splitlines())
+
+
 def _tickets(spark, rows):
     """(seq, type, ticket, stake, payout) of one member."""
     bets = bets_df(spark, [(seq, "a", kind, stake, payout, 0, None, DAY) for seq, kind, _, stake, payout in rows])

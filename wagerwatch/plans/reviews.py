@@ -141,18 +141,32 @@ def repaired_since_withdrawal(bets: DataFrame, withdrawals: DataFrame, misspelt:
 
 
 def game_payouts(bets: DataFrame) -> DataFrame:
-    """Monthly totals, members and payout ratio of each game, of each platform and of all games."""
+    """Monthly totals, members and payout ratio of each game, of each platform and of all games.
+
+    A member counts for a platform and for the month at the first of its games there.  So members
+    are summed by game like the amounts, and the upper levels are made from those few rows.
+    """
     keys = ["period_start", "platform_code", "game_code"]
+    amounts = {"valid_bet_amount": "d_stake", "settle": "d_payout", "win_loss": "d_win_loss"}
     deltas = (D.kept_deltas(bets, "platform_code", "game_code", "settle_time")
               .withColumn("period_start", P.settle_month(F.col("settle_time"))).where(F.col("period_start").isNotNull()))
-    # One row per member and game before the rows are repeated for each level.
-    per_member = deltas.groupBy(*keys, "username").agg(
-        *(F.sum(d).alias(d) for d in ("d_stake", "d_payout", "d_win_loss")))
-    grouped = per_member.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
-        F.grouping_id().alias("_level"), F.countDistinct("username").alias("members"),
-        F.sum("d_stake").cast(TOTAL).alias("valid_bet_amount"), F.sum("d_payout").cast(TOTAL).alias("settle"),
-        F.sum("d_win_loss").cast(TOTAL).alias("win_loss"))
-    level = F.when(F.col("_level") == 0, "game").when(F.col("_level") == 1, "platform").otherwise("all")
-    return grouped.select("period_start", level.alias("level"), "platform_code", "game_code", "members",
-                          "valid_bet_amount", "settle", "win_loss",
+    in_month = Window.partitionBy("period_start", "username").orderBy("platform_code", "game_code")
+    in_platform = Window.partitionBy("period_start", "username", "platform_code").orderBy("game_code")
+    members = (deltas.select(*keys, "username").distinct()
+               .select(*keys, (F.row_number().over(in_platform) == 1).alias("_platform"),
+                       (F.row_number().over(in_month) == 1).alias("_all"))
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("_game"), F.count_if("_platform").alias("_platform"),
+                                   F.count_if("_all").alias("_all")))
+    sums = deltas.groupBy(*keys).agg(*(F.sum(delta).cast(TOTAL).alias(name) for name, delta in amounts.items()))
+    grouped = (members.unionByName(sums, allowMissingColumns=True)
+               .groupingSets([keys, keys[:2], keys[:1]], *keys)
+               .agg(F.grouping_id().alias("_level"), *(F.sum(c).alias(c) for c in ("_game", "_platform", "_all")),
+                    *(F.sum(name).cast(TOTAL).alias(name) for name in amounts)))
+
+    def by_level(game: Column, platform: Column, every: Column) -> Column:
+        return F.when(F.col("_level") == 0, game).when(F.col("_level") == 1, platform).otherwise(every)
+
+    return grouped.select("period_start", by_level(*map(F.lit, ("game", "platform", "all"))).alias("level"),
+                          "platform_code", "game_code",
+                          by_level(F.col("_game"), F.col("_platform"), F.col("_all")).alias("members"), *amounts,
                           payout_ratio(F.col("settle"), F.col("valid_bet_amount")).alias("payout_ratio"))
