@@ -67,3 +67,9 @@ def test_chunked_scan_shuffles_the_events_once(spark):
         assert any("FileScan parquet" in line for line in event_side)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_backtest_compares_counts_with_the_candidates(spark):
+    plan = reports.threshold_backtest_job(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    compared = [line for line in plan.splitlines() if "lambdafunction" in line]
+    assert compared and not any("settle" in line for line in compared)  # not every event's ratio

@@ -158,19 +158,21 @@ def alerts_in_periods(bets: DataFrame, history: DataFrame | MeasuredHistory,
 def backtest_thresholds(bets: DataFrame, candidates: DataFrame) -> DataFrame:
     """Alerts and alerting members per candidate threshold and scope, had it always been in force.
 
-    A ratio that reaches a candidate reaches every lower one too.  So each event is counted
-    once, at the number of candidates it reaches, and the counts are summed from the top.
-    The candidates are a column of distinct `reward_bet` values, a few per threshold change.
+    A ratio that reaches a candidate reaches every lower one too, and candidates are whole
+    numbers.  So the events that reach the lowest one are counted by the whole part of their
+    ratio, each count goes to the number of candidates it reaches, and the counts are summed from
+    the top.  The candidates are a column of distinct `reward_bet` values, a few per threshold change.
     """
     ladder = candidates.agg(F.array_sort(F.collect_set("reward_bet"))).scalar()
-    ratio = payout_ratio(F.col("settle"), F.col("valid_bet_amount"))
-    reached = F.size(F.filter(F.col("_ladder"), lambda candidate: candidate <= F.col("_ratio")))
-    per_member = (running_in_periods(bets).where(F.col("valid_bet_amount") != 0)
-                  .select("scope", "username", ratio.alias("_ratio"), ladder.alias("_ladder"))
-                  .select("scope", "username", reached.alias("step")).where(F.col("step") > 0)
-                  .groupBy("scope", "username", "step").agg(F.count(F.lit(1)).alias("alerts")))
-    highest = Window.partitionBy("scope", "username").orderBy(F.col("step").desc())
-    per_step = (per_member.withColumn("_first", (F.row_number().over(highest) == 1).cast("long"))
+    lowest, highest = (candidates.agg(bound("reward_bet")).scalar() for bound in (F.min, F.max))
+    whole = F.least(F.floor(payout_ratio(F.col("settle"), F.col("valid_bet_amount"))), highest).cast("int")
+    reached = F.size(F.filter(F.col("_ladder"), lambda candidate: candidate <= F.col("whole")))
+    per_member = (running_in_periods(bets).where(breaches(F.col("settle"), F.col("valid_bet_amount"), lowest))
+                  .groupBy("scope", "username", whole.alias("whole")).agg(F.count(F.lit(1)).alias("alerts"))
+                  .withColumn("_ladder", ladder)
+                  .groupBy("scope", "username", reached.alias("step")).agg(F.sum("alerts").alias("alerts")))
+    top = Window.partitionBy("scope", "username").orderBy(F.col("step").desc())
+    per_step = (per_member.withColumn("_first", (F.row_number().over(top) == 1).cast("long"))
                 .groupBy("scope", "step").agg(F.sum("alerts").alias("alerts"), F.sum("_first").alias("members")))
     scopes = F.array(*(F.lit(scope) for scope in (SCOPE_LIFETIME, SCOPE_MONTHLY, SCOPE_DAILY)))
     steps = (candidates.agg(F.array_sort(F.collect_set("reward_bet")).alias("_ladder"))
