@@ -43,10 +43,13 @@ def test_episodes_of_a_member_split_into_chunks(spark):
     assert sorted(map(str, whole)) == sorted(map(str, split)) and len(whole) > 2
 
 
-def test_periods_of_a_busy_member_are_split(spark, monkeypatch):
-    monkeypatch.setattr(alerts, "PERIOD_CHUNK_TARGET_ROWS", 10)
+def test_periods_of_a_busy_member_are_split(spark):
     deltas = reviews.D.kept_deltas(bets_df(spark, [_settled(i, "busy" if i % 8 else "b", 1, 1) for i in range(64)]), "settle_time")
-    split = alerts.plan_period_chunking(deltas).with_chunk(alerts.in_every_scope(deltas), "seq")
+    spark.conf.set(CHUNK_ROWS_CONF, "10")
+    try:
+        split = alerts.plan_period_chunking(deltas).with_chunk(alerts.in_every_scope(deltas), "seq")
+    finally:
+        spark.conf.unset(CHUNK_ROWS_CONF)
     sizes = split.groupBy(*alerts.SCAN_KEYS, "_chunk").count().collect()
     assert max(r["count"] for r in sizes) <= 10 and sum(r["count"] for r in sizes) == 3 * 64
     assert {r.scope for r in sizes if r["_chunk"] > 0} == {"lifetime", "monthly", "daily"}

@@ -89,10 +89,10 @@ class Chunking:
 
 
 def plan_chunking(df: DataFrame, order_col: str, keys: list[str] | tuple[str, ...] = ("username",),
-                  target_rows: int | None = None, default_rows: int = CHUNK_TARGET_ROWS) -> Chunking:
+                  target_rows: int | None = None) -> Chunking:
     """Finds the keys with more than `target_rows` rows and sizes their chunks.
 
-    `target_rows` defaults to the session setting CHUNK_ROWS_CONF, else `default_rows`.
+    `target_rows` defaults to the session setting CHUNK_ROWS_CONF, else CHUNK_TARGET_ROWS.
 
     One aggregate per key (partial aggregation, so skew-safe) finds the largest key;
     only when it exceeds the bound are the few hot keys checkpointed to the shared
@@ -100,7 +100,7 @@ def plan_chunking(df: DataFrame, order_col: str, keys: list[str] | tuple[str, ..
     ceil(rows / target_rows) equal ranges.
     """
     if target_rows is None:
-        target_rows = int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, None) or default_rows)
+        target_rows = int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, None) or CHUNK_TARGET_ROWS)
     keys = tuple(keys)
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"),
                                     F.max(order_col).alias("_hi"))

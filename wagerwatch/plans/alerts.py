@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagerwatch.config import PERIOD_CHUNK_TARGET_ROWS, SCOPE_DAILY, SCOPE_LIFETIME, SCOPE_MONTHLY
+from wagerwatch.config import SCOPE_DAILY, SCOPE_LIFETIME, SCOPE_MONTHLY
 from wagerwatch.functions import deltas as D
 from wagerwatch.functions import periods as P
 from wagerwatch.functions.ratio import breaches, payout_ratio
@@ -123,11 +123,11 @@ def plan_period_chunking(deltas: DataFrame) -> Chunking:
 
     No period of a member has more events than the member, so only busy members' periods are counted.
     """
-    busy = plan_chunking(deltas, "seq", default_rows=PERIOD_CHUNK_TARGET_ROWS)
+    busy = plan_chunking(deltas, "seq")
     if busy.single:
         return Chunking(tuple(SCAN_KEYS))
     own = deltas.join(F.broadcast(busy.hot.select("username")), "username", "left_semi")
-    return plan_chunking(in_every_scope(own), "seq", SCAN_KEYS, default_rows=PERIOD_CHUNK_TARGET_ROWS)
+    return plan_chunking(in_every_scope(own), "seq", SCAN_KEYS)
 
 
 def running_in_periods(bets: DataFrame, carried: DataFrame | None = None) -> DataFrame:
