@@ -4,6 +4,7 @@ import collections
 import math
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -92,6 +93,19 @@ def test_run_length_index_gives_longest_matches():
         at += len(text) + 1
 
 
+def test_run_length_index_memory():
+    rng = np.random.default_rng(2)
+    source = rng.bytes(30_000)  # made up: overlapping cuts of one text, so that most suffixes are tied
+    texts = [source[a:a + 300] for a in rng.integers(0, 29_700, 1000).tolist()]
+    tracemalloc.start()
+    try:
+        size = len(repeats.RunLengthIndex(texts).matching_statistics())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 75 * size
+
+
 def test_near_duplicates(spark):
     def fingerprint(text):
         words = text.encode().lower().split()

@@ -36,7 +36,7 @@ from wagerwatch.llm.common import (RangeHasher, checkpointed, chunks, read_table
 
 LENGTH = 200
 ANCHOR_BYTES = 32
-INDEX_BYTES = 1 << 21
+INDEX_BYTES = 1 << 20
 #: So many distinct stretches fit one index.
 INDEX_STRETCHES = 7000
 
@@ -78,34 +78,40 @@ class RunLengthIndex:
     """
 
     def __init__(self, texts: list[bytes]) -> None:
-        lengths = np.array([len(t) + 1 for t in texts], np.int64)
-        ends = np.cumsum(lengths) - 1
-        codes = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
+        lengths = np.array([len(t) + 1 for t in texts], np.int32)
+        ends = np.cumsum(lengths, dtype=np.int32) - 1
+        codes = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16) + np.int16(1)
         codes[ends] = 0
         self.size = size = len(codes)
-        self.left = left = np.repeat(ends, lengths) - np.arange(size)  # bytes up to the end mark
+        places = np.arange(size, dtype=np.int32)
+        self.left = left = np.repeat(ends, lengths) - places  # bytes up to the end mark
 
-        key = codes
+        key = codes.astype(np.int64)
         for step in range(1, 7):
-            ahead = np.append(codes[step:], np.zeros(step, np.int64))
-            key = key * 257 + np.where(left >= step, ahead, 0)  # nothing beyond a text's end mark
-        order = np.argsort(key)
+            key *= 257
+            key[:-step] += codes[step:] * (left[:-step] >= step)  # nothing beyond a text's end mark
+        order = np.argsort(key).astype(np.int32)
         # A rank is the first place of the suffixes that look alike so far.
-        first = np.append(True, key[order[1:]] != key[order[:-1]])
-        rank = np.empty(size, np.int64)
-        rank[order] = np.maximum.accumulate(np.where(first, np.arange(size), 0))
-        levels, step = [(7, rank.astype(np.int32))], 7
+        key = key[order]
+        first = np.append(True, key[1:] != key[:-1])
+        del key
+        rank = np.empty(size, np.int32)
+        rank[order] = np.maximum.accumulate(np.where(first, places, 0))
+        del places
+        levels, step = [(7, rank.copy())], 7
         while step <= lengths.max():
-            tied = np.flatnonzero(~(first & np.append(first[1:], True)))
+            tied = np.flatnonzero(~(first & np.append(first[1:], True))).astype(np.int32)
             some = order[tied]
-            key = rank[some] * (size + 1) + np.where(left[some] >= step, rank[np.minimum(some + step, size - 1)] + 1, 0)
+            key = rank[some].astype(np.int64) * (size + 1)
+            key += np.where(left[some] >= step, rank[np.minimum(some + step, size - 1)] + 1, 0)
             step *= 2
             moved = np.argsort(key)
             order[tied], key = some[moved], key[moved]
             new = np.append(True, key[1:] != key[:-1])[:len(key)]
+            del some, moved, key
             first[tied] = new
             rank[order[tied]] = np.maximum.accumulate(np.where(new, tied, 0))
-            levels.append((step, rank.astype(np.int32)))
+            levels.append((step, rank.copy()))
         # Suffixes alike up to their end marks stand in the order of those marks.
         tied = np.flatnonzero(~(first & np.append(first[1:], True)))
         some = order[tied]
@@ -136,11 +142,13 @@ class RunLengthIndex:
 
     def matching_statistics(self) -> np.ndarray:
         """For each text position, the length of the longest match that starts elsewhere."""
-        best = np.zeros(self.size, np.int64)
+        best = np.zeros(self.size, np.int32)
         for place, match in self.samples:
-            reach = np.zeros(self.size, np.int64)
+            reach = np.zeros(self.size, np.int32)
             reach[place] = place + match
-            np.maximum(best, np.maximum.accumulate(reach) - np.arange(self.size), out=best)
+            np.maximum.accumulate(reach, out=reach)
+            reach -= np.arange(self.size, dtype=np.int32)
+            np.maximum(best, reach, out=best)
         return best
 
 
