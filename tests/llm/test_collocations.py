@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import corpus, documents
@@ -55,3 +56,13 @@ def test_phrases_of_odd_documents(spark):
     found = collocations.collocations(documents(spark), 3).collect()
     assert sorted(map(tuple, found)) == sorted(by_counting_all([(r[2], r[1]) for r in corpus()], 3, 5, 2000))
     assert collocations.collocations(documents(spark, [])).count() == 0
+
+
+def test_counts_of_a_block_travel_small():
+    rng = np.random.default_rng(1)  # made up: ids and counts like those of a block's pairs
+    size = 1000
+    columns = np.stack([np.sort(rng.integers(0, 1 << 17, size)), rng.integers(0, 1 << 17, size),
+                        np.cumsum(rng.integers(1, 200, size)), rng.geometric(0.8, size)])
+    data = collocations.compressed(columns)
+    assert (collocations.decompressed(data, 4, size) == columns).all()
+    assert len(data) < 9 * size

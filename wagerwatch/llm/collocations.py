@@ -8,7 +8,9 @@ keeps the occurrences of frequent groups only, which is the relation to grow nex
 Occurrences are kept in blocks, each with the texts that one task read in a go, so places that
 are adjacent always share a block and joining them moves nothing.  The relations are stored in
 buckets of blocks, so the semi-join does not move them either.  Only the counts of a block's
-different phrases are shuffled, so a phrase that is everywhere costs a row for each block.
+different phrases are shuffled, so a phrase that is everywhere costs a count for each block.  Most
+phrases are rare, so these counts are by far the largest thing moved; they travel compressed, dealt
+into parts by phrase.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagerwatch.llm.common import Buckets, RangeHasher, checkpointed, chunks, read_table, word_ranges
+from wagerwatch.llm.common import Buckets, RangeHasher, checkpointed, chunks, mixed, read_table, word_ranges
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -31,7 +33,6 @@ COVERED_PERCENT = 100
 TOP = 2000
 
 BLOCK_BYTES = 1 << 23
-ROWS_AT_ONCE = 1 << 16
 #: A task holds the blocks of one bucket at a time, so buckets follow the texts' size.
 TEXT_BYTES_A_BUCKET = 1 << 22
 MOST_BUCKETS = 100_000  # what Spark allows; more blocks share a bucket then
@@ -49,7 +50,9 @@ RELATION = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("it
                       ("adjacent", pa.binary())])
 WORDS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("n_tokens", pa.int64()), ("words", pa.list_(pa.string())),
                    ("counts", pa.list_(pa.int64())), ("items", pa.binary()), ("adjacent", pa.binary())])
-GROUPS = pa.schema([(name, pa.int64()) for name in ("first", "rest", "place", "n")])
+#: groups: first, rest, item and n of `size` phrases of a block.
+GROUPS = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("size", pa.int64()), ("groups", pa.binary())])
+FREQUENT = pa.schema([(name, pa.int64()) for name in ("first", "rest", "place", "f", "id")])
 
 
 def packed(items: np.ndarray) -> bytes:
@@ -61,6 +64,16 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(-1).astype(np.int64)
 
 
+def compressed(columns: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers, those of the same weight among their bytes together."""
+    return pa.compress(columns.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def decompressed(data: bytes, rows: int, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, rows * size * 8, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(rows, 8, size).transpose(0, 2, 1).copy().view(np.int64).reshape(rows, size)
+
+
 def flags(data: bytes, size: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(data, np.uint8), count=size).astype(bool)
 
@@ -164,8 +177,8 @@ def semi_joined(relation: DataFrame, found: DataFrame, buckets: int, grow: bool)
             .select("block", "items", "adjacent", "kept", "size").mapInArrow(keep, from_arrow_schema(RELATION)))
 
 
-def grown_groups(relation: DataFrame) -> DataFrame:
-    """The different phrases of each block that are a word longer, with their counts there."""
+def grown_groups(relation: DataFrame, parts: int) -> DataFrame:
+    """The different phrases of each block that are a word longer, with their counts there, dealt into parts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
@@ -173,13 +186,38 @@ def grown_groups(relation: DataFrame) -> DataFrame:
                 ids, items = ids.values.to_numpy(), unpacked(items.as_py())
                 pairs, joined, _ = grown(items, flags(adjacent.as_py(), len(items)), len(ids))
                 if len(pairs):
-                    place = (block.as_py() << ITEM_BITS) + np.arange(len(pairs))
-                    columns = ids[pairs // len(ids)], ids[pairs % len(ids)], place, np.bincount(joined)
-                    found = pa.RecordBatch.from_arrays([*map(pa.array, columns)], schema=GROUPS)
-                    yield from (found.slice(i, ROWS_AT_ONCE) for i in range(0, len(found), ROWS_AT_ONCE))
+                    first, rest = ids[pairs // len(ids)], ids[pairs % len(ids)]
+                    part = mixed(mixed(first.view(np.uint64)) + rest.view(np.uint64)) % np.uint64(parts)
+                    order = np.argsort(part, kind="stable")
+                    columns = np.stack([first, rest, np.arange(len(pairs)), np.bincount(joined)])[:, order]
+                    part = part[order]
+                    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+                    stops = np.append(starts[1:], len(part))
+                    data = [compressed(np.ascontiguousarray(columns[:, a:b])) for a, b in zip(starts, stops)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(part[starts].astype(np.int32)), pa.array(np.full(len(starts), block.as_py())),
+                         pa.array(stops - starts), pa.array(data, pa.binary())], schema=GROUPS)
     return relation.mapInArrow(count, from_arrow_schema(GROUPS))
 
 
+def frequent_groups(groups: DataFrame, min_count: int) -> DataFrame:
+    """What frequent() gives for the key (first, rest) of grown_groups()."""
+    def count(table: pa.Table) -> pa.Table:
+        found = []
+        for block, size, data in zip(*(table.column(c).to_pylist() for c in ("block", "size", "groups"))):
+            found.append(decompressed(data, 4, size))
+            found[-1][2] += block << ITEM_BITS
+        first, rest, place, n = np.concatenate(found, axis=1)
+        order = np.lexsort((rest, first))
+        first, rest, place, n = first[order], rest[order], place[order], n[order]
+        starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])))
+        sizes = np.diff(np.append(starts, len(first)))
+        f, least = (np.repeat(x, sizes) for x in (np.add.reduceat(n, starts), np.minimum.reduceat(place, starts)))
+        columns = (c[f >= min_count] for c in (first, rest, place, f, least))
+        return pa.Table.from_arrays([*map(pa.array, columns)], schema=FREQUENT)
+    return checkpointed(groups.groupBy("part").applyInArrow(count, from_arrow_schema(FREQUENT)))
+
+
 def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
                      text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """Phrases that occur `min_count` times in a language, and how many words it has.
@@ -200,7 +238,7 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
     relation = Buckets(semi_joined(words.rows, found, buckets, grow=False), "block", buckets)
     words.drop()
     for length in range(2, max_words + 1):
-        found = frequent(grown_groups(relation.rows), ["first", "rest"], min_count)
+        found = frequent_groups(grown_groups(relation.rows, buckets), min_count)
         head = level.select(F.col("id").alias("first"), "lang", "words")
         tail = level.select(F.col("id").alias("rest"), F.element_at("words", -1).alias("last"))
         level = checkpointed(found.groupBy("id").agg(*(F.first(c).alias(c) for c in ("first", "rest", "f")))
