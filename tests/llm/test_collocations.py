@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.llm.rows import corpus, documents
 from wagerwatch.llm import collocations
@@ -66,3 +67,20 @@ def test_counts_of_a_block_travel_small():
     data = collocations.compressed(columns)
     assert (collocations.decompressed(data, 4, size) == columns).all()
     assert len(data) < 9 * size
+
+
+def test_occurrences_of_a_block_are_stored_small():
+    rng = np.random.default_rng(2)  # made up: few frequent words, many rare ones, as in texts
+    for size in (0, 1, 100_003):
+        items, adjacent = np.minimum(rng.zipf(1.3, size), 1 << 17), rng.random(size) < 0.9
+        data = collocations.packed(items, adjacent)
+        found = collocations.unpacked(data, size)
+        assert (found[0] == items).all() and (found[1] == adjacent).all()
+    assert len(data) < 2 * size
+
+
+def test_frequent_items_are_not_gathered_into_one_row(spark):
+    found = spark.createDataFrame([(3, 0), (5, 0)], "place long, id long")
+    relation = spark.createDataFrame([(0, 0, [], b"")], from_arrow_schema(collocations.RELATION))
+    plan = collocations.semi_joined(relation, found, 2, grow=True)._jdf.queryExecution().toString()
+    assert "collect_list" not in plan

@@ -7,7 +7,8 @@ keeps the occurrences of frequent groups only, which is the relation to grow nex
 
 Occurrences are kept in blocks, each with the texts that one task read in a go, so places that
 are adjacent always share a block and joining them moves nothing.  The relations are stored in
-buckets of blocks, so the semi-join does not move them either.  Only the counts of a block's
+buckets of blocks, so the semi-join does not move them either; they are compressed, since a block
+is a single row and executors hold several copies of a row while they sort and write it.  Only the counts of a block's
 different phrases are shuffled, so a phrase that is everywhere costs a count for each block.  Most
 phrases are rare, so these counts are by far the largest thing moved; they travel compressed, dealt
 into parts by phrase.
@@ -36,6 +37,7 @@ BLOCK_BYTES = 1 << 23
 #: A task holds the blocks of one bucket at a time, so buckets follow the texts' size.
 TEXT_BYTES_A_BUCKET = 1 << 22
 MOST_BUCKETS = 100_000  # what Spark allows; more blocks share a bucket then
+ROWS_AT_ONCE = 1000  # texts turned into Python's bytes together
 #: An item's number within its block takes so many bits, and the block's within its task the next.
 ITEM_BITS, BLOCK_BITS = 31, 12
 
@@ -44,24 +46,27 @@ PIECE_END[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09]] = True
 
-#: items: of each occurrence, which of the block's ids it has; adjacent: whether it starts one word
-#: after the occurrence before it, in the same piece.
-RELATION = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("items", pa.binary()),
-                      ("adjacent", pa.binary())])
-WORDS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("n_tokens", pa.int64()), ("words", pa.list_(pa.string())),
-                   ("counts", pa.list_(pa.int64())), ("items", pa.binary()), ("adjacent", pa.binary())])
+#: places: of each of the `size` occurrences, which of the block's ids it has, and whether it starts one
+#: word after the occurrence before it, in the same piece.
+RELATION = pa.schema([("block", pa.int64()), ("size", pa.int64()), ("ids", pa.list_(pa.int64())), ("places", pa.binary())])
+WORDS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("size", pa.int64()), ("words", pa.list_(pa.string())),
+                   ("counts", pa.list_(pa.int64())), ("places", pa.binary())])
 #: groups: first, rest, item and n of `size` phrases of a block.
 GROUPS = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("size", pa.int64()), ("groups", pa.binary())])
 FREQUENT = pa.schema([(name, pa.int64()) for name in ("first", "rest", "place", "f", "id")])
 
 
-def packed(items: np.ndarray) -> bytes:
+def packed(items: np.ndarray, adjacent: np.ndarray) -> bytes:
     """Lowest bytes of all numbers first: the higher ones are mostly zeros, which pack well."""
-    return items.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    planes = items.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return pa.compress(planes + np.packbits(adjacent).tobytes(), "zstd", asbytes=True)
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(-1).astype(np.int64)
+def unpacked(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The items and the adjacency that packed() got, `size` of each."""
+    data = np.frombuffer(pa.decompress(data, 4 * size + (size + 7) // 8, "zstd", asbytes=True), np.uint8)
+    items = data[:4 * size].reshape(4, size).T.copy().view("<u4").reshape(-1).astype(np.int64)
+    return items, np.unpackbits(data[4 * size:], count=size).astype(bool)
 
 
 def compressed(columns: np.ndarray) -> bytes:
@@ -74,10 +79,6 @@ def decompressed(data: bytes, rows: int, size: int) -> np.ndarray:
     return planes.reshape(rows, 8, size).transpose(0, 2, 1).copy().view(np.int64).reshape(rows, size)
 
 
-def flags(data: bytes, size: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(data, np.uint8), count=size).astype(bool)
-
-
 def block_of_words(texts: list[bytes], hasher: RangeHasher) -> tuple:
     """(words, counts, item of each occurrence, whether it directly follows the one before)."""
     parts = []
@@ -116,13 +117,13 @@ def word_relation(documents: DataFrame, text_col: str, lang_col: str) -> DataFra
             nonlocal size, number
             for lang, texts in waiting.items():
                 words, counts, items, adjacent = block_of_words(texts, hasher)
-                row = number, lang, len(items), words, counts, packed(items), np.packbits(adjacent).tobytes()
+                row = number, lang, len(items), words, counts, packed(items, adjacent)
                 yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row, WORDS.types)], schema=WORDS)
                 number += 1
             waiting.clear()
             size = 0
 
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS_AT_ONCE) for whole in batches for i in range(0, len(whole), ROWS_AT_ONCE)):
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             for lang, text in zip(batch.column(0).to_pylist(), texts):
                 waiting.setdefault(lang, []).append(text)
@@ -145,36 +146,28 @@ def frequent(groups: DataFrame, key: list[str], min_count: int) -> DataFrame:
                         .where(F.col("f") >= min_count).drop("n"))
 
 
-def kept_items(found: DataFrame, buckets: int) -> DataFrame:
-    """(block, kept): the frequent items of each block with their ids, dealt like the relation's buckets."""
-    return (found.withColumn("block", F.shiftright("place", ITEM_BITS)).repartition(buckets, "block").groupBy("block")
-            .agg(F.collect_list(F.struct(F.col("place").bitwiseAND((1 << ITEM_BITS) - 1).alias("item"), "id")).alias("kept")))
-
-
 def semi_joined(relation: DataFrame, found: DataFrame, buckets: int, grow: bool) -> DataFrame:
     """The occurrences in `relation` of what is frequent, after they have grown by a word if `grow`."""
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                block, items, adjacent, kept = (batch.column(i)[row] for i in range(4))
-                items = unpacked(items.as_py())
-                adjacent, size = flags(adjacent.as_py(), len(items)), batch.column(4)[row].as_py()
-                if grow:
-                    pairs, items, adjacent = grown(items, adjacent, size)
-                    size = len(pairs)
-                item, ids = (kept.values.field(k).to_numpy() for k in ("item", "id"))
-                order = np.argsort(item)
-                new = np.full(size, -1)
-                new[item[order]] = np.arange(len(item))
-                stay = np.flatnonzero(new[items] >= 0)
-                follows = adjacent[stay] & np.append(False, np.diff(stay) == 1)[:len(stay)]
-                row = block.as_py(), ids[order], packed(new[items[stay]]), np.packbits(follows).tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row, RELATION.types)],
-                                                 schema=RELATION)
-
-    size = F.size("ids" if grow else "counts").alias("size")
-    return (relation.select("block", "items", "adjacent", size).join(kept_items(found, buckets), "block")
-            .select("block", "items", "adjacent", "kept", "size").mapInArrow(keep, from_arrow_schema(RELATION)))
+    def keep(blocks: pa.Table, kept: pa.Table) -> pa.Table:
+        if not len(kept):
+            return RELATION.empty_table()
+        block, size, places = (blocks.column(c)[0].as_py() for c in ("block", "size", "places"))
+        items, adjacent = unpacked(places, size)
+        if grow:
+            _, items, adjacent = grown(items, adjacent, items.max() + 1)
+        item, ids = (kept.column(c).to_numpy() for c in ("item", "id"))
+        order = np.argsort(item)
+        new = np.full(items.max() + 1, -1)
+        new[item[order]] = np.arange(len(item))
+        stay = np.flatnonzero(new[items] >= 0)
+        follows = adjacent[stay] & np.append(False, np.diff(stay) == 1)[:len(stay)]
+        row = block, len(stay), ids[order], packed(new[items[stay]], follows)
+        return pa.Table.from_arrays([pa.array([v], kind) for v, kind in zip(row, RELATION.types)], schema=RELATION)
+
+    kept = found.select(F.shiftright("place", ITEM_BITS).alias("block"),
+                        F.col("place").bitwiseAND((1 << ITEM_BITS) - 1).alias("item"), "id").repartition(buckets, "block")
+    return (relation.select("block", "size", "places").groupBy("block").cogroup(kept.groupBy("block"))
+            .applyInArrow(keep, from_arrow_schema(RELATION)))
 
 
 def grown_groups(relation: DataFrame, parts: int) -> DataFrame:
@@ -182,9 +175,9 @@ def grown_groups(relation: DataFrame, parts: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                block, ids, items, adjacent = (batch.column(i)[row] for i in range(4))
-                ids, items = ids.values.to_numpy(), unpacked(items.as_py())
-                pairs, joined, _ = grown(items, flags(adjacent.as_py(), len(items)), len(ids))
+                block, size, ids, places = (batch.column(i)[row] for i in range(4))
+                ids = ids.values.to_numpy()
+                pairs, joined, _ = grown(*unpacked(places.as_py(), size.as_py()), len(ids))
                 if len(pairs):
                     first, rest = ids[pairs // len(ids)], ids[pairs % len(ids)]
                     part = mixed(mixed(first.view(np.uint64)) + rest.view(np.uint64)) % np.uint64(parts)
@@ -227,7 +220,7 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
     size = documents.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
     buckets = min(size // TEXT_BYTES_A_BUCKET + 1, MOST_BUCKETS)
     words = Buckets(word_relation(documents, text_col, lang_col), "block", buckets)
-    totals = checkpointed(words.rows.groupBy("lang").agg(F.sum("n_tokens").alias("n")))
+    totals = checkpointed(words.rows.groupBy("lang").agg(F.sum("size").alias("n")))
     place = F.shiftleft("block", ITEM_BITS) + F.col("item")
     groups = words.rows.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("item", "word")).select(
         "lang", "word.words", place.alias("place"), F.col("word.counts").alias("n"))
