@@ -84,3 +84,21 @@ def test_frequent_items_are_not_gathered_into_one_row(spark):
     relation = spark.createDataFrame([(0, 0, [], b"")], from_arrow_schema(collocations.RELATION))
     plan = collocations.semi_joined(relation, found, 2, grow=True)._jdf.queryExecution().toString()
     assert "collect_list" not in plan
+
+
+def test_frequent_phrases_are_not_repeated_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(collocations, "TEXT_BYTES_A_BUCKET", 20000)
+    counting, rows = collocations.frequent_groups, []
+
+    def counted(groups, min_count):
+        found = counting(groups, min_count)
+        rows.append((groups.count(), found.count()))
+        return found
+
+    monkeypatch.setattr(collocations, "frequent_groups", counted)
+    rng = random.Random(7)  # made up: any two of twenty words stand together somewhere, most in many blocks
+    made = [("en", " ".join(f"w{rng.randrange(20)}" for _ in range(300))) for _ in range(80)]
+    found = collocations.collocations(spark.createDataFrame(made, "lang string, text string"), 5).collect()
+    assert sorted(map(tuple, found)) == sorted(by_counting_all(made, 5, 5, 2000))
+    assert len(rows) == 4 and all(answers <= asked for asked, answers in rows)

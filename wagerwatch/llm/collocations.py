@@ -11,7 +11,8 @@ buckets of blocks, so the semi-join does not move them either; they are compress
 is a single row and executors hold several copies of a row while they sort and write it.  Only the counts of a block's
 different phrases are shuffled, so a phrase that is everywhere costs a count for each block.  Most
 phrases are rare, so these counts are by far the largest thing moved; they travel compressed, dealt
-into parts by phrase.
+into parts by phrase.  Each part names its frequent phrases once and answers each block in the order
+of the counts that it got from there, so a frequent phrase is not repeated for all its blocks.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ MOST_BUCKETS = 100_000  # what Spark allows; more blocks share a bucket then
 ROWS_AT_ONCE = 1000  # texts turned into Python's bytes together
 #: An item's number within its block takes so many bits, and the block's within its task the next.
 ITEM_BITS, BLOCK_BITS = 31, 12
+#: A frequent phrase's number within its part takes so many bits of its id, and the part's the next.
+NUMBER_BITS = 32
 
 PIECE_END = np.zeros(256, bool)
 PIECE_END[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -51,9 +54,12 @@ SPACE[[0x20, 0x09]] = True
 RELATION = pa.schema([("block", pa.int64()), ("size", pa.int64()), ("ids", pa.list_(pa.int64())), ("places", pa.binary())])
 WORDS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("size", pa.int64()), ("words", pa.list_(pa.string())),
                    ("counts", pa.list_(pa.int64())), ("places", pa.binary())])
-#: groups: first, rest, item and n of `size` phrases of a block.
+#: groups: first, rest and n of `size` phrases of a block.
 GROUPS = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("size", pa.int64()), ("groups", pa.binary())])
-FREQUENT = pa.schema([(name, pa.int64()) for name in ("first", "rest", "place", "f", "id")])
+#: numbers: of each phrase that the block (in `place`, with the part) has in the part, its number there and whether it
+#: is frequent.  The lists have each frequent phrase of the part, in one of its rows only.
+FREQUENT = pa.schema([("place", pa.int64()), ("numbers", pa.binary()),
+                      *((name, pa.list_(pa.int64())) for name in ("id", "first", "rest", "f"))])
 
 
 def packed(items: np.ndarray, adjacent: np.ndarray) -> bytes:
@@ -146,27 +152,53 @@ def frequent(groups: DataFrame, key: list[str], min_count: int) -> DataFrame:
                         .where(F.col("f") >= min_count).drop("n"))
 
 
+def dealt(pairs: np.ndarray, ids: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
+    """Deals the pairs of grown() into parts by what they stand for.
+
+    Returns the first and the second id of each pair, the pairs in the order of their parts,
+    the parts that have any, and where each of these starts and stops in that order.
+    """
+    first, rest = ids[pairs // len(ids)], ids[pairs % len(ids)]
+    part = mixed(mixed(first.view(np.uint64)) + rest.view(np.uint64)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    return first, rest, order, found.astype(np.int64), starts, np.append(starts[1:], len(part))[:len(starts)]
+
+
 def semi_joined(relation: DataFrame, found: DataFrame, buckets: int, grow: bool) -> DataFrame:
-    """The occurrences in `relation` of what is frequent, after they have grown by a word if `grow`."""
+    """The occurrences in `relation` of what is frequent, after they have grown by a word if `grow`.
+
+    `found` has the place (block and item) and id of what is frequent; if `grow`, the place (block
+    and part) and numbers of frequent_groups(), for as many parts as there are buckets.
+    """
     def keep(blocks: pa.Table, kept: pa.Table) -> pa.Table:
         if not len(kept):
             return RELATION.empty_table()
         block, size, places = (blocks.column(c)[0].as_py() for c in ("block", "size", "places"))
         items, adjacent = unpacked(places, size)
         if grow:
-            _, items, adjacent = grown(items, adjacent, items.max() + 1)
-        item, ids = (kept.column(c).to_numpy() for c in ("item", "id"))
-        order = np.argsort(item)
-        new = np.full(items.max() + 1, -1)
-        new[item[order]] = np.arange(len(item))
-        stay = np.flatnonzero(new[items] >= 0)
+            pairs, items, adjacent = grown(items, adjacent, len(blocks.column("ids")[0]))
+            _, _, order, parts, starts, stops = dealt(pairs, blocks.column("ids")[0].values.to_numpy(), buckets)
+            ids = np.full(len(pairs), -1)
+            for part, data in zip(kept.column("item").to_pylist(), kept.column("numbers").to_pylist()):
+                at = np.searchsorted(parts, part)
+                own = order[starts[at]:stops[at]]
+                numbers, often = unpacked(data, len(own))
+                ids[own[often]] = (part << NUMBER_BITS) + numbers[often]
+        else:
+            ids = np.full(items.max() + 1, -1)
+            ids[kept.column("item").to_numpy()] = kept.column("id").to_numpy()
+        stay = np.flatnonzero(ids[items] >= 0)
         follows = adjacent[stay] & np.append(False, np.diff(stay) == 1)[:len(stay)]
-        row = block, len(stay), ids[order], packed(new[items[stay]], follows)
+        new = np.cumsum(ids >= 0) - 1
+        row = block, len(stay), ids[ids >= 0], packed(new[items[stay]], follows)
         return pa.Table.from_arrays([pa.array([v], kind) for v, kind in zip(row, RELATION.types)], schema=RELATION)
 
-    kept = found.select(F.shiftright("place", ITEM_BITS).alias("block"),
-                        F.col("place").bitwiseAND((1 << ITEM_BITS) - 1).alias("item"), "id").repartition(buckets, "block")
-    return (relation.select("block", "size", "places").groupBy("block").cogroup(kept.groupBy("block"))
+    item = F.col("place").bitwiseAND((1 << ITEM_BITS) - 1)
+    kept = (found.withColumns({"block": F.shiftright("place", ITEM_BITS), "item": item}).drop("place")
+            .repartition(buckets, "block"))
+    columns = ["block", "size", "places", *(["ids"] if grow else [])]
+    return (relation.select(*columns).groupBy("block").cogroup(kept.groupBy("block"))
             .applyInArrow(keep, from_arrow_schema(RELATION)))
 
 
@@ -176,38 +208,40 @@ def grown_groups(relation: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 block, size, ids, places = (batch.column(i)[row] for i in range(4))
-                ids = ids.values.to_numpy()
                 pairs, joined, _ = grown(*unpacked(places.as_py(), size.as_py()), len(ids))
                 if len(pairs):
-                    first, rest = ids[pairs // len(ids)], ids[pairs % len(ids)]
-                    part = mixed(mixed(first.view(np.uint64)) + rest.view(np.uint64)) % np.uint64(parts)
-                    order = np.argsort(part, kind="stable")
-                    columns = np.stack([first, rest, np.arange(len(pairs)), np.bincount(joined)])[:, order]
-                    part = part[order]
-                    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-                    stops = np.append(starts[1:], len(part))
+                    first, rest, order, part, starts, stops = dealt(pairs, ids.values.to_numpy(), parts)
+                    columns = np.stack([first, rest, np.bincount(joined)])[:, order]
                     data = [compressed(np.ascontiguousarray(columns[:, a:b])) for a, b in zip(starts, stops)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(part[starts].astype(np.int32)), pa.array(np.full(len(starts), block.as_py())),
+                        [pa.array(part.astype(np.int32)), pa.array(np.full(len(starts), block.as_py())),
                          pa.array(stops - starts), pa.array(data, pa.binary())], schema=GROUPS)
     return relation.mapInArrow(count, from_arrow_schema(GROUPS))
 
 
 def frequent_groups(groups: DataFrame, min_count: int) -> DataFrame:
-    """What frequent() gives for the key (first, rest) of grown_groups()."""
+    """The phrases of grown_groups() that reach `min_count` over all blocks, and which of them each block has."""
     def count(table: pa.Table) -> pa.Table:
-        found = []
-        for block, size, data in zip(*(table.column(c).to_pylist() for c in ("block", "size", "groups"))):
-            found.append(decompressed(data, 4, size))
-            found[-1][2] += block << ITEM_BITS
-        first, rest, place, n = np.concatenate(found, axis=1)
+        part = table.column("part")[0].as_py()
+        blocks, sizes, data = (table.column(c).to_pylist() for c in ("block", "size", "groups"))
+        first, rest, n = np.concatenate([decompressed(d, 3, size) for d, size in zip(data, sizes)], axis=1)
         order = np.lexsort((rest, first))
-        first, rest, place, n = first[order], rest[order], place[order], n[order]
-        starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])))
-        sizes = np.diff(np.append(starts, len(first)))
-        f, least = (np.repeat(x, sizes) for x in (np.add.reduceat(n, starts), np.minimum.reduceat(place, starts)))
-        columns = (c[f >= min_count] for c in (first, rest, place, f, least))
-        return pa.Table.from_arrays([*map(pa.array, columns)], schema=FREQUENT)
+        first, rest = first[order], rest[order]
+        new = np.append(True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1]))
+        starts = np.flatnonzero(new)
+        f = np.add.reduceat(n[order], starts)
+        often = f >= min_count
+        phrase = np.empty(len(order), np.int64)
+        phrase[order] = np.cumsum(new) - 1
+        numbers, starts = np.where(often, np.cumsum(often) - 1, 0), starts[often]
+        lists = [(part << NUMBER_BITS) + np.arange(len(starts)), first[starts], rest[starts], f[often]]
+        rows = []
+        for block, own in zip(blocks, np.split(phrase, np.cumsum(sizes)[:-1])):
+            if often[own].any():
+                rows.append((block << ITEM_BITS | part, packed(numbers[own], often[own]), *lists))
+                lists = [None] * 4
+        return pa.Table.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), FREQUENT.types)],
+                                    schema=FREQUENT) if rows else FREQUENT.empty_table()
     return checkpointed(groups.groupBy("part").applyInArrow(count, from_arrow_schema(FREQUENT)))
 
 
@@ -228,19 +262,19 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
     level = found.groupBy("id").agg(F.first("lang").alias("lang"), F.array(F.first("words")).alias("words"),
                                     F.first("f").alias("f"))
     levels = [level := checkpointed(level)]
-    relation = Buckets(semi_joined(words.rows, found, buckets, grow=False), "block", buckets)
+    relation = Buckets(semi_joined(words.rows, found.select("place", "id"), buckets, grow=False), "block", buckets)
     words.drop()
     for length in range(2, max_words + 1):
         found = frequent_groups(grown_groups(relation.rows, buckets), min_count)
         head = level.select(F.col("id").alias("first"), "lang", "words")
         tail = level.select(F.col("id").alias("rest"), F.element_at("words", -1).alias("last"))
-        level = checkpointed(found.groupBy("id").agg(*(F.first(c).alias(c) for c in ("first", "rest", "f")))
-                             .join(head, "first").join(tail, "rest")
+        level = checkpointed(found.select(F.inline(F.arrays_zip("id", "first", "rest", "f"))).join(head, "first").join(tail, "rest")
                              .select("id", "lang", F.array_append("words", F.col("last")).alias("words"), "f"))
         levels.append(level)
         shorter = relation
         if length < max_words:
-            relation = Buckets(semi_joined(shorter.rows, found, buckets, grow=True), "block", buckets)
+            answers = found.select("place", "numbers")
+            relation = Buckets(semi_joined(shorter.rows, answers, buckets, grow=True), "block", buckets)
         shorter.drop()
     phrases = levels[0]
     for level in levels[1:]:
